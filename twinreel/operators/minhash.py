@@ -1,0 +1,95 @@
+"""Pairs of users with nearly the same set of movies, found by MinHash banding and checked exactly.
+
+Sets stay as rows throughout, so no step holds a user's whole set. Users with equal sets are merged before the
+search and told apart again after it.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from twinreel.session import partitions_for
+from twinreel.storage.workspace import staged
+
+# The chance to miss a pair right at the threshold. More similar pairs are missed far less often.
+MISS_CHANCE = 0.01
+ROWS_PER_TILE = 1_000
+
+
+def banding(n_sets: int, threshold: float) -> tuple[int, int]:
+    """Bands and hashes per band. More sets need longer bands to keep chance collisions down, and so more bands."""
+    hashes = min(8, max(4, math.ceil(math.log10(n_sets + 1))))
+    return math.ceil(math.log(MISS_CHANCE) / math.log1p(-(min(threshold, 0.99) ** hashes))), hashes
+
+
+def similar_sets(viewers: DataFrame, threshold: float, min_size: int, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
+    """``user_id`` below ``other_user_id``, with exact ``n_common`` and a Jaccard ``similarity`` of ``threshold`` or more.
+
+    ``viewers`` has distinct ``user_id`` and ``movie_id``; users with fewer than ``min_size`` movies are left out.
+    """
+    viewers = staged(viewers, "viewers")
+    users = staged(_users_by_set(viewers, min_size), "user-sets")
+    sets = users.where(F.col("user_id") == F.col("set_id"))
+    n_sets, n_members = (size or 0 for size in sets.agg(F.count("*"), F.sum("size")).first())
+    bands, hashes = banding(n_sets, threshold)
+    members = viewers.join(sets, "user_id").select("set_id", "size", "movie_id")
+
+    by_set = members.repartition(partitions_for(viewers.sparkSession, n_members * bands), "set_id")
+    buckets = staged(_buckets(by_set, bands, hashes), "buckets")
+    colliding = _pairs_within(buckets, "bucket", ["set_id", "size"], rows_per_tile)
+    sizes_allow = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
+    candidates = colliding.where(sizes_allow).drop("bucket").distinct()
+
+    items = members.drop("size")
+    shared = candidates.join(items, "set_id").join(items.toDF("other_set_id", "movie_id"), ["other_set_id", "movie_id"])
+    similarity = F.col("n_common") / (F.col("size") + F.col("other_size") - F.col("n_common"))
+    checked = shared.groupBy(*candidates.columns).agg(F.count("*").alias("n_common")).withColumn("similarity", similarity)
+
+    owners = users.select("set_id", "user_id")
+    near = (
+        checked.where(F.col("similarity") >= threshold)
+        .join(owners, "set_id")
+        .repartition("user_id")
+        .join(owners.toDF("other_set_id", "other_user_id"), "other_set_id")
+    )
+    equal = _pairs_within(users, "set_id", ["user_id", "size"], rows_per_tile)
+    equal = equal.select("user_id", "other_user_id", F.col("size").alias("n_common"), F.lit(1.0).alias("similarity"))
+    ordered = {"user_id": F.least("user_id", "other_user_id"), "other_user_id": F.greatest("user_id", "other_user_id")}
+    return near.select(*equal.columns).withColumns(ordered).unionByName(equal)
+
+
+def _users_by_set(viewers: DataFrame, min_size: int) -> DataFrame:
+    """Each user's ``size`` and ``set_id``: the lowest user whose set has the same 128-bit fingerprint."""
+    fingerprint = F.struct(*[F.bit_xor(F.xxhash64("movie_id", F.lit(seed))) for seed in range(2)])
+    users = viewers.groupBy("user_id").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+    users = users.where(F.col("size") >= min_size)
+    sets = users.groupBy("fingerprint", "size").agg(F.min("user_id").alias("set_id"))
+    return users.join(sets, ["fingerprint", "size"]).select("user_id", "set_id", "size")
+
+
+def _buckets(members: DataFrame, bands: int, hashes: int) -> DataFrame:
+    """One ``bucket`` per set and band. Two sets share it with a chance of their similarity to the power ``hashes``."""
+    banded = members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    minima = [F.min(F.xxhash64("movie_id", F.col("band") * hashes + seed)) for seed in range(hashes)]
+    return banded.groupBy("set_id", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+
+
+def _pairs_within(rows: DataFrame, key: str, columns: Sequence[str], rows_per_tile: int) -> DataFrame:
+    """Rows that share ``key``, as ``columns`` and ``other_`` columns with the lower first column on the left.
+
+    Keys with a single row drop out first. A crowded key is cut into square tiles, each with a join key of its own.
+    """
+    stripes = rows.groupBy(key).count().where(F.col("count") > 1)
+    stripes = stripes.select(key, F.ceil(F.col("count") / rows_per_tile).alias("stripes"))
+    crowded = rows.join(stripes, key)
+    own = F.pmod(F.xxhash64(columns[0]), F.col("stripes"))
+    every = F.explode(F.sequence(F.lit(0), F.col("stripes") - 1))
+    left = crowded.select(key, own.alias("tile_row"), every.alias("tile_column"), *columns)
+    others = [F.col(name).alias(f"other_{name}") for name in columns]
+    right = crowded.select(key, every.alias("tile_row"), own.alias("tile_column"), *others)
+    pairs = left.join(right, [key, "tile_row", "tile_column"]).drop("tile_row", "tile_column")
+    return pairs.where(F.col(columns[0]) < F.col(f"other_{columns[0]}"))
