@@ -1,0 +1,38 @@
+"""Matrix factorisation with MLlib's alternating least squares, for 64-bit ids."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
+
+from twinreel.operators.lookup import lookup_join
+from twinreel.operators.ordered import dense_index
+from twinreel.session import partitions_for, side_by_side, small_table
+from twinreel.storage.workspace import staged
+
+SEED = 7
+
+
+def factorise(cells: DataFrame, **params: object) -> tuple[DataFrame, DataFrame]:
+    """``factors`` for the row ids and for the column ids of a matrix, given as row id, column id and value.
+
+    ``params`` go to :class:`~pyspark.ml.recommendation.ALS`. Both sets of factors stay distributed.
+    """
+    spark = cells.sparkSession
+    row_key, column_key, value = cells.columns
+    cells = staged(cells, "matrix")
+    n_cells = cells.count()
+    if n_cells == 0:
+        return tuple(small_table(spark, [], f"{key} bigint, factors array<float>") for key in (row_key, column_key))
+
+    indexes = [dense_index(cells, row_key, "row_no"), dense_index(cells, column_key, "column_no")]
+    rows, columns = side_by_side(spark, [partial(staged, index, "index") for index in indexes])
+    indexed = lookup_join(lookup_join(cells, rows, [row_key]), columns, [column_key])
+    solver = ALS(userCol="row_no", itemCol="column_no", ratingCol=value, seed=SEED, **params)
+    model = solver.setNumBlocks(partitions_for(spark, n_cells)).fit(indexed)
+    return (
+        rows.join(model.userFactors.toDF("row_no", "factors"), "row_no").drop("row_no"),
+        columns.join(model.itemFactors.toDF("column_no", "factors"), "column_no").drop("column_no"),
+    )
