@@ -21,7 +21,11 @@ def statement_names() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete statement of a query."""
-    text = _files()[name].read_text(encoding="utf-8")
+    return completed(_files()[name].read_text(encoding="utf-8"))
+
+
+def completed(text: str) -> str:
+    """A statement with the shared expressions that it uses put in front of it."""
     parts = {**_shared_parts(text), "result": text}
     return "WITH " + ",\n".join(f"{part} AS (\n{body})" for part, body in parts.items()) + "\nSELECT * FROM result"
 
