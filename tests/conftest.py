@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import synthetic
+from twinreel.config import StreamOptions
+from twinreel.sources.database import Database, embedded_url
+from twinreel.sources.topic import FolderTopic
+from twinreel.storage.stores import DatabaseStore, FolderStore, TableStore
 
 
 @pytest.fixture(scope="session")
@@ -38,10 +43,30 @@ def recorded() -> str:
 @pytest.fixture(scope="session")
 def hostile(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small made-up data set full of ties, hot keys and malformed values."""
-    return synthetic.write_dataset(tmp_path_factory.mktemp("hostile"), **synthetic.hostile_tables(seed=1))
+    return synthetic.write_dataset(tmp_path_factory.mktemp("hostile"), **synthetic.hostile_tables())
 
 
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data set whose tables have no rows."""
     return synthetic.write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["folder", "database"])
+def store(request: pytest.FixtureRequest, spark: SparkSession, tmp_path: Path) -> TableStore:
+    """An empty store of each kind. The database is embedded in the session's JVM."""
+    if request.param == "folder":
+        return FolderStore(spark, str(tmp_path / "tables"))
+    return DatabaseStore(Database(spark, embedded_url(spark)))
+
+
+@pytest.fixture
+def topic(spark: SparkSession, tmp_path: Path) -> FolderTopic:
+    """An empty topic."""
+    return FolderTopic(spark, str(tmp_path / "topic"))
+
+
+@pytest.fixture
+def options(tmp_path: Path) -> StreamOptions:
+    """Options for a stream that stops when it has caught up, so that every run after the first is a restart."""
+    return StreamOptions(str(tmp_path / "checkpoints"), until_caught_up=True)

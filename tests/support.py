@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
+import textwrap
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -15,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.synthetic import SCHEMAS, arrow_table
+from twinreel.sources.topic import FolderTopic
 from twinreel.statements import completed
 
 NOON = datetime(2024, 4, 2, 12)
@@ -53,19 +57,46 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would start to run."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def send(topic: FolderTopic, *events: Sequence[object]) -> None:
+    """Publish events of user, movie, type, payload and seconds after noon as one delivery."""
+    rows = [(*event[:4], None if event[4] is None else at(event[4])) for event in events]
+    texts = [(",".join("" if field is None else str(field) for field in row).encode(),) for row in rows]
+    topic.publish(frame(topic.spark, texts, "msg_value binary").coalesce(1))
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Make each query's checkpoint look as if the job had died after its last write, before noting it as done."""
+    for commits in checkpoint.glob("*/commits"):
+        last = max(int(file.name) for file in commits.with_name("offsets").iterdir() if file.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """The result of a DuckDB statement over a data set."""
+    """The result of a DuckDB statement over a data set. A ``-- uses:`` line may name shared expressions."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.sql(statement).to_arrow_table()
+        return connection.sql(completed(textwrap.dedent(statement))).to_arrow_table()
 
 
 def sql_frame(data_dir: str, statement: str) -> pd.DataFrame:
-    """The result of a statement, which may name shared expressions in a ``-- uses:`` line, as a pandas table."""
-    return run_sql(data_dir, completed(statement)).to_pandas()
+    """The result of :func:`run_sql` as a pandas table."""
+    return run_sql(data_dir, statement).to_pandas()
+
+
+def table_of(rows: DataFrame) -> pd.DataFrame:
+    """The rows as a pandas table with the same types as :func:`sql_frame` gives."""
+    return rows.toArrow().to_pandas()
 
 
 def _close(a: object, b: object, tolerance: float) -> bool:

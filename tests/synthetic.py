@@ -77,7 +77,7 @@ def write_dataset(folder: Path, **tables: Sequence[Sequence[object]]) -> str:
     return str(folder)
 
 
-def hostile_tables(seed: int) -> dict[str, list[tuple]]:
+def hostile_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """All five tables. One user and one movie each have a third of the events, and times fall on a coarse grid."""
     rng = random.Random(seed)
     history = _events(rng, 6_000, datetime(2024, 1, 1), days=91)

@@ -6,14 +6,22 @@ import pytest
 
 from tests.support import assert_same_rows, run_sql
 from twinreel.queries import all_queries
-from twinreel.session import settings
 from twinreel.statements import statement, statement_names
 
 QUERIES = all_queries()
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def check(spark, name: str, data_dir: str) -> int:
+    session_settings = spark.conf.getAll
     actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, statement(name))
+    assert spark.conf.getAll == session_settings
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
@@ -26,9 +34,9 @@ def test_on_recorded_data(spark, recorded, name):
 
 
 @pytest.mark.parametrize("name", statement_names())
+@pytest.mark.usefixtures("no_broadcasts")
 def test_on_hostile_data_without_broadcasts(spark, hostile, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert check(spark, name, hostile) > 0
+    assert check(spark, name, hostile) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)

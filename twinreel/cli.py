@@ -1,0 +1,148 @@
+"""The command line: one sub-command per job."""
+
+from __future__ import annotations
+
+import inspect
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from twinreel.config import ConfigError, JobConfig
+from twinreel.jobs.audit import AuditError, run_audit
+from twinreel.jobs.batch_etl import run_batch_etl
+from twinreel.jobs.csv_intake import FileLoader
+from twinreel.jobs.publish import run_publish
+from twinreel.jobs.setup import run_setup
+from twinreel.jobs.stream_etl import run_stream_etl
+from twinreel.queries import all_queries
+from twinreel.schemas import EVENT_SCHEMA, FEED_SCHEMA
+from twinreel.session import build_session
+from twinreel.sources.csv_files import append_event_files
+from twinreel.streaming.archive import MessageArchive
+from twinreel.streaming.events import DropLogger
+from twinreel.streaming.live import VIEW_NAMES, Service
+from twinreel.streaming.runner import run_together
+
+Command = Callable[[SparkSession, JobConfig, Namespace], None]
+
+
+def setup(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Create the missing result tables and replace the catalog with a delivery."""
+    run_setup(config.store.open(spark), spark.read.schema(FEED_SCHEMA).parquet(args.delivery))
+
+
+def batch(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Clean CSV events and append the three batch tables."""
+    run_batch_etl(config.store.open(spark), config.batch)
+
+
+def stream(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Follow the topic and append the three stream tables."""
+    with _logging_drops(spark):
+        run_stream_etl(config.topic.open(spark), config.store.open(spark), config.stream)
+
+
+def publish(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Send stored events to a topic."""
+    run_publish(_events(spark, args.events), config.topic.open(spark, args.topic), config.store.open(spark))
+
+
+def audit(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Count the rows of the catalog and the six result tables."""
+    run_audit(config.store.open(spark)).show(truncate=False)
+
+
+def export(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Append stored events to a folder of CSV files."""
+    append_event_files(_events(spark, args.events), args.output)
+
+
+def load(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Load the CSV files that are new in a landing folder."""
+    FileLoader(spark, args.landing, args.output).load_new_files(args.run_no)
+
+
+def follow(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Keep one streaming view of the topic."""
+    service = Service(config.topic.open(spark), config.store.open(spark), args.output, config.stream)
+    with _logging_drops(spark):
+        run_together([getattr(service, args.view)()], config.stream)
+
+
+def compact(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Merge the new small files of the message archive."""
+    MessageArchive(spark, args.archive).compact(config.stream)
+
+
+def query(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Run a named query over a recorded data set."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = _parser().parse_args(argv)
+    if args.command is None:
+        for name, function in all_queries().items():
+            print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
+        return 0
+    try:
+        config = JobConfig.load(args.config) if args.config else JobConfig({})
+        if args.tables:
+            config = config.with_tables_at(args.tables)
+        args.command(build_session(f"twinreel-{args.command.__name__}", config.spark), config, args)
+    except (ConfigError, AuditError, FileNotFoundError) as error:
+        print(f"twinreel: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="twinreel", description="Batch and streaming jobs over watch and rating events.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(command: Command, **required: str) -> ArgumentParser:
+        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        sub.set_defaults(command=command)
+        sub.add_argument("--config", help="JSON configuration file")
+        sub.add_argument("--tables", help="folder or JDBC URL of the tables, in place of the configured one")
+        for name, meaning in required.items():
+            sub.add_argument(f"--{name}", required=True, help=meaning)
+        return sub
+
+    add(setup, delivery="Parquet table of movies or of changes to them")
+    add(batch)
+    add(stream)
+    add(publish, events="Parquet table of events").add_argument("--topic", help="in place of the configured name")
+    add(audit)
+    add(export, events="Parquet table of events", output="CSV folder")
+    loading = add(load, landing="folder of CSV files", output="folder of the loader's tables")
+    loading.add_argument("--run-no", type=int, required=True, help="noted with each loaded file")
+    add(follow, output="folder of the view").add_argument("view", choices=VIEW_NAMES)
+    add(compact, archive="folder that 'follow archive' writes to")
+    querying = add(query, data="folder of the data set")
+    querying.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    querying.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")
+    commands.add_parser("list", help="Name and describe the queries.").set_defaults(command=None)
+    return parser
+
+
+def _events(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(EVENT_SCHEMA).parquet(path)
+
+
+@contextmanager
+def _logging_drops(spark: SparkSession) -> Iterator[None]:
+    logger = DropLogger()
+    spark.streams.addListener(logger)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(logger)

@@ -28,6 +28,7 @@ class StoreOptions:
     """Where the tables are: in the folder ``path``, or in the database at the JDBC ``url``.
 
     ``password_env`` names the environment variable that holds the database password, so that no file does.
+    ``tables`` gives tables other names, and ``columns`` does so per table for the columns of an existing database.
     """
 
     path: str | None = None
@@ -37,20 +38,23 @@ class StoreOptions:
     slices: int = 4
     options: Mapping[str, str] = field(default_factory=dict)
     tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if (self.path is None) == (self.url is None):
             raise ConfigError("store needs either a path or a url")
         if self.slices < 1:
             raise ConfigError("store.slices must be at least 1")
-        if unknown := set(self.tables) - {table.name for table in (MOVIES, *RESULT_TABLES)}:
-            raise ConfigError(f"store.tables renames unknown tables: {', '.join(sorted(unknown))}")
+        if self.columns and self.url is None:
+            raise ConfigError("store.columns applies to databases only")
+        if unknown := {*self.tables, *self.columns} - {table.name for table in (MOVIES, *RESULT_TABLES)}:
+            raise ConfigError(f"store names unknown tables: {', '.join(sorted(unknown))}")
 
     def open(self, spark: SparkSession) -> TableStore:
         """The store that these options describe."""
         if self.path is not None:
             return FolderStore(spark, self.path, self.tables)
-        return DatabaseStore(self.database(spark), self.tables)
+        return DatabaseStore(self.database(spark), self.tables, self.columns)
 
     def database(self, spark: SparkSession) -> Database:
         """The database at ``url``."""
@@ -127,7 +131,15 @@ class JobConfig:
     @classmethod
     def load(cls, path: str) -> JobConfig:
         """Read a configuration file."""
-        return cls(json.loads(Path(path).read_text(encoding="utf-8")))
+        try:
+            return cls(json.loads(Path(path).read_text(encoding="utf-8")))
+        except (OSError, json.JSONDecodeError) as error:
+            raise ConfigError(f"can't read {path}: {error}") from error
+
+    def with_tables_at(self, location: str) -> JobConfig:
+        """The same configuration with the store in another folder or at another JDBC URL."""
+        place = {"path": None, "url": location} if location.startswith("jdbc:") else {"path": location, "url": None}
+        return JobConfig({**self.sections, "store": {**self.sections.get("store", {}), **place}})
 
     @property
     def spark(self) -> dict[str, str]:

@@ -23,9 +23,6 @@ from twinreel.functions.numbers import to_stored_int
 from twinreel.functions.text import empty_to_null
 from twinreel.schemas import EVENT_COLUMNS
 
-CSV_TEXT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_COLUMNS)
-CSV_DIALECT = {"sep": ",", "quote": '"', "escape": '"'}
-
 _FieldReaders = Mapping[str, Callable[[Column], Column]]
 _MESSAGE_READERS: _FieldReaders = {
     "user_id": partial(read_integer, padded=True),

@@ -6,6 +6,7 @@ No result depends on the session's time zone or on the defaults below; they only
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,6 +29,7 @@ _DEFAULTS = {
 
 _FEWEST_ROWS_PER_PARTITION = 50_000
 _MOST_ROWS_PER_PARTITION = 5_000_000
+_SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,18 +48,22 @@ def unset_among(spark: SparkSession, conf: Mapping[str, str]) -> dict[str, str]:
 
 @contextmanager
 def settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and put the earlier values back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    """Apply SQL settings for the length of a block and put the earlier values back afterwards.
+
+    Threads take turns, or one could take another's temporary value for the earlier one and restore that.
+    """
+    with _SETTINGS_LOCK:
+        earlier = {key: spark.conf.get(key, None) for key in conf}
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:

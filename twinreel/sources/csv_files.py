@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 from twinreel.functions.clock import format_time
 from twinreel.functions.events import finite
 from twinreel.functions.text import empty_to_null
-from twinreel.operators.codec import CSV_DIALECT, CSV_TEXT_SCHEMA, type_csv_fields
+from twinreel.operators.codec import type_csv_fields
+from twinreel.schemas import EVENT_COLUMNS
 
 # The header line's column names.
 HEADER = ("user_id", "movie_id", "event_type", "event_payload", "timestamp")
 LINES_PER_PART = 2_000_000
 FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+_TEXT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_COLUMNS)
+# A quote inside a quoted field is doubled; no other character is special.
+_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+# A line with more fields than this fails the read whatever the mode. Spark's default is 20,480.
+_MAX_FIELDS = 1 << 18
+
 
 def read_event_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The typed events of CSV files, folders or patterns, each with its ``source_file``.
@@ -25,8 +32,8 @@ def read_event_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     The first line of a file is its header, and blank lines are skipped. Fields are read as text and converted one by
     one, so a bad field becomes null and the rest of its line stays.
     """
-    reader = spark.read.schema(CSV_TEXT_SCHEMA).options(
-        header=True, mode="PERMISSIVE", recursiveFileLookup=True, **CSV_DIALECT
+    reader = spark.read.schema(_TEXT_SCHEMA).options(
+        header=True, mode="PERMISSIVE", maxColumns=_MAX_FIELDS, recursiveFileLookup=True, **_DIALECT
     )
     text = reader.csv(paths if isinstance(paths, str) else list(paths))
     return type_csv_fields(text.select(F.col("_metadata.file_path").alias("source_file"), "*"))
@@ -44,7 +51,7 @@ def append_event_files(events: DataFrame, path: str) -> None:
         finite(F.col("event_payload")),
         format_time(F.col("event_time")),
     )
-    writer = fields.toDF(*HEADER).write.mode("append").options(header=True, **CSV_DIALECT)
+    writer = fields.toDF(*HEADER).write.mode("append").options(header=True, **_DIALECT)
     writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 

@@ -11,7 +11,7 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _SHARED = _PACKAGE / "operators" / "sql"
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_USES = re.compile(r"^-- uses: (.+)\n", re.MULTILINE)
 
 
 def statement_names() -> list[str]:
@@ -27,7 +27,8 @@ def statement(name: str) -> str:
 def completed(text: str) -> str:
     """A statement with the shared expressions that it uses put in front of it."""
     parts = {**_shared_parts(text), "result": text}
-    return "WITH " + ",\n".join(f"{part} AS (\n{body})" for part, body in parts.items()) + "\nSELECT * FROM result"
+    expressions = ",\n".join(f"{name} AS (\n{_USES.sub('', body)})" for name, body in parts.items())
+    return f"WITH {expressions}\nSELECT * FROM result"
 
 
 def _files() -> dict[str, Path]:

@@ -1,0 +1,81 @@
+"""The streaming views that need only the topic and the catalog, by name, for running them as services."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from twinreel.config import StreamOptions
+from twinreel.schemas import MOVIES
+from twinreel.sources.topic import MessageSource
+from twinreel.storage.stores import TableStore
+from twinreel.storage.tables import AppendTable
+from twinreel.streaming import routing, views, windows
+from twinreel.streaming.archive import MessageArchive
+from twinreel.streaming.events import read_events
+from twinreel.streaming.runner import append_to_folder
+
+
+@dataclass(frozen=True)
+class Service:
+    """What a view reads, and the folder ``path`` that it writes to. Each method starts or resumes one view."""
+
+    source: MessageSource
+    store: TableStore
+    path: str
+    options: StreamOptions
+
+    def distinct_events(self) -> StreamingQuery:
+        """Each event once."""
+        return self._append("distinct_events", windows.distinct_events)
+
+    def hourly_means(self) -> StreamingQuery:
+        """Each movie's means per closed hour."""
+        return self._append("hourly_means", windows.movie_means_per_window, self.store.read(MOVIES))
+
+    def sessions(self) -> StreamingQuery:
+        """Closed user sessions."""
+        return self._append("sessions", windows.closed_sessions)
+
+    def rated_watches(self) -> StreamingQuery:
+        """Ratings paired with the watches before them."""
+        return self._append("rated_watches", windows.ratings_with_watches)
+
+    def running_means(self) -> StreamingQuery:
+        """Each user's current means."""
+        return self._keep(views.RunningUserMeans)
+
+    def continue_watching(self) -> StreamingQuery:
+        """Each user's unfinished movies."""
+        return self._keep(views.ContinueWatching)
+
+    def audience(self) -> StreamingQuery:
+        """Each day's estimated users and movies."""
+        return self._keep(views.DailyAudience)
+
+    def trending(self) -> StreamingQuery:
+        """The sliding top ten."""
+        return self._keep(views.TrendingCharts, self.store.read(MOVIES))
+
+    def dead_letters(self) -> StreamingQuery:
+        """Good events in one table, bad messages in another."""
+        events = AppendTable(self.store.spark, f"{self.path}/events", routing.GOOD_EVENT_SCHEMA)
+        dead_letters = AppendTable(self.store.spark, f"{self.path}/dead_letters", routing.DEAD_LETTER_SCHEMA)
+        return routing.start_validating(self.source, events, dead_letters, self.options)
+
+    def archive(self) -> StreamingQuery:
+        """All messages by event date."""
+        return MessageArchive(self.store.spark, self.path).start(self.source, self.options)
+
+    def _append(self, name: str, view: Callable[..., DataFrame], *inputs: DataFrame) -> StreamingQuery:
+        rows = view(read_events(self.source, self.options), *inputs, delay_seconds=self.options.watermark_seconds)
+        return append_to_folder(rows, self.path, name, self.options)
+
+    def _keep(self, view: Callable[..., views.LiveView], *inputs: DataFrame) -> StreamingQuery:
+        return view(self.store.spark, self.path, *inputs).start(read_events(self.source, self.options), self.options)
+
+
+VIEW_NAMES = tuple(name for name, member in vars(Service).items() if callable(member) and not name.startswith("_"))
