@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, at, frame, physical_plan, rows_of
 from twinreel.functions import clock
-from twinreel.operators import cleaning, graph, minhash, ordered, overlap, tile_product
+from twinreel.operators import cleaning, graph, minhash, ordered, overlap, skew, tile_product
 from twinreel.operators.fitting import split_by_fit
 from twinreel.operators.lookup import lookup_join
 from twinreel.operators.means import filled_means
@@ -95,18 +95,41 @@ def test_sliced_windows_equal_plain_windows(spark, keys, width):
     rows = frame(spark, rows, "key int, place int, value int")
     order = ordered.SlicedOrder(keys, ["place"], F.floor(F.col("place") / width))
     value, plain = F.col("value"), Window.partitionBy(*keys).orderBy("place")
+    earlier, so_far = (plain.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
     for sliced, expected in [
-        (ordered.with_previous(rows, order, value, "result"), F.lag(value).over(plain)),
-        (ordered.with_next(rows, order, value, "result"), F.lead(value).over(plain)),
-        (ordered.with_row_number(rows, order, "result"), F.row_number().over(plain)),
-        (
-            ordered.with_max_before(rows, order, value, "result"),
-            F.max(value).over(plain.rowsBetween(Window.unboundedPreceding, -1)),
-        ),
+        (order.with_previous(rows, value, "result"), F.lag(value).over(plain)),
+        (order.with_next(rows, value, "result"), F.lead(value).over(plain)),
+        (order.with_row_number(rows, "result"), F.row_number().over(plain)),
+        (order.with_running_count(rows, value > 4, "result"), F.count_if(value > 4).over(so_far)),
+        (order.with_max_before(rows, value, "result"), F.max(value).over(earlier)),
     ]:
         assert_same_rows(sliced, rows.withColumn("result", expected))
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_only_crowded_groups_are_split(spark, hot_key):
+    even = spark.range(2_000).select((F.col("id") % 1_000).alias("key"))
+    assert skew.crowded_groups(even, ["key"]) is None
+    assert skew.crowded_groups(even.limit(0), ["key"]) is None
+
+    rows = even.union(spark.range(1_000).select(F.lit(hot_key).cast("bigint")))
+    whole, split = (lambda part, way=way: part.withColumn("way", F.lit(way)) for way in ("whole", "split"))
+    ways = skew.by_group_size(rows, ["key"], whole, split)
+    assert_same_rows(ways.select("key"), rows)
+    assert rows_of(ways.where(F.col("key").eqNullSafe(hot_key)).select("way").distinct()) == [("split",)]
+    assert ways.where("way = 'whole'").count() > 1_900
+
+
+def test_groups_of_ordinary_size_are_shuffled_once(spark):
+    rows = spark.range(2_000).select((F.col("id") % 500).alias("key"), F.col("id").alias("place"))
+    order = ordered.SlicedOrder(["key"], ["place"], F.floor(F.col("place") / 10))
+
+    def numbered_pairs(part, order):
+        return order.with_row_number(order.with_next(part.distinct(), F.col("place"), "next"), "no")
+
+    assert physical_plan(ordered.in_order(rows, order, numbered_pairs)).count("Exchange") == 1
+
+
 def test_dense_index_has_no_gaps(spark):
     ids = frame(spark, [(n * 2**33,) for n in range(-200, 200)] * 2, "id bigint")
     assert_same_rows(ordered.dense_index(ids, "id", "no").select("no"), [(no,) for no in range(1, 401)])
@@ -115,8 +138,8 @@ def test_dense_index_has_no_gaps(spark):
 @pytest.mark.parametrize("slice_seconds", [1, 10, 10_000])
 def test_as_of_join_finds_the_latest_change(spark, slice_seconds):
     rng = random.Random(slice_seconds)
-    changes = [(key, at(second), rng.choice([None, 1, 2])) for key in (1, 2) for second in rng.sample(range(99), 9)]
-    events = [(rng.choice([1, 1, 2, 3]), at(rng.randrange(-5, 110))) for _ in range(300)]
+    changes = [(key, at(second), rng.choice([None, 1, 2])) for key in range(30) for second in rng.sample(range(99), 9)]
+    events = [(rng.choice([1, rng.randrange(33)]), at(rng.randrange(-5, 110))) for _ in range(900)]
     joined = ordered.as_of_join(
         frame(spark, events, "key int, time timestamp_ntz"),
         frame(spark, changes, "key int, since timestamp_ntz, value int"),

@@ -65,7 +65,7 @@ def state_rows(query):
 
 
 def test_means_close_at_the_watermark_and_report_their_drops(spark, events, run, caplog):
-    means = windows.means_per_second(events, "user_id")
+    means = windows.means_per_second(events, ["user_id"])
     _, stored = run(means, (1, 1, "watch", 50, 0), (1, 1, "watch", 60, 0), (2, 1, None, 1, 40), (2, 2, "rate", None, 60))
     closed = [(1, "watch", at(0), 2, 55.0), (2, None, at(40), 1, 1.0)]
     assert_same_rows(stored, closed)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_RANKING_DECIMALS = 9
+# Scores are ranked by their first nine decimals.
+_RANKING_SCALE = 1e9
 
 
 def to_stored_int(number: Column) -> Column:
@@ -26,7 +27,7 @@ def means_differ(total: Column, count: Column, other_total: Column, other_count:
 
 def comparable(score: Column) -> Column:
     """A score without the last digits, which depend on the order of summation and must not decide a ranking."""
-    return F.round(score, _RANKING_DECIMALS)
+    return F.floor(score * _RANKING_SCALE + 0.5) / _RANKING_SCALE
 
 
 def dot(vector: Column, other: Column) -> Column:

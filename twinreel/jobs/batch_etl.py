@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 from contextlib import ExitStack
-from functools import partial
 
 from twinreel.config import BatchOptions
-from twinreel.jobs.results import append_result, create_result_tables, current_catalog
+from twinreel.jobs.results import append_all, create_result_tables, current_catalog, sorted_by_fit
 from twinreel.operators.cleaning import drop_repeats, drop_without_ids, fill_payloads, fill_values
 from twinreel.operators.lookup import with_movie
 from twinreel.operators.means import filled_means
 from twinreel.schemas import ALLJOINED_BATCH, BATCH_TABLES, EVENT_COLUMNS, MOVIEGROUPED_BATCH, USERGROUPED_BATCH
-from twinreel.session import side_by_side
+from twinreel.session import small_table
 from twinreel.sources.csv_files import fingerprint_files, read_event_files
 from twinreel.storage.stores import TableStore
-from twinreel.storage.workspace import cached
+from twinreel.storage.workspace import cached, staged_briefly
 
 
 def run_batch_etl(store: TableStore, options: BatchOptions) -> None:
     """Clean the events of the CSV files and append them with their movies, their means per user and per movie.
 
-    The files are parsed once. A run that stopped halfway can simply be started again: it skips the writes that
-    have taken effect.
+    The files are parsed once, into a Parquet table of which each later step reads only its own columns. The events
+    are never shuffled unless repeats are dropped or the catalog is too large to broadcast. A run that stopped halfway
+    can simply be started again: it skips the writes that have taken effect.
     """
     spark = store.spark
     run_id = options.run_id or fingerprint_files(spark, options.csv_path)
@@ -33,15 +33,13 @@ def run_batch_etl(store: TableStore, options: BatchOptions) -> None:
 
     with ExitStack() as stack:
         movies = stack.enter_context(current_catalog(store))
-        events = stack.enter_context(cached(events.select(*EVENT_COLUMNS)))
-        fills = stack.enter_context(cached(fill_values(events)))
-        # Fill both caches now, or each of the parallel writes would parse the files for itself.
-        fills.count()
+        events = stack.enter_context(staged_briefly(events.select(*EVENT_COLUMNS), "batch-events"))
+        fills = small_table(spark, fill_values(events).collect(), "event_type string, fill_value double")
         per_user = stack.enter_context(cached(filled_means(events, "user_id", fills)))
         per_movie = stack.enter_context(cached(filled_means(events, "movie_id", fills)))
-        results = [
-            (ALLJOINED_BATCH, with_movie(fill_payloads(drop_without_ids(events), fills), movies)),
-            (USERGROUPED_BATCH, per_user),
-            (MOVIEGROUPED_BATCH, with_movie(per_movie, movies)),
+        writes = [
+            *sorted_by_fit(ALLJOINED_BATCH, with_movie(fill_payloads(drop_without_ids(events), fills), movies)),
+            *sorted_by_fit(USERGROUPED_BATCH, per_user),
+            *sorted_by_fit(MOVIEGROUPED_BATCH, with_movie(per_movie, movies)),
         ]
-        side_by_side(spark, [partial(append_result, store, table, rows, run_id) for table, rows in results])
+        append_all(store, writes, run_id)

@@ -51,6 +51,8 @@ class FileLoader:
 
     def _load(self, run_no: int, files: DataFrame, write_id: str) -> None:
         paths = [literal_path(file.path) for file in files.collect()]
+        if not paths:
+            return
         with cached(read_event_files(self.spark, paths)) as events:
             self.events.append(drop_without_ids(events), write_id)
             counts = events.groupBy("source_file").agg(F.count("*").alias("rows_read"))

@@ -19,17 +19,22 @@ class EventHistory:
     """All events, by month, each marked with its ``origin``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendTable(spark, path, f"{EVENT_SCHEMA}, origin string, event_month date", ["event_month"])
+        schema = f"{EVENT_SCHEMA}, origin string, event_month date"
+        self.table = AppendTable(spark, path, schema, partition_by=["event_month"], cluster_by=event_date())
 
     def start_from(self, events: DataFrame) -> None:
         """Store the past events as they are, repeats included."""
         self._append(events, "history", write_id="history")
 
     def merge(self, events: DataFrame, origin: str) -> None:
-        """Add, once, each event with both ids and a time that the history lacks. Only the events' months are read."""
+        """Add, once, each event with both ids and a time that the history lacks.
+
+        Only the events' months are read, and only their days are compared.
+        """
         with cached(events.where(has_ids() & has_time()).select(*EVENT_COLUMNS)) as offered:
-            months = offered.select(month_start(F.col("event_time")).alias("event_month"))
-            stored = _within_partitions(self.table.read(), months).select(*EVENT_COLUMNS)
+            days = [day for (day,) in offered.select(event_date()).distinct().collect()]
+            nearby = F.col("event_month").isin({day.replace(day=1) for day in days}) & event_date().isin(days)
+            stored = self.table.read().where(nearby).select(*EVENT_COLUMNS)
             # An aggregate instead of an anti join: it treats nulls as equal and merges copies before the shuffle.
             both = offered.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
             new = both.groupBy(*EVENT_COLUMNS).agg(F.max("is_stored").alias("is_stored")).where(~F.col("is_stored"))
@@ -92,7 +97,8 @@ class DailyMovieMeans:
     def backfill(self, late_events: DataFrame) -> None:
         """Rewrite the days that have late events, given all late events of those days so far."""
         with cached(self._daily(late_events, "late")) as late:
-            stored = _within_partitions(self.table.read(), late.select("event_date")).drop("n_late", "late_sum")
+            days = [day for (day,) in late.select("event_date").distinct().collect()]
+            stored = self.table.read(only=days).drop("n_late", "late_sum")
             restated = stored.join(late, list(self._KEYS), "full")
             self.table.replace_partitions(restated.fillna(0, ["n_timely", "timely_sum", "n_late", "late_sum"]))
 
@@ -106,9 +112,3 @@ class DailyMovieMeans:
         dated = measured_events(events).where(has_time()).select("*", event_date())
         payload = F.col("event_payload").cast("double")
         return dated.groupBy(*self._KEYS).agg(F.count("*").alias(f"n_{share}"), F.sum(payload).alias(f"{share}_sum"))
-
-
-def _within_partitions(stored: DataFrame, dates: DataFrame) -> DataFrame:
-    """Narrow a table to the partitions in the one column of ``dates``. The calendar bounds the collected values."""
-    (column,) = dates.columns
-    return stored.where(F.col(column).isin([row[column] for row in dates.distinct().collect()]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from twinreel.config import BatchOptions, StoreOptions
 from twinreel.functions.clock import month_start
-from twinreel.functions.events import happened_before, has_time
+from twinreel.functions.events import event_date, happened_before, has_time
 from twinreel.jobs.audit import run_audit
 from twinreel.jobs.batch_etl import run_batch_etl
 from twinreel.jobs.catalog_upkeep import MergedCatalog
@@ -167,7 +167,7 @@ def enrich_history(spark: SparkSession, data_dir: str) -> DataFrame:
     events = with_movie(drop_without_ids(replay.data.history()), replay.data.movies())
     month = month_start(F.col("event_time")).alias("event_month")
     rows = events.select("user_id", "movie_id", *MOVIE_DETAILS, "event_type", "event_payload", "event_time", month)
-    return rebuild_view(rows, replay.path("events"), partition_by=["event_month"])
+    return rebuild_view(rows, replay.path("events"), partition_by=["event_month"], cluster_by=event_date())
 
 
 def user_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,11 +10,10 @@ from pyspark.sql import functions as F
 
 from twinreel.operators.lookup import lookup_join
 from twinreel.operators.viewing import USER_AND_MOVIE
-from twinreel.session import partitions_for
+from twinreel.session import fixed_plans, partitions_for
 from twinreel.storage.workspace import checkpointed, clustered, staged
 
-_SWEEPS_PER_CHECK = 4
-_MAX_CHECKS = 250
+_MAX_STEPS = 1_000
 
 
 @dataclass(frozen=True)
@@ -48,30 +48,47 @@ class OffsetFit:
         n_pairs, self.n_movies, self.mean = pairs.agg(
             F.count("*"), F.count_distinct("movie_id"), F.sum("total") / F.sum("n")
         ).first()
-        self.pairs = clustered(pairs, "user_id", partitions_for(pairs.sparkSession, n_pairs))
+        self.partitions = partitions_for(pairs.sparkSession, n_pairs)
+        self.pairs = clustered(pairs, "user_id", self.partitions)
 
     def rough(self, sweeps: int = 2) -> Offsets:
         """The offsets after a few sweeps, which predict as well as the exact ones."""
-        return self._complete(self._swept(self._first_guess(), sweeps))
+        movies = self._first_guess()
+        for _ in range(sweeps):
+            movies = self._sweep(movies)
+        with fixed_plans(self.pairs.sparkSession, self.partitions):
+            return self._complete(checkpointed(movies))
 
     def exact(self, tolerance: float = 1e-8) -> Offsets:
-        """The minimum, reached when a group of sweeps moves no offset by more than ``tolerance``.
+        """The minimum, with no offset further than ``tolerance`` from it.
 
-        Raising all movies and lowering all users alike changes no prediction, so sweeps are slow to settle that
-        balance. At the minimum both sides' offsets have the same sum, and each check moves them straight there.
+        Sweeps alone settle slowly, so they drive the conjugate gradient method on the movies' offsets. A movie's
+        ``pull`` is how far a sweep would move it. A step costs one pass over the pairs and collects five numbers.
         """
-        movies = self._first_guess()
-        for _ in range(_MAX_CHECKS):
-            fitted = self._complete(self._swept(movies, _SWEEPS_PER_CHECK))
-            changes = fitted.movies.join(movies.select("movie_id", F.col("offset").alias("earlier")), "movie_id")
-            signed = fitted.users.select("offset", F.lit(0.0).alias("change")).union(
-                changes.select(-F.col("offset"), F.abs(F.col("offset") - F.col("earlier")))
-            )
-            imbalance, change = signed.agg(F.avg("offset"), F.max("change")).first()
-            if (change or 0.0) <= tolerance:
-                return fitted
-            movies = fitted.movies.withColumn("offset", F.col("offset") + imbalance)
-        raise ArithmeticError(f"the offsets didn't settle in {_MAX_CHECKS * _SWEEPS_PER_CHECK} sweeps")
+        weight = F.col("n_values") + self.shrinkage
+        offset, pull, direction, response = map(F.col, ("offset", "pull", "direction", "response"))
+        products = [(pull, pull), (direction, response), (pull, response), (response, response)]
+        sums = [F.sum(weight * a * b) for a, b in products]
+
+        with fixed_plans(self.pairs.sparkSession, self.partitions):
+            start = self._first_guess()
+            movies = self._sweep(start).withColumnRenamed("offset", "swept").join(start["movie_id", "offset"], "movie_id")
+            movies = checkpointed(movies.withColumns(dict.fromkeys(("pull", "direction"), F.col("swept") - offset)))
+            for _ in range(_MAX_STEPS):
+                movies = checkpointed(self._with_response(movies))
+                unsettled, curvature, cross, square, heaviest = movies.agg(*sums, F.max(weight)).first()
+                if not unsettled:
+                    break
+                step = unsettled / curvature
+                left = max(0.0, unsettled - 2 * step * cross + step**2 * square)
+                movies = movies.withColumns({"offset": offset + step * direction, "pull": pull - step * response})
+                # No offset is off by more than the largest weighted pull over the shrinkage.
+                if math.sqrt(heaviest * left) <= tolerance * self.shrinkage:
+                    break
+                movies = movies.withColumn("direction", pull + left / unsettled * direction)
+            else:
+                raise ArithmeticError(f"the offsets didn't settle in {_MAX_STEPS} steps")
+        return self._complete(movies.select(*start.columns))
 
     def residuals(self, offsets: Offsets) -> DataFrame:
         """Per user and movie, the mean ``residual`` that the offsets leave unexplained."""
@@ -82,12 +99,22 @@ class OffsetFit:
     def _first_guess(self) -> DataFrame:
         return self._solve("movie_id", self.pairs.withColumn("offset", F.lit(0.0)))
 
-    def _swept(self, movies: DataFrame, sweeps: int) -> DataFrame:
+    def _sweep(self, movies: DataFrame) -> DataFrame:
+        user_offset = self._per_user(self._unexplained())
+        return self._solve("movie_id", self._with_movie_offset(movies).withColumn("offset", user_offset))
+
+    def _with_response(self, movies: DataFrame) -> DataFrame:
+        """Add the ``response``: how much each movie's pull falls when all offsets move by their ``direction``."""
+        moved = self._with_movie_offset(movies.withColumn("offset", F.col("direction")))
+        echoes = moved.withColumn("echo", F.col("n") * self._per_user(F.col("n") * F.col("offset")))
+        echoes = echoes.groupBy("movie_id").agg(F.sum("echo").alias("echo"))
+        response = F.col("direction") - F.col("echo") / (F.col("n_values") + self.shrinkage)
+        return movies.join(echoes.hint("shuffle_hash"), "movie_id").withColumn("response", response).drop("echo")
+
+    def _per_user(self, amount: Column) -> Column:
+        """The offset that best explains ``amount`` on all of a user's pairs."""
         user = Window.partitionBy("user_id")
-        user_offset = F.sum(self._unexplained()).over(user) / (F.sum("n").over(user) + self.shrinkage)
-        for _ in range(sweeps):
-            movies = self._solve("movie_id", self._with_movie_offset(movies).withColumn("offset", user_offset))
-        return checkpointed(movies)
+        return F.sum(amount).over(user) / (F.sum("n").over(user) + self.shrinkage)
 
     def _complete(self, movies: DataFrame) -> Offsets:
         return Offsets(self.mean, self._solve("user_id", self._with_movie_offset(movies)), movies)

@@ -12,7 +12,7 @@ from twinreel.operators.lookup import in_catalog
 from twinreel.operators.viewing import USER_AND_MOVIE, viewers, watches
 from twinreel.storage.tables import AppendTable, KeyedTable
 from twinreel.storage.workspace import cached
-from twinreel.streaming.runner import for_each_batch
+from twinreel.streaming.runner import computed_once, for_each_batch
 from twinreel.streaming.views import COMPACT_AT_VERSIONS
 
 _LIST_SCHEMA = "user_id bigint, model_no int, movies array<struct<place: int, movie_id: bigint, score: double>>"
@@ -44,7 +44,7 @@ class OnlineRecommender:
     def start(self, events: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Follow a stream of events."""
         watched = in_catalog(watches(events).select(*USER_AND_MOVIE), self.movies)
-        return for_each_batch(watched, self._update, "online_recommendations", options)
+        return for_each_batch(watched, computed_once(self._update), "online_recommendations", options)
 
     def read(self) -> DataFrame:
         """The current lists of all users whom the stream has seen watching."""

@@ -19,7 +19,7 @@ from twinreel.operators.viewing import USER_AND_MOVIE
 from twinreel.schemas import POSITION_SCHEMA
 from twinreel.session import small_table
 from twinreel.storage.tables import AppendTable, SnapshotTable
-from twinreel.streaming.runner import for_each_batch
+from twinreel.streaming.runner import computed_once, for_each_batch
 
 SCORED_SCHEMA = f"{POSITION_SCHEMA}, user_id bigint, movie_id bigint, event_payload int, predicted_payload double"
 # How many events at the overall mean each user and movie is assumed to have. Percentages are the noisier signal.
@@ -76,6 +76,7 @@ class PayloadModel:
     def start_scoring(self, events: DataFrame, scored: AppendTable, options: StreamOptions) -> StreamingQuery:
         """Append the stream's valid events of the type with the prediction of the model's current version."""
 
+        @computed_once
         def write(batch: DataFrame, write_id: str) -> None:
             scored.append(self.predict(batch, few=True), write_id)
 

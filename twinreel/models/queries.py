@@ -85,7 +85,7 @@ def item_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     seen = staged(in_catalog(viewers(data.history()), data.movies()), "seen")
     neighbours = staged(recommender.nearest_neighbours(seen, jaccard()), "neighbours")
-    return recommender.best_unseen(recommender.neighbour_votes(seen, neighbours), seen)
+    return recommender.best_unseen(seen, neighbours)
 
 
 def recommend_from_watches(spark: SparkSession, data_dir: str, split: date = SPLIT_DAY) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from twinreel.functions.numbers import comparable, sum_where
 from twinreel.operators.lookup import lookup_join
-from twinreel.operators.ordered import SlicedOrder, with_row_number
+from twinreel.operators.ordered import SlicedOrder
 from twinreel.operators.overlap import PAIR, cosine, shared_viewers
 from twinreel.operators.ranking import top_per_group
 from twinreel.operators.viewing import USER_AND_MOVIE
+from twinreel.session import partitions_for
 from twinreel.storage.tables import SnapshotTable
 from twinreel.storage.workspace import staged
 
@@ -25,6 +26,7 @@ NEIGHBOURS = 20
 # The most popular movie's score without any neighbour's vote: far below any similarity that matters.
 _POPULARITY_WEIGHT = 1e-3
 _IDS_PER_SLICE_BITS = 16
+_VOTES = "array<struct<movie_id: bigint, vote: double>>"
 
 
 def nearest_neighbours(seen: DataFrame, similarity: Column, count: int = NEIGHBOURS) -> DataFrame:
@@ -39,24 +41,45 @@ def popularity_ranks(seen: DataFrame) -> DataFrame:
     audiences = seen.groupBy("movie_id").agg((-F.count("*")).alias("fewer_viewers"))
     among_ties = F.shiftright("movie_id", _IDS_PER_SLICE_BITS).alias("ids")
     order = SlicedOrder([], ["fewer_viewers", "movie_id"], F.struct("fewer_viewers", among_ties))
-    return with_row_number(audiences, order, "popularity_rank").drop("fewer_viewers")
+    return order.with_row_number(audiences, "popularity_rank").drop("fewer_viewers")
 
 
-def neighbour_votes(seen: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """A ``vote`` for each neighbour of each movie that a user has seen, worth its similarity."""
-    voters = lookup_join(seen, neighbours.select("movie_id", "neighbours"), ["movie_id"])
-    return voters.select("user_id", F.inline("neighbours").alias("movie_id", "vote"))
+def best_unseen(
+    seen: DataFrame, neighbours: DataFrame, places: int = PLACES, popularity: DataFrame | None = None
+) -> DataFrame:
+    """Each user's unseen movies with the highest ``score``: the summed similarity to the movies that they have seen.
 
-
-def best_unseen(votes: DataFrame, seen: DataFrame, places: int = PLACES) -> DataFrame:
-    """Each user's unseen movies with the highest ``score``, the sum of their votes."""
-    # Seen movies enter the same aggregate as rows without a vote, which saves a join.
-    both = votes.unionByName(seen.select(*USER_AND_MOVIE), allowMissingColumns=True).groupBy(*USER_AND_MOVIE)
-    scored = both.agg(F.sum("vote").alias("score"), F.max(F.col("vote").isNull()).alias("is_seen"))
+    With ``popularity``, popular movies get a tiny score of their own and so fill the lists that would be short.
+    ``seen`` has distinct pairs, so no user has more rows than there are movies. It is shuffled once, by user, and the
+    many times more votes are added up and ranked where they arise.
+    """
+    voters = seen.repartition(partitions_for(seen.sparkSession, seen.count() * NEIGHBOURS), "user_id")
+    # A seen movie enters the aggregate as a vote of null, which saves a join.
+    votes = [F.array(F.struct("movie_id", F.lit(None))), F.col("neighbours")]
+    if popularity is not None:
+        numbered = voters.withColumn("row_no", F.row_number().over(Window.partitionBy("user_id").orderBy("movie_id")))
+        voters = lookup_join(numbered, _popular_by_row(popularity, places), ["row_no"], "left")
+        votes.append(F.col("popular"))
+    voters = lookup_join(voters, neighbours.select("movie_id", "neighbours"), ["movie_id"], "left")
+    all_votes = F.concat(*[F.coalesce(part.cast(_VOTES), F.array().cast(_VOTES)) for part in votes])
+
+    candidates = voters.select("user_id", F.inline(all_votes)).groupBy(*USER_AND_MOVIE)
+    scored = candidates.agg(F.sum("vote").alias("score"), F.max(F.col("vote").isNull()).alias("is_seen"))
     unseen = scored.where(~F.col("is_seen")).drop("is_seen")
     return top_per_group(unseen, ["user_id"], [comparable(F.col("score")).desc(), "movie_id"], places)
 
 
+def _popular_by_row(popularity: DataFrame, places: int) -> DataFrame:
+    """The ``popular`` movies that each of a user's rows votes for.
+
+    A user with n rows gets the n + ``places`` most popular movies, which leaves enough whichever they have seen.
+    """
+    rank = F.col("popularity_rank")
+    vote = F.struct("movie_id", (_POPULARITY_WEIGHT / rank).alias("vote"))
+    rows = popularity.groupBy(F.greatest(rank - places, F.lit(1)).alias("row_no"))
+    return staged(rows.agg(F.collect_list(vote).alias("popular")), "popular-movies")
+
+
 class NeighbourModel:
     """A stored recommender: each movie's neighbours, and its popularity for users whose neighbours run out."""
 
@@ -71,12 +94,7 @@ class NeighbourModel:
     def recommend(self, seen: DataFrame, places: int = PLACES, version: int | None = None) -> DataFrame:
         """``places`` unseen movies for every user of ``seen``; fewer only if the model knows no more."""
         model = self.table.read(version)
-        # However many of the most popular movies a user has seen, this many leave enough that they haven't.
-        depths = seen.groupBy("user_id").agg((F.count("*") + places).alias("depth"))
-        wanted = depths.select("user_id", F.explode(F.sequence(F.lit(1), "depth")).alias("popularity_rank"))
-        popular = lookup_join(wanted, model.select("popularity_rank", "movie_id"), ["popularity_rank"])
-        popular = popular.select(*USER_AND_MOVIE, (_POPULARITY_WEIGHT / F.col("popularity_rank")).alias("vote"))
-        lists = best_unseen(neighbour_votes(seen, model).unionByName(popular), seen, places)
+        lists = best_unseen(seen, model, places, popularity=model)
         return lists.withColumn("score", comparable(F.col("score")))
 
 

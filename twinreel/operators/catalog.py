@@ -13,7 +13,7 @@ from twinreel.functions.clock import DAY, time_slice
 from twinreel.functions.events import has_ids, has_time
 from twinreel.operators.fitting import misfit, split_by_reason
 from twinreel.operators.lookup import lookup_join
-from twinreel.operators.ordered import SlicedOrder, as_of_join, with_next, with_previous, with_row_number
+from twinreel.operators.ordered import Order, SlicedOrder, as_of_join, in_order
 from twinreel.operators.ranking import latest_per_group
 from twinreel.schemas import MOVIE_DETAILS, MOVIE_VALUES, MOVIES
 
@@ -37,7 +37,7 @@ def as_changes(movies: DataFrame) -> DataFrame:
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each movie's latest change, withdrawals included."""
-    return latest_per_group(changes.where(F.col("movie_id").isNotNull()), ["movie_id"], ["changed_at", "change_id"])
+    return latest_per_group(_identified(changes), ["movie_id"], ["changed_at", "change_id"])
 
 
 def listed_movies(latest: DataFrame) -> DataFrame:
@@ -55,15 +55,18 @@ def versions(movies: DataFrame, feed: DataFrame) -> DataFrame:
 
     A change that changes nothing starts no version. The first catalog row is valid from null, the last state to null.
     """
-    changes = as_changes(movies).unionByName(_one_change_per_moment(feed))
+    changes = as_changes(movies).unionByName(_identified(feed))
     state = F.struct(*MOVIE_VALUES, _is_true("withdrawn").alias("withdrawn"))
-    states = changes.select("movie_id", F.col("changed_at").alias("valid_from"), state.alias("state"))
-    order = SlicedOrder(["movie_id"], ["valid_from"], time_slice(F.col("valid_from"), DAY))
+    states = changes.select("movie_id", F.col("changed_at").alias("valid_from"), "change_id", state.alias("state"))
 
-    compared = with_previous(states, order, F.col("state"), "state_before")
-    kept = compared.where(~F.col("state").eqNullSafe(F.col("state_before"))).drop("state_before")
-    periods = with_row_number(with_next(kept, order, F.col("valid_from"), "valid_to"), order, "version_no")
-    return periods.select("movie_id", F.col("version_no").cast("int"), "state.*", "valid_from", "valid_to")
+    def periods(rows: DataFrame, order: Order) -> DataFrame:
+        moments = latest_per_group(rows, ["movie_id", "valid_from"], ["change_id"])
+        compared = order.with_previous(moments, F.col("state"), "state_before")
+        kept = compared.where(~F.col("state").eqNullSafe(F.col("state_before"))).drop("state_before")
+        return order.with_row_number(order.with_next(kept, F.col("valid_from"), "valid_to"), "version_no")
+
+    numbered = in_order(states, SlicedOrder(["movie_id"], ["valid_from"], time_slice(F.col("valid_from"), DAY)), periods)
+    return numbered.select("movie_id", F.col("version_no").cast("int"), "state.*", "valid_from", "valid_to")
 
 
 def with_movie_as_of(events: DataFrame, movies: DataFrame, feed: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def with_movie_as_of(events: DataFrame, movies: DataFrame, feed: DataFrame) -> D
     ``change_id`` names the change in force, and is null while the first catalog row is. Events of movies that were
     unknown or withdrawn at the time are dropped.
     """
-    changes = _one_change_per_moment(feed.drop("movie_language"))
+    changes = _identified(feed).select("movie_id", "changed_at", "change_id", "withdrawn", *MOVIE_DETAILS)
     dated = as_of_join(events.where(has_ids() & has_time()), changes, "movie_id", "event_time", "changed_at")
     first_state = F.struct(*dated.schema["change"].dataType.names).alias("first_state")
     known = lookup_join(dated, as_changes(movies).select("movie_id", first_state), ["movie_id"], "left")
@@ -81,8 +84,8 @@ def with_movie_as_of(events: DataFrame, movies: DataFrame, feed: DataFrame) -> D
     return listed.select(*events.columns, *[f"state.{name}" for name in (*MOVIE_DETAILS, "change_id")])
 
 
-def _one_change_per_moment(feed: DataFrame) -> DataFrame:
-    return latest_per_group(feed.where(F.col("movie_id").isNotNull()), ["movie_id", "changed_at"], ["change_id"])
+def _identified(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("movie_id").isNotNull())
 
 
 def _is_true(name: str) -> Column:

@@ -23,7 +23,8 @@ from twinreel.functions.numbers import to_stored_int
 from twinreel.functions.text import empty_to_null
 from twinreel.schemas import EVENT_COLUMNS
 
-_FieldReaders = Mapping[str, Callable[[Column], Column]]
+_FieldReader = Callable[[Column], Column]
+_FieldReaders = Mapping[str, _FieldReader]
 _MESSAGE_READERS: _FieldReaders = {
     "user_id": partial(read_integer, padded=True),
     "movie_id": partial(read_integer, padded=True),
@@ -44,24 +45,23 @@ _CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the five event columns read from ``msg_value``. Null and non-UTF-8 values give five nulls."""
-    return _with_event(messages, _message_fields(), _MESSAGE_READERS).drop("fields")
+    return _read_messages(messages).select(*messages.columns, *EVENT_COLUMNS)
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Decode messages and add ``reason``: the first thing wrong with the message, or null for a good one."""
     reason = F.when(message_size() == 0, "empty").when(F.col("fields").isNull(), "encoding").otherwise(_first_fault())
-    return _with_event(messages, _message_fields(), _MESSAGE_READERS).withColumn("reason", reason).drop("fields")
+    return _read_messages(messages).select(*messages.columns, *EVENT_COLUMNS, reason.alias("reason"))
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Add the five event columns read from ``line_text``, leaving out each file's header and its blank lines."""
-    return _with_event(_event_lines(lines), _csv_fields(), _CSV_READERS).drop("fields")
+    return _read_lines(lines).select(*lines.columns, *EVENT_COLUMNS)
 
 
 def validate_csv_lines(lines: DataFrame) -> DataFrame:
     """Parse CSV lines and add ``reason``: the first thing wrong with the line, or null for a good one."""
-    events = _with_event(_event_lines(lines), _csv_fields(), _CSV_READERS)
-    return events.withColumn("reason", _first_fault()).drop("fields")
+    return _read_lines(lines).select(*lines.columns, *EVENT_COLUMNS, _first_fault().alias("reason"))
 
 
 def type_csv_fields(rows: DataFrame) -> DataFrame:
@@ -92,18 +92,22 @@ def message_size() -> Column:
     return F.coalesce(F.length("msg_value"), F.lit(0))
 
 
-def _event_lines(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
+def _read_messages(messages: DataFrame) -> DataFrame:
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    return _with_event(messages.withColumn("fields", _split(text)), _MESSAGE_READERS)
 
 
-def _message_fields() -> Column:
-    return F.split(F.try_validate_utf8(F.col("msg_value").cast("string")), ",", len(EVENT_COLUMNS) + 1)
+def _read_lines(lines: DataFrame) -> DataFrame:
+    line = F.col("line_text")
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
+    event_lines = lines.where((F.col("line_no") != 1) & (F.trim(line) != ""))
+    split = event_lines.withColumn("fields", F.when(line.contains('"'), with_quotes).otherwise(_split(line)))
+    return _with_event(split, _CSV_READERS, _unquote)
 
 
-def _csv_fields() -> Column:
-    line = F.col("line_text")
-    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD)), _unquote)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", len(EVENT_COLUMNS) + 1))
+def _split(text: Column) -> Column:
+    """The five fields and, if there are more, the rest of the text as a sixth."""
+    return F.split(text, ",", len(EVENT_COLUMNS) + 1)
 
 
 def _unquote(field: Column) -> Column:
@@ -112,9 +116,11 @@ def _unquote(field: Column) -> Column:
     return F.when(is_quoted, inside).otherwise(field)
 
 
-def _with_event(rows: DataFrame, fields: Column, readers: _FieldReaders) -> DataFrame:
-    typed = {name: read(F.get("fields", place)) for place, (name, read) in enumerate(readers.items())}
-    return rows.withColumn("fields", fields).select("*", _evaluated_once(typed))
+def _with_event(rows: DataFrame, readers: _FieldReaders, unwrap: _FieldReader = lambda field: field) -> DataFrame:
+    """Add each event column and, as ``<column>_text``, the one of ``fields`` that it was read from."""
+    texts = {f"{name}_text": unwrap(F.get("fields", place)) for place, name in enumerate(readers)}
+    typed = {name: read(F.col(f"{name}_text")) for name, read in readers.items()}
+    return rows.withColumns(texts).select("*", _evaluated_once(typed))
 
 
 def _evaluated_once(columns: Mapping[str, Column]) -> Column:
@@ -123,7 +129,7 @@ def _evaluated_once(columns: Mapping[str, Column]) -> Column:
 
 
 def _first_fault() -> Column:
-    unreadable = [(F.get("fields", place) != "") & F.col(name).isNull() for place, name in enumerate(EVENT_COLUMNS)]
+    unreadable = [(F.col(f"{name}_text") != "") & F.col(name).isNull() for name in EVENT_COLUMNS]
     return (
         F.when(F.size("fields") != len(EVENT_COLUMNS), "field_count")
         .when(reduce(operator.or_, unreadable), "unreadable")

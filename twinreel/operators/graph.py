@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinreel.operators.lookup import lookup_join
-from twinreel.session import partitions_for, settings
+from twinreel.session import fixed_plans, partitions_for
 from twinreel.storage.workspace import checkpointed, clustered, staged
 
 _STEPS_PER_CHECK = 10
@@ -17,29 +17,31 @@ _MAX_CHECKS = 100
 _JUMP_DELAY = 0.2
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node``'s long-run share of a random walk, as ``pagerank``.
 
     The walk follows an edge (``source``, ``target``, ``weight``) with the chance ``damping``. Otherwise, and from nodes
     without edges, it jumps to any node. Jumps pass through one extra node, which leaves the shares of the others in
-    proportion and makes a step a single join and aggregate with no total to collect. The loop ends when a group of
-    steps moves less than ``tolerance`` of the whole walk.
+    proportion and makes a step a single join and aggregate with no total to collect. The loop ends when another step
+    would change no share by more than ``tolerance`` of itself.
     """
     spark = nodes.sparkSession
     moves = staged(_moves(nodes, edges, damping), "walk")
     partitions = partitions_for(spark, moves.count())
     moves = clustered(moves, "source", partitions)
 
-    # With a fixed partitioning, each step's aggregate leaves the shares where the next step's join needs them.
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}):
+    def step(shares: DataFrame) -> DataFrame:
+        arrivals = moves.join(shares.hint("shuffle_hash"), "source").groupBy("target")
+        return arrivals.agg(F.sum(F.col("share") * F.col("chance"))).toDF("source", "share")
+
+    # Each step's aggregate leaves the shares where the next step's join needs them.
+    with fixed_plans(spark, partitions):
         shares = moves.where(F.col("source.id").isNull()).select("target", "chance").toDF("source", "share")
         for _ in range(_MAX_CHECKS):
-            earlier = shares
             for _ in range(_STEPS_PER_CHECK):
-                arrivals = moves.join(shares.hint("shuffle_hash"), "source").groupBy("target")
-                shares = arrivals.agg(F.sum(F.col("share") * F.col("chance"))).toDF("source", "share")
+                shares = step(shares)
             shares = checkpointed(shares)
-            if _distance(shares, earlier) <= tolerance:
+            if _largest_change(shares, step(shares)) <= tolerance:
                 break
         else:
             raise ArithmeticError(f"PageRank didn't settle in {_MAX_CHECKS * _STEPS_PER_CHECK} steps")
@@ -84,10 +86,9 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return moves.withColumns({end: F.struct(F.col(end).alias("id")) for end in ("source", "target")})
 
 
-def _distance(shares: DataFrame, earlier: DataFrame) -> float:
-    both = shares.unionByName(earlier.withColumn("share", -F.col("share")))
-    changes = both.groupBy("source").agg(F.abs(F.sum("share")).alias("change"))
-    return changes.agg(F.sum("change")).first()[0] or 0.0
+def _largest_change(shares: DataFrame, later: DataFrame) -> float:
+    both = shares.join(later.toDF("source", "later_share"), "source")
+    return both.agg(F.max(F.abs(F.try_divide("later_share", "share") - 1))).first()[0] or 0.0
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -51,6 +51,12 @@ def filled_mean_payload() -> Column:
     return F.coalesce((present + filled) / (F.col("n_events") * scale), mean_payload())
 
 
+def with_own_fill_value(totals: DataFrame) -> DataFrame:
+    """Add the ``fill_value`` that follows from these totals themselves, taken together per event type."""
+    fill_value = F.round(mean_payload(), FILL_DECIMALS).alias("fill_value")
+    return with_fill_value(totals, merge_totals(totals, ["event_type"]).select("event_type", fill_value))
+
+
 def filled_means(
     events: DataFrame, key: str, fills: DataFrame | None = None, types: Sequence[str] = KNOWN_TYPES
 ) -> DataFrame:

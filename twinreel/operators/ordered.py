@@ -1,8 +1,8 @@
 """Window calculations over groups that may be too large for one task.
 
-A plain window sorts each group in a single task. The operators here cut a group into slices of its order, such as
-hours or ranges of offsets, work on the slices in parallel, and pass only a row or two per slice through a second,
-small window to connect them.
+A plain window sorts each group in a single task. :class:`SlicedOrder` gives the same results by cutting a group into
+slices of its order, such as hours or ranges of offsets. It works on the slices in parallel and passes only a row or
+two per slice through a second, small window to connect them. :func:`in_order` picks one way for each group.
 """
 
 from __future__ import annotations
@@ -10,111 +10,135 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from twinreel.functions.clock import DAY, time_slice
+from twinreel.functions.clock import HOUR, time_slice
+from twinreel.operators.skew import by_group_size
 
 _SLICE = "order_slice"
 _INDEX_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
-class SlicedOrder:
-    """Groups of rows by ``keys``, each in the ascending order of ``by``.
-
-    ``slice`` names each row's slice. It must never fall along that order.
-    """
+class Order:
+    """Groups of rows by ``keys``, each in the ascending order of ``by``. Every method adds the column ``name``."""
 
     keys: Sequence[str]
     by: Sequence[Column | str]
-    slice: Column
 
-    def within_slice(self) -> WindowSpec:
-        """The window over one slice of one group."""
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.by)
+    def with_previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """The ``value`` of the row before; null in a group's first row."""
+        return self._with_neighbour(rows, value, name, offset=1)
+
+    def with_next(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """The ``value`` of the row after; null in a group's last row."""
+        return self._with_neighbour(rows, value, name, offset=-1)
+
+    def with_max_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """The highest ``value`` of all earlier rows of the group; null if there is none."""
+        return rows.withColumn(name, F.max(value).over(_up_to(self._window(), -1)))
 
+    def with_running_count(self, rows: DataFrame, condition: Column, name: str) -> DataFrame:
+        """How many rows of the group meet the condition, up to and including this one."""
+        return rows.withColumn(name, F.count_if(condition).over(_up_to(self._window(), 0)))
 
-def with_previous(rows: DataFrame, order: SlicedOrder, value: Column, name: str) -> DataFrame:
-    """Add the ``value`` of the row before as column ``name``; null in a group's first row."""
-    return _with_neighbour(rows, order, value, name, offset=1)
+    def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """The row's place in its group, from 1, in 64 bits."""
+        return self.with_running_count(rows, F.lit(True), name)
 
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.by)
 
-def with_next(rows: DataFrame, order: SlicedOrder, value: Column, name: str) -> DataFrame:
-    """Add the ``value`` of the row after as column ``name``; null in a group's last row."""
-    return _with_neighbour(rows, order, value, name, offset=-1)
+    def _with_neighbour(self, rows: DataFrame, value: Column, name: str, offset: int) -> DataFrame:
+        return rows.withColumn(name, F.lag(value, offset).over(self._window()))
 
 
-def with_max_before(rows: DataFrame, order: SlicedOrder, value: Column, name: str) -> DataFrame:
-    """Add the highest ``value`` of all earlier rows of the group as column ``name``; null if there is none."""
-    earlier = order.within_slice().rowsBetween(Window.unboundedPreceding, -1)
-    local = rows.withColumn(_SLICE, order.slice).withColumn(name, F.max(value).over(earlier))
-    joined = _join_carry(local, _carry(rows, order, F.max, value), order)
-    return joined.withColumn(name, F.greatest(name, "carry")).select(*rows.columns, name)
+@dataclass(frozen=True)
+class SlicedOrder(Order):
+    """An order whose groups are spread over tasks by ``slice``, which must never fall along the order."""
+
+    slice: Column
 
+    def with_max_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        local = super().with_max_before(rows.withColumn(_SLICE, self.slice), value, name)
+        joined = self._join_carry(local, self._carry(rows, F.max, value))
+        return joined.select(*rows.columns, F.greatest(name, "carry").alias(name))
 
-def with_row_number(rows: DataFrame, order: SlicedOrder, name: str) -> DataFrame:
-    """Add each row's place in its group, from 1, as the 64-bit column ``name``."""
-    local = rows.withColumn(_SLICE, order.slice).withColumn(name, F.row_number().over(order.within_slice()))
-    joined = _join_carry(local, _carry(rows, order, F.sum, F.lit(1)), order)
-    return joined.withColumn(name, F.col(name) + F.coalesce("carry", F.lit(0))).select(*rows.columns, name)
+    def with_running_count(self, rows: DataFrame, condition: Column, name: str) -> DataFrame:
+        local = super().with_running_count(rows.withColumn(_SLICE, self.slice), condition, name)
+        joined = self._join_carry(local, self._carry(rows, F.sum, condition.cast("int")))
+        return joined.select(*rows.columns, (F.col(name) + F.coalesce("carry", F.lit(0))).alias(name))
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.by)
+
+    def _with_neighbour(self, rows: DataFrame, value: Column, name: str, offset: int) -> DataFrame:
+        within = self._window()
+        marked = rows.withColumn(_SLICE, self.slice).withColumns(
+            {
+                name: F.lag(value, offset).over(within),
+                "looks_out": F.lag(F.lit(False), offset, True).over(within),
+                "seen_from_outside": F.lag(F.lit(False), -offset, True).over(within),
+                "place_in_slice": F.row_number().over(within),
+            }
+        )
+        across = Window.partitionBy(*self.keys).orderBy(_SLICE, "place_in_slice")
+        edges = marked.where(F.col("looks_out") | F.col("seen_from_outside"))
+        edges = edges.withColumn(name, F.lag(value, offset).over(across)).where("looks_out")
+        return marked.where(~F.col("looks_out")).unionByName(edges).select(*rows.columns, name)
+
+    def _carry(self, rows: DataFrame, aggregate: Callable[[Column], Column], value: Column) -> DataFrame:
+        """Per slice, the aggregate of ``value`` over all earlier slices of its group."""
+        totals = rows.groupBy(*self.keys, self.slice.alias(_SLICE)).agg(aggregate(value).alias("total"))
+        earlier = _up_to(Window.partitionBy(*self.keys).orderBy(_SLICE), -1)
+        slice_key = [F.col(name).alias(f"carry_{name}") for name in (*self.keys, _SLICE)]
+        return totals.select(*slice_key, aggregate(F.col("total")).over(earlier).alias("carry"))
+
+    def _join_carry(self, rows: DataFrame, carry: DataFrame) -> DataFrame:
+        same_slice = [F.col(name).eqNullSafe(F.col(f"carry_{name}")) for name in (*self.keys, _SLICE)]
+        return rows.join(carry, reduce(operator.and_, same_slice))
+
+
+def in_order(rows: DataFrame, order: SlicedOrder, calculate: Callable[[DataFrame, Order], DataFrame]) -> DataFrame:
+    """Run ``calculate(rows, order)`` with plain windows and one shuffle, and in slices only for crowded groups."""
+    whole = partial(calculate, order=Order(order.keys, order.by))
+    return by_group_size(rows, order.keys, whole, partial(calculate, order=order))
 
 
 def dense_index(ids: DataFrame, key: str, name: str) -> DataFrame:
     """Number the distinct values of ``key`` from 1 in the 32-bit column ``name``, as MLlib's factorisation needs."""
     bucket = F.pmod(F.xxhash64(key), F.lit(_INDEX_BUCKETS))
-    numbered = with_row_number(ids.select(key).distinct(), SlicedOrder([], [bucket, key], bucket), name)
+    numbered = SlicedOrder([], [bucket, key], bucket).with_row_number(ids.select(key).distinct(), name)
     return numbered.withColumn(name, F.col(name).cast("int"))
 
 
 def as_of_join(
-    events: DataFrame, changes: DataFrame, key: str, event_time: str, change_time: str, slice_seconds: int = DAY
+    events: DataFrame, changes: DataFrame, key: str, event_time: str, change_time: str, slice_seconds: int = HOUR
 ) -> DataFrame:
     """Add to each event the struct ``change``: the latest row of ``changes`` for its key at or before its time.
 
-    ``changes`` has at most one row per key and time, and events need both. ``change`` is null before a key's first
-    change. Only the distinct moments of the events are sorted, so the work per slice is bounded by the slice's
-    length and not by its number of events.
+    Events need a key and a time. Changes at the same time are ordered by their other columns, first to last, and
+    ``change`` is null before a key's first one. Events and changes are sorted into one timeline per key. For a crowded
+    key only its distinct moments are, slice by slice, so a task's work doesn't depend on the number of events.
     """
     change = F.struct(change_time, *[name for name in changes.columns if name not in (key, change_time)])
-    timeline = (
-        events.select(key, event_time)
-        .distinct()
-        .unionByName(
-            changes.select(key, F.col(change_time).alias(event_time), change.alias("new")), allowMissingColumns=True
-        )
-    )
-    order = SlicedOrder([key], [event_time, F.col("new").isNull()], time_slice(F.col(event_time), slice_seconds))
-    moments = with_max_before(timeline, order, F.col("new"), "change").where(F.col("new").isNull())
-    return events.join(moments.drop("new"), [key, event_time])
-
-
-def _with_neighbour(rows: DataFrame, order: SlicedOrder, value: Column, name: str, offset: int) -> DataFrame:
-    within = order.within_slice()
-    marked = rows.withColumn(_SLICE, order.slice).withColumns(
-        {
-            name: F.lag(value, offset).over(within),
-            "looks_out": F.lag(F.lit(False), offset, True).over(within),
-            "seen_from_outside": F.lag(F.lit(False), -offset, True).over(within),
-            "place_in_slice": F.row_number().over(within),
-        }
-    )
-    across = Window.partitionBy(*order.keys).orderBy(_SLICE, "place_in_slice")
-    edges = marked.where(F.col("looks_out") | F.col("seen_from_outside"))
-    edges = edges.withColumn(name, F.lag(value, offset).over(across)).where("looks_out")
-    return marked.where(~F.col("looks_out")).unionByName(edges).select(*rows.columns, name)
-
-
-def _carry(rows: DataFrame, order: SlicedOrder, aggregate: Callable[[Column], Column], value: Column) -> DataFrame:
-    """Per slice, the aggregate of ``value`` over all earlier slices of its group."""
-    totals = rows.groupBy(*order.keys, order.slice.alias(_SLICE)).agg(aggregate(value).alias("total"))
-    earlier = Window.partitionBy(*order.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    slice_key = [F.col(name).alias(f"carry_{name}") for name in (*order.keys, _SLICE)]
-    return totals.select(*slice_key, aggregate(F.col("total")).over(earlier).alias("carry"))
-
-
-def _join_carry(rows: DataFrame, carry: DataFrame, order: SlicedOrder) -> DataFrame:
-    same_slice = [F.col(name).eqNullSafe(F.col(f"carry_{name}")) for name in (*order.keys, _SLICE)]
-    return rows.join(carry, reduce(operator.and_, same_slice))
+    dated = changes.select(key, F.col(change_time).alias(event_time), change.alias("new"))
+    is_event = F.col("new").isNull()
+    by = [event_time, is_event]
+
+    def whole(timeline: DataFrame) -> DataFrame:
+        return Order([key], by).with_max_before(timeline, F.col("new"), "change").where(is_event).drop("new")
+
+    def split(timeline: DataFrame) -> DataFrame:
+        order = SlicedOrder([key], by, time_slice(F.col(event_time), slice_seconds))
+        moments = order.with_max_before(timeline.select(*dated.columns).distinct(), F.col("new"), "change")
+        return timeline.where(is_event).drop("new").join(moments.where(is_event).drop("new"), [key, event_time])
+
+    return by_group_size(events.unionByName(dated, allowMissingColumns=True), [key], whole, split)
+
+
+def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last_row)

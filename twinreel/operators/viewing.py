@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from twinreel.functions.clock import HOUR, MINUTE, time_slice
 from twinreel.functions.events import RATE, WATCH, has_ids, has_time, has_type, is_valid
 from twinreel.functions.numbers import means_differ
-from twinreel.operators.ordered import SlicedOrder, with_previous
+from twinreel.operators.ordered import Order, SlicedOrder, in_order
 from twinreel.operators.ranking import latest_per_group
 
 SESSION_GAP_SECONDS = 30 * MINUTE
@@ -59,8 +59,11 @@ def latest_ratings(events: DataFrame) -> DataFrame:
 
 def watch_steps(events: DataFrame) -> DataFrame:
     """``n_steps``: how often users went straight from watching ``movie_id`` to watching ``next_movie_id``."""
-    moments = watches(events).where(has_time()).select(*USER_AND_MOVIE, "event_time").distinct()
+
+    def steps(moments: DataFrame, order: Order) -> DataFrame:
+        following = order.with_next(moments.distinct(), F.col("movie_id"), "next_movie_id")
+        return following.where(F.col("next_movie_id") != F.col("movie_id"))
+
+    timed = watches(events).where(has_time()).select(*USER_AND_MOVIE, "event_time")
     order = SlicedOrder(["user_id"], ["event_time", "movie_id"], time_slice(F.col("event_time"), HOUR))
-    steps = with_previous(moments, order, F.col("movie_id"), "before").where(F.col("before") != F.col("movie_id"))
-    pairs = steps.select(F.col("before").alias("movie_id"), F.col("movie_id").alias("next_movie_id"))
-    return pairs.groupBy("movie_id", "next_movie_id").agg(F.count("*").alias("n_steps"))
+    return in_order(timed, order, steps).groupBy("movie_id", "next_movie_id").agg(F.count("*").alias("n_steps"))

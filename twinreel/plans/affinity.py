@@ -85,9 +85,11 @@ def frequent_sets(events: DataFrame, min_share: Fraction = Fraction(2, 100), min
     frequent = pairs.groupBy("movie_id").count().where(F.col("count") >= needed)
     marked = lookup_join(pairs, frequent, ["movie_id"], "left", lookup_rows=n_pairs // needed)
     basket = F.collect_list(F.when(F.col("count").isNotNull(), F.col("movie_id"))).alias("items")
+    # Every movie of a basket starts a path in the miner's trees, so the work is far more than the pairs suggest.
+    partitions = partitions_for(spark, n_pairs * math.ceil(n_pairs / n_viewers))
     # The miner rounds its share of the baskets up; half a user less makes that land on the exact count.
-    miner = FPGrowth(minSupport=(needed - 0.5) / n_viewers, numPartitions=partitions_for(spark, n_pairs))
-    sets = miner.fit(marked.groupBy("user_id").agg(basket)).freqItemsets
+    miner = FPGrowth(minSupport=(needed - 0.5) / n_viewers, numPartitions=partitions)
+    sets = miner.fit(marked.repartition(partitions, "user_id").groupBy("user_id").agg(basket)).freqItemsets
     return sets.where(F.size("items") >= 2).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("movie_ids"),
         F.size("items").alias("set_size"),

@@ -1,7 +1,7 @@
 """Reports about users.
 
-Where a window runs over one user, the events are first reduced to a row per day, week or half hour. The calendar
-then bounds that user's rows, however many events a shared account sends.
+Where a plain window runs over one user, the events are first reduced to a row per day or week. The calendar then
+bounds that user's rows, however many events a shared account sends.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from twinreel.functions.events import (
 from twinreel.functions.numbers import sum_where
 from twinreel.functions.text import canonical_language
 from twinreel.operators.lookup import lookup_join
+from twinreel.operators.ordered import Order, SlicedOrder, in_order
 from twinreel.operators.viewing import SESSION_GAP_SECONDS, USER_AND_MOVIE, user_activity, viewers
 
 
@@ -66,12 +67,12 @@ def active_users(events: DataFrame, window_days: Sequence[int] = (1, 7, 28)) ->
     by how long they stay the latest before they are spread over the days that follow.
     """
     longest = max(window_days)
-    in_order = Window.partitionBy("user_id").orderBy("event_date")
+    by_date = Window.partitionBy("user_id").orderBy("event_date")
     days = user_activity(events).select("user_id", event_date()).distinct()
     days = days.select(
         F.col("event_date").alias("active_date"),
-        F.least(F.datediff(F.lead("event_date").over(in_order), "event_date"), F.lit(longest)).alias("stays_latest"),
-        F.lag("event_date").over(in_order).isNull().alias("is_first"),
+        F.least(F.datediff(F.lead("event_date").over(by_date), "event_date"), F.lit(longest)).alias("stays_latest"),
+        F.lag("event_date").over(by_date).isNull().alias("is_first"),
     )
     totals = days.groupBy(*days.columns).count()
     spread = totals.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stays_latest") - 1)))
@@ -98,36 +99,25 @@ def retention(events: DataFrame) -> DataFrame:
 def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each user's sessions, split at pauses of more than ``gap_seconds`` and numbered in time order.
 
-    No such pause fits into a period of that length, so sessions are found among periods instead of events.
+    No such pause fits into a period of that length, so a user's events are first merged per period and movie.
     """
-    period = time_slice(F.col("event_time"), gap_seconds).alias("period")
-    cells = (
-        user_activity(events)
-        .groupBy("user_id", period, "movie_id")
-        .agg(
+
+    def of_users(activity: DataFrame, order: Order) -> DataFrame:
+        cells = activity.groupBy("user_id", time_slice(F.col("event_time"), gap_seconds).alias("period"), "movie_id").agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
             F.count("*").alias("n_events"),
             F.count_if(has_type(RATE)).alias("n_ratings"),
         )
-    )
-    periods = user_activity(events).groupBy("user_id", period)
-    periods = periods.agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
-
-    in_order = Window.partitionBy("user_id").orderBy("period")
-    continues = F.col("first_time") <= F.lag("last_time").over(in_order) + interval(gap_seconds)
-    marked = periods.withColumn("opens_session", ~F.coalesce(continues, F.lit(False)))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    numbered = marked.select("user_id", "period", F.count_if("opens_session").over(so_far).alias("session_no"))
-
-    return (
-        cells.join(numbered, ["user_id", "period"])
-        .groupBy("user_id", "session_no")
-        .agg(
+        continues = F.col("first_time") <= F.col("active_until") + interval(gap_seconds)
+        cells = order.with_max_before(cells, F.col("last_time"), "active_until")
+        cells = order.with_running_count(cells, ~F.coalesce(continues, F.lit(False)), "session_no")
+        return cells.groupBy("user_id", "session_no").agg(
             F.min("first_time").alias("session_start"),
             F.max("last_time").alias("session_end"),
             F.sum("n_events").alias("n_events"),
             F.count_distinct("movie_id").alias("n_movies"),
             F.sum("n_ratings").alias("n_ratings"),
         )
-    )
+
+    return in_order(user_activity(events), SlicedOrder(["user_id"], ["first_time", "movie_id"], F.col("period")), of_users)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from twinreel.functions.clock import interval, seconds_between
 from twinreel.functions.events import KNOWN_TYPES, event_date, has_ids, has_time, has_type
 from twinreel.operators.codec import decode_messages
-from twinreel.operators.means import filled_means, mean_payload, payload_totals
-from twinreel.operators.ordered import SlicedOrder, with_max_before, with_previous
+from twinreel.operators.means import filled_mean_payload, mean_payload, payload_totals, with_own_fill_value
+from twinreel.operators.ordered import SlicedOrder
 from twinreel.schemas import EVENT_COLUMNS, POSITION
 from twinreel.sources.topic import arrival_order
+from twinreel.storage.workspace import staged
 
 CANDIDATE_DELAYS = (5, 20, 60, 600, 3600, 86400)
 LAG_PERCENTILES = (50, 95, 99)
@@ -24,7 +25,7 @@ def offset_gaps(messages: DataFrame, offsets_per_slice: int = OFFSETS_PER_SLICE)
     """The ranges of offsets that are missing between two messages of a partition, and when the partition resumed."""
     offset = F.col("msg_offset")
     order = SlicedOrder(["partition_id"], [offset], F.floor(offset / offsets_per_slice))
-    neighbours = with_previous(messages.select(*POSITION, "arrived_at"), order, offset, "before")
+    neighbours = order.with_previous(messages.select(*POSITION, "arrived_at"), offset, "before")
     return neighbours.where(F.col("before") + 1 < offset).select(
         "partition_id",
         (F.col("before") + 1).alias("first_missing"),
@@ -37,7 +38,7 @@ def offset_gaps(messages: DataFrame, offsets_per_slice: int = OFFSETS_PER_SLICE)
 def watermark_loss(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
     """How many events each watermark delay, in seconds, loses at worst: when it advances after every message."""
     events = decode_messages(messages).where(has_ids() & has_time()).select("arrived_at", *POSITION, "event_time")
-    seen = with_max_before(events, arrival_order(), F.col("event_time"), "newest_before")
+    seen = arrival_order().with_max_before(staged(events, "arrivals"), F.col("event_time"), "newest_before")
     per_delay = [
         F.struct(
             F.lit(delay).alias("delay_seconds"),
@@ -82,7 +83,11 @@ def reconcile(csv_events: DataFrame, topic_events: DataFrame) -> DataFrame:
 def mean_drift(csv_events: DataFrame, topic_events: DataFrame) -> DataFrame:
     """Each movie's means from the batch path, which fills payloads, beside those of the stream, which doesn't."""
     keys = ["movie_id", "event_type"]
-    batch = filled_means(csv_events.where(has_type(*KNOWN_TYPES)), "movie_id").toDF(*keys, "batch_events", "batch_mean")
+    # The files are parsed once: events without ids are totalled under a null movie, for the fill values only.
+    movie_with_user = F.when(has_ids(), F.col("movie_id")).alias("movie_id")
+    totals = staged(payload_totals(csv_events.where(has_type(*KNOWN_TYPES)), [movie_with_user, "event_type"]), "totals")
+    batch = with_own_fill_value(totals).where(F.col("movie_id").isNotNull())
+    batch = batch.select(*keys, F.col("n_events").alias("batch_events"), filled_mean_payload().alias("batch_mean"))
     stream = payload_totals(topic_events.where(has_ids() & has_type(*KNOWN_TYPES)), keys)
     stream = stream.select(*keys, F.col("n_events").alias("stream_events"), mean_payload().alias("stream_mean"))
     both = batch.join(stream, keys, "full").fillna(0, ["batch_events", "stream_events"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinreel.functions.clock import DAY, month_start, time_slice, week_start
+from twinreel.functions.clock import HOUR, month_start, time_slice, week_start
 from twinreel.functions.events import (
     FINISHED_PERCENT,
     KNOWN_TYPES,
@@ -23,7 +23,7 @@ from twinreel.functions.numbers import comparable
 from twinreel.functions.text import canonical_language
 from twinreel.operators.lookup import with_movie
 from twinreel.operators.means import payload_totals
-from twinreel.operators.ordered import SlicedOrder, with_max_before
+from twinreel.operators.ordered import Order, SlicedOrder, in_order
 from twinreel.operators.ranking import top_per_group
 from twinreel.operators.viewing import USER_AND_MOVIE, latest_ratings, watches
 
@@ -117,18 +117,18 @@ def weekly_gainers(events: DataFrame, movies: DataFrame, places: int = 10) -> Da
 
 def ratings_by_progress(events: DataFrame, band_percent: int = 10) -> DataFrame:
     """Each movie's ratings, grouped by how far the rater's latest watch of it had got; band 0 has no watch."""
-    moments = (
-        events.where(has_ids() & has_time() & is_watch_or_rating())
-        .groupBy(*USER_AND_MOVIE, "event_time")
-        .agg(
+
+    def rated_moments(valid: DataFrame, order: Order) -> DataFrame:
+        moments = valid.groupBy(*USER_AND_MOVIE, "event_time").agg(
             F.max(payload_of(WATCH)).alias("percent"),
             F.count(payload_of(RATE)).alias("n_ratings"),
             F.sum(payload_of(RATE)).alias("rating_sum"),
         )
-    )
-    watch = F.when(F.col("percent").isNotNull(), F.struct("event_time", "percent"))
-    order = SlicedOrder(USER_AND_MOVIE, ["event_time"], time_slice(F.col("event_time"), 7 * DAY))
-    rated = with_max_before(moments, order, watch, "earlier_watch").where(F.col("n_ratings") > 0)
+        watch = F.when(F.col("percent").isNotNull(), F.struct("event_time", "percent"))
+        return order.with_max_before(moments, watch, "earlier_watch").where(F.col("n_ratings") > 0)
+
+    by_time = SlicedOrder(USER_AND_MOVIE, ["event_time"], time_slice(F.col("event_time"), HOUR))
+    rated = in_order(events.where(has_ids() & has_time() & is_watch_or_rating()), by_time, rated_moments)
     percent = F.coalesce("percent", "earlier_watch.percent", F.lit(0))
     band = (F.ceil(percent / band_percent) * band_percent).cast("int").alias("percent_band")
     return rated.groupBy("movie_id", band).agg(

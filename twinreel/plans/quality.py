@@ -9,9 +9,9 @@ from twinreel.functions.clock import HOUR, epoch_micros, interval, time_slice
 from twinreel.functions.events import KNOWN_TYPES, event_date, has_ids, has_other_type, has_type, is_out_of_range
 from twinreel.functions.numbers import sum_where
 from twinreel.functions.text import canonical_title
-from twinreel.operators.cleaning import FILL_DECIMALS, drop_repeats, with_fill_value
+from twinreel.operators.cleaning import drop_repeats
 from twinreel.operators.lookup import lookup_join
-from twinreel.operators.means import filled_mean_payload, mean_payload, merge_totals
+from twinreel.operators.means import filled_mean_payload, mean_payload, with_own_fill_value
 from twinreel.operators.viewing import RatingShift, timed_ratings, user_activity
 from twinreel.schemas import EVENT_COLUMNS
 from twinreel.storage.workspace import staged
@@ -38,26 +38,24 @@ def daily_quality(events: DataFrame, movies: DataFrame) -> DataFrame:
 
 def cleaning_effect(events: DataFrame) -> DataFrame:
     """Each movie's mean payload per type as it is, after filling, and after removing repeats and then filling."""
-    payload = F.col("event_payload").cast("double")
+    keys, payload = ["movie_id", "event_type"], F.col("event_payload").cast("double")
 
-    def totals(weight: Column) -> DataFrame:
-        """Rows without ids stay, under a null movie, because they count towards the fill values."""
-        return distinct.groupBy(F.when(has_ids(), F.col("movie_id")).alias("movie_id"), "event_type").agg(
+    def totals(weight: Column) -> Column:
+        return F.struct(
             F.sum(weight).alias("n_events"),
             sum_where(payload.isNotNull(), weight).alias("n_payloads"),
             F.sum(payload * weight).alias("payload_sum"),
         )
 
-    def with_own_fill(rows: DataFrame) -> DataFrame:
-        fill_value = F.round(mean_payload(), FILL_DECIMALS).alias("fill_value")
-        return with_fill_value(rows, merge_totals(rows, ["event_type"]).select("event_type", fill_value))
+    # Rows without ids stay, under a null movie, because they count towards the fill values.
+    distinct = drop_repeats(events.where(has_type(*KNOWN_TYPES)))
+    groups = distinct.groupBy(F.when(has_ids(), F.col("movie_id")).alias("movie_id"), "event_type")
+    both = staged(groups.agg(totals(F.col("n_copies")).alias("all"), totals(F.lit(1)).alias("once")), "movie-totals")
 
-    distinct = staged(drop_repeats(events.where(has_type(*KNOWN_TYPES))).drop("event_time"), "distinct-events")
-    keys = ["movie_id", "event_type"]
-    with_repeats = with_own_fill(totals(F.col("n_copies"))).select(
+    with_repeats = with_own_fill_value(both.select(*keys, "all.*")).select(
         *keys, "n_events", mean_payload().alias("raw_mean"), filled_mean_payload().alias("filled_mean")
     )
-    without_repeats = with_own_fill(totals(F.lit(1))).select(
+    without_repeats = with_own_fill_value(both.select(*keys, "once.*")).select(
         *keys, F.col("n_events").alias("n_distinct"), filled_mean_payload().alias("dedup_mean")
     )
     compared = with_repeats.join(without_repeats, keys)
@@ -114,8 +112,7 @@ def bursts(events: DataFrame, span_seconds: int = 60, min_events: int = 20) -> D
     Events are counted per moment, and a user's moments are scanned in separate periods. Those in the first span of a
     period are lent to the period before, so spans across the border are complete.
     """
-    timed = user_activity(events)
-    moments = timed.groupBy("user_id", "event_time").agg(F.count("*").alias("n_events"))
+    moments = user_activity(events).groupBy("user_id", "event_time").agg(F.count("*").alias("n_events"))
     time, period_seconds = F.col("event_time"), max(HOUR, span_seconds)
     own, earlier = time_slice(time, period_seconds), time_slice(time - interval(span_seconds), period_seconds)
     placed = moments.select("*", F.posexplode(F.array_distinct(F.array(own, earlier))).alias("is_lent", "period"))
@@ -123,9 +120,12 @@ def bursts(events: DataFrame, span_seconds: int = 60, min_events: int = 20) -> D
     span = Window.partitionBy("user_id", "period").orderBy(epoch_micros(time)).rangeBetween(0, span_seconds * 10**6 - 1)
     spans = placed.withColumn("in_span", F.sum("n_events").over(span)).where(F.col("is_lent") == 0)
     busiest_first = F.struct((-F.col("in_span")).alias("negated"), "event_time")
-    peaks = spans.where(F.col("in_span") >= min_events).groupBy("user_id")
-    peaks = peaks.agg(F.max("in_span").alias("peak_events"), F.min(busiest_first)["event_time"].alias("peak_start"))
-    return peaks.join(timed.groupBy("user_id").agg(F.count("*").alias("n_events")), "user_id")
+    peaks = spans.groupBy("user_id").agg(
+        F.max("in_span").alias("peak_events"),
+        F.min(busiest_first)["event_time"].alias("peak_start"),
+        F.sum("n_events").alias("n_events"),
+    )
+    return peaks.where(F.col("peak_events") >= min_events)
 
 
 def unusual_rating_days(events: DataFrame, shift: RatingShift = RatingShift()) -> DataFrame:

@@ -9,7 +9,7 @@ import math
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +22,8 @@ T = TypeVar("T")
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # With Spark's 4 MB, the few large files of a folder of small ones all end up in one task.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -66,12 +68,30 @@ def settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                     spark.conf.set(key, value)
 
 
+def fixed_plans(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Settings for a loop whose sizes are known: no planning anew after every stage, and one partitioning throughout."""
+    return settings(
+        spark,
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(partitions),
+            # A fixed plan waits for a broadcast while all steps that lead to it run.
+            "spark.sql.broadcastTimeout": "-1",
+        },
+    )
+
+
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """A partition count for ``n_rows`` narrow rows: all cores once they have enough to do, more when needed."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _FEWEST_ROWS_PER_PARTITION))
     return max(2, worthwhile, math.ceil(n_rows / _MOST_ROWS_PER_PARTITION))
 
 
+def rows_per_piece(spark: SparkSession, n_rows: int) -> int:
+    """The size of the pieces to cut a large group into, so that none holds up a stage over ``n_rows`` narrow rows."""
+    return max(_FEWEST_ROWS_PER_PARTITION, math.ceil(n_rows / partitions_for(spark, n_rows))) // 2
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that the tail of one doesn't leave the cluster idle.
 

@@ -13,10 +13,10 @@ from twinreel.functions.events import finite
 from twinreel.functions.text import empty_to_null
 from twinreel.operators.codec import type_csv_fields
 from twinreel.schemas import EVENT_COLUMNS
+from twinreel.session import rows_per_piece
 
 # The header line's column names.
 HEADER = ("user_id", "movie_id", "event_type", "event_payload", "timestamp")
-LINES_PER_PART = 2_000_000
 FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_COLUMNS)
@@ -55,12 +55,13 @@ def append_event_files(events: DataFrame, path: str) -> None:
     writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
-def restore_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(lines: DataFrame, path: str, lines_per_part: int | None = None) -> None:
     """Add recorded files to a folder, one sub-folder ``file_id=N`` for each.
 
-    A long file is written by several tasks as parts of ``lines_per_part`` lines. Every part starts with the standard
-    header, which takes the place of the file's own first line.
+    A long file is written by several tasks as parts of ``lines_per_part`` lines, by default half a task's share of
+    all lines. Every part starts with the standard header, which takes the place of the file's own first line.
     """
+    lines_per_part = lines_per_part or rows_per_piece(lines.sparkSession, lines.count())
     header = ",".join(HEADER)
     parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
     opens_part = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_no")) == 1

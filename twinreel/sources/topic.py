@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinreel.functions.clock import MINUTE, time_slice
-from twinreel.operators.ordered import SlicedOrder, with_row_number
+from twinreel.operators.ordered import SlicedOrder
 from twinreel.schemas import MESSAGE_SCHEMA, POSITION
 from twinreel.storage.folders import Folder
 
@@ -141,7 +141,7 @@ class FolderTopic:
 
     def deliver_in_order(self, messages: DataFrame) -> None:
         """Add recorded messages in full segments, which a throttled stream reads in their order of arrival."""
-        numbered = with_row_number(messages, arrival_order(), "message_no")
+        numbered = arrival_order().with_row_number(messages, "message_no")
         segment = F.format_string("%012d", F.floor((F.col("message_no") - 1) / self.segment_messages))
         segments = numbered.withColumn("segment", segment).drop("message_no").repartition("segment")
 

@@ -21,6 +21,11 @@ class Folder:
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._published: set[str] = set()
 
+    @property
+    def is_local(self) -> bool:
+        """Whether the folder is on a local or mounted disk."""
+        return self._files.getUri().getScheme() == "file"
+
     def child(self, name: str) -> str:
         """The path of a child."""
         return f"{self.path}/{name}"

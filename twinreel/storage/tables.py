@@ -6,10 +6,10 @@ overwritten, so a failed job leaves the table as it was. A table has one writer
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,9 +21,11 @@ def conformed(rows: DataFrame, schema: StructType | str) -> DataFrame:
     return rows.select(*[F.col(field.name).cast(field.dataType.simpleString()) for field in _struct(schema)])
 
 
-def rebuild_view(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def rebuild_view(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Column | None = None
+) -> DataFrame:
     """Replace the snapshot table at ``path`` with ``rows`` and read it back. A second run adds no rows."""
-    view = SnapshotTable(rows.sparkSession, path, rows.schema, partition_by)
+    view = SnapshotTable(rows.sparkSession, path, rows.schema, partition_by, cluster_by)
     view.replace(rows)
     return view.read()
 
@@ -33,17 +35,28 @@ def _struct(schema: StructType | str) -> StructType:
 
 
 class _ParquetTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
+    """A table with a folder per value of ``partition_by``. Within those, ``cluster_by`` keeps like rows together."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        cluster_by: Column | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = _struct(schema)
         self.partition_by = list(partition_by)
+        self.cluster_by = F.lit(0) if cluster_by is None else cluster_by
 
     def _publish(self, name: str, rows: DataFrame) -> None:
         rows = conformed(rows, self.schema)
         if self.partition_by:
             # Few files per partition, but a large partition is still written by several tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            clustered = rows.withColumn("cluster", self.cluster_by)
+            rows = clustered.hint("rebalance", *self.partition_by, "cluster").drop("cluster")
         self.folder.publish(name, rows.write.partitionBy(*self.partition_by).parquet)
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
@@ -109,10 +122,11 @@ class PartitionedTable(_ParquetTable):
         """Replace the partitions that ``rows`` has values for and keep all others."""
         self._publish(self._next_version(), rows)
 
-    def read(self) -> DataFrame:
-        """The newest version of every partition."""
+    def read(self, only: Iterable[object] | None = None) -> DataFrame:
+        """The newest version of every partition, or of those for the dates or numbers in ``only``."""
         newest = {part: version for version in self.folder.names() for part in self.folder.names(version)}
-        return self._scan([f"{version}/{part}" for part, version in newest.items()]).select(*self.schema.names)
+        wanted = newest.keys() if only is None else newest.keys() & {f"{self.partition_by[0]}={key}" for key in only}
+        return self._scan([f"{newest[part]}/{part}" for part in sorted(wanted)]).select(*self.schema.names)
 
 
 class KeyedTable(_ParquetTable):

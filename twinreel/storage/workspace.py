@@ -9,7 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinreel.session import settings
+from twinreel.session import fixed_plans
+from twinreel.storage.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +38,18 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`staged`, for rows that are needed only during a block. The table is removed when the block ends."""
+    parent, _, name = new_workspace(rows.sparkSession, purpose).rpartition("/")
+    folder = Folder(rows.sparkSession, parent)
+    folder.publish(name, rows.write.parquet)
+    try:
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.child(name))
+    finally:
+        folder.withdraw(name)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, as a loop must do every few steps."""
     shared_folder(rows.sparkSession)
@@ -46,7 +59,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def clustered(rows: DataFrame, key: str, partitions: int) -> DataFrame:
     """Checkpoint ``rows`` partitioned and sorted by ``key``, so that no step of a loop has to shuffle them again."""
     # A checkpoint remembers its layout only if the plan was fixed in advance.
-    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+    with fixed_plans(rows.sparkSession, partitions):
         return checkpointed(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 

@@ -134,7 +134,7 @@ def stream_user_means_late(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "late-user-means")
     topic, options = FolderTopic(spark, replay.path("topic")), replay.following()
     dropped = AppendTable(spark, replay.path("dropped"), DROP_REPORT_SCHEMA)
-    means = windows.means_per_second(read_events(topic, options), "user_id")
+    means = windows.means_per_second(read_events(topic, options), ["user_id"])
     weeks = weeks_of_arrival(replay.data.messages())
     for deliveries in (weeks[:1], weeks[1:]):
         query = append_to_folder(means, replay.path("means"), "user_means", options)

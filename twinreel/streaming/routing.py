@@ -17,7 +17,7 @@ from twinreel.session import side_by_side
 from twinreel.sources.topic import MessageSource
 from twinreel.storage.tables import AppendTable, SnapshotTable
 from twinreel.streaming.events import read_events
-from twinreel.streaming.runner import for_each_batch
+from twinreel.streaming.runner import computed_once, for_each_batch
 
 ENRICHED_SCHEMA = f"{POSITION_SCHEMA}, {STREAM_EVENT_SCHEMA}, catalog_no int, {MOVIE_DETAILS_SCHEMA}"
 GOOD_EVENT_SCHEMA = f"{POSITION_SCHEMA}, {STREAM_EVENT_SCHEMA}"
@@ -44,6 +44,7 @@ def start_validating(
 ) -> StreamingQuery:
     """Append good messages, typed, to ``events`` and all others, with their bytes and a reason, to ``dead_letters``."""
 
+    @computed_once
     def write(checked: DataFrame, write_id: str) -> None:
         good, bad = split_by_reason(checked)
         side_by_side(events.spark, [partial(events.append, good, write_id), partial(dead_letters.append, bad, write_id)])

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from twinreel.config import StreamOptions
 from twinreel.session import settings, unset_among
+from twinreel.storage.folders import Folder
 from twinreel.storage.workspace import cached
 
 BatchWriter = Callable[[DataFrame, str], None]
@@ -22,6 +23,14 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Merge a busy user's events into sessions before they are shuffled to that user's task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # One store per partition for a join of two streams, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# On a mounted disk, the default manager starts a process for each checkpoint file that it renames.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 # Judge lateness by the trigger's own watermark. Spark would otherwise use that of the trigger before, and what is
 # dropped would depend on whether an empty trigger ran in between.
@@ -40,20 +49,31 @@ def append_to_folder(
 def for_each_batch(
     rows: DataFrame, write: BatchWriter, name: str, options: StreamOptions, mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``write(batch, write_id)`` for every trigger that has rows.
+    """Call ``write(batch, write_id)`` for every trigger.
 
     After a crash a batch may be offered again, under the same write id. The id includes that of the checkpoint, so
-    a stream that starts afresh isn't mistaken for a repeat. The batch is computed once, in full, before the call:
-    state is updated even if ``write`` skips the batch, and only once if it uses the batch twice.
+    a stream that starts afresh isn't mistaken for a repeat.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(batch, f"{query_id}-{batch_id}")
+
+    return _start(rows, rows.writeStream.outputMode(mode).foreachBatch(write_batch), name, options)
+
+
+def computed_once(write: BatchWriter) -> BatchWriter:
+    """Compute each batch once and in full before ``write`` sees it, and leave out empty ones.
+
+    State is then updated even if ``write`` skips the batch as a repeat, and only once if it uses the batch twice.
+    """
+
+    def write_computed(batch: DataFrame, write_id: str) -> None:
         with cached(batch):
             if batch.count():
-                write(batch, f"{query_id}-{batch_id}")
+                write(batch, write_id)
 
-    return _start(rows, rows.writeStream.outputMode(mode).foreachBatch(write_batch), name, options)
+    return write_computed
 
 
 @contextmanager
@@ -83,5 +103,6 @@ def _start(rows: DataFrame, writer: DataStreamWriter, name: str, options: Stream
     else:
         writer = writer.trigger(processingTime=f"{options.trigger_seconds} seconds")
     spark = rows.sparkSession
-    with settings(spark, {**unset_among(spark, _DEFAULTS), **_LATENESS}):
+    defaults = {**_DEFAULTS, **(_LOCAL_DISK_DEFAULTS if Folder(spark, options.checkpoint).is_local else {})}
+    with settings(spark, {**unset_among(spark, defaults), **_LATENESS}):
         return writer.option("checkpointLocation", f"{options.checkpoint}/{name}").start()

@@ -21,7 +21,7 @@ from twinreel.operators.ranking import latest_per_group, top_per_group
 from twinreel.operators.viewing import USER_AND_MOVIE
 from twinreel.storage.tables import KeyedTable
 from twinreel.streaming.events import watermarked
-from twinreel.streaming.runner import for_each_batch
+from twinreel.streaming.runner import computed_once, for_each_batch
 
 # Readers of a view merge at most this many versions.
 COMPACT_AT_VERSIONS = 30
@@ -48,6 +48,7 @@ class LiveView(ABC):
     def start(self, events: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Start the query, or resume it from its checkpoint."""
 
+        @computed_once
         def write(changed: DataFrame, write_id: str) -> None:
             self.table.upsert(self.rows_to_upsert(changed), write_id)
             self.table.compact(COMPACT_AT_VERSIONS)
