@@ -50,12 +50,15 @@ def test_both_paths_from_set_up_to_audit(cli, tmp_path, recorded, capsys):
     assert [(counts["batch_events"],)] == [(counts["alljoined_stream"],)] == rows_of(run_sql(recorded, joined))
     assert len(counts) == 7 and all(counts.values())
 
+    assert cli("audit", "--rejects") == 0
+    assert re.search(r"\|batch_events *\|event_type_too_long", capsys.readouterr().out)
+
 
 def test_every_view_can_be_followed(spark, cli, tmp_path, hostile):
     cli("setup", "--delivery", f"{hostile}/movies.parquet")
     cli("publish", "--events", f"{hostile}/interactions.parquet")
+    assert cli("follow", *VIEW_NAMES, "--output", tmp_path) == 0
     for view in VIEW_NAMES:
-        assert cli("follow", view, "--output", tmp_path / view) == 0
         assert spark.read.parquet(*map(str, (tmp_path / view).rglob("*.parquet"))).count() > 0
     assert cli("compact", "--archive", tmp_path / "archive") == 0
     assert spark.read.parquet(str(tmp_path / "archive" / "days")).count() > 0
@@ -104,6 +107,8 @@ def test_the_live_example_takes_its_password_from_the_environment(spark, monkeyp
         ({"topic": {"name": "events"}}, "topic", "either brokers or a path"),
         ({"stream": {"checkpoint": "here", "trigger": 5}}, "stream", "trigger"),
         ({"stream": {}}, "stream", "checkpoint"),
+        ({"stream": {"checkpoint": "here", "intake_limit": 0}}, "stream", "at least 1"),
+        ({"batch": {"csv_path": "files", "archive_path": "archive"}}, "batch", "either a csv_path or an archive_path"),
     ],
 )
 def test_mistakes_in_the_configuration_are_named(sections, needed, complaint):

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, at, forget_last_commit, frame, rows_of, send
 from tests.synthetic import HEADER
@@ -27,6 +28,7 @@ from twinreel.operators.codec import parse_csv_lines
 from twinreel.schemas import EVENT_SCHEMA, FEED_SCHEMA, MOVIE_SCHEMA, MOVIES
 from twinreel.sources.dataset import Dataset
 from twinreel.storage.stores import FolderStore
+from twinreel.streaming.archive import MessageArchive
 from twinreel.streaming.events import read_events
 
 KILN = ("Kiln", 1999, 7.5)
@@ -88,6 +90,28 @@ def test_batch_job_appends_each_named_run_and_can_drop_repeats(spark, tmp_path,
     assert_same_rows(watch_means.select("avg_payload"), [(53,), (58,)])
 
 
+def test_batch_job_recomputes_from_the_archive_once_per_state_of_it(spark, tmp_path, movies, topic, options):
+    store, archive = FolderStore(spark, str(tmp_path / "tables")), MessageArchive(spark, str(tmp_path / "archive"))
+    store.replace(MOVIES, movies)
+    for event in [(1, 2, "rate", 4, 86_400), (1, 2, "rate", 8, 0)]:
+        send(topic, event)
+        archive.start(topic, options).awaitTermination()
+        archive.compact(options)
+        for _ in range(2):
+            run_batch_etl(store, BatchOptions(archive_path=str(tmp_path / "archive")))
+    assert_same_rows(store.read(schemas.USERGROUPED_BATCH), [(1, "rate", 4), (1, "rate", 6)])
+
+
+def test_stream_job_takes_a_refreshed_catalog_and_writes_nothing_empty(spark, tmp_path, movies, topic, options):
+    store = FolderStore(spark, str(tmp_path / "tables"))
+    for name, second in (("Kiln", 0), ("Loom", 5)):
+        store.replace(MOVIES, movies.withColumn("movie_name", F.lit(name)))
+        send(topic, (1, 2, "rate", 4, second))
+        run_stream_etl(topic, store, options)
+    assert_same_rows(store.read(schemas.ALLJOINED_STREAM).select("movie_name"), [("Kiln",), ("Loom",)])
+    assert [write.parent.name for write in tmp_path.glob("tables/*/write_id=*")] == ["alljoined_stream"] * 2
+
+
 def test_stream_job_stops_as_a_whole_and_resumes_without_loss_or_repeat(store, movies, topic, options, monkeypatch):
     store.replace(MOVIES, movies)
     send(topic, (1, 2, "watch", 50, 0), (1, 2, "watch", 51, 0), (1, 2, "rate", 3, 60), (None, 2, "rate", 3, 999))
@@ -165,6 +189,13 @@ def test_loader_stores_a_file_once_although_it_stopped_before_noting_it(spark, t
     assert_same_rows(loader.report().drop("source_file"), [(2, 6, 5)] * 3 + [(2, 0, 0), (3, 6, 5)])
 
 
+def test_loader_passes_over_a_file_without_bytes(spark, tmp_path):
+    loader = FileLoader(spark, str(tmp_path / "landing"), str(tmp_path / "tables"))
+    loader.landing.write_note("empty.csv", "")
+    loader.load_new_files(1)
+    assert loader.events.read().isEmpty()
+
+
 def test_every_line_is_accepted_or_quarantined(spark, tmp_path, hostile):
     lines, tables = Dataset(spark, hostile).csv_lines(), LineQuarantine(spark, str(tmp_path))
     for _ in range(2):

@@ -16,7 +16,7 @@ from tests.support import NOON, assert_same_rows, at, frame, physical_plan, rows
 from twinreel.functions import clock
 from twinreel.operators import cleaning, graph, minhash, ordered, overlap, skew, tile_product
 from twinreel.operators.fitting import split_by_fit
-from twinreel.operators.lookup import lookup_join
+from twinreel.operators.lookup import large_lookup_join, lookup_join
 from twinreel.operators.means import filled_means
 from twinreel.schemas import EVENT_SCHEMA, USERGROUPED_BATCH
 from twinreel.session import settings
@@ -76,16 +76,35 @@ def test_rows_are_narrowed_or_rejected_for_storage(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_is_broadcast_only_within_the_limit(spark, how):
+@pytest.mark.parametrize("join", [lookup_join, large_lookup_join])
+def test_lookup_is_broadcast_only_within_the_limit(spark, join, how):
     facts = frame(spark, [(key, n) for n, key in enumerate([7] * 50 + [1, 2, None])], "key bigint, n int")
     lookup = frame(spark, [(7, "hot"), (1, None), (3, "unused"), (None, "never")], "key bigint, label string")
-    assert "BroadcastHashJoin" in physical_plan(lookup_join(facts, lookup, ["key"], how))
+    assert "BroadcastHashJoin" in physical_plan(join(facts, lookup, ["key"], how))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16"}):
-        salted = lookup_join(facts, lookup, ["key"], how)
+        salted = join(facts, lookup, ["key"], how)
         assert "Broadcast" not in physical_plan(salted)
         assert_same_rows(salted, facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("join", [lookup_join, large_lookup_join])
+def test_copies_of_one_row_meet_their_lookup_in_several_tasks(spark, join):
+    facts = spark.range(0, 3_000, numPartitions=30).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")))
+    conf = {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false", "shuffle.partitions": "16"}
+    with settings(spark, {f"spark.sql.{key}": value for key, value in conf.items()}):
+        joined = join(facts.toDF("key"), spark.range(3_000).toDF("key"), ["key"])
+        sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 3_000
+    assert max(sizes) < 600
+
+
+def test_only_crowded_keys_need_pieces(spark):
+    rows = spark.range(3_000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("key"))
+    pieces = dict(rows_of(rows.select("key", skew.pieces_needed(rows, ["key"]))))
+    assert pieces[7] == 3
+    assert sum(pieces.values()) < 1.1 * len(pieces)
+
+
 @pytest.mark.parametrize("width", [1, 7, 1000])
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_windows_equal_plain_windows(spark, keys, width):
@@ -100,7 +119,7 @@ def test_sliced_windows_equal_plain_windows(spark, keys, width):
         (order.with_previous(rows, value, "result"), F.lag(value).over(plain)),
         (order.with_next(rows, value, "result"), F.lead(value).over(plain)),
         (order.with_row_number(rows, "result"), F.row_number().over(plain)),
-        (order.with_running_count(rows, value > 4, "result"), F.count_if(value > 4).over(so_far)),
+        (order.with_running_sum(rows, F.nvl(value, F.lit(-1)), "result"), F.sum(F.nvl(value, F.lit(-1))).over(so_far)),
         (order.with_max_before(rows, value, "result"), F.max(value).over(earlier)),
     ]:
         assert_same_rows(sliced, rows.withColumn("result", expected))

@@ -13,7 +13,7 @@ from twinreel.sources.database import Database, embedded_url
 from twinreel.storage.folders import Folder
 from twinreel.storage.stores import DatabaseStore
 from twinreel.storage.tables import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
-from twinreel.storage.workspace import clustered, shared_folder, staged
+from twinreel.storage.workspace import clustered, shared_folder, staged, staged_briefly
 
 PAIRS = "key int, value string"
 JOINED_ROWS = [(2**40, ' A "B", かな ', 1999, 7.5, "évalué", -3, NOON), (None,) * 7, (1, "", 0, 0.0, "", 0, NOON)]
@@ -51,6 +51,7 @@ def test_only_the_written_partitions_are_replaced(spark, tmp_path):
     table.replace_partitions(frame(spark, [(1, "a"), (2, "b"), (2, "c"), (None, "d")], PAIRS))
     table.replace_partitions(frame(spark, [(2, "e"), (3, "f")], PAIRS))
     assert_same_rows(table.read(), [(1, "a"), (2, "e"), (3, "f"), (None, "d")])
+    assert_same_rows(table.read(only=[2, 9]), [(2, "e")])
     assert len(list(tmp_path.glob("*/key=1"))) == 1
 
 
@@ -160,6 +161,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in staged(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_briefly_staged_table_is_gone_even_after_a_failure(spark):
+    with pytest.raises(KeyError), staged_briefly(spark.range(3), "numbers") as numbers:
+        folder = Folder(spark, numbers.inputFiles()[0].rpartition("/")[0])
+        assert folder.exists() and numbers.count() == 3
+        raise KeyError
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

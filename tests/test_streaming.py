@@ -9,6 +9,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, at, forget_last_commit, frame, rows_of, send
@@ -18,7 +19,7 @@ from twinreel.storage.tables import AppendTable
 from twinreel.streaming import routing, views, windows
 from twinreel.streaming.archive import MessageArchive
 from twinreel.streaming.events import DropLogger, drop_report, read_events
-from twinreel.streaming.runner import append_to_folder, for_each_batch
+from twinreel.streaming.runner import append_to_folder, for_each_batch, run_together
 
 HOUR, DAY = 3600, 86_400
 
@@ -81,6 +82,13 @@ def test_means_close_at_the_watermark_and_report_their_drops(spark, events, run,
     assert caplog.text.count("n_without_time=1, n_late_groups=2") == 1
 
 
+def test_means_of_several_keys_stay_apart_in_one_state_store(events, run):
+    means = windows.means_per_second(events, ["user_id", "movie_id"]).select("user_id", "movie_id", "avg_payload")
+    query, stored = run(means, (1, 1, "rate", 2, 0), (1, 2, "rate", 4, 0), (2, 1, "rate", 9, 0), (3, 3, "rate", 1, 20))
+    assert_same_rows(stored, [(1, None, 3.0), (2, None, 9.0), (None, 1, 5.5), (None, 2, 4.0)])
+    assert len(query.lastProgress.stateOperators) == 1
+
+
 def test_an_hour_is_stored_once_when_any_event_closes_it(events, movies, run):
     hourly = windows.movie_means_per_window(events, movies).select("window_start", "n_events", "avg_payload")
     assert run(hourly, (1, 1, "rate", 2, 0), (1, 99, "pause", 1, HOUR + 19))[1].isEmpty()
@@ -112,6 +120,18 @@ def test_a_rating_waits_for_its_watches_until_the_watermark_passes(events, run):
     assert state_rows(query) == 3
 
 
+def test_queries_of_one_job_stop_when_one_fails(spark, events, topic, options):
+    def fail(batch, write_id):
+        raise ConnectionError("store went away")
+
+    send(topic, (1, 1, "rate", 5, 0))
+    endless = replace(options, until_caught_up=False, trigger_seconds=0.1)
+    writers = {"healthy": lambda batch, write_id: None, "failing": fail}
+    with pytest.raises(StreamingQueryException, match="store went away"):
+        run_together((for_each_batch(events, write, name, endless) for name, write in writers.items()), endless)
+    assert spark.streams.active == []
+
+
 def test_an_alert_is_raised_once_when_its_day_closes(spark, events, run):
     baselines = frame(spark, [(1, 30, 160.0), (2, 19, 190.0)], "movie_id long, usual_count long, usual_sum double")
     alerts = windows.rating_alerts(events, baselines)

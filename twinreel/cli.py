@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from twinreel.config import ConfigError, JobConfig
-from twinreel.jobs.audit import AuditError, run_audit
+from twinreel.jobs.audit import AuditError, count_rejects, run_audit
 from twinreel.jobs.batch_etl import run_batch_etl
 from twinreel.jobs.csv_intake import FileLoader
 from twinreel.jobs.publish import run_publish
@@ -35,7 +35,7 @@ def setup(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
 
 
 def batch(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
-    """Clean CSV events and append the three batch tables."""
+    """Clean CSV or archived events and append the three batch tables."""
     run_batch_etl(config.store.open(spark), config.batch)
 
 
@@ -52,7 +52,8 @@ def publish(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
 
 def audit(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     """Count the rows of the catalog and the six result tables."""
-    run_audit(config.store.open(spark)).show(truncate=False)
+    report = count_rejects if args.rejects else run_audit
+    report(config.store.open(spark)).show(truncate=False)
 
 
 def export(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
@@ -66,10 +67,11 @@ def load(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
 
 
 def follow(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
-    """Keep one streaming view of the topic."""
-    service = Service(config.topic.open(spark), config.store.open(spark), args.output, config.stream)
+    """Keep streaming views of the topic, each in a sub-folder of its name. If one fails, all stop."""
+    source, store = config.topic.open(spark), config.store.open(spark)
+    services = {view: Service(source, store, f"{args.output}/{view}", config.stream) for view in args.views}
     with _logging_drops(spark):
-        run_together([getattr(service, args.view)()], config.stream)
+        run_together((getattr(service, view)() for view, service in services.items()), config.stream)
 
 
 def compact(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
@@ -121,11 +123,11 @@ def _parser() -> ArgumentParser:
     add(batch)
     add(stream)
     add(publish, events="Parquet table of events").add_argument("--topic", help="in place of the configured name")
-    add(audit)
+    add(audit).add_argument("--rejects", action="store_true", help="count the rows that the tables turned away instead")
     add(export, events="Parquet table of events", output="CSV folder")
     loading = add(load, landing="folder of CSV files", output="folder of the loader's tables")
     loading.add_argument("--run-no", type=int, required=True, help="noted with each loaded file")
-    add(follow, output="folder of the view").add_argument("view", choices=VIEW_NAMES)
+    add(follow, output="folder of the views").add_argument("views", nargs="+", choices=VIEW_NAMES)
     add(compact, archive="folder that 'follow archive' writes to")
     querying = add(query, data="folder of the data set")
     querying.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")

@@ -16,6 +16,7 @@ from twinreel.sources.database import Database
 from twinreel.sources.topic import SEGMENT_MESSAGES, FolderTopic, KafkaTopic, Topic
 from twinreel.storage.stores import DatabaseStore, FolderStore, TableStore
 
+TRIGGER_SECONDS = 10
 WATERMARK_SECONDS = 20
 
 
@@ -91,16 +92,21 @@ class TopicOptions:
 
 @dataclass(frozen=True)
 class BatchOptions:
-    """The input of a batch run.
+    """The input of a batch run: the CSV files at ``csv_path``, or the archive of the stream at ``archive_path``.
 
     A run stores its rows once per ``run_id``, which by default is a fingerprint of the files. Name the run if files
     may land between a failure and the restart. ``drop_repeats`` counts events that differ only in time once.
     """
 
-    csv_path: str
+    csv_path: str | None = None
+    archive_path: str | None = None
     run_id: str | None = None
     drop_repeats: bool = False
 
+    def __post_init__(self) -> None:
+        if (self.csv_path is None) == (self.archive_path is None):
+            raise ConfigError("batch needs either a csv_path or an archive_path")
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -112,11 +118,17 @@ class StreamOptions:
     """
 
     checkpoint: str
-    trigger_seconds: float = 10
+    trigger_seconds: float = TRIGGER_SECONDS
     intake_limit: int | None = None
     watermark_seconds: int = WATERMARK_SECONDS
     until_caught_up: bool = False
 
+    def __post_init__(self) -> None:
+        if self.trigger_seconds < 0 or self.watermark_seconds < 0:
+            raise ConfigError("stream.trigger_seconds and stream.watermark_seconds can't be negative")
+        if self.intake_limit is not None and self.intake_limit < 1:
+            raise ConfigError("stream.intake_limit must be at least 1")
+
 
 @dataclass(frozen=True)
 class JobConfig:

@@ -1,13 +1,14 @@
-"""The audit job: how many rows the catalog and the result tables hold."""
+"""The audit job: how many rows the catalog and the result tables hold, and how many they had to turn away."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from twinreel.schemas import MOVIES, RESULT_TABLES, TableSpec
 from twinreel.session import side_by_side, small_table
@@ -31,6 +32,12 @@ def run_audit(store: TableStore, tables: Sequence[TableSpec] = (MOVIES, *RESULT_
     return small_table(store.spark, counts.items(), "table_name string, row_count bigint")
 
 
+def count_rejects(store: TableStore, tables: Sequence[TableSpec] = RESULT_TABLES) -> DataFrame:
+    """``row_count`` of the rows that didn't fit a result table, per ``table_name`` and ``reason``."""
+    parts = [store.read(table.rejects).select(F.lit(store.name_of(table)).alias("table_name"), "reason") for table in tables]
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
+
+
 def _count_or_failure(store: TableStore, table: TableSpec) -> int | Exception:
     try:
         return store.count(table)

@@ -1,9 +1,11 @@
-"""The batch job: from CSV event files to the three batch result tables."""
+"""The batch job: from CSV event files, or the stream's archive, to the three batch result tables."""
 
 from __future__ import annotations
 
 from contextlib import ExitStack
 
+from pyspark.sql import DataFrame, SparkSession
+
 from twinreel.config import BatchOptions
 from twinreel.jobs.results import append_all, create_result_tables, current_catalog, sorted_by_fit
 from twinreel.operators.cleaning import drop_repeats, drop_without_ids, fill_payloads, fill_values
@@ -14,20 +16,20 @@ from twinreel.session import small_table
 from twinreel.sources.csv_files import fingerprint_files, read_event_files
 from twinreel.storage.stores import TableStore
 from twinreel.storage.workspace import cached, staged_briefly
+from twinreel.streaming.archive import MessageArchive
 
 
 def run_batch_etl(store: TableStore, options: BatchOptions) -> None:
-    """Clean the events of the CSV files and append them with their movies, their means per user and per movie.
+    """Clean the events and append them with their movies, their means per user and per movie.
 
     The files are parsed once, into a Parquet table of which each later step reads only its own columns. The events
     are never shuffled unless repeats are dropped or the catalog is too large to broadcast. A run that stopped halfway
     can simply be started again: it skips the writes that have taken effect.
     """
     spark = store.spark
-    run_id = options.run_id or fingerprint_files(spark, options.csv_path)
+    events, folder = _input(spark, options)
+    run_id = options.run_id or fingerprint_files(spark, folder)
     create_result_tables(store, BATCH_TABLES)
-
-    events = read_event_files(spark, options.csv_path)
     if options.drop_repeats:
         events = drop_repeats(events)
 
@@ -43,3 +45,11 @@ def run_batch_etl(store: TableStore, options: BatchOptions) -> None:
             *sorted_by_fit(MOVIEGROUPED_BATCH, with_movie(per_movie, movies)),
         ]
         append_all(store, writes, run_id)
+
+
+def _input(spark: SparkSession, options: BatchOptions) -> tuple[DataFrame, str]:
+    """The raw events, and the place of the files that they come from."""
+    if options.csv_path is not None:
+        return read_event_files(spark, options.csv_path), options.csv_path
+    archive = MessageArchive(spark, options.archive_path)
+    return archive.read(), archive.days

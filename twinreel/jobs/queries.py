@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from twinreel.config import BatchOptions, StoreOptions
 from twinreel.functions.clock import month_start
 from twinreel.functions.events import event_date, happened_before, has_time
-from twinreel.jobs.audit import run_audit
+from twinreel.jobs.audit import count_rejects, run_audit
 from twinreel.jobs.batch_etl import run_batch_etl
 from twinreel.jobs.catalog_upkeep import MergedCatalog
 from twinreel.jobs.csv_intake import FileLoader, LineQuarantine
@@ -40,6 +40,7 @@ from twinreel.sources.dataset import Dataset
 from twinreel.sources.topic import SEGMENT_MESSAGES, FolderTopic
 from twinreel.storage.stores import FolderStore
 from twinreel.storage.tables import conformed, rebuild_view
+from twinreel.streaming.archive import MessageArchive
 from twinreel.streaming.events import read_events
 
 # The first day that the recorded history doesn't cover.
@@ -54,6 +55,24 @@ def batch_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked_results(store, BATCH_TABLES)
 
 
+def batch_etl_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job with events that differ only in time counted once, and return its three tables, stacked."""
+    replay = Replay(spark, data_dir, "batch-etl")
+    store = _store_with_catalog(replay)
+    _run_batch_path(replay, store, drop_repeats=True)
+    return stacked_results(store, BATCH_TABLES)
+
+
+def batch_etl_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic, recompute the batch tables from the archive, late events included, and return them."""
+    replay = Replay(spark, data_dir, "recomputation")
+    store, archive = _store_with_catalog(replay), MessageArchive(spark, replay.path("archive"))
+    archive.start(replay.data.topic(), replay.catching_up()).awaitTermination()
+    archive.compact(replay.catching_up())
+    run_batch_etl(store, BatchOptions(archive_path=replay.path("archive"), run_id="recording"))
+    return stacked_results(store, BATCH_TABLES)
+
+
 def stream_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream job on the topic as one backlog and return its three tables, stacked."""
     replay = Replay(spark, data_dir, "stream-etl")
@@ -97,6 +116,11 @@ def audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_audit(_store_after_both_paths(Replay(spark, data_dir, "audit")))
 
 
+def rejected_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both paths into empty tables and return how many rows each result table turned away, by reason."""
+    return count_rejects(_store_after_both_paths(Replay(spark, data_dir, "rejects")))
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the CSV files into typed events, each with the id of its file."""
     replay = Replay(spark, data_dir, "csv-scan")

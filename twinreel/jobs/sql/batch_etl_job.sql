@@ -1,2 +1,2 @@
--- uses: stored_batch_results
+-- uses: csv_events as batch_input, stored_batch_results
 SELECT * FROM stored_batch_results

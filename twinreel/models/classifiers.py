@@ -68,11 +68,16 @@ def finish_chances(events: DataFrame, movies: DataFrame, split: date) -> DataFra
     overall = ((n_finished or 0) + 1) / (n_early + 2)
     scores = movies.select("movie_id", finite(F.col("movie_score")).alias("score"))
 
-    described = lookup_join(pairs, scores, ["movie_id"], "left")
+    def records(key: str) -> DataFrame:
+        totals = pairs.where(is_early).groupBy(key).agg(F.count("*"), F.sum("early_outcome"))
+        return totals.toDF(key, f"{key}_pairs", f"{key}_finished")
+
+    # No user has more pairs than there are movies, so only the joins by movie have a hot key to fear.
+    described = pairs.join(records("user_id"), "user_id", "left")
+    for per_movie in (scores, staged(records("movie_id"), "finish-records")):
+        described = lookup_join(described, per_movie, ["movie_id"], "left")
     features = [F.coalesce("score", F.lit(scores.agg(F.avg("score")).first()[0] or 0.0))]
     for key in USER_AND_MOVIE:
-        record = pairs.where(is_early).groupBy(key).agg(F.count("*"), F.sum("early_outcome"))
-        described = lookup_join(described, record.toDF(key, f"{key}_pairs", f"{key}_finished"), [key], "left")
         others = F.coalesce(f"{key}_pairs", F.lit(0)) - is_early.cast("int")
         others_finished = F.coalesce(f"{key}_finished", F.lit(0)) - F.coalesce("early_outcome", F.lit(0))
         rate = (others_finished + _PRIOR_PAIRS * overall) / (others + _PRIOR_PAIRS)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
-from twinreel.operators.lookup import lookup_join
+from twinreel.operators.lookup import large_lookup_join, lookup_join
 from twinreel.operators.ordered import dense_index
 from twinreel.session import partitions_for, side_by_side, small_table
 from twinreel.storage.workspace import staged
@@ -29,7 +29,7 @@ def factorise(cells: DataFrame, **params: object) -> tuple[DataFrame, DataFrame]
 
     indexes = [dense_index(cells, row_key, "row_no"), dense_index(cells, column_key, "column_no")]
     rows, columns = side_by_side(spark, [partial(staged, index, "index") for index in indexes])
-    indexed = lookup_join(lookup_join(cells, rows, [row_key]), columns, [column_key])
+    indexed = lookup_join(large_lookup_join(cells, rows, [row_key]), columns, [column_key])
     solver = ALS(userCol="row_no", itemCol="column_no", ratingCol=value, seed=SEED, **params)
     model = solver.setNumBlocks(partitions_for(spark, n_cells)).fit(indexed)
     return (

@@ -14,7 +14,7 @@ from twinreel.functions.events import PAYLOAD_RANGES, RATE, WATCH, clamp_payload
 from twinreel.functions.numbers import dot
 from twinreel.models.factors import factorise
 from twinreel.models.offsets import OffsetFit, Offsets
-from twinreel.operators.lookup import lookup_join
+from twinreel.operators.lookup import large_lookup_join, lookup_join
 from twinreel.operators.viewing import USER_AND_MOVIE
 from twinreel.schemas import POSITION_SCHEMA
 from twinreel.session import small_table
@@ -62,11 +62,11 @@ class PayloadModel:
         """
         model = self.table.read()
         rows = events
-        for kind, key in zip(("user", "movie"), USER_AND_MOVIE):
+        for kind, key, join in zip(("user", "movie"), USER_AND_MOVIE, (large_lookup_join, lookup_join)):
             known = model.where(F.col("id_kind") == kind).drop("id_kind").toDF(key, f"{kind}_offset", f"{kind}_factors")
             if few:
                 known = known.join(events.select(key).distinct(), key, "left_semi")
-            rows = lookup_join(rows, known, [key], "left")
+            rows = join(rows, known, [key], "left")
         mean = model.where(F.col("id_kind") == "all").select("offset").scalar()
         terms = [F.col("user_offset"), F.col("movie_offset"), dot(F.col("user_factors"), F.col("movie_factors"))]
         prediction = clamp_payload(sum((F.coalesce(term, F.lit(0.0)) for term in terms), mean), self.event_type)

@@ -77,7 +77,7 @@ def _popular_by_row(popularity: DataFrame, places: int) -> DataFrame:
     rank = F.col("popularity_rank")
     vote = F.struct("movie_id", (_POPULARITY_WEIGHT / rank).alias("vote"))
     rows = popularity.groupBy(F.greatest(rank - places, F.lit(1)).alias("row_no"))
-    return staged(rows.agg(F.collect_list(vote).alias("popular")), "popular-movies")
+    return rows.agg(F.collect_list(vote).alias("popular"))
 
 
 class NeighbourModel:

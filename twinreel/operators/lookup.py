@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinreel.operators.skew import pieces_needed
 from twinreel.schemas import MOVIE_DETAILS
 
 SALTS = 16
@@ -31,14 +32,23 @@ def lookup_join(
     """Join ``facts`` with a much smaller ``lookup`` without sending a hot key to one task.
 
     A lookup within the broadcast limit is broadcast and the facts aren't shuffled. A larger one is copied ``SALTS``
-    times, and each fact meets the copy that a hash of its row picks, so a retried task repeats the same choice.
-    Adaptive execution splits what is still too large. ``how`` may be any join type that keeps no unmatched lookup rows.
+    times, and adaptive execution splits what is still too large. Works on streams too. ``how`` may be any join type
+    that keeps no unmatched lookup rows.
     """
     if fits_broadcast(lookup, lookup_rows):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    return _salted_join(facts, lookup, keys, how, F.lit(SALTS))
+
+
+def large_lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like :func:`lookup_join`, for a lookup too large to copy whole, such as one with a row per user.
+
+    The facts are read once more to find their crowded keys, and only those get copies, as many as they need. The
+    keys must have the same types on both sides.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return _salted_join(facts, lookup, keys, how, pieces_needed(facts, keys))
 
 
 def with_movie(rows: DataFrame, movies: DataFrame, columns: Sequence[str] = MOVIE_DETAILS) -> DataFrame:
@@ -49,3 +59,10 @@ def with_movie(rows: DataFrame, movies: DataFrame, columns: Sequence[str] = MOVI
 def in_catalog(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """The rows whose movie the catalog knows."""
     return with_movie(rows, movies, columns=())
+
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, n_copies: Column) -> DataFrame:
+    """Each fact meets the copy that its row and its task pick. Equal rows spread too, and a retry picks the same."""
+    salted = facts.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), n_copies))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")

@@ -41,13 +41,13 @@ class Order:
         """The highest ``value`` of all earlier rows of the group; null if there is none."""
         return rows.withColumn(name, F.max(value).over(_up_to(self._window(), -1)))
 
-    def with_running_count(self, rows: DataFrame, condition: Column, name: str) -> DataFrame:
-        """How many rows of the group meet the condition, up to and including this one."""
-        return rows.withColumn(name, F.count_if(condition).over(_up_to(self._window(), 0)))
+    def with_running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """The sum of ``value``, which is never null, over the group's rows up to and including this one."""
+        return rows.withColumn(name, F.sum(value).over(_up_to(self._window(), 0)))
 
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """The row's place in its group, from 1, in 64 bits."""
-        return self.with_running_count(rows, F.lit(True), name)
+        return self.with_running_sum(rows, F.lit(1), name)
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.by)
@@ -67,9 +67,9 @@ class SlicedOrder(Order):
         joined = self._join_carry(local, self._carry(rows, F.max, value))
         return joined.select(*rows.columns, F.greatest(name, "carry").alias(name))
 
-    def with_running_count(self, rows: DataFrame, condition: Column, name: str) -> DataFrame:
-        local = super().with_running_count(rows.withColumn(_SLICE, self.slice), condition, name)
-        joined = self._join_carry(local, self._carry(rows, F.sum, condition.cast("int")))
+    def with_running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        local = super().with_running_sum(rows.withColumn(_SLICE, self.slice), value, name)
+        joined = self._join_carry(local, self._carry(rows, F.sum, value))
         return joined.select(*rows.columns, (F.col(name) + F.coalesce("carry", F.lit(0))).alias(name))
 
     def _window(self) -> WindowSpec:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,15 +19,18 @@ Calculation = Callable[[DataFrame], DataFrame]
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition for the rows of groups that alone would fill half a shuffle partition; None if no group would.
 
-    One pass over the key columns counts the rows in hash buckets, whose number depends only on the number of
-    partitions. The condition also holds for the small groups that share a bucket with a crowded one.
+    It also holds for the small groups that share a hash bucket with a crowded one.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
-    counts = dict(rows.groupBy(bucket).count().collect())
-    limit = _CROWDED_SHARE * sum(counts.values()) / tasks
-    crowded = sorted(number for number, count in counts.items() if count > limit)
-    return bucket.isin(crowded) if crowded else None
+    bucket, pieces = _crowded_buckets(rows, keys)
+    return bucket.isin(sorted(pieces)) if pieces else None
+
+
+def pieces_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """As an expression over ``keys``: into how many pieces a group must be cut so that none is crowded."""
+    bucket, pieces = _crowded_buckets(rows, keys)
+    if not pieces:
+        return F.lit(1)
+    return F.coalesce(F.create_map(*map(F.lit, itertools.chain(*pieces.items())))[bucket], F.lit(1))
 
 
 def by_group_size(rows: DataFrame, keys: Sequence[str], whole: Calculation, split: Calculation) -> DataFrame:
@@ -38,3 +43,15 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], whole: Calculation, spli
     if crowded is None:
         return whole(rows.repartition(*keys))
     return whole(rows.where(~crowded).repartition(*keys)).unionByName(split(rows.where(crowded)))
+
+
+def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, dict[int, int]]:
+    """Each row's hash bucket, and the pieces that each crowded bucket needs.
+
+    This takes one pass over the key columns. The number of buckets depends only on the number of partitions.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).cast("int")
+    counts = dict(rows.groupBy(bucket).count().collect())
+    limit = _CROWDED_SHARE * sum(counts.values()) / tasks
+    return bucket, {number: math.ceil(count / limit) for number, count in counts.items() if count > limit}

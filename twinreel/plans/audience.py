@@ -111,7 +111,7 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
         )
         continues = F.col("first_time") <= F.col("active_until") + interval(gap_seconds)
         cells = order.with_max_before(cells, F.col("last_time"), "active_until")
-        cells = order.with_running_count(cells, ~F.coalesce(continues, F.lit(False)), "session_no")
+        cells = order.with_running_sum(cells, F.when(continues, 0).otherwise(1), "session_no")
         return cells.groupBy("user_id", "session_no").agg(
             F.min("first_time").alias("session_start"),
             F.max("last_time").alias("session_end"),

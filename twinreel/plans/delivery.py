@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinreel.functions.clock import interval, seconds_between
+from twinreel.config import TRIGGER_SECONDS
+from twinreel.functions.clock import DAY, interval, seconds_between, time_slice
 from twinreel.functions.events import KNOWN_TYPES, event_date, has_ids, has_time, has_type
 from twinreel.operators.codec import decode_messages
 from twinreel.operators.means import filled_mean_payload, mean_payload, payload_totals, with_own_fill_value
@@ -17,6 +18,7 @@ from twinreel.sources.topic import arrival_order
 from twinreel.storage.workspace import staged
 
 CANDIDATE_DELAYS = (5, 20, 60, 600, 3600, 86400)
+CANDIDATE_INTAKE_LIMITS = (2, 20, 200, 2_000, 20_000)
 LAG_PERCENTILES = (50, 95, 99)
 OFFSETS_PER_SLICE = 1 << 16
 
@@ -51,6 +53,34 @@ def watermark_loss(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS
     return losses.withColumn("late_share", F.try_divide("n_late", "n_events"))
 
 
+def intake_backlog(
+    messages: DataFrame, limits: Sequence[int] = CANDIDATE_INTAKE_LIMITS, trigger_seconds: int = TRIGGER_SECONDS
+) -> DataFrame:
+    """How far a stream falls behind the recorded arrivals if each trigger takes at most ``intake_limit`` messages.
+
+    ``peak_backlog`` is the longest queue that a trigger finds. A message is delayed if it misses the first trigger
+    after its arrival, and ``longest_delay_seconds`` is the most that this adds to any message's wait.
+
+    The queue at a trigger is the largest surplus of arrivals over capacity in any stretch that ends there. That is a
+    running sum and a running maximum over the triggers with arrivals, so nothing is stepped through.
+    """
+    trigger, limit, backlog = F.col("trigger_no"), F.col("intake_limit"), F.col("backlog")
+    day = F.floor(trigger * trigger_seconds / DAY)
+    arrivals = messages.groupBy(time_slice(F.col("arrived_at"), trigger_seconds).alias("trigger_no")).count()
+    so_far = SlicedOrder([], [trigger], day).with_running_sum(staged(arrivals, "arrivals"), F.col("count"), "arrived")
+    queues = so_far.withColumn("intake_limit", F.explode(F.lit(list(limits))))
+
+    spare = limit * trigger - (F.col("arrived") - F.col("count"))
+    queues = SlicedOrder(["intake_limit"], [trigger], day).with_max_before(staged(queues, "queues"), spare, "most_spare")
+    queues = queues.withColumn("backlog", F.col("count") + F.greatest("most_spare", spare) - spare)
+    return queues.groupBy("intake_limit").agg(
+        F.sum("count").alias("n_messages"),
+        F.sum(F.least("count", F.greatest(backlog - limit, F.lit(0)))).alias("n_delayed"),
+        F.max(backlog).alias("peak_backlog"),
+        F.max(F.floor((backlog - 1) / limit) * trigger_seconds).alias("longest_delay_seconds"),
+    )
+
+
 def lag_quantiles(messages: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Per day of arrival, the seconds from event to topic. A percentile's rank errs by at most 1 / ``accuracy``."""
     lag = seconds_between(F.col("event_time"), F.col("arrived_at")).cast("double")
@@ -63,6 +93,20 @@ def lag_quantiles(messages: DataFrame, accuracy: int = 2_000) -> DataFrame:
     )
 
 
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """The CSV files that repeat an earlier one line by line, and so would have all their events counted twice.
+
+    ``first_file_id`` is the lowest id with that content. Header lines don't matter, and files are compared by a
+    128-bit fingerprint that is built up from single lines.
+    """
+    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line_text")) for seed in range(2)])
+    files = lines.where(F.col("line_no") != 1).groupBy("file_id")
+    files = files.agg(F.count("*").alias("n_lines"), fingerprint.alias("fingerprint"))
+    firsts = files.groupBy("fingerprint", "n_lines").agg(F.min("file_id").alias("first_file_id"))
+    repeats = files.join(firsts, ["fingerprint", "n_lines"]).where(F.col("file_id") > F.col("first_file_id"))
+    return repeats.select("file_id", "first_file_id", "n_lines")
+
+
 def reconcile(csv_events: DataFrame, topic_events: DataFrame) -> DataFrame:
     """Per day, the events with both ids that reached both the files and the topic, and those that reached one."""
 

@@ -89,11 +89,21 @@ def watermark_loss_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.watermark_loss(Dataset(spark, data_dir).messages())
 
 
+def intake_backlog_by_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the stream job would fall behind the topic under intake limits from 2 to 20,000 messages a trigger."""
+    return delivery.intake_backlog(Dataset(spark, data_dir).messages())
+
+
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, estimated percentiles of how long events take to reach the topic."""
     return delivery.lag_quantiles(Dataset(spark, data_dir).messages())
 
 
+def csv_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files that were delivered before under another id."""
+    return delivery.repeated_files(Dataset(spark, data_dir).csv_lines())
+
+
 def reconcile_csv_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the events that reached both the CSV files and the topic, or only one of them."""
     data = Dataset(spark, data_dir)

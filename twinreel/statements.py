@@ -1,7 +1,8 @@
 """What the queries return, stated a second time as plain SQL for DuckDB, against which the tests check them.
 
 A query's statement is ``sql/<query>.sql`` in its package. A line ``-- uses: a, b`` names common table expressions
-from ``operators/sql``, which are put in front of it. Statements read the data set's tables under their own names.
+from ``operators/sql``, which are put in front of it; ``a as c`` puts one there under another name. Statements read the
+data set's tables under their own names.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ def _shared_parts(text: str) -> dict[str, str]:
     """The expressions that ``text`` uses, each after those that it uses itself."""
     parts: dict[str, str] = {}
     for line in _USES.findall(text):
-        for name in line.split(", "):
+        for use in line.split(", "):
+            name, _, alias = use.partition(" as ")
             body = (_SHARED / f"{name}.sql").read_text(encoding="utf-8")
-            parts.update({**_shared_parts(body), name: body})
+            parts.update({**_shared_parts(body), alias or name: body})
     return parts

@@ -27,8 +27,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
-    """The path of an unused folder in the shared folder."""
-    return f"{shared_folder(spark)}/twinreel/{purpose}-{uuid.uuid4().hex}"
+    """The path of an unused folder in the application's part of the shared folder.
+
+    Results are lazy and may read from it until the application ends. After that the whole part can be removed.
+    """
+    return f"{shared_folder(spark)}/twinreel/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
