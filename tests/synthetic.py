@@ -23,7 +23,9 @@ SCHEMAS = {
         {"user_id": _ID, "movie_id": _ID, "event_type": pa.string(), "event_payload": pa.float32(), "event_time": _TIME}
     ),
     "csv_lines": pa.schema({"file_id": _ID, "line_no": _ID, "line_text": pa.string()}),
-    "topic_messages": pa.schema({"partition_id": _ID, "msg_offset": _ID, "arrived_at": _TIME, "msg_value": pa.binary()}),
+    "topic_messages": pa.schema(
+        {"partition_id": _ID, "msg_offset": _ID, "arrived_at": _TIME, "msg_value": pa.binary()}
+    ),
     "movies": pa.schema(_MOVIE),
     "movie_feed": pa.schema({"change_id": _ID, **_MOVIE, "withdrawn": pa.bool_(), "changed_at": _TIME}),
 }
@@ -32,9 +34,11 @@ HEADER = "user_id,movie_id,event_type,event_payload,timestamp"
 _USERS = [*range(1, 90), 0, -4, 2**40, 2**63 - 1, -(2**63)]
 _MOVIES = [*range(1, 60), 0, -3, -6, 2**35, 2**63 - 1]
 _UNLISTED = [900, 901, 902, -900]
-_NAMES = ["Kiln", " kiln ", "KILN", "The  Loom", "the loom", "Lóom", 'A "B", C', "かな", "a\tb", "", "  ", None, "🎬" * 40]
+_NAMES = ["Kiln", " kiln ", "KILN", "The  Loom", "the loom", "Lóom"]
+_NAMES += ['A "B", C', "かな", "a\tb", "", "  ", None, "🎬" * 40]
 _LANGUAGES = ["Velmish", "velmish ", "Tólvic", "TÓLVIC", "Zed", "", " ", None]
-_ODD_TYPES = ["Watch", " rate", "None", "évalué", "trailer", "", None, "a,b", 'say "hi"', '"', "a\r\nb", "\\", " ", "🎬" * 6]
+_ODD_TYPES = ["Watch", " rate", "None", "évalué", "trailer", "", None]
+_ODD_TYPES += ["a,b", 'say "hi"', '"', "a\r\nb", "\\", " ", "🎬" * 6]
 _ODD_PAYLOADS = [None, None, None, float("nan"), float("inf"), 0.0, -0.4, -1.0, 0.5, 6.5, 7.5, 90.0, 99.5, 101.0, 255.0]
 _ODD_TIMES = [
     None,
@@ -48,7 +52,8 @@ _ODD_TIMES = [
     datetime(2024, 4, 1),
     datetime(2024, 3, 31, 23, 59, 59),
 ]
-_ODD_NUMBERS = [" 7", "7 ", "+7", "-0", "007", "7.", ".5", "7.5", "7f", "0x7", "NaN", "٧", "\t7", "1_0", "-", " ", "9" * 45]
+_ODD_NUMBERS = [" 7", "7 ", "+7", "-0", "007", "7.", ".5", "7.5"]
+_ODD_NUMBERS += ["7f", "0x7", "NaN", "٧", "\t7", "1_0", "-", " ", "9" * 45]
 _ODD_TIME_TEXTS = [
     "2024-02-30 10:00:00",
     "2024-04-02 24:00:00",
@@ -81,7 +86,8 @@ def hostile_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """All five tables. One user and one movie each have a third of the events, and times fall on a coarse grid."""
     rng = random.Random(seed)
     history = _events(rng, 6_000, datetime(2024, 1, 1), days=91)
-    history += [(*event[:4], event[4] + timedelta(microseconds=rng.choice([1, 999_999]))) for event in history[:60] if event[4]]
+    timed = [event for event in history[:60] if event[4]]
+    history += [(*event[:4], event[4] + timedelta(microseconds=rng.choice([1, 999_999]))) for event in timed]
     history += [(5, 6, "watch", 50.0, datetime(2031, 1, 1)), (5, 6, "pause", 3e9, None), (None,) * 5]
     recent = _events(rng, 2_500, datetime(2024, 3, 25), days=21)
     history += recent[:300]
@@ -107,7 +113,8 @@ def _events(rng: random.Random, count: int, start: datetime, days: int) -> list[
             payload = float(rng.randint(1, 100) if kind == "watch" else rng.randint(1, 3 if time.day % 5 == 0 else 10))
             time += timedelta(seconds=rng.choice(pauses))
             odd = ([None], [None], _ODD_TYPES, _ODD_PAYLOADS, _ODD_TIMES)
-            event = tuple(_sometimes(rng, value, others) for value, others in zip((user, movie, kind, payload, time), odd))
+            usual = (user, movie, kind, payload, time)
+            event = tuple(_sometimes(rng, value, others) for value, others in zip(usual, odd))
             events += [event] * rng.choice([1] * 9 + [3])
     return events
 
@@ -156,10 +163,12 @@ def _movie_values(rng: random.Random) -> tuple:
 
 def _changes(rng: random.Random, count: int) -> list[tuple]:
     states = [_movie_values(rng) for _ in range(4)]
-    states += [(None,) * 4, ("é" * 64, 2001, 5.0, "é" * 32), ("n" * 65, 2001, 5.0, "Zed"), ("Kiln", 2001, 5.0, "l" * 33)]
+    states += [(None,) * 4, ("é" * 64, 2001, 5.0, "é" * 32)]
+    states += [("n" * 65, 2001, 5.0, "Zed"), ("Kiln", 2001, 5.0, "l" * 33)]
     changes = []
     for change_id in range(-10, count):
         movie = 17 if rng.random() < 1 / 3 else rng.choice([*_MOVIES[::2], *_UNLISTED[1:], None])
         time = datetime(2024, 1, 1) + timedelta(days=7 * rng.randrange(15), minutes=rng.choice([0, 0, 60, 720]))
-        changes += [(change_id, movie, *rng.choice(states), rng.choice([False, False, None, True]), time)] * rng.randint(1, 2)
+        change = (change_id, movie, *rng.choice(states), rng.choice([False, False, None, True]), time)
+        changes += [change] * rng.randint(1, 2)
     return changes

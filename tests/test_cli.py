@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,17 @@ import pytest
 from tests.support import assert_same_rows, rows_of, run_sql
 from twinreel.cli import main
 from twinreel.config import ConfigError, JobConfig
+from twinreel.jobs.csv_intake import LineQuarantine
+from twinreel.jobs.history_upkeep import DailyMovieMeans, EventHistory, IncrementalUserMeans
+from twinreel.jobs.services import VIEW_NAMES
+from twinreel.jobs.serving import ServedMovieMeans
 from twinreel.queries import all_queries
-from twinreel.sources.topic import KafkaTopic
+from twinreel.schemas import MOVIES
+from twinreel.sources.csv_files import restore_files
+from twinreel.sources.dataset import Dataset
+from twinreel.sources.topic import FolderTopic, KafkaTopic
 from twinreel.statements import statement
-from twinreel.streaming.live import VIEW_NAMES
+from twinreel.storage.stores import FolderStore
 
 ROOT = Path(__file__).parents[1]
 
@@ -57,15 +65,70 @@ def test_both_paths_from_set_up_to_audit(cli, tmp_path, recorded, capsys):
 def test_every_view_can_be_followed(spark, cli, tmp_path, hostile):
     cli("setup", "--delivery", f"{hostile}/movies.parquet")
     cli("publish", "--events", f"{hostile}/interactions.parquet")
-    assert cli("follow", *VIEW_NAMES, "--output", tmp_path) == 0
+    assert cli("train", "--events", f"{hostile}/interactions.parquet", "--models", tmp_path / "models") == 0
+    assert cli("follow", *VIEW_NAMES, "--output", tmp_path, "--models", tmp_path / "models") == 0
     for view in VIEW_NAMES:
         assert spark.read.parquet(*map(str, (tmp_path / view).rglob("*.parquet"))).count() > 0
     assert cli("compact", "--archive", tmp_path / "archive") == 0
     assert spark.read.parquet(str(tmp_path / "archive" / "days")).count() > 0
+    assert cli("recommend", "--models", tmp_path / "models", "--output", tmp_path / "lists") == 0
+    assert spark.read.parquet(str(tmp_path / "lists")).count() > 0
+
+
+def test_a_view_that_needs_models_does_not_start_without_them(cli, tmp_path, capsys):
+    assert cli("follow", "filled_events", "--output", tmp_path) == 1
+    assert cli("follow", "rating_alerts", "--output", tmp_path, "--models", tmp_path / "models") == 1
+    assert re.search("needs the folder of the models\n.*no trained models", capsys.readouterr().err)
+
+
+def test_csv_deliveries_can_be_offered_twice(spark, cli, tmp_path, hostile):
+    restore_files(Dataset(spark, hostile).csv_lines(), str(tmp_path / "csv"))
+    inputs = ["--csv", tmp_path / "csv", "--start-from", f"{hostile}/interactions.parquet"]
+    for _ in range(2):
+        assert cli("merge-history", *inputs, "--output", tmp_path / "history") == 0
+        assert cli("update-user-means", *inputs, "--delivery-no", 1, "--output", tmp_path / "means") == 0
+        assert cli("validate", "--lines", f"{hostile}/csv_lines.parquet", "--delivery-id", 1, "--output", tmp_path) == 0
+
+    history, quarantine = EventHistory(spark, str(tmp_path / "history")), LineQuarantine(spark, str(tmp_path))
+    assert_same_rows(history.read(), run_sql(hostile, statement("history_merge")))
+    assert_same_rows(quarantine.quarantined.read(), run_sql(hostile, statement("csv_validate_quarantine")))
+    means = """
+        -- uses: history, csv_events
+        SELECT user_id, event_type, count(*), avg(event_payload) FROM (FROM history UNION ALL BY NAME FROM csv_events)
+        WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND event_payload IS NOT NULL
+          AND event_type IN ('watch', 'rate') GROUP BY ALL"""
+    stored = IncrementalUserMeans(spark, str(tmp_path / "means")).read()
+    assert_same_rows(stored.drop("last_delivery"), run_sql(hostile, means))
+
+
+def test_a_merged_delivery_reaches_the_catalog_that_the_jobs_join(spark, cli, tmp_path, hostile):
+    cli("setup", "--delivery", f"{hostile}/movies.parquet")
+    delivery = ["--delivery", f"{hostile}/movie_feed.parquet", "--delivery-id", "monday"]
+    assert [cli("merge-catalog", *delivery, "--output", tmp_path / "changes") for _ in range(2)] == [0, 0]
+    expected = run_sql(hostile, statement("catalog_upsert")).drop_columns("change_id")
+    assert_same_rows(FolderStore(spark, str(tmp_path / "tables")).read(MOVIES), expected)
+
+
+def test_the_topic_completes_the_means_of_the_history(spark, cli, tmp_path, hostile):
+    data, events, archive = Dataset(spark, hostile), f"{hostile}/interactions.parquet", tmp_path / "archive"
+    FolderTopic(spark, str(tmp_path / "topics" / "events")).deliver(data.messages())
+    cli("setup", "--delivery", f"{hostile}/movies.parquet")
+    cli("follow", "archive", "--output", tmp_path)
+    cli("compact", "--archive", archive)
+    inputs = ["--archive", archive, "--history-end", "2024-04-01", "--start-from", events]
+    for _ in range(2):
+        assert cli("backfill", *inputs, "--output", tmp_path / "daily") == 0
+        assert cli("serve", "--events", events, "--cutoff", "2024-04-01", "--output", tmp_path / "served") == 0
+
+    daily = DailyMovieMeans(spark, str(tmp_path / "daily"))
+    assert_same_rows(daily.read(), run_sql(hostile, statement("late_event_backfill")))
+    served = ServedMovieMeans(spark, str(tmp_path / "served"), date(2024, 4, 1))
+    assert_same_rows(served.read(data.movies()), run_sql(hostile, statement("serving_movie_means")))
 
 
 def test_arguments_override_the_configured_topic_and_tables(cli, tmp_path, hostile):
-    cli("publish", "--events", f"{hostile}/interactions.parquet", "--topic", "other", "--tables", tmp_path / "elsewhere")
+    overrides = ["--topic", "other", "--tables", tmp_path / "elsewhere"]
+    cli("publish", "--events", f"{hostile}/interactions.parquet", *overrides)
     assert [folder.name for folder in (tmp_path / "topics").iterdir()] == ["other"]
     assert (tmp_path / "elsewhere").exists() and not (tmp_path / "tables").exists()
 

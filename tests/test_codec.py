@@ -137,7 +137,8 @@ def test_encoding_rounds_half_to_even_and_keeps_empty_fields(spark):
     )
 )
 def test_decoding_undoes_encoding(spark, events):
-    messages = frame(spark, events, STREAM_EVENT_SCHEMA).select(codec.encode_message().cast("binary").alias("msg_value"))
+    value = codec.encode_message().cast("binary").alias("msg_value")
+    messages = frame(spark, events, STREAM_EVENT_SCHEMA).select(value)
     assert_same_rows(codec.decode_messages(messages).select(*EVENT_COLUMNS), events)
 
 

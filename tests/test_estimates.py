@@ -37,7 +37,8 @@ def test_movie_reach(spark, data):
         SELECT movie_id, date_trunc('month', event_time)::DATE AS event_month,
                count(*) AS n_watches, count(DISTINCT user_id) AS viewers
         FROM watches WHERE event_time IS NOT NULL GROUP BY movie_id, ROLLUP (event_month)"""
-    both = matched(plans.approx_movie_reach(spark, data), sql_frame(data, exact), ["movie_id", "event_month", "n_watches"])
+    keys = ["movie_id", "event_month", "n_watches"]
+    both = matched(plans.approx_movie_reach(spark, data), sql_frame(data, exact), keys)
     assert_close_counts(both.approx_viewers, both.viewers)
 
 

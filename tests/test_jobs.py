@@ -131,7 +131,8 @@ def test_stream_job_stops_as_a_whole_and_resumes_without_loss_or_repeat(store, m
 
 
 def test_setup_twice_keeps_results_and_sets_rejects_apart(store, movies):
-    feed = [(1, 5, *KILN, "Zed", None, NOON), (2, 5, "n" * 65, 1, 1.0, None, None, at(1)), (3, None, *KILN, "", None, NOON)]
+    feed = [(1, 5, *KILN, "Zed", None, NOON), (2, 5, "n" * 65, 1, 1.0, None, None, at(1))]
+    feed += [(3, None, *KILN, "", None, NOON)]
     store.replace(MOVIES, movies)
     for _ in range(2):
         run_setup(store, frame(store.spark, feed, FEED_SCHEMA))
@@ -200,8 +201,8 @@ def test_every_line_is_accepted_or_quarantined(spark, tmp_path, hostile):
     lines, tables = Dataset(spark, hostile).csv_lines(), LineQuarantine(spark, str(tmp_path))
     for _ in range(2):
         tables.sort(lines, "delivery")
-    accepted, quarantined = (table.read().select("file_id", "line_no") for table in (tables.accepted, tables.quarantined))
-    assert_same_rows(accepted.union(quarantined), parse_csv_lines(lines).select("file_id", "line_no"))
+    good, bad = (table.read().select("file_id", "line_no") for table in (tables.accepted, tables.quarantined))
+    assert_same_rows(good.union(bad), parse_csv_lines(lines).select("file_id", "line_no"))
 
 
 def test_an_older_change_cannot_revive_a_withdrawn_movie(spark, tmp_path, movies):

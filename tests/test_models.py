@@ -108,7 +108,8 @@ def area_under_curve(outcome, chance):
 
 def training_mean(data, event_type, until):
     where = f"event_type = '{event_type}' AND event_time < '{until}'"
-    return sql_frame(data, f"-- uses: valid_events\nSELECT avg(event_payload) FROM valid_events WHERE {where}").iat[0, 0]
+    mean = f"-- uses: valid_events\nSELECT avg(event_payload) FROM valid_events WHERE {where}"
+    return sql_frame(data, mean).iat[0, 0]
 
 
 @pytest.mark.parametrize("data", ["recorded", "hostile"])

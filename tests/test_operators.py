@@ -50,10 +50,8 @@ def test_fill_values_count_events_without_ids_and_round_half_up(spark):
     rows = [(None, 1, "rate", 2.0, NOON), (1, 1, "rate", 2.5, NOON), (1, 1, "rate", None, None)]
     rows += [(1, 1, "watch", None, NOON), (1, 1, "pause", 3.0, NOON), (1, 1, None, 3.0, NOON)]
     cleaned = cleaning.clean_events(frame(spark, rows, EVENT_SCHEMA))
-    assert_same_rows(
-        cleaned.select("event_type", "event_payload", "was_filled"),
-        [("rate", 2.5, False), ("rate", 2.3, True), ("watch", None, False), ("pause", None, False), (None, None, False)],
-    )
+    expected = [("rate", 2.5, False), ("rate", 2.3, True)] + [(kind, None, False) for kind in ("watch", "pause", None)]
+    assert_same_rows(cleaned.select("event_type", "event_payload", "was_filled"), expected)
 
 
 def test_other_types_can_be_filled_on_request(spark):
@@ -149,6 +147,13 @@ def test_groups_of_ordinary_size_are_shuffled_once(spark):
     assert physical_plan(ordered.in_order(rows, order, numbered_pairs)).count("Exchange") == 1
 
 
+def test_a_sequence_has_small_slices_although_most_rows_share_their_time(spark):
+    rows = spark.range(400_000).select(F.greatest(F.col("id") - 390_000, F.lit(0)).alias("time"), "id")
+    numbered, order = ordered.in_sequence(rows.repartition(3), ["time", "id"])
+    assert max(size for _, size in rows_of(numbered.groupBy(order.slice).count())) <= 65_536
+    assert order.with_row_number(numbered, "no").where("no = id + 1").count() == 400_000
+
+
 def test_dense_index_has_no_gaps(spark):
     ids = frame(spark, [(n * 2**33,) for n in range(-200, 200)] * 2, "id bigint")
     assert_same_rows(ordered.dense_index(ids, "id", "no").select("no"), [(no,) for no in range(1, 401)])
@@ -199,8 +204,8 @@ def test_rating_correlations_equal_numpy(spark, monkeypatch, tiling):
     assert_same_rows(overlap.rating_correlations(rows, 5, tiling), expected)
 
 
-@pytest.mark.parametrize("rows_per_tile", [3, minhash.ROWS_PER_TILE])
-def test_similar_sets_are_exact_and_miss_few(spark, rows_per_tile):
+@pytest.mark.parametrize("crowding", [minhash.Crowding(), minhash.Crowding(rows_per_tile=3), minhash.Crowding(1, 3)])
+def test_similar_sets_are_exact_and_miss_few(spark, crowding):
     rng = random.Random(3)
     shelves = [rng.sample(range(-50, 300), 20) for _ in range(8)]
     sets = {user: set(rng.sample(shelves[user % 8], rng.randint(8, 20))) for user in range(-10, 70)}
@@ -211,12 +216,21 @@ def test_similar_sets_are_exact_and_miss_few(spark, rows_per_tile):
     }
     truth = {pair for pair in truth if pair[3] >= 0.5}
     viewers = frame(spark, [(user, movie) for user in sets for movie in sets[user]], "user_id bigint, movie_id bigint")
-    found = rows_of(minhash.similar_sets(viewers, 0.5, 10, rows_per_tile))
+    found = rows_of(minhash.similar_sets(viewers, 0.5, 10, crowding))
     assert len(found) == len(set(found))
     assert {pair for pair in truth if pair[3] == 1} <= set(found) <= truth
     assert len(truth - set(found)) <= 0.02 * sum(pair[3] < 1 for pair in truth)
 
 
+def test_sets_that_share_a_bucket_through_popular_movies_are_not_compared(spark):
+    sets = {user: [*range(4), *range(100 * user, 100 * user + 6)] for user in range(1, 400)}
+    sets[400] = [*sets[7], *range(50_000, 50_010)]
+    members = [(user, len(movies), movie) for user, movies in sets.items() for movie in movies]
+    members = frame(spark, members, "set_id bigint, size bigint, movie_id bigint")
+    one_bucket = members.select(F.lit(5).cast("bigint").alias("bucket"), "set_id", "size").distinct()
+    assert_same_rows(minhash.candidate_pairs(one_bucket, members, 0.5, minhash.Crowding()), [(7, 10, 400, 20)])
+
+
 @pytest.mark.parametrize(
     "edges",
     [
@@ -225,7 +239,8 @@ def test_similar_sets_are_exact_and_miss_few(spark, rows_per_tile):
         pytest.param([(a, b, 1 + a * b % 7) for a in range(9) for b in range(12) if (a + 2 * b) % 5 == 0], id="mixed"),
     ],
 )
-def test_pagerank_solves_the_walk(spark, edges):
+def test_pagerank_solves_the_walk(spark, monkeypatch, edges):
+    monkeypatch.setattr(graph, "_MOVES_PER_ROW", 5)
     size = 14
     weights = np.zeros((size, size))
     for source, target, weight in edges:
@@ -236,6 +251,12 @@ def test_pagerank_solves_the_walk(spark, edges):
     assert_same_rows(ranks, enumerate((shares / shares.sum()).tolist()), tolerance=1e-7)
 
 
+def test_pagerank_takes_any_id_for_a_node(spark):
+    nodes = frame(spark, [(-(2**63),), (1 - 2**63,)], "node bigint")
+    ranks = graph.pagerank(nodes, frame(spark, [], "source long, target long, weight long"))
+    assert_same_rows(ranks, nodes.withColumn("pagerank", F.lit(0.5)))
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     groups = {100: range(100, 300), -40: range(-40, 0), 2**40: [2**40, 2**41]}
     links = [*itertools.pairwise(groups[100]), *[(-1, leaf) for leaf in range(-40, -1)], tuple(groups[2**40])]

@@ -69,11 +69,13 @@ def test_plans_shuffle_no_more_than_they_must(spark, recorded, name, n_shuffles)
 
 
 def test_scans_read_only_the_columns_and_rows_that_they_need(spark, recorded):
-    assert "ReadSchema: struct<event_type:string,event_payload:float>" in physical_plan(plans.type_means(spark, recorded))
+    type_means = physical_plan(plans.type_means(spark, recorded))
+    assert "ReadSchema: struct<event_type:string,event_payload:float>" in type_means
     assert "EqualTo(event_type,watch)" in physical_plan(viewers(Dataset(spark, recorded).history()))
 
 
 def test_votes_are_not_shuffled(spark, recorded):
     seen = staged(viewers(Dataset(spark, recorded).history()), "seen")
-    neighbours = frame(spark, [(17, [(1, 0.5)])], "movie_id long, neighbours array<struct<id: long, similarity: double>>")
+    schema = "movie_id long, neighbours array<struct<id: long, similarity: double>>"
+    neighbours = frame(spark, [(17, [(1, 0.5)])], schema)
     assert shuffles(physical_plan(recommender.best_unseen(seen, neighbours))) == 1

@@ -13,7 +13,7 @@ from twinreel.sources.database import Database, embedded_url
 from twinreel.storage.folders import Folder
 from twinreel.storage.stores import DatabaseStore
 from twinreel.storage.tables import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
-from twinreel.storage.workspace import clustered, shared_folder, staged, staged_briefly
+from twinreel.storage.workspace import clustered, removing_workspaces, shared_folder, staged, staged_briefly
 
 PAIRS = "key int, value string"
 JOINED_ROWS = [(2**40, ' A "B", かな ', 1999, 7.5, "évalué", -3, NOON), (None,) * 7, (1, "", 0, 0.0, "", 0, NOON)]
@@ -78,6 +78,15 @@ def test_compaction_leaves_the_versions_of_earlier_runs(spark, tmp_path):
     assert not table.holds("later-0")
 
 
+def test_compaction_without_pruning_remembers_every_write(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    for step in range(3):
+        table.upsert(frame(spark, [(1, f"v{step}")], PAIRS), f"write-{step}")
+        table.compact(prune=False)
+    assert table.holds("write-0")
+    assert_same_rows(table.read(), [(1, "v2")])
+
+
 def test_two_writers_cannot_publish_the_same_name(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish("version", spark.range(1).write.parquet)
@@ -152,6 +161,12 @@ def test_slices_are_even_and_hold_every_row_once(spark, slices):
     assert_same_rows(sizes, [(n, 28 // slices) for n in range(slices)])
 
 
+@pytest.mark.parametrize(("url", "stored"), [("jdbc:postgresql:viewing", "a\ufffdb"), ("jdbc:derby:viewing", "a\0b")])
+def test_nul_is_replaced_only_where_the_database_refuses_it(spark, url, stored):
+    rows = frame(spark, [(1, "a\0b"), (2, None)], PAIRS)
+    assert_same_rows(Database(spark, url).storable(rows), [(1, stored), (2, None)])
+
+
 def test_table_names_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="not a plain name"):
         DatabaseStore(Database(spark, embedded_url(spark)), {"movies": "movies; DROP TABLE x"}).count(MOVIES)
@@ -169,6 +184,15 @@ def test_a_briefly_staged_table_is_gone_even_after_a_failure(spark):
     assert not folder.exists()
 
 
+def test_only_the_workspaces_of_a_block_are_removed_after_it(spark):
+    kept = staged(spark.range(3), "numbers")
+    with removing_workspaces():
+        folder = Folder(spark, staged(kept, "copy").inputFiles()[0].rpartition("/")[0])
+        assert folder.exists()
+    assert not folder.exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -13,12 +13,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, at, forget_last_commit, frame, rows_of, send
-from twinreel.schemas import MESSAGE_SCHEMA, MOVIE_SCHEMA
+from twinreel.schemas import MESSAGE_SCHEMA, MOVIE_SCHEMA, STREAM_EVENT_SCHEMA
 from twinreel.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from twinreel.storage.tables import AppendTable
 from twinreel.streaming import routing, views, windows
 from twinreel.streaming.archive import MessageArchive
 from twinreel.streaming.events import DropLogger, drop_report, read_events
+from twinreel.streaming.repeats import start_deduplicating
 from twinreel.streaming.runner import append_to_folder, for_each_batch, run_together
 
 HOUR, DAY = 3600, 86_400
@@ -67,7 +68,8 @@ def state_rows(query):
 
 def test_means_close_at_the_watermark_and_report_their_drops(spark, events, run, caplog):
     means = windows.means_per_second(events, ["user_id"])
-    _, stored = run(means, (1, 1, "watch", 50, 0), (1, 1, "watch", 60, 0), (2, 1, None, 1, 40), (2, 2, "rate", None, 60))
+    first = [(1, 1, "watch", 50, 0), (1, 1, "watch", 60, 0), (2, 1, None, 1, 40), (2, 2, "rate", None, 60)]
+    _, stored = run(means, *first)
     closed = [(1, "watch", at(0), 2, 55.0), (2, None, at(40), 1, 1.0)]
     assert_same_rows(stored, closed)
 
@@ -96,12 +98,45 @@ def test_an_hour_is_stored_once_when_any_event_closes_it(events, movies, run):
     assert_same_rows(run(hourly, (1, 1, "rate", 9, 5), (1, 99, "pause", 1, DAY))[1], [(NOON, 2, 3.5)])
 
 
-def test_repeats_are_remembered_across_a_restart_and_then_forgotten(events, run):
-    distinct = windows.distinct_events(events)
-    run(distinct, (1, 1, None, None, 0), (1, 1, None, None, 0))
-    query, stored = run(distinct, (" 01", 1, None, None, 0), (1, 1, None, None, 100))
+@pytest.fixture
+def deduplicate(spark, topic, options, events, tmp_path):
+    """Send events, drop their repeats until the stream has caught up, and return the query and its whole output."""
+    distinct = AppendTable(spark, str(tmp_path / "distinct"), STREAM_EVENT_SCHEMA)
+
+    def once(*sent):
+        send(topic, *sent)
+        query = start_deduplicating(events, distinct, options)
+        query.awaitTermination()
+        return query, distinct.read()
+
+    return once
+
+
+def test_repeats_are_remembered_across_a_restart_and_then_forgotten(deduplicate):
+    deduplicate((1, 1, None, None, 0), (1, 1, None, None, 0))
+    query, stored = deduplicate((" 01", 1, None, None, 0), (1, 1, None, None, 100))
     assert_same_rows(stored.select("event_time"), [(at(0),), (at(100),)])
     assert state_rows(query) == 1
+    assert deduplicate((1, 1, None, None, 0), (1, 1, None, None, 100))[1].count() == 2
+
+
+def test_an_event_is_still_new_when_its_failed_trigger_runs_again(deduplicate, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(AppendTable, "append", None)
+        deduplicate((1, 1, "rate", 5, 0))
+    assert_same_rows(deduplicate((1, 1, "rate", 5, 0))[1], [(1, 1, "rate", 5, NOON)])
+
+
+@pytest.mark.parametrize(("max_ahead", "stored_seconds"), [(None, [0]), (10, [0, 40])])
+def test_a_clock_far_ahead_silences_the_means_unless_ruled_out(spark, tmp_path, options, max_ahead, stored_seconds):
+    topic, options = FolderTopic(spark, str(tmp_path / "topic")), replace(options, max_clock_ahead_seconds=max_ahead)
+    means = windows.means_per_second(read_events(topic, options), ["user_id"])
+    for delivery in ([(0, 0), (1, 400 * DAY)], [(30, 40), (90, 90)]):
+        messages = [(0, arrival, at(arrival), f"1,1,rate,5,{at(second)}".encode()) for arrival, second in delivery]
+        topic.deliver(frame(spark, messages, MESSAGE_SCHEMA))
+        append_to_folder(means, str(tmp_path / "means"), "means", options).awaitTermination()
+    stored = spark.read.parquet(str(tmp_path / "means")).select("event_time")
+    assert_same_rows(stored, [(at(second),) for second in stored_seconds])
 
 
 def test_an_open_session_continues_after_a_restart(events, run):
@@ -211,7 +246,7 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_repeat(spark, tmp_path, topic, o
 
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, events, run):
     before = spark.conf.getAll
-    run(windows.distinct_events(events), (1, 1, "rate", 5, 0))
+    run(windows.closed_sessions(events), (1, 1, "rate", 5, 0))
     assert spark.conf.getAll == before
 
 
@@ -229,7 +264,8 @@ def test_kafka_is_read_from_the_start_under_the_intake_limit(spark):
 
 
 def test_kafka_records_become_messages(spark):
-    records = frame(spark, [(b"1,2", 3, 2**40, NOON)], "value binary, partition int, offset long, timestamp timestamp_ntz")
+    schema = "value binary, partition int, offset long, timestamp timestamp_ntz"
+    records = frame(spark, [(b"1,2", 3, 2**40, NOON)], schema)
     messages = from_kafka_records(records.withColumn("timestamp", F.col("timestamp").cast("timestamp")))
     assert messages.dtypes == frame(spark, [], MESSAGE_SCHEMA).dtypes
     assert rows_of(messages) == [(3, 2**40, NOON, b"1,2")]

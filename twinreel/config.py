@@ -115,6 +115,9 @@ class StreamOptions:
     Each of its queries keeps its position and state in a sub-folder of ``checkpoint``. The job takes at most
     ``intake_limit`` messages every ``trigger_seconds``; with ``until_caught_up`` it works through the messages that
     are there without pausing, and ends.
+
+    One event dated in the future moves a watermark there, and all events after it are late. With
+    ``max_clock_ahead_seconds``, an event dated more than that after its arrival counts as having no time.
     """
 
     checkpoint: str
@@ -122,10 +125,11 @@ class StreamOptions:
     intake_limit: int | None = None
     watermark_seconds: int = WATERMARK_SECONDS
     until_caught_up: bool = False
+    max_clock_ahead_seconds: int | None = None
 
     def __post_init__(self) -> None:
-        if self.trigger_seconds < 0 or self.watermark_seconds < 0:
-            raise ConfigError("stream.trigger_seconds and stream.watermark_seconds can't be negative")
+        if min(self.trigger_seconds, self.watermark_seconds, self.max_clock_ahead_seconds or 0) < 0:
+            raise ConfigError("no number of seconds in stream can be negative")
         if self.intake_limit is not None and self.intake_limit < 1:
             raise ConfigError("stream.intake_limit must be at least 1")
 

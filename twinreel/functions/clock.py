@@ -30,8 +30,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since the start of 1970."""
-    return F.floor(seconds_between(_epoch(), time)).cast("bigint")
+    """Whole seconds since the start of 1970, rounded down."""
+    # The cast cuts towards zero, so it counts from a moment before all events.
+    return (time - (_epoch() - interval(_TWO_THOUSAND_YEARS))).cast("bigint") - _TWO_THOUSAND_YEARS
 
 
 def epoch_micros(time: Column) -> Column:

@@ -34,8 +34,9 @@ def run_audit(store: TableStore, tables: Sequence[TableSpec] = (MOVIES, *RESULT_
 
 def count_rejects(store: TableStore, tables: Sequence[TableSpec] = RESULT_TABLES) -> DataFrame:
     """``row_count`` of the rows that didn't fit a result table, per ``table_name`` and ``reason``."""
-    parts = [store.read(table.rejects).select(F.lit(store.name_of(table)).alias("table_name"), "reason") for table in tables]
-    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
+    parts = [store.read(table.rejects).select(F.lit(store.name_of(table)), "reason") for table in tables]
+    rejects = reduce(DataFrame.union, parts).toDF("table_name", "reason")
+    return rejects.groupBy(*rejects.columns).agg(F.count("*").alias("row_count"))
 
 
 def _count_or_failure(store: TableStore, table: TableSpec) -> int | Exception:

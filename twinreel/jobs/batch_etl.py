@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinreel.config import BatchOptions
 from twinreel.jobs.results import append_all, create_result_tables, current_catalog, sorted_by_fit
-from twinreel.operators.cleaning import drop_repeats, drop_without_ids, fill_payloads, fill_values
+from twinreel.operators.cleaning import FILL_SCHEMA, drop_repeats, drop_without_ids, fill_payloads, fill_values
 from twinreel.operators.lookup import with_movie
 from twinreel.operators.means import filled_means
 from twinreel.schemas import ALLJOINED_BATCH, BATCH_TABLES, EVENT_COLUMNS, MOVIEGROUPED_BATCH, USERGROUPED_BATCH
@@ -36,7 +36,7 @@ def run_batch_etl(store: TableStore, options: BatchOptions) -> None:
     with ExitStack() as stack:
         movies = stack.enter_context(current_catalog(store))
         events = stack.enter_context(staged_briefly(events.select(*EVENT_COLUMNS), "batch-events"))
-        fills = small_table(spark, fill_values(events).collect(), "event_type string, fill_value double")
+        fills = small_table(spark, fill_values(events).collect(), FILL_SCHEMA)
         per_user = stack.enter_context(cached(filled_means(events, "user_id", fills)))
         per_movie = stack.enter_context(cached(filled_means(events, "movie_id", fills)))
         writes = [

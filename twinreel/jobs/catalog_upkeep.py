@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from twinreel.operators.catalog import as_changes, check_changes, latest_changes, listed_movies
-from twinreel.schemas import MOVIE_FEED
+from twinreel.schemas import MOVIE_FEED, MOVIES
 from twinreel.session import side_by_side
+from twinreel.storage.stores import TableStore
 from twinreel.storage.tables import AppendTable, SnapshotTable
 
 
@@ -38,3 +39,11 @@ class MergedCatalog:
     def read(self) -> DataFrame:
         """The listed movies, each with the ``change_id`` that decided its values, if any did."""
         return listed_movies(self.latest.read())
+
+
+def run_catalog_merge(store: TableStore, catalog: MergedCatalog, delivery: DataFrame, delivery_id: str) -> None:
+    """Merge a delivery and make the result the store's catalog. The first merge starts from the store's catalog."""
+    if catalog.latest.version() == 0:
+        catalog.start_from(store.read(MOVIES))
+    catalog.merge(delivery, delivery_id)
+    store.replace(MOVIES, catalog.read())

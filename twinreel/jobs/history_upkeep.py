@@ -11,7 +11,7 @@ from twinreel.functions.clock import month_start
 from twinreel.functions.events import event_date, has_ids, has_time
 from twinreel.operators.means import TOTALS_SCHEMA, mean_payload, measured_events, merge_totals, payload_totals
 from twinreel.schemas import EVENT_COLUMNS, EVENT_SCHEMA
-from twinreel.storage.tables import AppendTable, KeyedTable, PartitionedTable
+from twinreel.storage.tables import COMPACT_AT_VERSIONS, AppendTable, KeyedTable, PartitionedTable
 from twinreel.storage.workspace import cached
 
 
@@ -34,9 +34,9 @@ class EventHistory:
         with cached(events.where(has_ids() & has_time()).select(*EVENT_COLUMNS)) as offered:
             days = [day for (day,) in offered.select(event_date()).distinct().collect()]
             nearby = F.col("event_month").isin({day.replace(day=1) for day in days}) & event_date().isin(days)
-            stored = self.table.read().where(nearby).select(*EVENT_COLUMNS)
+            stored = self.table.read().where(nearby).select(*EVENT_COLUMNS, F.lit(True).alias("is_stored"))
             # An aggregate instead of an anti join: it treats nulls as equal and merges copies before the shuffle.
-            both = offered.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+            both = offered.withColumn("is_stored", F.lit(False)).unionByName(stored)
             new = both.groupBy(*EVENT_COLUMNS).agg(F.max("is_stored").alias("is_stored")).where(~F.col("is_stored"))
             self._append(new, origin, write_id=uuid.uuid4().hex)
 
@@ -67,6 +67,7 @@ class IncrementalUserMeans:
         both = self.table.read().unionByName(added, allowMissingColumns=True)
         merged = merge_totals(both, self._KEYS, F.max("is_changed").alias("is_changed")).where("is_changed")
         self.table.upsert(merged.withColumn("last_delivery", F.lit(delivery_no)), write_id)
+        self.table.compact(COMPACT_AT_VERSIONS, prune=False)
 
     def read(self) -> DataFrame:
         """The means, each with the last delivery that added to it."""
@@ -89,6 +90,10 @@ class DailyMovieMeans:
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, self._SCHEMA, "event_date")
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return not self.table.folder.names()
+
     def start_from(self, events: DataFrame) -> None:
         """Store the days of the history."""
         no_late_events = {"n_late": F.lit(0), "late_sum": F.lit(0.0)}
@@ -109,6 +114,6 @@ class DailyMovieMeans:
         return self.table.read().select(*self._KEYS, n_events.alias("n_events"), "n_late", mean.alias("avg_payload"))
 
     def _daily(self, events: DataFrame, share: str) -> DataFrame:
-        dated = measured_events(events).where(has_time()).select("*", event_date())
+        dated = measured_events(events).where(has_time()).withColumn("event_date", event_date())
         payload = F.col("event_payload").cast("double")
         return dated.groupBy(*self._KEYS).agg(F.count("*").alias(f"n_{share}"), F.sum(payload).alias(f"{share}_sum"))

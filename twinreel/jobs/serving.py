@@ -28,7 +28,7 @@ class _StreamedMovieTotals(LiveView):
     keys = ("event_date", *_KEYS)
 
     def changes(self, events: DataFrame, options: StreamOptions) -> DataFrame:
-        dated = measured_events(events).select("*", event_date())
+        dated = measured_events(events).withColumn("event_date", event_date())
         return payload_totals(dated, self.keys)
 
 

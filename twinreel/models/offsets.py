@@ -72,7 +72,8 @@ class OffsetFit:
 
         with fixed_plans(self.pairs.sparkSession, self.partitions):
             start = self._first_guess()
-            movies = self._sweep(start).withColumnRenamed("offset", "swept").join(start["movie_id", "offset"], "movie_id")
+            swept = self._sweep(start).withColumnRenamed("offset", "swept")
+            movies = swept.join(start.select("movie_id", "offset"), "movie_id")
             movies = checkpointed(movies.withColumns(dict.fromkeys(("pull", "direction"), F.col("swept") - offset)))
             for _ in range(_MAX_STEPS):
                 movies = checkpointed(self._with_response(movies))
@@ -94,7 +95,8 @@ class OffsetFit:
         """Per user and movie, the mean ``residual`` that the offsets leave unexplained."""
         users = offsets.users.select("user_id", F.col("offset").alias("user_offset"))
         pairs = self._with_movie_offset(offsets.movies).join(users, "user_id")
-        return pairs.select(*USER_AND_MOVIE, (self._unexplained() / F.col("n") - F.col("user_offset")).alias("residual"))
+        residual = self._unexplained() / F.col("n") - F.col("user_offset")
+        return pairs.select(*USER_AND_MOVIE, residual.alias("residual"))
 
     def _first_guess(self) -> DataFrame:
         return self._solve("movie_id", self.pairs.withColumn("offset", F.lit(0.0)))

@@ -10,27 +10,26 @@ from twinreel.config import StreamOptions
 from twinreel.models.recommender import NeighbourModel
 from twinreel.operators.lookup import in_catalog
 from twinreel.operators.viewing import USER_AND_MOVIE, viewers, watches
-from twinreel.storage.tables import AppendTable, KeyedTable
+from twinreel.storage.tables import COMPACT_AT_VERSIONS, AppendTable, KeyedTable
 from twinreel.storage.workspace import cached
 from twinreel.streaming.runner import computed_once, for_each_batch
-from twinreel.streaming.views import COMPACT_AT_VERSIONS
 
 _LIST_SCHEMA = "user_id bigint, model_no int, movies array<struct<place: int, movie_id: bigint, score: double>>"
 
 
 class OnlineRecommender:
-    """Three tables under ``path``: who has seen what, the model, and each user's current list.
+    """Who has seen what and the model under ``path``, and each user's current list there or at ``lists_path``.
 
     A trigger recomputes the lists of the users who watched something in it, with the model's newest version. A
     training that finishes meanwhile thus takes over at the next trigger, and ``model_no`` tells which made a list.
     Each trigger scans the table of seen pairs, so triggers should be minutes apart rather than seconds.
     """
 
-    def __init__(self, spark: SparkSession, path: str, movies: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, movies: DataFrame, lists_path: str | None = None):
         self.movies = movies
         self.seen = AppendTable(spark, f"{path}/seen", "user_id bigint, movie_id bigint")
         self.model = NeighbourModel(spark, f"{path}/model")
-        self.lists = KeyedTable(spark, f"{path}/lists", _LIST_SCHEMA, ["user_id"])
+        self.lists = KeyedTable(spark, lists_path or f"{path}/lists", _LIST_SCHEMA, ["user_id"])
 
     def start_from(self, history: DataFrame) -> None:
         """Note what users have seen so far and train the first model."""
@@ -41,6 +40,10 @@ class OnlineRecommender:
         """Train a new model on everything seen so far. The stream may keep running."""
         self.model.train(self.seen.read())
 
+    def recommend_to_all(self) -> DataFrame:
+        """A list from the newest model for every user who has seen anything."""
+        return self.model.recommend(self.seen.read())
+
     def start(self, events: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Follow a stream of events."""
         watched = in_catalog(watches(events).select(*USER_AND_MOVIE), self.movies)

@@ -65,7 +65,8 @@ def versions(movies: DataFrame, feed: DataFrame) -> DataFrame:
         kept = compared.where(~F.col("state").eqNullSafe(F.col("state_before"))).drop("state_before")
         return order.with_row_number(order.with_next(kept, F.col("valid_from"), "valid_to"), "version_no")
 
-    numbered = in_order(states, SlicedOrder(["movie_id"], ["valid_from"], time_slice(F.col("valid_from"), DAY)), periods)
+    by_time = SlicedOrder(["movie_id"], ["valid_from"], time_slice(F.col("valid_from"), DAY))
+    numbered = in_order(states, by_time, periods)
     return numbered.select("movie_id", F.col("version_no").cast("int"), "state.*", "valid_from", "valid_to")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from twinreel.functions.events import KNOWN_TYPES, finite, has_ids, has_type
 
 FILL_DECIMALS = 1
+FILL_SCHEMA = "event_type string, fill_value double"
 REPEAT_KEY = ("user_id", "movie_id", "event_type", "event_payload")
 
 

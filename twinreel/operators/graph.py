@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import itertools
+import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinreel.operators.lookup import lookup_join
-from twinreel.session import fixed_plans, partitions_for
+from twinreel.session import fixed_plans, partitions_for, side_by_side, small_table
 from twinreel.storage.workspace import checkpointed, clustered, staged
 
 _STEPS_PER_CHECK = 10
 _MAX_CHECKS = 100
 # The jump node holds on to this share of its visitors, which keeps the walk from oscillating around it.
 _JUMP_DELAY = 0.2
+_MOVES_PER_ROW = 10_000
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Each ``node``'s long-run share of a random walk, as ``pagerank``.
+    """Each ``node``'s long-run share of a random walk, as ``pagerank``. Both inputs are read several times.
 
     The walk follows an edge (``source``, ``target``, ``weight``) with the chance ``damping``. Otherwise, and from nodes
     without edges, it jumps to any node. Jumps pass through one extra node, which leaves the shares of the others in
@@ -26,17 +29,19 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     would change no share by more than ``tolerance`` of itself.
     """
     spark = nodes.sparkSession
-    moves = staged(_moves(nodes, edges, damping), "walk")
-    partitions = partitions_for(spark, moves.count())
-    moves = clustered(moves, "source", partitions)
+    n_nodes, n_edges, jump_node = side_by_side(spark, [nodes.count, edges.count, partial(_unused_id, nodes)])
+    if n_nodes == 0:
+        return nodes.select("node", F.lit(0.0).alias("pagerank"))
+    partitions = partitions_for(spark, n_nodes + n_edges)
+    fans = clustered(_fans(_moves(nodes, n_nodes, edges, jump_node, damping), n_nodes), "source", partitions)
 
     def step(shares: DataFrame) -> DataFrame:
-        arrivals = moves.join(shares.hint("shuffle_hash"), "source").groupBy("target")
-        return arrivals.agg(F.sum(F.col("share") * F.col("chance"))).toDF("source", "share")
+        moves = fans.join(shares.hint("shuffle_hash"), "source").select("share", F.inline("moves"))
+        return moves.groupBy("target").agg(F.sum(F.col("share") * F.col("chance"))).toDF("source", "share")
 
     # Each step's aggregate leaves the shares where the next step's join needs them.
     with fixed_plans(spark, partitions):
-        shares = moves.where(F.col("source.id").isNull()).select("target", "chance").toDF("source", "share")
+        shares = small_table(spark, [(jump_node, 1.0)], "source bigint, share double")
         for _ in range(_MAX_CHECKS):
             for _ in range(_STEPS_PER_CHECK):
                 shares = step(shares)
@@ -46,7 +51,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         else:
             raise ArithmeticError(f"PageRank didn't settle in {_MAX_CHECKS * _STEPS_PER_CHECK} steps")
 
-    real = shares.select(F.col("source.id").alias("node"), "share").where(F.col("node").isNotNull())
+    real = shares.where(F.col("source") != jump_node).toDF("node", "share")
     return real.select("node", (F.col("share") / real.agg(F.sum("share")).scalar()).alias("pagerank"))
 
 
@@ -73,17 +78,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup_join(labels, lowest, ["label"]).select("node", "component")
 
 
-def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The walk's ``chance`` to go from ``source`` to ``target``. Places are structs; the jump node's id is null."""
+def _unused_id(nodes: DataFrame) -> int:
+    return next(number for number in itertools.count(-(2**63)) if nodes.where(F.col("node") == number).isEmpty())
+
+
+def _moves(nodes: DataFrame, n_nodes: int, edges: DataFrame, jump_node: int, damping: float) -> DataFrame:
+    """The walk's ``chance`` to go from ``source`` to ``target``."""
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    follow = edges.join(totals, "source").select("source", "target", damping * F.col("weight") / F.col("total"))
-    exits = nodes.select(F.col("node").alias("source")).join(totals, "source", "left")
-    jump_node = F.lit(None).cast("bigint")
-    leave = exits.select("source", jump_node, F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping))
-    land = nodes.select(jump_node, "node", (1 - _JUMP_DELAY) / nodes.agg(F.count("*")).scalar())
-    wait = nodes.sparkSession.range(1, numPartitions=1).select(jump_node, jump_node, F.lit(_JUMP_DELAY))
-    moves = follow.union(leave).union(land).union(wait).toDF("source", "target", "chance")
-    return moves.withColumns({end: F.struct(F.col(end).alias("id")) for end in ("source", "target")})
+    weighed = lookup_join(edges, totals, ["source"], lookup_rows=n_nodes)
+    follow = weighed.select("source", "target", (damping * F.col("weight") / F.col("total")).alias("chance"))
+    exits = lookup_join(nodes.select(F.col("node").alias("source")), totals, ["source"], "left", lookup_rows=n_nodes)
+    leave = exits.select("source", F.lit(jump_node), F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping))
+    land = nodes.select(F.lit(jump_node), "node", F.lit((1 - _JUMP_DELAY) / n_nodes))
+    wait = small_table(nodes.sparkSession, [(jump_node, jump_node, _JUMP_DELAY)], follow.schema.toDDL())
+    return follow.union(leave).union(land).union(wait)
+
+
+def _fans(moves: DataFrame, n_nodes: int) -> DataFrame:
+    """Each source's ``moves`` in arrays of bounded length, so that a step joins a row per node and not per edge."""
+    block = F.pmod(F.xxhash64("target"), F.lit(math.ceil(n_nodes / _MOVES_PER_ROW))).alias("block")
+    return moves.groupBy("source", block).agg(F.collect_list(F.struct("target", "chance")).alias("moves")).drop("block")
 
 
 def _largest_change(shares: DataFrame, later: DataFrame) -> float:

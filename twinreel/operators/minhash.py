@@ -1,23 +1,32 @@
 """Pairs of users with nearly the same set of movies, found by MinHash banding and checked exactly.
 
 Sets stay as rows throughout, so no step holds a user's whole set. Users with equal sets are merged before the
-search and told apart again after it.
+search and told apart again after it. A bucket that popular movies have crowded is divided by its sets' rarest movies,
+which loses no pair, so that sets are compared only with others that they have a reason to resemble.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinreel.operators.lookup import large_lookup_join, lookup_join
 from twinreel.session import partitions_for
 from twinreel.storage.workspace import staged
 
 # The chance to miss a pair right at the threshold. More similar pairs are missed far less often.
 MISS_CHANCE = 0.01
-ROWS_PER_TILE = 1_000
+
+
+@dataclass(frozen=True)
+class Crowding:
+    """A bucket of more than ``sets_per_bucket`` is divided, and one task meets ``rows_per_tile`` with as many."""
+
+    sets_per_bucket: int = 200
+    rows_per_tile: int = 1_000
 
 
 def banding(n_sets: int, threshold: float) -> tuple[int, int]:
@@ -26,8 +35,8 @@ def banding(n_sets: int, threshold: float) -> tuple[int, int]:
     return math.ceil(math.log(MISS_CHANCE) / math.log1p(-(min(threshold, 0.99) ** hashes))), hashes
 
 
-def similar_sets(viewers: DataFrame, threshold: float, min_size: int, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
-    """``user_id`` below ``other_user_id``, with exact ``n_common`` and a Jaccard ``similarity`` of ``threshold`` or more.
+def similar_sets(viewers: DataFrame, threshold: float, min_size: int, crowding: Crowding = Crowding()) -> DataFrame:
+    """``user_id`` below ``other_user_id`` with their exact ``n_common`` and Jaccard ``similarity``, from ``threshold``.
 
     ``viewers`` has distinct ``user_id`` and ``movie_id``; users with fewer than ``min_size`` movies are left out.
     """
@@ -39,29 +48,39 @@ def similar_sets(viewers: DataFrame, threshold: float, min_size: int, rows_per_t
     members = viewers.join(sets, "user_id").select("set_id", "size", "movie_id")
 
     by_set = members.repartition(partitions_for(viewers.sparkSession, n_members * bands), "set_id")
-    buckets = staged(_buckets(by_set, bands, hashes), "buckets")
-    colliding = _pairs_within(buckets, "bucket", ["set_id", "size"], rows_per_tile)
-    sizes_allow = F.least("size", "other_size") >= threshold * F.greatest("size", "other_size")
-    candidates = colliding.where(sizes_allow).drop("bucket").distinct()
-
-    items = members.drop("size")
-    shared = candidates.join(items, "set_id").join(items.toDF("other_set_id", "movie_id"), ["other_set_id", "movie_id"])
-    similarity = F.col("n_common") / (F.col("size") + F.col("other_size") - F.col("n_common"))
-    checked = shared.groupBy(*candidates.columns).agg(F.count("*").alias("n_common")).withColumn("similarity", similarity)
+    candidates = candidate_pairs(staged(_buckets(by_set, bands, hashes), "buckets"), members, threshold, crowding)
 
     owners = users.select("set_id", "user_id")
     near = (
-        checked.where(F.col("similarity") >= threshold)
+        _with_similarity(candidates, members)
+        .where(F.col("similarity") >= threshold)
         .join(owners, "set_id")
         .repartition("user_id")
         .join(owners.toDF("other_set_id", "other_user_id"), "other_set_id")
     )
-    equal = _pairs_within(users, "set_id", ["user_id", "size"], rows_per_tile)
+    equal = _meetings(users.select("set_id", "user_id", "size"), _shared(users, "set_id"), crowding.rows_per_tile)
     equal = equal.select("user_id", "other_user_id", F.col("size").alias("n_common"), F.lit(1.0).alias("similarity"))
     ordered = {"user_id": F.least("user_id", "other_user_id"), "other_user_id": F.greatest("user_id", "other_user_id")}
     return near.select(*equal.columns).withColumns(ordered).unionByName(equal)
 
 
+def candidate_pairs(buckets: DataFrame, members: DataFrame, threshold: float, crowding: Crowding) -> DataFrame:
+    """Each two sets, with their sizes, that share a bucket and may be as similar as ``threshold``.
+
+    ``buckets`` has ``bucket``, ``set_id`` and ``size``; ``members`` has ``set_id``, ``size`` and ``movie_id``.
+    """
+    buckets = buckets.select("bucket", "set_id", "size")
+    shared = staged(_shared(buckets, "bucket"), "bucket-sizes")
+    crowded = shared.where(F.col("count") > crowding.sets_per_bucket)
+    if not crowded.isEmpty():
+        quiet, packed = (large_lookup_join(buckets, crowded, ["bucket"], how) for how in ("left_anti", "left_semi"))
+        divided = packed.join(_rarest_movies(members, threshold), "set_id")
+        buckets = staged(quiet.union(divided.select(F.xxhash64("bucket", "movie_id"), "set_id", "size")), "buckets")
+        shared = staged(_shared(buckets, "bucket"), "bucket-sizes")
+    sizes_allow = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
+    return _meetings(buckets, shared, crowding.rows_per_tile).where(sizes_allow).distinct()
+
+
 def _users_by_set(viewers: DataFrame, min_size: int) -> DataFrame:
     """Each user's ``size`` and ``set_id``: the lowest user whose set has the same 128-bit fingerprint."""
     fingerprint = F.struct(*[F.bit_xor(F.xxhash64("movie_id", F.lit(seed))) for seed in range(2)])
@@ -78,18 +97,43 @@ def _buckets(members: DataFrame, bands: int, hashes: int) -> DataFrame:
     return banded.groupBy("set_id", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
 
 
-def _pairs_within(rows: DataFrame, key: str, columns: Sequence[str], rows_per_tile: int) -> DataFrame:
-    """Rows that share ``key``, as ``columns`` and ``other_`` columns with the lower first column on the left.
+def _rarest_movies(members: DataFrame, threshold: float) -> DataFrame:
+    """So many of each set's least watched movies that two similar sets always have one of them in common.
+
+    Similar sets share at least ``threshold`` of either's movies, so the rarest of those comes early in both (Chaudhuri,
+    Ganti and Kaushik, 2006).
+    """
+    rated = lookup_join(members, staged(members.groupBy("movie_id").count(), "audiences"), ["movie_id"])
+    rarer = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "movie_id")) - 1
+    ranked = rated.withColumn("share_left", (F.col("size") - rarer) / F.col("size"))
+    return ranked.where(F.col("share_left") >= threshold).select("set_id", "movie_id")
+
+
+def _with_similarity(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    movies = members.select("set_id", "movie_id")
+    other_movies = movies.withColumnRenamed("set_id", "other_set_id")
+    common = candidates.join(movies, "set_id").join(other_movies, other_movies.columns)
+    counted = common.groupBy(*candidates.columns).agg(F.count("*").alias("n_common"))
+    either = F.col("size") + F.col("other_size") - F.col("n_common")
+    return counted.withColumn("similarity", F.col("n_common") / either)
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that several rows have, with their ``count``."""
+    return rows.groupBy(key).count().where(F.col("count") > 1)
+
+
+def _meetings(rows: DataFrame, shared: DataFrame, rows_per_tile: int) -> DataFrame:
+    """Rows of a key, an id and more columns beside the ``other_`` rows with the same key and a higher id.
 
-    Keys with a single row drop out first. A crowded key is cut into square tiles, each with a join key of its own.
+    A key with many rows is cut into square tiles, each with a join key of its own.
     """
-    stripes = rows.groupBy(key).count().where(F.col("count") > 1)
-    stripes = stripes.select(key, F.ceil(F.col("count") / rows_per_tile).alias("stripes"))
-    crowded = rows.join(stripes, key)
-    own = F.pmod(F.xxhash64(columns[0]), F.col("stripes"))
-    every = F.explode(F.sequence(F.lit(0), F.col("stripes") - 1))
-    left = crowded.select(key, own.alias("tile_row"), every.alias("tile_column"), *columns)
+    key, *columns = rows.columns
+    stripes = F.ceil(F.col("count") / rows_per_tile)
+    own, every = F.pmod(F.xxhash64(columns[0]), stripes), F.explode(F.sequence(F.lit(0), stripes - 1))
+    counted = rows.join(shared, key)
+    left = counted.select(key, own.alias("tile_row"), every.alias("tile_column"), *columns)
     others = [F.col(name).alias(f"other_{name}") for name in columns]
-    right = crowded.select(key, every.alias("tile_row"), own.alias("tile_column"), *others)
-    pairs = left.join(right, [key, "tile_row", "tile_column"]).drop("tile_row", "tile_column")
-    return pairs.where(F.col(columns[0]) < F.col(f"other_{columns[0]}"))
+    right = counted.select(key, every.alias("tile_row"), own.alias("tile_column"), *others)
+    tile = [key, "tile_row", "tile_column"]
+    return left.join(right, tile).drop(*tile).where(F.col(columns[0]) < F.col(f"other_{columns[0]}"))

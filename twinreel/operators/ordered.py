@@ -16,9 +16,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from twinreel.functions.clock import HOUR, time_slice
+from twinreel.operators.lookup import large_lookup_join
 from twinreel.operators.skew import by_group_size
+from twinreel.storage.workspace import staged
 
 _SLICE = "order_slice"
+_SEQUENCE = "sequence_no"
+_SEQUENCE_SLICE_BITS = 16
 _INDEX_BUCKETS = 4096
 
 
@@ -49,6 +53,10 @@ class Order:
         """The row's place in its group, from 1, in 64 bits."""
         return self.with_running_sum(rows, F.lit(1), name)
 
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """The rows, ready for running maxima and sums that don't compute them more than once."""
+        return rows
+
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.by)
 
@@ -62,6 +70,9 @@ class SlicedOrder(Order):
 
     slice: Column
 
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        return staged(rows, "sliced")
+
     def with_max_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         local = super().with_max_before(rows.withColumn(_SLICE, self.slice), value, name)
         joined = self._join_carry(local, self._carry(rows, F.max, value))
@@ -108,6 +119,16 @@ def in_order(rows: DataFrame, order: SlicedOrder, calculate: Callable[[DataFrame
     return by_group_size(rows, order.keys, whole, partial(calculate, order=order))
 
 
+def in_sequence(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, SlicedOrder]:
+    """All rows with a ``sequence_no`` that rises with the unique key ``by``, and their order by that number.
+
+    Slices of a clock would put a burst of rows into one task. These are cut from a range sort, so none has more than
+    65,536 rows whatever the values are. The sort picks its ranges anew in each run; staging fixes them.
+    """
+    numbered = staged(rows.orderBy(*by).withColumn(_SEQUENCE, F.monotonically_increasing_id()), "sequence")
+    return numbered, SlicedOrder([], [_SEQUENCE], F.shiftright(_SEQUENCE, _SEQUENCE_SLICE_BITS))
+
+
 def dense_index(ids: DataFrame, key: str, name: str) -> DataFrame:
     """Number the distinct values of ``key`` from 1 in the 32-bit column ``name``, as MLlib's factorisation needs."""
     bucket = F.pmod(F.xxhash64(key), F.lit(_INDEX_BUCKETS))
@@ -134,8 +155,9 @@ def as_of_join(
 
     def split(timeline: DataFrame) -> DataFrame:
         order = SlicedOrder([key], by, time_slice(F.col(event_time), slice_seconds))
-        moments = order.with_max_before(timeline.select(*dated.columns).distinct(), F.col("new"), "change")
-        return timeline.where(is_event).drop("new").join(moments.where(is_event).drop("new"), [key, event_time])
+        moments = order.prepared(timeline.select(*dated.columns).distinct())
+        in_force = order.with_max_before(moments, F.col("new"), "change").where(is_event).drop("new")
+        return large_lookup_join(timeline.where(is_event).drop("new"), staged(in_force, "in-force"), [key, event_time])
 
     return by_group_size(events.unionByName(dated, allowMissingColumns=True), [key], whole, split)
 

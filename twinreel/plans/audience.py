@@ -103,14 +103,15 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     """
 
     def of_users(activity: DataFrame, order: Order) -> DataFrame:
-        cells = activity.groupBy("user_id", time_slice(F.col("event_time"), gap_seconds).alias("period"), "movie_id").agg(
+        period = time_slice(F.col("event_time"), gap_seconds).alias("period")
+        cells = activity.groupBy("user_id", period, "movie_id").agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
             F.count("*").alias("n_events"),
             F.count_if(has_type(RATE)).alias("n_ratings"),
         )
         continues = F.col("first_time") <= F.col("active_until") + interval(gap_seconds)
-        cells = order.with_max_before(cells, F.col("last_time"), "active_until")
+        cells = order.with_max_before(order.prepared(cells), F.col("last_time"), "active_until")
         cells = order.with_running_sum(cells, F.when(continues, 0).otherwise(1), "session_no")
         return cells.groupBy("user_id", "session_no").agg(
             F.min("first_time").alias("session_start"),
@@ -120,4 +121,5 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
             F.sum("n_ratings").alias("n_ratings"),
         )
 
-    return in_order(user_activity(events), SlicedOrder(["user_id"], ["first_time", "movie_id"], F.col("period")), of_users)
+    by_time = SlicedOrder(["user_id"], ["first_time", "movie_id"], F.col("period"))
+    return in_order(user_activity(events), by_time, of_users)

@@ -12,10 +12,9 @@ from twinreel.functions.clock import DAY, interval, seconds_between, time_slice
 from twinreel.functions.events import KNOWN_TYPES, event_date, has_ids, has_time, has_type
 from twinreel.operators.codec import decode_messages
 from twinreel.operators.means import filled_mean_payload, mean_payload, payload_totals, with_own_fill_value
-from twinreel.operators.ordered import SlicedOrder
-from twinreel.schemas import EVENT_COLUMNS, POSITION
-from twinreel.sources.topic import arrival_order
-from twinreel.storage.workspace import staged
+from twinreel.operators.ordered import SlicedOrder, in_sequence
+from twinreel.schemas import ARRIVAL, EVENT_COLUMNS, POSITION
+from twinreel.storage.workspace import cached, staged
 
 CANDIDATE_DELAYS = (5, 20, 60, 600, 3600, 86400)
 CANDIDATE_INTAKE_LIMITS = (2, 20, 200, 2_000, 20_000)
@@ -39,8 +38,10 @@ def offset_gaps(messages: DataFrame, offsets_per_slice: int = OFFSETS_PER_SLICE)
 
 def watermark_loss(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
     """How many events each watermark delay, in seconds, loses at worst: when it advances after every message."""
-    events = decode_messages(messages).where(has_ids() & has_time()).select("arrived_at", *POSITION, "event_time")
-    seen = arrival_order().with_max_before(staged(events, "arrivals"), F.col("event_time"), "newest_before")
+    # A sort reads its input twice, and decoding is the costly part.
+    with cached(decode_messages(messages).where(has_ids() & has_time()).select(*ARRIVAL, "event_time")) as events:
+        arrivals, order = in_sequence(events, ARRIVAL)
+    seen = order.with_max_before(arrivals, F.col("event_time"), "newest_before")
     per_delay = [
         F.struct(
             F.lit(delay).alias("delay_seconds"),
@@ -67,11 +68,12 @@ def intake_backlog(
     trigger, limit, backlog = F.col("trigger_no"), F.col("intake_limit"), F.col("backlog")
     day = F.floor(trigger * trigger_seconds / DAY)
     arrivals = messages.groupBy(time_slice(F.col("arrived_at"), trigger_seconds).alias("trigger_no")).count()
-    so_far = SlicedOrder([], [trigger], day).with_running_sum(staged(arrivals, "arrivals"), F.col("count"), "arrived")
+    overall, per_limit = SlicedOrder([], [trigger], day), SlicedOrder(["intake_limit"], [trigger], day)
+    so_far = overall.with_running_sum(overall.prepared(arrivals), F.col("count"), "arrived")
     queues = so_far.withColumn("intake_limit", F.explode(F.lit(list(limits))))
 
     spare = limit * trigger - (F.col("arrived") - F.col("count"))
-    queues = SlicedOrder(["intake_limit"], [trigger], day).with_max_before(staged(queues, "queues"), spare, "most_spare")
+    queues = per_limit.with_max_before(per_limit.prepared(queues), spare, "most_spare")
     queues = queues.withColumn("backlog", F.col("count") + F.greatest("most_spare", spare) - spare)
     return queues.groupBy("intake_limit").agg(
         F.sum("count").alias("n_messages"),

@@ -125,7 +125,7 @@ def ratings_by_progress(events: DataFrame, band_percent: int = 10) -> DataFrame:
             F.sum(payload_of(RATE)).alias("rating_sum"),
         )
         watch = F.when(F.col("percent").isNotNull(), F.struct("event_time", "percent"))
-        return order.with_max_before(moments, watch, "earlier_watch").where(F.col("n_ratings") > 0)
+        return order.with_max_before(order.prepared(moments), watch, "earlier_watch").where(F.col("n_ratings") > 0)
 
     by_time = SlicedOrder(USER_AND_MOVIE, ["event_time"], time_slice(F.col("event_time"), HOUR))
     rated = in_order(events.where(has_ids() & has_time() & is_watch_or_rating()), by_time, rated_moments)

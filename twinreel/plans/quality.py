@@ -10,7 +10,7 @@ from twinreel.functions.events import KNOWN_TYPES, event_date, has_ids, has_othe
 from twinreel.functions.numbers import sum_where
 from twinreel.functions.text import canonical_title
 from twinreel.operators.cleaning import drop_repeats
-from twinreel.operators.lookup import lookup_join
+from twinreel.operators.lookup import large_lookup_join, lookup_join
 from twinreel.operators.means import filled_mean_payload, mean_payload, with_own_fill_value
 from twinreel.operators.viewing import RatingShift, timed_ratings, user_activity
 from twinreel.schemas import EVENT_COLUMNS
@@ -109,11 +109,17 @@ def hot_keys(events: DataFrame, share: float = 0.002) -> DataFrame:
 def bursts(events: DataFrame, span_seconds: int = 60, min_events: int = 20) -> DataFrame:
     """Users with at least ``min_events`` events in some span of ``span_seconds``, and their busiest span.
 
-    Events are counted per moment, and a user's moments are scanned in separate periods. Those in the first span of a
-    period are lent to the period before, so spans across the border are complete.
+    A span touches at most two fixed periods of its length, so one of them has half its events. A first pass finds the
+    few users with such a period. Their events are counted per moment and scanned hour by hour; the moments in the
+    first span of an hour are lent to the hour before, so spans across the border are complete.
     """
-    moments = user_activity(events).groupBy("user_id", "event_time").agg(F.count("*").alias("n_events"))
-    time, period_seconds = F.col("event_time"), max(HOUR, span_seconds)
+    activity, time = user_activity(events).select("user_id", "event_time"), F.col("event_time")
+    periods = activity.groupBy("user_id", time_slice(time, span_seconds)).count()
+    suspects = staged(periods.where(2 * F.col("count") >= min_events).select("user_id").distinct(), "suspects")
+
+    moments = large_lookup_join(activity, suspects, ["user_id"], "left_semi").groupBy(*activity.columns)
+    moments = moments.agg(F.count("*").alias("n_events"))
+    period_seconds = max(HOUR, span_seconds)
     own, earlier = time_slice(time, period_seconds), time_slice(time - interval(span_seconds), period_seconds)
     placed = moments.select("*", F.posexplode(F.array_distinct(F.array(own, earlier))).alias("is_lent", "period"))
 

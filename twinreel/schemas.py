@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 EVENT_COLUMNS = ("user_id", "movie_id", "event_type", "event_payload", "event_time")
 POSITION = ("partition_id", "msg_offset")
+# The order in which the topic took its messages, across all partitions.
+ARRIVAL = ("arrived_at", *POSITION)
 MOVIE_DETAILS = ("movie_name", "movie_year", "movie_score")
 MOVIE_VALUES = (*MOVIE_DETAILS, "movie_language")
 

@@ -69,7 +69,7 @@ def settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
 
 
 def fixed_plans(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
-    """Settings for a loop whose sizes are known: no planning anew after every stage, and one partitioning throughout."""
+    """Settings for a loop whose sizes are known: no planning anew after each stage, one partitioning throughout."""
     return settings(
         spark,
         {
@@ -77,6 +77,8 @@ def fixed_plans(spark: SparkSession, partitions: int) -> AbstractContextManager[
             "spark.sql.shuffle.partitions": str(partitions),
             # A fixed plan waits for a broadcast while all steps that lead to it run.
             "spark.sql.broadcastTimeout": "-1",
+            # Steps that differ only in their stage number then share their compiled code.
+            "spark.sql.codegen.useIdInClassName": "false",
         },
     )
 

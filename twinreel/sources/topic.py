@@ -13,9 +13,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinreel.functions.clock import MINUTE, time_slice
-from twinreel.operators.ordered import SlicedOrder
-from twinreel.schemas import MESSAGE_SCHEMA, POSITION
+from twinreel.operators.ordered import in_sequence
+from twinreel.schemas import ARRIVAL, MESSAGE_SCHEMA
 from twinreel.storage.folders import Folder
 
 SEGMENT_MESSAGES = 1_000_000
@@ -37,11 +36,6 @@ class Topic(MessageSource, Protocol):
         """Send one message for each row's binary ``msg_value``."""
 
 
-def arrival_order() -> SlicedOrder:
-    """The order in which the topic took its messages, across all partitions."""
-    return SlicedOrder([], ["arrived_at", *POSITION], time_slice(F.col("arrived_at"), MINUTE))
-
-
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package; ``options`` go to that connector unchanged."""
@@ -141,9 +135,10 @@ class FolderTopic:
 
     def deliver_in_order(self, messages: DataFrame) -> None:
         """Add recorded messages in full segments, which a throttled stream reads in their order of arrival."""
-        numbered = arrival_order().with_row_number(messages, "message_no")
+        arrivals, order = in_sequence(messages, ARRIVAL)
+        numbered = order.with_row_number(arrivals, "message_no")
         segment = F.format_string("%012d", F.floor((F.col("message_no") - 1) / self.segment_messages))
-        segments = numbered.withColumn("segment", segment).drop("message_no").repartition("segment")
+        segments = numbered.select(*messages.columns, segment.alias("segment")).repartition("segment")
 
         def write(path: str) -> None:
             segments.write.partitionBy("segment").parquet(path)

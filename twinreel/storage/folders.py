@@ -19,13 +19,18 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._published: set[str] = set()
+        self._own: set[str] = set()
 
     @property
     def is_local(self) -> bool:
         """Whether the folder is on a local or mounted disk."""
         return self._files.getUri().getScheme() == "file"
 
+    @property
+    def own_names(self) -> frozenset[str]:
+        """The children that this object has made, which are the only ones that it removes."""
+        return frozenset(self._own)
+
     def child(self, name: str) -> str:
         """The path of a child."""
         return f"{self.path}/{name}"
@@ -54,6 +59,12 @@ class Folder:
         with closing(self._files.create(self._hadoop_path(self.child(name)), False)) as note:
             note.write(text.encode())
 
+    def new_name(self, purpose: str) -> str:
+        """A random name for a child of this object's own."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a hidden folder, then rename that to ``name``. A failed write leaves nothing to read."""
         draft = self.child(f"_draft-{uuid.uuid4().hex}")
@@ -66,13 +77,13 @@ class Folder:
         except BaseException:
             self._files.delete(self._hadoop_path(draft), True)
             raise
-        self._published.add(name)
+        self._own.add(name)
 
     def withdraw(self, name: str) -> None:
-        """Remove a child that this object published. Anything else is left alone."""
-        if name in self._published:
+        """Remove a child that this object has made. Anything else is left alone."""
+        if name in self._own:
             self._files.delete(self._hadoop_path(self.child(name)), True)
-            self._published.remove(name)
+            self._own.remove(name)
 
     def stamp(self, name: str, epoch_millis: int) -> None:
         """Set a file's modification time, by which a file stream orders its input."""

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from twinreel.storage.folders import Folder
 
+# Readers of a keyed table that is compacted at this many versions never merge more.
+COMPACT_AT_VERSIONS = 30
+
 
 def conformed(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """The schema's columns of ``rows``, in its order and with its types."""
@@ -164,17 +167,18 @@ class KeyedTable(_ParquetTable):
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1)
         return rows.where(~F.col("removed")).select(*self.schema.names).drop("removed")
 
-    def compact(self, min_versions: int = 2) -> None:
+    def compact(self, min_versions: int = 2, prune: bool = True) -> None:
         """Write a full version if readers have to merge at least ``min_versions``.
 
-        Versions that this object wrote before the previous full version are removed, and their write ids forgotten.
+        ``prune`` removes the versions that this object wrote before the previous full one, and with them the memory of
+        their write ids. That suits a stream, which repeats only its last write.
         """
         live = self._live_versions()
         if len(live) < min_versions:
             return
         self._publish(self._next_version(self._FULL), self.read().withColumn("removed", F.lit(False)))
         for name in self.folder.names():
-            if name < live[0]:
+            if prune and name < live[0]:
                 self.folder.withdraw(name)
 
     def _live_versions(self) -> list[str]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from twinreel.session import fixed_plans
 from twinreel.storage.folders import Folder
 
+_APPLICATION_FOLDERS: dict[str, Folder] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -29,9 +30,22 @@ def shared_folder(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder in the application's part of the shared folder.
 
-    Results are lazy and may read from it until the application ends. After that the whole part can be removed.
+    Results are lazy and may read from it at any later time, so it stays unless :func:`removing_workspaces` is in force.
     """
-    return f"{shared_folder(spark)}/twinreel/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    folder = _application_folder(spark)
+    return folder.child(folder.new_name(purpose))
+
+
+@contextmanager
+def removing_workspaces() -> Iterator[None]:
+    """When the block ends, remove the workspaces that any thread made during it. Its results must be stored by then."""
+    earlier = {path: folder.own_names for path, folder in _APPLICATION_FOLDERS.items()}
+    try:
+        yield
+    finally:
+        for path, folder in list(_APPLICATION_FOLDERS.items()):
+            for name in folder.own_names.difference(earlier.get(path, ())):
+                folder.withdraw(name)
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
@@ -44,10 +58,10 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def staged_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`staged`, for rows that are needed only during a block. The table is removed when the block ends."""
-    parent, _, name = new_workspace(rows.sparkSession, purpose).rpartition("/")
-    folder = Folder(rows.sparkSession, parent)
-    folder.publish(name, rows.write.parquet)
+    folder = _application_folder(rows.sparkSession)
+    name = folder.new_name(purpose)
     try:
+        rows.write.parquet(folder.child(name))
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder.child(name))
     finally:
         folder.withdraw(name)
@@ -74,3 +88,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _application_folder(spark: SparkSession) -> Folder:
+    path = f"{shared_folder(spark)}/twinreel/{spark.sparkContext.applicationId}"
+    return _APPLICATION_FOLDERS.get(path) or _APPLICATION_FOLDERS.setdefault(path, Folder(spark, path))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from twinreel.config import StreamOptions
+from twinreel.functions.clock import midnight
 from twinreel.functions.events import event_date, has_ids
 from twinreel.operators.codec import decode_messages, message_size
 from twinreel.schemas import MESSAGE_SCHEMA, STREAM_EVENT_SCHEMA
@@ -47,6 +49,10 @@ class MessageArchive:
         """All messages up to the last compaction."""
         return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self.days)
 
+    def late_for(self, day: date) -> DataFrame:
+        """The messages that arrived from ``day`` on, although their events happened before it."""
+        return self.read().where((F.col("event_date") < day) & (F.col("arrived_at") >= midnight(day)))
+
     def inventory(self) -> DataFrame:
         """What the compacted archive holds per event date and topic partition."""
         groups = self.read().groupBy("event_date", "partition_id")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql.streaming.listener import (
 )
 
 from twinreel.config import StreamOptions
-from twinreel.functions.clock import to_stream_time
+from twinreel.functions.clock import interval, to_stream_time
 from twinreel.functions.events import has_time
 from twinreel.operators.cleaning import drop_without_ids
 from twinreel.operators.codec import decode_messages
@@ -33,6 +34,9 @@ _log = logging.getLogger(__name__)
 def read_events(source: MessageSource, options: StreamOptions) -> DataFrame:
     """The decoded events that have both ids, with the positions of their messages."""
     events = decode_messages(source.read_stream(options.intake_limit))
+    if options.max_clock_ahead_seconds is not None:
+        is_plausible = F.col("event_time") <= F.col("arrived_at") + interval(options.max_clock_ahead_seconds)
+        events = events.withColumn("event_time", F.when(is_plausible, F.col("event_time")))
     return drop_without_ids(events).select(*POSITION, *EVENT_COLUMNS)
 
 
@@ -84,3 +88,14 @@ class DropLogger(StreamingQueryListener):
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         _log.info("query %s ended", event.id)
+
+
+@contextmanager
+def logging_drops(spark: SparkSession) -> Iterator[None]:
+    """Let a :class:`DropLogger` listen for the length of a block."""
+    logger = DropLogger()
+    spark.streams.addListener(logger)
+    try:
+        yield
+    finally:
+        spark.streams.removeListener(logger)

@@ -20,12 +20,13 @@ from twinreel.operators.catalog import updated_catalog
 from twinreel.operators.cleaning import fill_payloads, fill_values
 from twinreel.operators.codec import message_size
 from twinreel.replay import Replay, split_by_arrival, weeks_of_arrival
-from twinreel.schemas import MOVIE_DETAILS, MOVIE_SCHEMA, POSITION
+from twinreel.schemas import MOVIE_DETAILS, MOVIE_SCHEMA, POSITION, STREAM_EVENT_SCHEMA
 from twinreel.sources.topic import FolderTopic
 from twinreel.storage.tables import AppendTable, SnapshotTable, rebuild_view
 from twinreel.streaming import routing, views, windows
 from twinreel.streaming.archive import MessageArchive
 from twinreel.streaming.events import DROP_REPORT_SCHEMA, drop_report, read_events
+from twinreel.streaming.repeats import start_deduplicating
 from twinreel.streaming.runner import append_to_folder, running
 
 # The day on which the restart drills stop their job.
@@ -35,7 +36,9 @@ RESTART_DAY = date(2024, 4, 4)
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each distinct event once, however often it was sent."""
     replay = Replay(spark, data_dir, "distinct-events")
-    return replay.drain(windows.distinct_events(replay.events()))
+    distinct = AppendTable(spark, replay.path("events"), STREAM_EVENT_SCHEMA)
+    start_deduplicating(replay.events(), distinct, replay.catching_up()).awaitTermination()
+    return distinct.read()
 
 
 def stream_fill_from_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,7 @@ def start_validating(
     @computed_once
     def write(checked: DataFrame, write_id: str) -> None:
         good, bad = split_by_reason(checked)
-        side_by_side(events.spark, [partial(events.append, good, write_id), partial(dead_letters.append, bad, write_id)])
+        writes = [partial(events.append, good, write_id), partial(dead_letters.append, bad, write_id)]
+        side_by_side(events.spark, writes)
 
     return for_each_batch(validate_messages(source.read_stream(options.intake_limit)), write, "validation", options)

@@ -19,13 +19,10 @@ from twinreel.operators.lookup import in_catalog, with_movie
 from twinreel.operators.means import mean_payload, payload_totals
 from twinreel.operators.ranking import latest_per_group, top_per_group
 from twinreel.operators.viewing import USER_AND_MOVIE
-from twinreel.storage.tables import KeyedTable
+from twinreel.storage.tables import COMPACT_AT_VERSIONS, KeyedTable
 from twinreel.streaming.events import watermarked
 from twinreel.streaming.runner import computed_once, for_each_batch
 
-# Readers of a view merge at most this many versions.
-COMPACT_AT_VERSIONS = 30
-
 
 class LiveView(ABC):
     """A keyed table at ``path`` and the streaming query that keeps it current."""
