@@ -87,6 +87,11 @@ def test_a_line_with_only_a_tab_is_an_event_in_the_line_table(spark):
     assert_same_rows(codec.parse_csv_lines(line_table(spark, [HEADER, "\t"])).select(*EVENT_COLUMNS), [NOTHING])
 
 
+def test_a_line_with_only_a_tab_is_an_event_in_a_restored_file(spark, tmp_path):
+    restore_files(line_table(spark, [HEADER, "\t", " \t ", " "]), str(tmp_path))
+    assert_same_rows(read_event_files(spark, str(tmp_path)).select(*EVENT_COLUMNS), [NOTHING] * 2)
+
+
 @pytest.mark.xfail(strict=True, reason="Spark's CSV reader takes a line of control characters for a blank one")
 def test_a_line_with_only_a_tab_is_an_event_in_a_file(spark, tmp_path):
     (tmp_path / "events.csv").write_text(f"{HEADER}\n\t\n")

@@ -11,23 +11,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import NOON, assert_same_rows, at, forget_last_commit, frame, rows_of, send
+from tests.support import NOON, assert_same_rows, at, forget_last_commit, frame, rows_of, run_sql, send
 from tests.synthetic import HEADER
 from twinreel import schemas
-from twinreel.config import BatchOptions
+from twinreel.config import BatchOptions, JobConfig
 from twinreel.jobs.audit import AuditError, run_audit
 from twinreel.jobs.batch_etl import run_batch_etl
 from twinreel.jobs.catalog_upkeep import MergedCatalog
 from twinreel.jobs.csv_intake import FileLoader, LineQuarantine
 from twinreel.jobs.history_upkeep import DailyMovieMeans
 from twinreel.jobs.publish import run_publish
+from twinreel.jobs.results import stacked_results
 from twinreel.jobs.serving import ServedMovieMeans
 from twinreel.jobs.setup import run_setup
 from twinreel.jobs.stream_etl import run_stream_etl
 from twinreel.operators.codec import parse_csv_lines
+from twinreel.plans.queries import event_fates
 from twinreel.schemas import EVENT_SCHEMA, FEED_SCHEMA, MOVIE_SCHEMA, MOVIES
+from twinreel.sources.csv_files import restore_files
+from twinreel.sources.database import Database, embedded_url
 from twinreel.sources.dataset import Dataset
-from twinreel.storage.stores import FolderStore
+from twinreel.statements import statement
+from twinreel.storage.stores import DatabaseStore, FolderStore
 from twinreel.streaming.archive import MessageArchive
 from twinreel.streaming.events import read_events
 
@@ -130,6 +135,22 @@ def test_stream_job_stops_as_a_whole_and_resumes_without_loss_or_repeat(store, m
     assert store.count(schemas.ALLJOINED_STREAM.rejects) == 1
 
 
+def test_both_paths_fill_a_database_with_column_names_of_its_own(spark, tmp_path, recorded, options):
+    example = JobConfig.load(str(Path(__file__).parents[1] / "conf" / "existing-database.json"))
+    data, database = Dataset(spark, recorded), Database(spark, embedded_url(spark))
+    store = DatabaseStore(database, columns=example.store.columns)
+    store.replace(MOVIES, data.movies())
+    restore_files(data.csv_lines(), str(tmp_path / "csv"))
+    run_batch_etl(store, BatchOptions(str(tmp_path / "csv")))
+    run_stream_etl(data.topic(), store, options)
+
+    assert {"name", "timestamp"} < set(database.read("moviegrouped_stream").columns)
+    for name, tables in (("batch_etl_job", schemas.BATCH_TABLES), ("stream_etl_job", schemas.STREAM_TABLES)):
+        assert_same_rows(stacked_results(store, tables), run_sql(recorded, statement(name)))
+    accounted_for = event_fates(spark, recorded).where("fate = 'stored'").drop("fate")
+    assert_same_rows(run_audit(store, [schemas.ALLJOINED_BATCH, schemas.ALLJOINED_STREAM]), accounted_for)
+
+
 def test_setup_twice_keeps_results_and_sets_rejects_apart(store, movies):
     feed = [(1, 5, *KILN, "Zed", None, NOON), (2, 5, "n" * 65, 1, 1.0, None, None, at(1))]
     feed += [(3, None, *KILN, "", None, NOON)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter, deque
@@ -11,11 +12,14 @@ import pytest
 from tests.support import assert_same_rows, at, frame, physical_plan
 from twinreel.models import recommender
 from twinreel.operators.viewing import viewers
-from twinreel.plans import audience, delivery, quality
+from twinreel.plans import agreement, audience, delivery, quality
 from twinreel.plans import queries as plans
 from twinreel.schemas import EVENT_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA
 from twinreel.sources.dataset import Dataset
 from twinreel.storage.workspace import staged
+from twinreel.streaming.events import read_events
+from twinreel.streaming.runner import append_to_folder
+from twinreel.streaming.windows import means_per_second
 
 DAY = 86_400
 
@@ -39,10 +43,25 @@ def test_backlog_equals_a_queue_stepped_through(spark):
     assert_same_rows(delivery.intake_backlog(messages, limits=(1, 7, 500)), expected)
 
 
+def test_late_events_are_those_that_a_real_stream_leaves_out(spark, tmp_path, topic, options):
+    triggers = [[100, 0], [80, 81, 130, 105], [110, 111, 5, DAY]]
+    means, users = means_per_second(read_events(topic, options), ["user_id"]), itertools.count()
+    for trigger_no, seconds in enumerate(triggers):
+        texts = {user: f"{user},1,rate,5,{at(second)}" for second, user in zip(seconds, users)}
+        messages = [(0, user, at(10 * trigger_no + user), text.encode()) for user, text in texts.items()]
+        topic.deliver(frame(spark, messages, MESSAGE_SCHEMA))
+        append_to_folder(means, str(tmp_path / "means"), "means", options).awaitTermination()
+
+    late = delivery.late_events(topic.read()).select("user_id", "watermark")
+    assert_same_rows(late, [(2, at(80)), (6, at(110)), (8, at(110))])
+    stored = spark.read.parquet(str(tmp_path / "means")).select("user_id")
+    assert_same_rows(stored.union(late.select("user_id")), [(user,) for user in range(9)])
+
+
 def test_a_file_is_a_repeat_only_with_the_same_lines_in_the_same_order(spark):
     files = {3: "Hab", -1: "hab", 4: "Hba", 5: "Haab", 6: "H", 7: "H", 8: "Haa", 9: "Hbb", 10: "Hab"}
     lines = [(file_id, no, text) for file_id, texts in files.items() for no, text in enumerate(texts, start=1)]
-    assert_same_rows(delivery.repeated_files(frame(spark, lines, LINE_SCHEMA)), [(3, -1, 2), (10, -1, 2)])
+    assert_same_rows(agreement.repeated_files(frame(spark, lines, LINE_SCHEMA)), [(3, -1, 2), (10, -1, 2)])
 
 
 @pytest.mark.parametrize("other_users", [0, 400], ids=["crowded", "ordinary"])

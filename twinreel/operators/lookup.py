@@ -61,6 +61,12 @@ def in_catalog(rows: DataFrame, movies: DataFrame) -> DataFrame:
     return with_movie(rows, movies, columns=())
 
 
+def with_is_listed(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add ``is_listed``: whether the catalog knows the row's movie."""
+    marked = lookup_join(rows, movies.select("movie_id", F.lit(True).alias("is_listed")), ["movie_id"], "left")
+    return marked.fillna(False, ["is_listed"])
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, n_copies: Column) -> DataFrame:
     """Each fact meets the copy that its row and its task pick. Equal rows spread too, and a retry picks the same."""
     salted = facts.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), n_copies))

@@ -1,17 +1,17 @@
-"""How well the topic delivers events, and whether it agrees with the CSV files."""
+"""How well the topic delivers events, and what the stream job's settings make of that."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinreel.config import TRIGGER_SECONDS
+from twinreel.config import TRIGGER_SECONDS, WATERMARK_SECONDS
 from twinreel.functions.clock import DAY, interval, seconds_between, time_slice
-from twinreel.functions.events import KNOWN_TYPES, event_date, has_ids, has_time, has_type
+from twinreel.functions.events import has_ids, has_time
 from twinreel.operators.codec import decode_messages
-from twinreel.operators.means import filled_mean_payload, mean_payload, payload_totals, with_own_fill_value
+from twinreel.operators.lookup import large_lookup_join
 from twinreel.operators.ordered import SlicedOrder, in_sequence
 from twinreel.schemas import ARRIVAL, EVENT_COLUMNS, POSITION
 from twinreel.storage.workspace import cached, staged
@@ -54,6 +54,23 @@ def watermark_loss(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS
     return losses.withColumn("late_share", F.try_divide("n_late", "n_events"))
 
 
+def late_events(
+    messages: DataFrame, delay_seconds: int = WATERMARK_SECONDS, trigger_seconds: int = TRIGGER_SECONDS
+) -> DataFrame:
+    """The events that a stream leaves out of its means, each with the ``watermark`` that it came behind.
+
+    Spark only counts what it drops. This finds the events again for a stream that keeps up with the topic: a trigger's
+    watermark is the newest event time of all earlier triggers, less the delay.
+    """
+    decoded = decode_messages(messages).where(has_ids() & has_time())
+    events = staged(decoded.select(_trigger_no(trigger_seconds), *POSITION, *EVENT_COLUMNS), "arrivals")
+    order = _trigger_order([], trigger_seconds)
+    triggers = order.prepared(events.groupBy("trigger_no").agg(F.max("event_time").alias("newest")))
+    marks = order.with_max_before(triggers, F.col("newest") - interval(delay_seconds), "watermark").drop("newest")
+    marked = large_lookup_join(events, staged(marks, "watermarks"), ["trigger_no"])
+    return marked.where(F.col("event_time") <= F.col("watermark")).drop("trigger_no")
+
+
 def intake_backlog(
     messages: DataFrame, limits: Sequence[int] = CANDIDATE_INTAKE_LIMITS, trigger_seconds: int = TRIGGER_SECONDS
 ) -> DataFrame:
@@ -66,9 +83,8 @@ def intake_backlog(
     running sum and a running maximum over the triggers with arrivals, so nothing is stepped through.
     """
     trigger, limit, backlog = F.col("trigger_no"), F.col("intake_limit"), F.col("backlog")
-    day = F.floor(trigger * trigger_seconds / DAY)
-    arrivals = messages.groupBy(time_slice(F.col("arrived_at"), trigger_seconds).alias("trigger_no")).count()
-    overall, per_limit = SlicedOrder([], [trigger], day), SlicedOrder(["intake_limit"], [trigger], day)
+    arrivals = messages.groupBy(_trigger_no(trigger_seconds)).count()
+    overall, per_limit = _trigger_order([], trigger_seconds), _trigger_order(["intake_limit"], trigger_seconds)
     so_far = overall.with_running_sum(overall.prepared(arrivals), F.col("count"), "arrived")
     queues = so_far.withColumn("intake_limit", F.explode(F.lit(list(limits))))
 
@@ -95,46 +111,11 @@ def lag_quantiles(messages: DataFrame, accuracy: int = 2_000) -> DataFrame:
     )
 
 
-def repeated_files(lines: DataFrame) -> DataFrame:
-    """The CSV files that repeat an earlier one line by line, and so would have all their events counted twice.
-
-    ``first_file_id`` is the lowest id with that content. Header lines don't matter, and files are compared by a
-    128-bit fingerprint that is built up from single lines.
-    """
-    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line_text")) for seed in range(2)])
-    files = lines.where(F.col("line_no") != 1).groupBy("file_id")
-    files = files.agg(F.count("*").alias("n_lines"), fingerprint.alias("fingerprint"))
-    firsts = files.groupBy("fingerprint", "n_lines").agg(F.min("file_id").alias("first_file_id"))
-    repeats = files.join(firsts, ["fingerprint", "n_lines"]).where(F.col("file_id") > F.col("first_file_id"))
-    return repeats.select("file_id", "first_file_id", "n_lines")
-
-
-def reconcile(csv_events: DataFrame, topic_events: DataFrame) -> DataFrame:
-    """Per day, the events with both ids that reached both the files and the topic, and those that reached one."""
-
-    def side(events: DataFrame, is_csv: bool) -> DataFrame:
-        comparable = events.where(has_ids()).withColumn("event_payload", F.col("event_payload").cast("double"))
-        return comparable.select(*EVENT_COLUMNS, F.lit(is_csv).alias("is_csv"))
-
-    both = side(csv_events, True).unionByName(side(topic_events, False)).groupBy(*EVENT_COLUMNS)
-    copies = both.agg(F.count_if("is_csv").alias("in_csv"), F.count_if(~F.col("is_csv")).alias("in_topic"))
-    matched = F.least("in_csv", "in_topic")
-    return copies.groupBy(event_date()).agg(
-        F.sum(matched).alias("in_both"),
-        F.sum(F.col("in_csv") - matched).alias("only_csv"),
-        F.sum(F.col("in_topic") - matched).alias("only_topic"),
-    )
+def _trigger_no(trigger_seconds: int) -> Column:
+    """The number of the first trigger after a message's arrival."""
+    return time_slice(F.col("arrived_at"), trigger_seconds).alias("trigger_no")
 
 
-def mean_drift(csv_events: DataFrame, topic_events: DataFrame) -> DataFrame:
-    """Each movie's means from the batch path, which fills payloads, beside those of the stream, which doesn't."""
-    keys = ["movie_id", "event_type"]
-    # The files are parsed once: events without ids are totalled under a null movie, for the fill values only.
-    movie_with_user = F.when(has_ids(), F.col("movie_id")).alias("movie_id")
-    totals = staged(payload_totals(csv_events.where(has_type(*KNOWN_TYPES)), [movie_with_user, "event_type"]), "totals")
-    batch = with_own_fill_value(totals).where(F.col("movie_id").isNotNull())
-    batch = batch.select(*keys, F.col("n_events").alias("batch_events"), filled_mean_payload().alias("batch_mean"))
-    stream = payload_totals(topic_events.where(has_ids() & has_type(*KNOWN_TYPES)), keys)
-    stream = stream.select(*keys, F.col("n_events").alias("stream_events"), mean_payload().alias("stream_mean"))
-    both = batch.join(stream, keys, "full").fillna(0, ["batch_events", "stream_events"])
-    return both.select(*keys, "batch_events", "stream_events", "batch_mean", "stream_mean")
+def _trigger_order(keys: Sequence[str], trigger_seconds: int) -> SlicedOrder:
+    """The order of a table with one row per trigger and ``keys``, a day to a slice."""
+    return SlicedOrder(keys, ["trigger_no"], F.floor(F.col("trigger_no") * trigger_seconds / DAY))

@@ -10,7 +10,7 @@ from twinreel.functions.events import KNOWN_TYPES, event_date, has_ids, has_othe
 from twinreel.functions.numbers import sum_where
 from twinreel.functions.text import canonical_title
 from twinreel.operators.cleaning import drop_repeats
-from twinreel.operators.lookup import large_lookup_join, lookup_join
+from twinreel.operators.lookup import large_lookup_join, lookup_join, with_is_listed
 from twinreel.operators.means import filled_mean_payload, mean_payload, with_own_fill_value
 from twinreel.operators.viewing import RatingShift, timed_ratings, user_activity
 from twinreel.schemas import EVENT_COLUMNS
@@ -20,14 +20,14 @@ from twinreel.storage.workspace import staged
 def daily_quality(events: DataFrame, movies: DataFrame) -> DataFrame:
     """Per day, the events that cleaning would drop, fill or miss, each kind counted on its own."""
     distinct = events.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
-    marked = lookup_join(distinct, movies.select("movie_id", F.lit(True).alias("is_listed")), ["movie_id"], "left")
+    marked = with_is_listed(distinct, movies)
     faults = {
         "no_user": F.col("user_id").isNull(),
         "no_movie": F.col("movie_id").isNull(),
         "no_payload": F.col("event_payload").isNull(),
         "other_type": has_other_type(),
         "out_of_range": is_out_of_range(),
-        "unknown_movie": F.col("movie_id").isNotNull() & F.col("is_listed").isNull(),
+        "unknown_movie": F.col("movie_id").isNotNull() & ~F.col("is_listed"),
     }
     return marked.groupBy(event_date()).agg(
         F.sum("copies").alias("n_events"),

@@ -8,7 +8,7 @@ from twinreel.operators import cleaning, codec
 from twinreel.operators.catalog import with_movie_as_of
 from twinreel.operators.minhash import similar_sets
 from twinreel.operators.viewing import viewers
-from twinreel.plans import affinity, audience, delivery, movies, quality
+from twinreel.plans import affinity, agreement, audience, delivery, movies, quality
 from twinreel.replay import Replay
 from twinreel.schemas import EVENT_COLUMNS, POSITION
 from twinreel.sources.dataset import Dataset
@@ -89,6 +89,11 @@ def watermark_loss_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.watermark_loss(Dataset(spark, data_dir).messages())
 
 
+def events_behind_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that the stream job's means lose to the 20-second watermark with a trigger every 10 seconds."""
+    return delivery.late_events(Dataset(spark, data_dir).messages())
+
+
 def intake_backlog_by_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the stream job would fall behind the topic under intake limits from 2 to 20,000 messages a trigger."""
     return delivery.intake_backlog(Dataset(spark, data_dir).messages())
@@ -101,19 +106,26 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files that were delivered before under another id."""
-    return delivery.repeated_files(Dataset(spark, data_dir).csv_lines())
+    return agreement.repeated_files(Dataset(spark, data_dir).csv_lines())
 
 
 def reconcile_csv_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the events that reached both the CSV files and the topic, or only one of them."""
     data = Dataset(spark, data_dir)
-    return delivery.reconcile(codec.parse_csv_lines(data.csv_lines()), codec.decode_messages(data.messages()))
+    return agreement.reconcile(codec.parse_csv_lines(data.csv_lines()), codec.decode_messages(data.messages()))
 
 
 def batch_stream_mean_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's means from the batch path beside those from the stream path."""
     data = Dataset(spark, data_dir)
-    return delivery.mean_drift(codec.parse_csv_lines(data.csv_lines()), codec.decode_messages(data.messages()))
+    return agreement.mean_drift(codec.parse_csv_lines(data.csv_lines()), codec.decode_messages(data.messages()))
+
+
+def event_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events of each path are stored, and how many are dropped or rejected for each reason."""
+    data = Dataset(spark, data_dir)
+    csv_events, topic_events = codec.parse_csv_lines(data.csv_lines()), codec.decode_messages(data.messages())
+    return agreement.fates(csv_events, topic_events, data.movies())
 
 
 def user_movie_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,11 +65,8 @@ def restore_files(lines: DataFrame, path: str, lines_per_part: int | None = None
     header = ",".join(HEADER)
     parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
     opens_part = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_no")) == 1
-    text = (
-        F.when(F.col("line_no") == 1, header)
-        .when(opens_part, F.concat(F.lit(header + "\n"), "line_text"))
-        .otherwise(F.col("line_text"))
-    )
+    line = _unmistakable(F.col("line_text"))
+    text = F.when(F.col("line_no") == 1, header).when(opens_part, F.concat(F.lit(f"{header}\n"), line)).otherwise(line)
     ordered = parts.withColumn("text", text).sortWithinPartitions("file_id", "part", "line_no")
     writer = ordered.select("file_id", "part", "text").write.mode("append").option("maxRecordsPerFile", 0)
     writer.partitionBy("file_id", "part").text(path)
@@ -90,3 +87,8 @@ def fingerprint_files(spark: SparkSession, path: str) -> str:
 def literal_path(path: str) -> str:
     """A path that Spark's readers won't take for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _unmistakable(line: Column) -> Column:
+    """Spark's reader takes a line of tabs for a blank one. With an empty field after them, it reads the same event."""
+    return F.when(line.rlike(r"\A *+[\x00-\x1f][\x00-\x20]*+\z"), F.concat(line, F.lit(","))).otherwise(line)
