@@ -23,8 +23,8 @@ from twinreel.storage.workspace import staged
 
 PAIR = ("movie_id", "other_movie_id")
 MIN_SHARED_VIEWERS = 3
-# The sums behind a correlation, as the powers of the two ratings in each term.
-_MOMENTS = {"sum_x": (1, 0), "sum_y": (0, 1), "sum_xx": (2, 0), "sum_yy": (0, 2), "sum_xy": (1, 1)}
+# The sums behind a correlation, each with the ratings that are multiplied in its terms.
+_MOMENTS = {f"sum_{term}": term for term in ("x", "y", "xx", "yy", "xy")}
 # A spread this small, relative to the sum of squares, is rounding noise on equal ratings.
 _NO_SPREAD = 1e-12
 
@@ -99,7 +99,7 @@ def _audiences(entries: DataFrame, min_common: int) -> DataFrame:
 
 
 def _multiply(
-    entries: DataFrame, audiences: DataFrame, moments: Mapping[str, tuple[int, int]], min_common: int, tiling: Tiling
+    entries: DataFrame, audiences: DataFrame, moments: Mapping[str, str], min_common: int, tiling: Tiling
 ) -> DataFrame:
     """``n_common`` and the ``moments`` of each pair of movies with ``min_common`` shared users, in one direction."""
     spark = entries.sparkSession
@@ -117,18 +117,21 @@ def _multiply(
         .agg(F.collect_list(F.struct(*entries.drop("user_id").columns)))
     )
     sides = lists.toDF("user_id", "left_block", "left").join(lists.toDF("user_id", "right_block", "right"), "user_id")
-    task_key = ["left_block", "right_block", "shard"]
+    left, right = F.col("left_block"), F.col("right_block")
+    tile_no = F.shiftright(right * (right + 1), 1) + left
+    # Pieces are dealt out in turn; hashing so few of them would leave some tasks with twice their share.
     work = (
-        sides.where(F.col("left_block") <= F.col("right_block"))
-        .withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(shards)))
+        sides.where(left <= right)
+        .withColumn("piece", tile_no * shards + F.pmod(F.xxhash64("user_id"), F.lit(shards)))
+        .withColumn("task", (F.col("piece") % tasks).cast("int"))
         .drop("user_id")
-        .repartition(tasks, *task_key)
+        .repartitionById(tasks, "task")
     )
 
     # A task can apply the threshold itself only if it sees all users of its tile.
     task_threshold = min_common if shards == 1 else 1
     schema = ", ".join([f"{name} bigint" for name in (*PAIR, "n_common")] + [f"{name} double" for name in moments])
-    sums = work.groupBy(*task_key).applyInArrow(lambda tile: multiply_tile(tile, moments, task_threshold), schema)
+    sums = work.groupBy("task", "piece").applyInArrow(lambda tile: multiply_tile(tile, moments, task_threshold), schema)
     if shards == 1:
         return sums
     totals = sums.groupBy(*PAIR).agg(*[F.sum(name).alias(name) for name in ("n_common", *moments)])

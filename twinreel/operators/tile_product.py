@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _PRODUCTS_PER_CHUNK = 4_000_000
 
 
-def multiply_tile(tile: pa.Table, moments: Mapping[str, tuple[int, int]], min_common: int) -> pa.Table:
+def multiply_tile(tile: pa.Table, moments: Mapping[str, str], min_common: int) -> pa.Table:
     """Accumulate a tile's users into one cell per pair of movies, and return the cells with ``min_common`` users.
 
-    Each row of ``tile`` has a user's entries in the tile's ``left`` and ``right`` block of movies.
+    Each row of ``tile`` has a user's entries in the tile's ``left`` and ``right`` block of movies. ``moments`` names
+    further sums by the factors of their terms: ``x`` for the left entry's value and ``y`` for the right one's.
     """
     left_ids, left_index, left_values, left_lengths = _entries(tile["left"])
     right_ids, right_index, right_values, right_lengths = _entries(tile["right"])
@@ -28,9 +30,10 @@ def multiply_tile(tile: pa.Table, moments: Mapping[str, tuple[int, int]], min_co
     for left, right in _products(left_lengths, right_lengths):
         cells = left_index[left] * len(right_ids) + right_index[right]
         counts += np.bincount(cells, minlength=n_cells)
-        for name, (left_power, right_power) in moments.items():
-            terms = left_values[left] ** left_power * right_values[right] ** right_power
-            sums[name] += np.bincount(cells, terms, minlength=n_cells)
+        if moments:
+            factors = {"x": left_values[left], "y": right_values[right]}
+            for name, term in moments.items():
+                sums[name] += np.bincount(cells, reduce(np.multiply, map(factors.get, term)), minlength=n_cells)
 
     wanted = counts >= min_common
     if tile["left_block"][0] == tile["right_block"][0]:
