@@ -26,6 +26,11 @@ class Folder:
         """Whether the folder is on a local or mounted disk."""
         return self._files.getUri().getScheme() == "file"
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, so that it means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     @property
     def own_names(self) -> frozenset[str]:
         """The children that this object has made, which are the only ones that it removes."""
@@ -54,10 +59,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path(self.child(below))))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def write_note(self, name: str, text: str) -> None:
-        """Write a small new text file, making the folder if it is missing."""
+    def write_note(self, name: str, content: str | bytes) -> None:
+        """Write a small new file, making the folder if it is missing."""
         with closing(self._files.create(self._hadoop_path(self.child(name)), False)) as note:
-            note.write(text.encode())
+            note.write(content.encode() if isinstance(content, str) else content)
 
     def new_name(self, purpose: str) -> str:
         """A random name for a child of this object's own."""
