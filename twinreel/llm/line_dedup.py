@@ -40,12 +40,12 @@ def with_unshared_lines(
     rows = join_by_row(packed(docs.drop("kept_text", "n_lines", "n_dropped")), drops, "left")
     rows = rows.select("row", _lines("row.text").alias("lines"), F.coalesce("dropped", F.array()).alias("dropped"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    return rows.select(
-        "row.*",
-        F.array_join(F.transform(kept, lambda position: F.col("lines")[position]), "\n").alias("kept_text"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.size("dropped").cast("long").alias("n_dropped"),
-    )
+    added = {
+        "kept_text": F.array_join(F.transform(kept, lambda position: F.col("lines")[position]), "\n"),
+        "n_lines": F.size("lines").cast("long"),
+        "n_dropped": F.size("dropped").cast("long"),
+    }
+    return rows.withColumns(added).select("row.*", *added)
 
 
 def drop_shared_lines(
