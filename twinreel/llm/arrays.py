@@ -103,9 +103,9 @@ def from_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.stri
     return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
-def to_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers in all lists and their bounds. Null is empty."""
-    return lists.flatten().to_numpy(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+def to_values(lists: pa.Array, missing: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all lists and their bounds. A null list is empty, and a null in one is ``missing``."""
+    return lists.flatten().fill_null(missing).to_numpy(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
 def from_values(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:

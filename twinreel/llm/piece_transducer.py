@@ -80,7 +80,7 @@ class PieceTransducer:
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids: the transducer read backwards. Each byte that isn't UTF-8 becomes U+FFFD."""
-        ids, bounds = to_values(lists)
+        ids, bounds = to_values(lists, missing=self._unknown)
         ids = np.where((ids >= 0) & (ids < self.vocabulary_size), ids, self._unknown).astype(np.int32)
         data, piece_bounds = to_bytes(self._meanings.take(ids))
         content, texts = data.tobytes(), []
