@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinreel.llm.arrays import from_values, owners_of, slices, without_repeats
+from twinreel.llm.arrays import owners_of, row_hashes, slices, windows, without_repeats
 from twinreel.llm.clause_grammar import Word
-from twinreel.llm.tasks import map_partitions, sliced_udf
-from twinreel.llm.words import split_terms
+from twinreel.llm.rows import stored
+from twinreel.llm.tasks import map_partitions
+from twinreel.llm.words import split_terms, string_hashes
 
 # An entry of so many letters and a star stands for every longer word that begins with them.
 STEM_CHARS = 5
@@ -36,7 +37,7 @@ ENGLISH: Mapping[str, Word] = {entry: word for word, entries in _ENGLISH_WORDS.i
 _MIN_PRECISION = 0.75
 # The log-likelihood ratio that a term reaches by chance less than once in twenty thousand times.
 _MIN_EVIDENCE = 10.0
-_MIN_OWN_TEXTS = 3
+_REFUTING_LEAD = 2
 
 
 def classify(vocabulary: pa.Array, entries: pa.Array, classes: np.ndarray) -> np.ndarray:
@@ -45,12 +46,12 @@ def classify(vocabulary: pa.Array, entries: pa.Array, classes: np.ndarray) -> np
     return np.append(classes, Word.OTHER)[places.fill_null(len(classes)).to_numpy()]
 
 
-def learn_insults(labelled: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """At most ``max_terms`` words and stems that mark the rows of ``labelled`` (``text``, ``toxic``) as toxic.
+def learn_lexicon(labelled: DataFrame, toxic_share: float, seed: Mapping[str, Word], max_terms: int) -> dict[str, Word]:
+    """The ``seed`` with at most ``max_terms`` more insults: words and stems that mark ``labelled`` texts as ``toxic``.
 
     Three in four texts with a term must be toxic, and too many for chance when ``toxic_share`` of all are. That also
-    holds for every rare word of a much-copied toxic text. So each toxic text is credited to its strongest term, and a
-    term must still qualify without the texts of the one that takes most of them.
+    holds for every rare word of a much-copied toxic text, so toxic texts count once if the term stands between the
+    same words in them. An insult of the seed goes if most texts with it are clean, as where another language has it.
     """
     counts = map_partitions(labelled, _term_counts, "term string, n_toxic bigint, n_clean bigint")
     counts = counts.groupBy("term").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
@@ -59,22 +60,19 @@ def learn_insults(labelled: DataFrame, toxic_share: float, max_terms: int) -> li
     def surprise(count: str, share: float) -> Column:
         return F.when(F.col(count) > 0, F.col(count) * F.log(F.col(count) / (n_texts * share))).otherwise(0.0)
 
-    telling = counts.where(F.col("n_toxic") >= max(_MIN_PRECISION, (1 + toxic_share) / 2) * n_texts)
-    telling = telling.withColumn("evidence", surprise("n_toxic", toxic_share) + surprise("n_clean", 1 - toxic_share))
-    telling = telling.where(F.col("evidence") >= _MIN_EVIDENCE)
-    candidates = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
+    evidence = surprise("n_toxic", toxic_share) + surprise("n_clean", 1 - toxic_share)
+    min_precision = max(_MIN_PRECISION, (1 + toxic_share) / 2)
+    is_telling = (F.col("n_toxic") >= min_precision * n_texts) & (evidence >= _MIN_EVIDENCE)
+    is_seeded = F.col("term").isin([entry for entry, word in seed.items() if word == Word.INSULT])
+    is_refuted = is_seeded & (F.col("n_clean") >= F.col("n_toxic") + _REFUTING_LEAD)
+    counts = stored(counts.where(is_telling | is_refuted), "term-counts")
 
-    ranks_in = partial(_ranks_present, [candidate.term for candidate in candidates])
-    ranks = sliced_udf(labelled.sparkSession, ranks_in, "array<bigint>")("text").alias("ranks")
-    credits = labelled.where("toxic").select(ranks).select(F.array_min("ranks"), F.explode("ranks")).toDF("to", "rank")
-    taken = credits.where(F.col("to") != F.col("rank")).groupBy("rank", "to").count()
-    most_taken = dict(taken.groupBy("rank").agg(F.max("count")).collect())
-
-    def stands_alone(rank: int) -> bool:
-        n_own = candidates[rank].n_toxic - most_taken.get(rank, 0)
-        return n_own >= max(_MIN_OWN_TEXTS, _MIN_PRECISION * (n_own + candidates[rank].n_clean))
-
-    return [candidate.term for rank, candidate in enumerate(candidates) if stands_alone(rank)]
+    candidates = [row.term for row in counts.where(is_telling).orderBy(-evidence, "term").limit(max_terms).collect()]
+    places = map_partitions(labelled.where("toxic"), partial(_contexts, candidates), "term string, context bigint")
+    varied = counts.join(places.distinct().groupBy("term").count(), "term")
+    learned = varied.withColumn("n_toxic", F.col("count")).where(is_telling).collect()
+    refuted = {row.term for row in counts.where(is_refuted).collect()}
+    return {row.term: Word.INSULT for row in learned} | {entry: seed[entry] for entry in seed if entry not in refuted}
 
 
 def _stems(vocabulary: pa.Array) -> pa.Array:
@@ -82,27 +80,28 @@ def _stems(vocabulary: pa.Array) -> pa.Array:
     return pc.if_else(pc.greater(pc.utf8_length(vocabulary), STEM_CHARS), stems, vocabulary)
 
 
-def _terms_per_text(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words and stems, and for every pair of a text and a term in it their two numbers."""
-    words = split_terms(texts)
-    vocabulary, codes = words.vocabulary()
-    codes, bounds = words.once_per_text(codes)
-    terms = pa.concat_arrays([vocabulary, _stems(vocabulary)]).dictionary_encode()
-    numbers = terms.indices.to_numpy().reshape(2, -1)[:, codes]
-    pairs = without_repeats(np.sort(owners_of(bounds) << 32 | numbers, axis=None))
-    return terms.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
-
-
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for is_toxic in (True, False):
-            texts = batch["text"].filter(pc.equal(batch["toxic"], is_toxic))
-            for terms, _, numbers in map(_terms_per_text, slices(texts)):
-                counts = np.bincount(numbers, minlength=len(terms))
-                yield pa.record_batch({"term": terms, "n_toxic": counts * is_toxic, "n_clean": counts * (not is_toxic)})
-
-
-def _ranks_present(ranked: Sequence[str], texts: pa.Array) -> pa.Array:
-    terms, owners, numbers = _terms_per_text(texts)
-    ranks = pc.index_in(terms, pa.array(ranked, pa.string())).fill_null(-1).to_numpy().astype(np.int64)[numbers]
-    return from_values(ranks[ranks >= 0], np.searchsorted(owners[ranks >= 0], np.arange(len(texts) + 1)))
+            for words in map(split_terms, slices(batch["text"].filter(pc.equal(batch["toxic"], is_toxic)))):
+                vocabulary, codes = words.vocabulary()
+                codes, bounds = words.once_per_text(codes)
+                terms = pa.concat_arrays([vocabulary, _stems(vocabulary)]).dictionary_encode()
+                numbers = terms.indices.to_numpy().reshape(2, -1)[:, codes]
+                counts = np.bincount(without_repeats(np.sort(owners_of(bounds) << 32 | numbers, None)) & 0xFFFFFFFF)
+                by_label = {"n_toxic": counts * is_toxic, "n_clean": counts * (not is_toxic)}
+                yield pa.record_batch({"term": terms.dictionary, **by_label})
+
+
+def _contexts(candidates: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text and candidate in it, the lowest hash of the two words around it. Copies of a text agree on that."""
+    wanted = pa.array(candidates, pa.string())
+    for words in (split_terms(texts) for batch in batches for texts in slices(batch["text"])):
+        (vocabulary, codes), owners = words.vocabulary(), owners_of(words.bounds)
+        spaced = np.insert(string_hashes(vocabulary)[codes], words.bounds, 0)
+        contexts = row_hashes(windows(spaced, 3)[np.arange(len(codes)) + owners, ::2]).view(np.int64)
+        for terms in (vocabulary, _stems(vocabulary)):
+            found = pc.is_in(terms, wanted).to_numpy(zero_copy_only=False)[codes]
+            places = pa.table({"text": owners[found], "term": terms.take(codes[found]), "context": contexts[found]})
+            lowest = places.group_by(["text", "term"], use_threads=False).aggregate([("context", "min")])
+            yield from lowest.drop_columns("text").rename_columns(["term", "context"]).to_batches()

@@ -1,11 +1,13 @@
 """Scoring texts for toxicity by the clauses that the grammar of :mod:`twinreel.llm.clause_grammar` matches.
 
-A matched clause has the severity ``exp(weight of its path)``. Clauses are independent causes, so a text's score is
-``1 - exp(-(background + sum of severities))``, where the background stands for what the grammar can't see.
+A matched clause has the severity ``exp(weight of its path)``, and a text has the score
+``1 - exp(-background - sum(severities) ** compounding)``. The background stands for what the grammar can't see. With a
+compounding of 1 the clauses are independent causes, and above it repeated abuse means more than the sum of its parts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinreel.llm.abuse_lexicon import ENGLISH, classify, learn_insults
+from twinreel.llm.abuse_lexicon import ENGLISH, classify, learn_lexicon
 from twinreel.llm.arrays import bounds_of, from_values, owners_of, ranges, run_sums, structs, to_values
 from twinreel.llm.clause_grammar import PRIOR_WEIGHTS, Grammar, Word, abuse_grammar
 from twinreel.llm.tasks import sliced_udf, with_text_fields
@@ -32,11 +34,12 @@ _TOLERANCE = 1e-8
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the grammar's weights and the background. The defaults work for English without any training."""
+    """A lexicon, the grammar's weights and the score's two numbers. The defaults suit English without training."""
 
     lexicon: Mapping[str, Word] = field(default_factory=lambda: ENGLISH)
     weights: Mapping[str, float] = field(default_factory=lambda: PRIOR_WEIGHTS)
     background: float = _PRIOR_BACKGROUND
+    compounding: float = 1.0
     grammar: Grammar = field(default_factory=abuse_grammar, repr=False)
 
     def matches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -60,7 +63,7 @@ class ToxicityModel:
         severities = np.exp((uses * [self.weights[name] for name in PRIOR_WEIGHTS]).sum(axis=1))
         traits = from_values(pa.array(list(PRIOR_WEIGHTS)).take(np.nonzero(uses)[1]), bounds_of((uses > 0).sum(axis=1)))
         return structs(
-            toxicity=-np.expm1(-self.background - run_sums(severities, bounds)),
+            toxicity=-np.expm1(-self.background - run_sums(severities, bounds) ** self.compounding),
             clauses=from_values(structs(text=excerpts, severity=severities, traits=traits), bounds),
         )
 
@@ -76,7 +79,7 @@ def train_toxicity_model(
     max_labelled: int = 200_000,
     max_terms: int = 50_000,
 ) -> ToxicityModel:
-    """Extend ``lexicon`` by learned insults and fit the weights, from the documents that ``labels`` marks ``toxic``.
+    """Revise the insults of ``lexicon`` and fit the weights, from the documents that ``labels`` marks ``toxic``.
 
     At most ``max_labelled`` labelled ids are used, chosen by their hash, and at most ``max_terms`` insults are learned.
     This bounds what is broadcast and what the fit gathers. Labels without an id, a value or a document are ignored. An
@@ -91,12 +94,11 @@ def train_toxicity_model(
         sizes = dict(labelled.groupBy("toxic").count().collect())
         if len(sizes) < 2:
             return ToxicityModel(lexicon)
-        insults = learn_insults(labelled, sizes[True] / sum(sizes.values()), max_terms)
-        model = ToxicityModel({**dict.fromkeys(insults, Word.INSULT), **lexicon})
+        model = ToxicityModel(learn_lexicon(labelled, sizes[True] / sum(sizes.values()), lexicon, max_terms))
         paths = sliced_udf(docs.sparkSession, partial(_path_counts, model), "array<array<bigint>>")("text")
         summary = labelled.select("toxic", paths.alias("paths")).groupBy("toxic", "paths").count().toArrow()
-    *weights, background = _fitted(summary)
-    return ToxicityModel(model.lexicon, dict(zip(PRIOR_WEIGHTS, weights)), float(np.exp(background)), model.grammar)
+    values = _fitted(summary)
+    return ToxicityModel(model.lexicon, dict(zip(PRIOR_WEIGHTS, values)), *map(math.exp, values[-2:]), model.grammar)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -119,18 +121,21 @@ def _path_counts(model: ToxicityModel, texts: pa.Array) -> pa.Array:
 
 
 def _fitted(summary: pa.Table) -> list[float]:
-    """The most probable weights and log background, by Fisher scoring with steps that are halved until they gain."""
+    """The most probable weights, log background and log compounding, by Fisher scoring with halved steps."""
     paths = summary["paths"].combine_chunks()
     rows = to_values(paths.flatten())[0].reshape(-1, len(PRIOR_WEIGHTS) + 1)
     bounds = bounds_of(paths.value_lengths().to_numpy())
-    uses, n_clauses = rows[:, :-1], rows[:, -1]
+    uses, n_clauses, has_clauses = rows[:, :-1], rows[:, -1], np.diff(bounds) > 0
     is_toxic, n_texts = summary["toxic"].to_numpy(), summary["count"].to_numpy()
-    prior = np.array([*PRIOR_WEIGHTS.values(), np.log(_PRIOR_BACKGROUND)])
+    prior = np.array([*PRIOR_WEIGHTS.values(), math.log(_PRIOR_BACKGROUND), 0.0])
 
     def rates_and_slopes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        severities, background = n_clauses * np.exp(uses @ values[:-1]), np.full(len(n_texts), np.exp(values[-1]))
-        slopes = np.column_stack([run_sums(severities[:, None] * uses, bounds), background])
-        return run_sums(severities, bounds) + background, slopes
+        severities, (background, compounding) = n_clauses * np.exp(uses @ values[:-2]), np.exp(values[-2:])
+        sums = np.where(has_clauses, run_sums(severities, bounds), 1.0)
+        abuse = has_clauses * sums**compounding
+        by_weights = run_sums(severities[:, None] * uses, bounds) * (compounding * abuse / sums)[:, None]
+        slopes = np.column_stack([by_weights, np.full(len(sums), background), compounding * abuse * np.log(sums)])
+        return abuse + background, slopes
 
     def log_posterior(values: np.ndarray) -> float:
         rates, _ = rates_and_slopes(values)
