@@ -9,11 +9,12 @@ from importlib import resources
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinreel.llm.arrays import SLICE_BYTES, slices
+from twinreel.llm.arrays import slices
 from twinreel.storage.folders import Folder
 from twinreel.storage.workspace import shared_folder
 
@@ -24,29 +25,34 @@ _PACKAGE = "twinreel"
 _SUPPLIED_APPLICATIONS: set[str] = set()
 
 
-def sliced_udf(
-    spark: SparkSession, function: ArrayFunction, returns: str, limit: int = SLICE_BYTES
-) -> Callable[[Column | str], Column]:
-    """A column function that gives ``function`` its strings or lists in slices of about ``limit`` bytes or elements.
+def sliced_udf(spark: SparkSession, function: ArrayFunction, returns: str) -> Callable[[Column | str], Column]:
+    """A column function that gives ``function`` its strings or lists in slices of a few megabytes.
 
-    A task's memory thus follows the longest single value, not the batch. ``function`` is broadcast, so a model that it
-    is bound to is loaded once per worker and must be of bounded size.
+    Its working memory thus follows the longest single value, not the batch. ``function`` is broadcast, so a model that
+    it is bound to is loaded once per worker and must be of bounded size. Several such functions share a worker.
     """
-    _supply_package(spark)
-    shared = spark.sparkContext.broadcast(function)
+    shared = _shared(spark, function)
 
-    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(shared.value, slices(batch, limit))
+    def over_slices(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([shared.value(part) for part in slices(batch)])
 
     return F.arrow_udf(over_slices, returns)
 
 
-def with_text_fields(docs: DataFrame, function: ArrayFunction, fields: str, limit: int = SLICE_BYTES) -> DataFrame:
-    """Add the ``fields`` of the struct that ``function`` makes of each ``text``, replacing columns of their names."""
-    result = sliced_udf(docs.sparkSession, function, fields, limit)("text")
+def with_text_fields(docs: DataFrame, function: ArrayFunction, fields: str) -> DataFrame:
+    """Add the ``fields`` of the struct that ``function`` makes of each ``text``, replacing columns of their names.
+
+    Unlike :func:`sliced_udf`, this returns each slice's result at once, which suits results larger than their texts.
+    """
+    shared = _shared(docs.sparkSession, function)
+
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(shared.value, slices(batch))
+
     # Behind a generator the function is called once, however many later filters use its fields.
-    return docs.drop(*StructType.fromDDL(fields).names).select("*", F.inline(F.array(result)))
+    result = F.inline(F.array(F.arrow_udf(over_slices, fields)("text")))
+    return docs.drop(*StructType.fromDDL(fields).names).select("*", result)
 
 
 def map_partitions(rows: DataFrame, function: PartitionFunction, schema: str) -> DataFrame:
@@ -55,6 +61,11 @@ def map_partitions(rows: DataFrame, function: PartitionFunction, schema: str) ->
     return rows.mapInArrow(lambda batches: iter(function(batches)), schema)
 
 
+def _shared(spark: SparkSession, function: ArrayFunction) -> Broadcast[ArrayFunction]:
+    _supply_package(spark)
+    return spark.sparkContext.broadcast(function)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Let executors import the package where it runs from a checkout. An archive is already among the job's files."""
     context, root = spark.sparkContext, resources.files(_PACKAGE)
