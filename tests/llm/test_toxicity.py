@@ -57,7 +57,7 @@ def test_the_same_word_scores_by_its_clause(untrained):
 def test_clauses_add_up_and_never_reach_into_the_next_text(untrained):
     verdicts = untrained.judge(pa.array(["So, you", "idiot here. Fine! A moron", "not"])).to_pylist()
     assert [[clause["text"] for clause in row["clauses"]] for row in verdicts] == [[], ["idiot here", "a moron"], []]
-    assert verdicts[1]["toxicity"] == pytest.approx(1 - math.exp(-0.01 - 2 * math.exp(PRIOR_WEIGHTS["insult"])))
+    assert verdicts[1]["toxicity"] == pytest.approx(1 - 1 / (1.01 + 2 * math.exp(PRIOR_WEIGHTS["insult"])))
 
 
 def test_odd_rows_score_the_background_and_long_texts_count_to_their_end(spark, untrained):
@@ -65,7 +65,7 @@ def test_odd_rows_score_the_background_and_long_texts_count_to_their_end(spark,
     scored = with_toxicity(with_clashing_columns(documents(spark, rows)), untrained).select("doc_id", "toxicity")
     found = scored.collect()
     assert len(found) == len(rows) and "Exchange" not in physical_plan(scored)
-    assert all(score > 0.7 if doc_id == 99 else score == -math.expm1(-0.01) for doc_id, score in found)
+    assert all(score > 0.7 if doc_id == 99 else score == 0.01 / 1.01 for doc_id, score in found)
 
 
 def test_insults_of_another_language_are_learned_but_not_the_words_of_a_copied_text(spark):

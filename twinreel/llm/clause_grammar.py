@@ -20,7 +20,7 @@ import numpy as np
 from twinreel.llm.arrays import run_sums
 
 # Each weight before training, as a logarithm: one plain insult makes a text about as likely toxic as not.
-PRIOR_WEIGHTS = {"insult": -0.3, "further_insult": 0.7, "threat": 0.0, "aimed": 1.0, "negated": -3.0, "reported": -2.0}
+PRIOR_WEIGHTS = {"insult": 0.0, "further_insult": 0.7, "threat": 0.5, "aimed": 1.5, "negated": -3.0, "reported": -2.0}
 
 _NEGATION_REACH = 4
 _THREAT_REACH = 3

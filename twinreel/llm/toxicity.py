@@ -1,8 +1,8 @@
 """Scoring texts for toxicity by the clauses that the grammar of :mod:`twinreel.llm.clause_grammar` matches.
 
-A matched clause has the severity ``exp(weight of its path)``, and a text has the score
-``1 - exp(-background - sum(severities) ** compounding)``. The background stands for what the grammar can't see. With a
-compounding of 1 the clauses are independent causes, and above it repeated abuse means more than the sum of its parts.
+A matched clause has the severity ``exp(weight of its path)``, and the odds that a text is toxic are
+``background + sum(severities) ** compounding``. The background stands for what the grammar can't see. With a compounding
+above 1, repeated abuse means more than the sum of its parts.
 """
 
 from __future__ import annotations
@@ -62,8 +62,9 @@ class ToxicityModel:
         excerpts, uses, bounds = self.matches(texts)
         severities = np.exp((uses * [self.weights[name] for name in PRIOR_WEIGHTS]).sum(axis=1))
         traits = from_values(pa.array(list(PRIOR_WEIGHTS)).take(np.nonzero(uses)[1]), bounds_of((uses > 0).sum(axis=1)))
+        odds = self.background + run_sums(severities, bounds) ** self.compounding
         return structs(
-            toxicity=-np.expm1(-self.background - run_sums(severities, bounds) ** self.compounding),
+            toxicity=odds / (1 + odds),
             clauses=from_values(structs(text=excerpts, severity=severities, traits=traits), bounds),
         )
 
@@ -105,8 +106,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``toxicity`` of the whole ``text``, from 0 to 1, and the ``clauses`` that explain it.
 
     A clause ends at ``.!?;`` or a line feed. Each matched one has its lower-cased ``text``, its ``severity`` and the
-    names of the weights on its path as ``traits``. A text without any, null and empty ones included, scores the
-    background. Each row is scored alone, whatever its id, and nothing is shuffled.
+    names of the weights on its path as ``traits``. A text without any, null and empty ones included, has the odds of
+    the background. Each row is scored alone, whatever its id, and nothing is shuffled.
     """
     return with_text_fields(docs, model.judge, _VERDICT)
 
@@ -129,7 +130,7 @@ def _fitted(summary: pa.Table) -> list[float]:
     is_toxic, n_texts = summary["toxic"].to_numpy(), summary["count"].to_numpy()
     prior = np.array([*PRIOR_WEIGHTS.values(), math.log(_PRIOR_BACKGROUND), 0.0])
 
-    def rates_and_slopes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def odds_and_slopes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         severities, (background, compounding) = n_clauses * np.exp(uses @ values[:-2]), np.exp(values[-2:])
         sums = np.where(has_clauses, run_sums(severities, bounds), 1.0)
         abuse = has_clauses * sums**compounding
@@ -138,16 +139,16 @@ def _fitted(summary: pa.Table) -> list[float]:
         return abuse + background, slopes
 
     def log_posterior(values: np.ndarray) -> float:
-        rates, _ = rates_and_slopes(values)
-        fit = n_texts @ np.where(is_toxic, np.log(-np.expm1(-rates)), -rates)
+        odds, _ = odds_and_slopes(values)
+        fit = n_texts @ (is_toxic * np.log(odds) - np.log1p(odds))
         return fit - ((values - prior) ** 2).sum() / (2 * _PRIOR_SPREAD**2)
 
     values, step = prior, np.ones_like(prior)
     while np.abs(step).max() > _TOLERANCE:
-        rates, slopes = rates_and_slopes(values)
-        clean_odds = np.exp(-rates) / -np.expm1(-rates)
-        gradient = (n_texts * np.where(is_toxic, clean_odds, -1)) @ slopes - (values - prior) / _PRIOR_SPREAD**2
-        information = slopes.T * n_texts * clean_odds @ slopes + np.eye(len(prior)) / _PRIOR_SPREAD**2
+        odds, slopes = odds_and_slopes(values)
+        chances, slopes = odds / (1 + odds), slopes / odds[:, None]
+        gradient = (n_texts * (is_toxic - chances)) @ slopes - (values - prior) / _PRIOR_SPREAD**2
+        information = slopes.T * n_texts * chances * (1 - chances) @ slopes + np.eye(len(prior)) / _PRIOR_SPREAD**2
         step = np.linalg.solve(information, gradient)
         step /= max(1.0, np.abs(step).max())
         while np.abs(step).max() > _TOLERANCE and log_posterior(values + step) <= log_posterior(values):
