@@ -51,7 +51,7 @@ def page_chunks(
     """
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     rows = pages.select(F.struct(F.col("page_id").cast("long").alias("page_id"), "url").alias("page"), payload)
-    is_shareable = F.length("payload") >= min_revisit_bytes
+    is_shareable = F.length("payload") >= min_revisit_bytes if min_revisit_bytes else F.lit(True)
     # Payloads with equal SHA-1 digests can be forged, so that digest doesn't decide what is equal.
     shareable = rows.where(is_shareable).withColumn("content", F.sha2("payload", 256))
     originals = shareable.groupBy("content").agg(F.max("page").alias("page"), F.first("payload").alias("payload"))
