@@ -21,6 +21,7 @@ from twinreel.llm.arrays import owners_of, slices, to_values
 from twinreel.llm.rows import stored
 from twinreel.llm.tasks import map_partitions
 from twinreel.operators.lookup import large_lookup_join
+from twinreel.session import partitions_for
 
 MAX_BUCKET = 1024
 
@@ -69,7 +70,8 @@ def _candidates(fingerprints: DataFrame, n_segments: int) -> DataFrame:
     values = stored(segments.groupBy("segment", "value").count(), "segment-values")
 
     wildcard = F.expr("shiftleft(1L, place)")
-    places = values.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_BITS - 1))))
+    spread = values.repartition(partitions_for(values.sparkSession, values.count() * _BITS // n_segments))
+    places = spread.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_BITS - 1))))
     places = places.where(F.getbit("segment", "place") == 1)
     variant = ["segment", "place", F.col("value").bitwiseAND(F.bitwise_not(wildcard)).alias("key")]
     zeros, ones = (places.where(F.getbit("value", "place") == bit).select(*variant) for bit in (0, 1))
