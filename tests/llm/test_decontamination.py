@@ -53,7 +53,7 @@ def test_random_texts_with_many_ties_and_overlaps(spark, alphabet, shortest, wid
 def test_odd_rows_and_items(spark):
     items = [(1, prose(1, 20).upper()), (1, prose(1, 20)), (None, prose(3, 13)), (2, None), (3, "?"), (4, "two, words")]
     items += [(5, prose(4_009, 100)), (6, "école"), (7, "İ ß")]
-    docs, benchmark = (with_clashing_columns(rows) for rows in (documents(spark, ODD_DOCUMENTS), frame(spark, items, ITEMS)))
+    docs, benchmark = map(with_clashing_columns, (documents(spark, ODD_DOCUMENTS), frame(spark, items, ITEMS)))
     assert_same_rows(contamination(docs, benchmark), all_windows_compared(ODD_DOCUMENTS, items))
 
 

@@ -50,7 +50,7 @@ def test_texts_share_the_first_signature_exactly_if_they_share_their_lexicon_ter
 
 def test_likeness_falls_with_the_share_of_changed_words(spark, lexicon):
     def mean_likeness(n_changed: int) -> float:
-        edited = [" ".join(text.split()[n_changed:] + TEXTS[-1 - n].split()[:n_changed]) for n, text in enumerate(TEXTS)]
+        edited = [" ".join(a.split()[n_changed:] + b.split()[:n_changed]) for a, b in zip(TEXTS, reversed(TEXTS))]
         return sum(likenesses(spark, lexicon, zip(TEXTS, edited))) / len(TEXTS)
 
     same, slightly, half, wholly = map(mean_likeness, (0, 2, 100, 200))

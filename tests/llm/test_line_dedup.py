@@ -63,7 +63,7 @@ def test_replacing_the_text_leaves_all_other_columns(spark):
 
 def test_no_step_runs_python(spark, monkeypatch):
     plans, stored = [], line_dedup.stored
-    monkeypatch.setattr(line_dedup, "stored", lambda rows, name: plans.append(physical_plan(rows)) or stored(rows, name))
+    monkeypatch.setattr(line_dedup, "stored", lambda *args: plans.append(physical_plan(args[0])) or stored(*args))
     plans.append(physical_plan(drop_shared_lines(documents(spark, SHARING))))
     assert len(plans) == 4 and not any(word in plan for plan in plans for word in ("Python", "Arrow", "Pandas"))
 

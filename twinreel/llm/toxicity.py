@@ -1,8 +1,8 @@
 """Scoring texts for toxicity by the clauses that the grammar of :mod:`twinreel.llm.clause_grammar` matches.
 
 A matched clause has the severity ``exp(weight of its path)``, and the odds that a text is toxic are
-``background + sum(severities) ** compounding``. The background stands for what the grammar can't see. With a compounding
-above 1, repeated abuse means more than the sum of its parts.
+``background + sum(severities) ** compounding``. The background stands for what the grammar can't see. With a
+compounding above 1, repeated abuse means more than the sum of its parts.
 """
 
 from __future__ import annotations
