@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, frame, rows_of
 from tests.synthetic import HEADER
+from twinreel import session
 from twinreel.operators import codec
 from twinreel.schemas import EVENT_COLUMNS, EVENT_SCHEMA, LINE_SCHEMA, STREAM_EVENT_SCHEMA
 from twinreel.sources.csv_files import append_event_files, fingerprint_files, read_event_files, restore_files
@@ -92,10 +93,29 @@ def test_a_line_with_only_a_tab_is_an_event_in_a_restored_file(spark, tmp_path):
     assert_same_rows(read_event_files(spark, str(tmp_path)).select(*EVENT_COLUMNS), [NOTHING] * 2)
 
 
-@pytest.mark.xfail(strict=True, reason="Spark's CSV reader takes a line of control characters for a blank one")
-def test_a_line_with_only_a_tab_is_an_event_in_a_file(spark, tmp_path):
-    (tmp_path / "events.csv").write_text(f"{HEADER}\n\t\n")
-    assert_same_rows(read_event_files(spark, str(tmp_path)).select(*EVENT_COLUMNS), [NOTHING])
+@pytest.mark.parametrize(
+    ("line", "event"),
+    [
+        pytest.param(b"\t\t", NOTHING, id="tabs"),
+        pytest.param(f"1,2,wa\rtch,5,{TIME}".encode(), (1, 2, "wa\rtch", 5.0, NOON), id="a bare carriage return"),
+        pytest.param(f"1,2,rate,5,{TIME}".encode() + b"," * 300_000, (1, 2, "rate", 5.0, NOON), id="very many fields"),
+        # Deliberately corrupted for the test.
+        pytest.param(b"1,2,r\xe9te,5", (1, 2, "r\ufffdte", 5.0, None), id="not UTF-8"),
+    ],
+)
+def test_any_line_of_a_file_is_one_event(spark, tmp_path, line, event):
+    (tmp_path / "events.csv").write_bytes(HEADER.encode() + b"\n" + line + b"\n")
+    assert_same_rows(read_event_files(spark, str(tmp_path)).select(*EVENT_COLUMNS), [event])
+
+
+@pytest.mark.parametrize("split_bytes", ["100", "1m"])
+def test_only_the_first_line_is_a_header_however_files_are_split_or_packed(spark, tmp_path, split_bytes):
+    for number, header in enumerate([HEADER, "", "7,7,rate"] * 4):
+        (tmp_path / f"{number}.csv").write_text("\n".join([header, *[f"1,2,rate,5,{TIME}", HEADER] * 5]))
+    packing = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"}
+    with session.settings(spark, packing):
+        events = read_event_files(spark, str(tmp_path))
+    assert_same_rows(events.groupBy("event_type").count(), [("rate", 60), ("event_type", 60)])
 
 
 def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):

@@ -13,10 +13,9 @@ from twinreel.operators.codec import validate_csv_lines
 from twinreel.operators.fitting import split_by_reason
 from twinreel.schemas import EVENT_SCHEMA
 from twinreel.session import side_by_side
-from twinreel.sources.csv_files import FILE_LISTING_SCHEMA, literal_path, read_event_files
+from twinreel.sources.csv_files import FILE_LISTING_SCHEMA, literal_path, reading_event_files
 from twinreel.storage.folders import Folder
 from twinreel.storage.tables import AppendTable
-from twinreel.storage.workspace import cached
 from twinreel.streaming.runner import for_each_batch
 
 
@@ -53,7 +52,7 @@ class FileLoader:
         paths = [literal_path(file.path) for file in files.collect()]
         if not paths:
             return
-        with cached(read_event_files(self.spark, paths)) as events:
+        with reading_event_files(self.spark, paths) as events:
             self.events.append(drop_without_ids(events), write_id)
             counts = events.groupBy("source_file").agg(F.count("*").alias("rows_read"))
             loaded = files.join(counts, "source_file", "left").fillna(0, ["rows_read"])

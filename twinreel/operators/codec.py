@@ -54,20 +54,24 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     return _read_messages(messages).select(*messages.columns, *EVENT_COLUMNS, reason.alias("reason"))
 
 
+def with_csv_event(lines: DataFrame) -> DataFrame:
+    """Add the five event columns read from ``line_text``."""
+    return _read_lines(lines).select(*lines.columns, *EVENT_COLUMNS)
+
+
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Add the five event columns read from ``line_text``, leaving out each file's header and its blank lines."""
-    return _read_lines(lines).select(*lines.columns, *EVENT_COLUMNS)
+    return with_csv_event(_event_lines(lines))
 
 
 def validate_csv_lines(lines: DataFrame) -> DataFrame:
     """Parse CSV lines and add ``reason``: the first thing wrong with the line, or null for a good one."""
-    return _read_lines(lines).select(*lines.columns, *EVENT_COLUMNS, _first_fault().alias("reason"))
+    return _read_lines(_event_lines(lines)).select(*lines.columns, *EVENT_COLUMNS, _first_fault().alias("reason"))
 
 
-def type_csv_fields(rows: DataFrame) -> DataFrame:
-    """Convert the five event columns from the text that the CSV reader delivers to their types."""
-    others = [name for name in rows.columns if name not in EVENT_COLUMNS]
-    return rows.select(*others, _evaluated_once({name: read(F.col(name)) for name, read in _CSV_READERS.items()}))
+def is_blank_line() -> Column:
+    """Whether ``line_text`` has nothing but spaces."""
+    return F.trim("line_text") == ""
 
 
 def encode_message() -> Column:
@@ -97,11 +101,14 @@ def _read_messages(messages: DataFrame) -> DataFrame:
     return _with_event(messages.withColumn("fields", _split(text)), _MESSAGE_READERS)
 
 
+def _event_lines(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("line_no") != 1) & ~is_blank_line())
+
+
 def _read_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
-    event_lines = lines.where((F.col("line_no") != 1) & (F.trim(line) != ""))
-    split = event_lines.withColumn("fields", F.when(line.contains('"'), with_quotes).otherwise(_split(line)))
+    split = lines.withColumn("fields", F.when(line.contains('"'), with_quotes).otherwise(_split(line)))
     return _with_event(split, _CSV_READERS, _unquote)
 
 

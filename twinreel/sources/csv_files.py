@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,32 +12,35 @@ from pyspark.sql import functions as F
 from twinreel.functions.clock import format_time
 from twinreel.functions.events import finite
 from twinreel.functions.text import empty_to_null
-from twinreel.operators.codec import type_csv_fields
+from twinreel.operators.codec import is_blank_line, with_csv_event
+from twinreel.operators.lookup import lookup_join
 from twinreel.schemas import EVENT_COLUMNS
 from twinreel.session import rows_per_piece
+from twinreel.storage.workspace import staged, staged_briefly
 
 # The header line's column names.
 HEADER = ("user_id", "movie_id", "event_type", "event_payload", "timestamp")
 FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_COLUMNS)
 # A quote inside a quoted field is doubled; no other character is special.
 _DIALECT = {"sep": ",", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
-# A line with more fields than this fails the read whatever the mode. Spark's default is 20,480.
-_MAX_FIELDS = 1 << 18
+_CRLF = "\r\n"
 
 
 def read_event_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The typed events of CSV files, folders or patterns, each with its ``source_file``.
 
-    The first line of a file is its header, and blank lines are skipped. Fields are read as text and converted one by
-    one, so a bad field becomes null and the rest of its line stays.
+    A line ends at LF or CRLF. The first line of a file is its header, lines of nothing but spaces are skipped, and
+    every other line is one event, whatever it holds. The files are read and parsed once, into the shared folder.
     """
-    reader = spark.read.schema(_TEXT_SCHEMA).options(
-        header=True, mode="PERMISSIVE", maxColumns=_MAX_FIELDS, recursiveFileLookup=True, **_DIALECT
-    )
-    text = reader.csv(paths if isinstance(paths, str) else list(paths))
-    return type_csv_fields(text.select(F.col("_metadata.file_path").alias("source_file"), "*"))
+    return _events(spark, paths, staged)
+
+
+@contextmanager
+def reading_event_files(spark: SparkSession, paths: str | Sequence[str]) -> Iterator[DataFrame]:
+    """Like :func:`read_event_files`, for events that are needed only during a block. Nothing stays behind."""
+    with ExitStack() as stack:
+        yield _events(spark, paths, lambda rows, purpose: stack.enter_context(staged_briefly(rows, purpose)))
 
 
 def append_event_files(events: DataFrame, path: str) -> None:
@@ -59,17 +63,15 @@ def restore_files(lines: DataFrame, path: str, lines_per_part: int | None = None
     """Add recorded files to a folder, one sub-folder ``file_id=N`` for each.
 
     A long file is written by several tasks as parts of ``lines_per_part`` lines, by default half a task's share of
-    all lines. Every part starts with the standard header, which takes the place of the file's own first line.
+    all lines. The first part has the file's own header, and every other one the standard header.
     """
     lines_per_part = lines_per_part or rows_per_piece(lines.sparkSession, lines.count())
-    header = ",".join(HEADER)
     parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
     opens_part = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_no")) == 1
-    line = _unmistakable(F.col("line_text"))
-    text = F.when(F.col("line_no") == 1, header).when(opens_part, F.concat(F.lit(f"{header}\n"), line)).otherwise(line)
-    ordered = parts.withColumn("text", text).sortWithinPartitions("file_id", "part", "line_no")
-    writer = ordered.select("file_id", "part", "text").write.mode("append").option("maxRecordsPerFile", 0)
-    writer.partitionBy("file_id", "part").text(path)
+    header = F.when(opens_part & (F.col("line_no") != 1), ",".join(HEADER))
+    ordered = parts.withColumn("text", F.concat_ws(_CRLF, header, "line_text"))
+    ordered = ordered.sortWithinPartitions("file_id", "part", "line_no").select("file_id", "part", "text")
+    ordered.write.mode("append").options(maxRecordsPerFile=0, lineSep=_CRLF).partitionBy("file_id", "part").text(path)
 
 
 def restored_file_id(source_file: Column) -> Column:
@@ -89,6 +91,21 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _unmistakable(line: Column) -> Column:
-    """Spark's reader takes a line of tabs for a blank one. With an empty field after them, it reads the same event."""
-    return F.when(line.rlike(r"\A *+[\x00-\x1f][\x00-\x20]*+\z"), F.concat(line, F.lit(","))).otherwise(line)
+def _events(spark: SparkSession, paths: str | Sequence[str], store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Spark's CSV reader splits at a bare CR, skips lines of tabs and fails on very many fields, so lines come as text.
+
+    Text has no line numbers. Each line gets an id that rises within its task, and once those are stored, a file's
+    header is the line with the lowest id in the file's first block.
+    """
+    reader = spark.read.schema("value string").options(recursiveFileLookup=True, lineSep="\n")
+    line = F.make_valid_utf8("value")
+    without_return = F.when(F.col("value").endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    lines = reader.text(paths if isinstance(paths, str) else list(paths)).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("line_id"),
+        without_return.alias("line_text"),
+    )
+    parsed = store(with_csv_event(lines).withColumn("is_blank", is_blank_line()).drop("line_text"), "csv-lines")
+    headers = store(parsed.groupBy("source_file").agg(F.min("line_id").alias("line_id")).select("line_id"), "headers")
+    events = lookup_join(parsed.where(~F.col("is_blank")), headers, ["line_id"], "anti")
+    return events.select("source_file", *EVENT_COLUMNS)
