@@ -17,7 +17,9 @@ from twinreel.sources.topic import SEGMENT_MESSAGES, FolderTopic, KafkaTopic, To
 from twinreel.storage.stores import DatabaseStore, FolderStore, TableStore
 
 TRIGGER_SECONDS = 10
+INTAKE_LIMIT = 20
 WATERMARK_SECONDS = 20
+JOIN_SALTS = 4
 
 
 class ConfigError(ValueError):
@@ -30,6 +32,8 @@ class StoreOptions:
 
     ``password_env`` names the environment variable that holds the database password, so that no file does.
     ``tables`` gives tables other names, and ``columns`` does so per table for the columns of an existing database.
+    The catalog is read in ``slices`` by ``slice_column``, by default its id. ``direct`` appends to a database from the
+    tasks, without the staging table that makes a write take effect exactly once.
     """
 
     path: str | None = None
@@ -37,6 +41,8 @@ class StoreOptions:
     user: str | None = None
     password_env: str | None = None
     slices: int = 4
+    slice_column: str | None = None
+    direct: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
     tables: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
@@ -46,6 +52,8 @@ class StoreOptions:
             raise ConfigError("store needs either a path or a url")
         if self.slices < 1:
             raise ConfigError("store.slices must be at least 1")
+        if self.slice_column not in (None, "movie_id", "movie_year"):
+            raise ConfigError("store.slice_column must be a whole-number column of the catalog")
         if self.columns and self.url is None:
             raise ConfigError("store.columns applies to databases only")
         if unknown := {*self.tables, *self.columns} - {table.name for table in (MOVIES, *RESULT_TABLES)}:
@@ -54,8 +62,8 @@ class StoreOptions:
     def open(self, spark: SparkSession) -> TableStore:
         """The store that these options describe."""
         if self.path is not None:
-            return FolderStore(spark, self.path, self.tables)
-        return DatabaseStore(self.database(spark), self.tables, self.columns)
+            return FolderStore(spark, self.path, self.tables, self.slice_column, self.slices)
+        return DatabaseStore(self.database(spark), self.tables, self.columns, self.slice_column, self.direct)
 
     def database(self, spark: SparkSession) -> Database:
         """The database at ``url``."""
@@ -114,7 +122,8 @@ class StreamOptions:
 
     Each of its queries keeps its position and state in a sub-folder of ``checkpoint``. The job takes at most
     ``intake_limit`` messages every ``trigger_seconds``; with ``until_caught_up`` it works through the messages that
-    are there without pausing, and ends.
+    are there and ends, without pausing unless it is to ``keep_pace``. A join of two streams spreads a key over
+    ``join_salts`` tasks; like the number of partitions, that is fixed once a checkpoint exists.
 
     One event dated in the future moves a watermark there, and all events after it are late. With
     ``max_clock_ahead_seconds``, an event dated more than that after its arrival counts as having no time.
@@ -125,13 +134,17 @@ class StreamOptions:
     intake_limit: int | None = None
     watermark_seconds: int = WATERMARK_SECONDS
     until_caught_up: bool = False
+    keep_pace: bool = False
     max_clock_ahead_seconds: int | None = None
+    join_salts: int = JOIN_SALTS
 
     def __post_init__(self) -> None:
         if min(self.trigger_seconds, self.watermark_seconds, self.max_clock_ahead_seconds or 0) < 0:
             raise ConfigError("no number of seconds in stream can be negative")
         if self.intake_limit is not None and self.intake_limit < 1:
             raise ConfigError("stream.intake_limit must be at least 1")
+        if self.join_salts < 1:
+            raise ConfigError("stream.join_salts must be at least 1")
 
 
 @dataclass(frozen=True)

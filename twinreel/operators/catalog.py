@@ -15,12 +15,12 @@ from twinreel.operators.fitting import misfit, split_by_reason
 from twinreel.operators.lookup import lookup_join
 from twinreel.operators.ordered import Order, SlicedOrder, as_of_join, in_order
 from twinreel.operators.ranking import latest_per_group
-from twinreel.schemas import MOVIE_DETAILS, MOVIE_VALUES, MOVIES
+from twinreel.schemas import MOVIE_DETAILS, MOVIE_VALUES, MOVIES, TableSpec
 
 
-def check_changes(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def check_changes(feed: DataFrame, catalog: TableSpec = MOVIES) -> tuple[DataFrame, DataFrame]:
     """The changes that the catalog can store, and the others with a ``reason``."""
-    reason = F.when(F.col("movie_id").isNull(), "missing_id").otherwise(misfit(MOVIES))
+    reason = F.when(F.col("movie_id").isNull(), "missing_id").otherwise(misfit(catalog))
     return split_by_reason(feed.withColumn("reason", reason))
 
 

@@ -21,6 +21,7 @@ LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 MOVIE_DETAILS_SCHEMA = "movie_name string, movie_year int, movie_score float"
 MOVIE_SCHEMA = f"movie_id bigint, {MOVIE_DETAILS_SCHEMA}, movie_language string"
 FEED_SCHEMA = f"change_id bigint, {MOVIE_SCHEMA}, withdrawn boolean, changed_at timestamp_ntz"
+ERASURE_SCHEMA = "request_id bigint, user_id bigint, requested_at timestamp_ntz"
 
 _VARCHAR = re.compile(r"varchar\((\d+)\)")
 
@@ -32,6 +33,10 @@ class TableSpec:
     name: str
     columns: Mapping[str, str]
 
+    def with_columns(self, **kinds: str) -> TableSpec:
+        """The table with other types for some columns, or with more columns."""
+        return TableSpec(self.name, {**self.columns, **kinds})
+
     @property
     def declaration(self) -> str:
         """The columns as in a ``CREATE TABLE`` statement."""
@@ -51,7 +56,7 @@ class TableSpec:
     @property
     def payloads(self) -> list[str]:
         """The columns that store a payload or a mean as a whole number."""
-        return [name for name, kind in self.columns.items() if name.endswith("_payload") and kind == "int"]
+        return [name for name, kind in self.columns.items() if name.endswith("_payload") and kind.endswith("int")]
 
     @property
     def rejects(self) -> TableSpec:

@@ -1,4 +1,4 @@
-"""A recorded data set: one folder with the service's five Parquet tables."""
+"""A recorded data set: one folder with the service's six Parquet tables."""
 
 from __future__ import annotations
 
@@ -42,6 +42,10 @@ class Dataset:
         """The delivered changes to the catalog."""
         return self._read("movie_feed", schemas.FEED_SCHEMA)
 
+    def erasures(self) -> DataFrame:
+        """The requests of users who asked to be forgotten."""
+        return self._read("erasure_requests", schemas.ERASURE_SCHEMA)
+
     def _location(self, table: str) -> str:
         return f"{self.path}/{table}.parquet"
 

@@ -64,6 +64,21 @@ class Folder:
         with closing(self._files.create(self._hadoop_path(self.child(name)), False)) as note:
             note.write(content.encode() if isinstance(content, str) else content)
 
+    def read_note(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._files.open(self._hadoop_path(self.child(name)))) as note:
+            return bytes(note.readAllBytes()).decode()
+
+    def pinned(self, name: str, number: int) -> int:
+        """The number that was first given under this name, for a setting that the stored data depends on."""
+        if not self.exists(name):
+            self.write_note(name, str(number))
+        return int(self.read_note(name))
+
+    def size(self, name: str) -> int:
+        """The bytes in all files of a child."""
+        return self._files.getContentSummary(self._hadoop_path(self.child(name))).getLength()
+
     def new_name(self, purpose: str) -> str:
         """A random name for a child of this object's own."""
         name = f"{purpose}-{uuid.uuid4().hex}"
@@ -85,10 +100,10 @@ class Folder:
         self._own.add(name)
 
     def withdraw(self, name: str) -> None:
-        """Remove a child that this object has made. Anything else is left alone."""
-        if name in self._own:
+        """Remove a child that this object has made, or a part ``child/part`` of one. Anything else is left alone."""
+        if name.partition("/")[0] in self._own:
             self._files.delete(self._hadoop_path(self.child(name)), True)
-            self._own.remove(name)
+            self._own.discard(name)
 
     def stamp(self, name: str, epoch_millis: int) -> None:
         """Set a file's modification time, by which a file stream orders its input."""

@@ -1,13 +1,16 @@
 """Parquet tables that a job can write to again after a crash.
 
 Every write is an ordinary ``DataFrameWriter`` call into a new sub-folder, which one rename makes visible. Nothing is
-overwritten, so a failed job leaves the table as it was. A table has one writer at a time.
+overwritten, so a failed job leaves the table as it was. A table has one writer at a time, which removes only folders
+that it has written itself. A read that overlaps such a removal fails and has to be repeated.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
-from urllib.parse import quote
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +20,20 @@ from twinreel.storage.folders import Folder
 
 # Readers of a keyed table that is compacted at this many versions never merge more.
 COMPACT_AT_VERSIONS = 30
+# So many folders of a stream become one, unless they are large enough already.
+MERGE_AT_FOLDERS = 10
+_MAX_MERGE_BYTES = 1 << 30
+_TRIGGERS = re.compile(r"write_id=(.+)\.trigger-(\d+)(?:-(\d+))?")
+
+
+def trigger_id(stream: str, trigger_no: int) -> str:
+    """The write id of a stream's trigger."""
+    return f"{stream}.trigger-{trigger_no}"
+
+
+def trigger_no_of(write_id: str) -> int:
+    """The inverse of :func:`trigger_id`."""
+    return int(write_id.rpartition("-")[2])
 
 
 def conformed(rows: DataFrame, schema: StructType | str) -> DataFrame:
@@ -55,12 +72,15 @@ class _ParquetTable:
         self.cluster_by = F.lit(0) if cluster_by is None else cluster_by
 
     def _publish(self, name: str, rows: DataFrame) -> None:
+        self.folder.publish(name, lambda path: self._write(rows, path))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
         rows = conformed(rows, self.schema)
         if self.partition_by:
             # Few files per partition, but a large partition is still written by several tasks.
             clustered = rows.withColumn("cluster", self.cluster_by)
             rows = clustered.hint("rebalance", *self.partition_by, "cluster").drop("cluster")
-        self.folder.publish(name, rows.write.partitionBy(*self.partition_by).parquet)
+        rows.write.partitionBy(*self.partition_by).parquet(path)
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         """The rows under the named children, with a column for each ``name=value`` level of their paths."""
@@ -77,27 +97,91 @@ class _ParquetTable:
         return int(names[-1].removeprefix("version=")[:10]) if names else 0
 
 
+class _Triggers(NamedTuple):
+    """The triggers of one stream whose rows are in one folder."""
+
+    stream: str
+    first: int
+    last: int
+
+    @classmethod
+    def of(cls, name: str) -> _Triggers | None:
+        match = _TRIGGERS.fullmatch(name)
+        return match and cls(match[1], int(match[2]), int(match[3] or match[2]))
+
+    def include(self, other: _Triggers) -> bool:
+        return self.stream == other.stream and self.first <= other.first and other.last <= self.last
+
+
 class AppendTable(_ParquetTable):
-    """A table that grows by named writes, each of which takes effect once. ``spark.read.parquet`` can read it."""
+    """A table that grows by named writes, each of which takes effect once.
+
+    A stream's writes are merged as it goes, ten folders into one and ten of those again, so that the number of folders
+    follows the table's size and not its age. A merged folder is named after its range of triggers. Any Parquet reader
+    can read the table, except after a crash in the middle of a merge, whose :meth:`leftovers` it would count twice.
+    """
+
+    def __init__(self, *args, **kwargs):
+        super().__init__(*args, **kwargs)
+        # The folders that this object may still merge, oldest first, each with the merges that led to it.
+        self._mergeable: list[tuple[str, int]] = []
 
     def holds(self, write_id: str) -> bool:
         """Whether the write has taken effect."""
-        return self.folder.exists(self._name(write_id))
+        name = self._name(write_id)
+        return self.folder.exists(name) or name in _merged([name, *self.folder.names()])
 
     def append(self, rows: DataFrame, write_id: str) -> None:
         """Add the rows, unless a write with this id already did."""
         if not self.holds(write_id):
             self._publish(self._name(write_id), rows)
+            self._merge_after(self._name(write_id))
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan([""] if self.folder.exists() else []).select(*self.schema.names)
+        names = self.folder.names()
+        return self._scan(sorted({*names} - _merged(names))).select(*self.schema.names)
+
+    def leftovers(self) -> list[str]:
+        """The folders whose rows are in a merged one too. They may be removed at any time."""
+        return sorted(map(self.folder.child, _merged(self.folder.names())))
+
+    def _merge_after(self, name: str, level: int = 0) -> None:
+        newest = _Triggers.of(name)
+        if newest is None:
+            return
+        self._mergeable = [entry for entry in self._mergeable if _Triggers.of(entry[0]).stream == newest.stream]
+        self._mergeable.append((name, level))
+        peers = [other for other, its_level in self._mergeable if its_level == level]
+        if len(peers) < MERGE_AT_FOLDERS:
+            return
+        if sum(map(self.folder.size, peers)) > _MAX_MERGE_BYTES:
+            self._mergeable.clear()
+            return
+        merged = f"write_id={trigger_id(newest.stream, _Triggers.of(peers[0]).first)}-{newest.last}"
+        self._publish(merged, self._scan(peers).hint("rebalance"))
+        del self._mergeable[-len(peers) :]
+        for other in peers:
+            self.folder.withdraw(other)
+        self._merge_after(merged, level + 1)
 
     @staticmethod
     def _name(write_id: str) -> str:
         return f"write_id={quote(write_id, safe='')}"
 
 
+def _merged(names: Iterable[str]) -> set[str]:
+    """The names whose triggers another one includes."""
+    ranges = {name: triggers for name in names if (triggers := _Triggers.of(name))}
+    found, widest = set(), None
+    for name in sorted(ranges, key=lambda name: (ranges[name].stream, ranges[name].first, -ranges[name].last)):
+        if widest and widest.include(ranges[name]):
+            found.add(name)
+        else:
+            widest = ranges[name]
+    return found
+
+
 class SnapshotTable(_ParquetTable):
     """A table that is replaced whole. Its versions are numbered from 1."""
 
@@ -105,14 +189,27 @@ class SnapshotTable(_ParquetTable):
         """The number of the current version, 0 before the first."""
         return self._newest_version()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the next version. They may be computed from the current one."""
-        self._publish(self._next_version(), rows)
+    def label(self) -> str:
+        """What was noted with the current version."""
+        return unquote("".join(self.folder.names()[-1:]).partition("+")[2])
+
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Make the rows the next version, and note ``label`` in the same step. They may come from the current one."""
+        self._publish(self._next_version(label and f"+{quote(label, safe='')}"), rows)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the current one."""
-        names = self.folder.names()[-1:] if version is None else [f"version={version:010d}"]
-        return self._scan(names).select(*self.schema.names)
+        names = self.folder.names()
+        if version is not None:
+            wanted = f"version={version:010d}"
+            names = [name for name in names if name.startswith(wanted)] or [wanted]
+        return self._scan(names[-1:]).select(*self.schema.names)
+
+    def prune(self) -> list[str]:
+        """Remove the earlier versions that this object wrote, and return the folders of the other earlier ones."""
+        for name in self.folder.names()[:-1]:
+            self.folder.withdraw(name)
+        return [self.folder.child(name) for name in self.folder.names()[:-1]]
 
 
 class PartitionedTable(_ParquetTable):
@@ -121,16 +218,43 @@ class PartitionedTable(_ParquetTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_column: str):
         super().__init__(spark, path, schema, [partition_column])
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has values for and keep all others."""
-        self._publish(self._next_version(), rows)
+    def version(self) -> int:
+        """The number of the last write, 0 before the first."""
+        return self._newest_version()
+
+    def replace_partitions(self, rows: DataFrame, including: Iterable[object] = ()) -> None:
+        """Replace the partitions that ``rows`` has values for, and those in ``including`` even if it has none."""
+
+        def write(path: str) -> None:
+            self._write(rows, path)
+            for part in self._parts(including):
+                Folder(self.spark, f"{path}/{part}").create()
+
+        self.folder.publish(self._next_version(), write)
+        self.prune()
 
     def read(self, only: Iterable[object] | None = None) -> DataFrame:
         """The newest version of every partition, or of those for the dates or numbers in ``only``."""
-        newest = {part: version for version in self.folder.names() for part in self.folder.names(version)}
-        wanted = newest.keys() if only is None else newest.keys() & {f"{self.partition_by[0]}={key}" for key in only}
+        newest = dict(self._copies())
+        wanted = newest.keys() if only is None else newest.keys() & self._parts(only)
         return self._scan([f"{newest[part]}/{part}" for part in sorted(wanted)]).select(*self.schema.names)
 
+    def prune(self) -> list[str]:
+        """Remove the replaced partitions that this object wrote, and return the folders of the other replaced ones."""
+        copies, own = self._copies(), self.folder.own_names
+        newest = dict(copies)
+        replaced = [(version, f"{version}/{part}") for part, version in copies if version != newest[part]]
+        for version, path in replaced:
+            self.folder.withdraw(path if version in newest.values() else version)
+        return [self.folder.child(path) for version, path in replaced if version not in own]
+
+    def _copies(self) -> list[tuple[str, str]]:
+        """Each stored partition with its version, oldest first."""
+        return [(part, version) for version in self.folder.names() for part in self.folder.names(version)]
+
+    def _parts(self, keys: Iterable[object]) -> set[str]:
+        return {f"{self.partition_by[0]}={key}" for key in keys}
+
 
 class KeyedTable(_ParquetTable):
     """A table with one row per key, changed by upserts.

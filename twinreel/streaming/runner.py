@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from twinreel.config import StreamOptions
 from twinreel.session import settings, unset_among
 from twinreel.storage.folders import Folder
+from twinreel.storage.tables import trigger_id
 from twinreel.storage.workspace import cached
 
 BatchWriter = Callable[[DataFrame, str], None]
@@ -49,7 +50,7 @@ def append_to_folder(
 def for_each_batch(
     rows: DataFrame, write: BatchWriter, name: str, options: StreamOptions, mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``write(batch, write_id)`` for every trigger.
+    """Call ``write(batch, write_id)`` for every trigger. Triggers are numbered from 1.
 
     After a crash a batch may be offered again, under the same write id. The id includes that of the checkpoint, so
     a stream that starts afresh isn't mistaken for a repeat.
@@ -57,7 +58,7 @@ def for_each_batch(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{query_id}-{batch_id}")
+        write(batch, trigger_id(query_id, batch_id + 1))
 
     return _start(rows, rows.writeStream.outputMode(mode).foreachBatch(write_batch), name, options)
 
@@ -93,12 +94,16 @@ def run_together(queries: Iterable[StreamingQuery], options: StreamOptions) -> N
     goes_on = any if options.until_caught_up else all
     with ExitStack() as stack:
         started = [stack.enter_context(running(query)) for query in queries]
+        if options.until_caught_up and options.keep_pace:
+            for query in started:
+                query.processAllAvailable()
+            return
         while goes_on([not query.awaitTermination(_POLL_SECONDS) for query in started]):
             pass
 
 
 def _start(rows: DataFrame, writer: DataStreamWriter, name: str, options: StreamOptions) -> StreamingQuery:
-    if options.until_caught_up:
+    if options.until_caught_up and not options.keep_pace:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{options.trigger_seconds} seconds")
