@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests import synthetic
 from twinreel.config import StreamOptions
+from twinreel.operators.skew import MIN_CROWDED_ROWS
 from twinreel.sources.database import Database, embedded_url
 from twinreel.sources.topic import FolderTopic
 from twinreel.storage.stores import DatabaseStore, FolderStore, TableStore
@@ -18,12 +19,16 @@ from twinreel.storage.stores import DatabaseStore, FolderStore, TableStore
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session whose zone skips an hour on 2024-03-31, so that any dependence on the zone shows."""
+    """A session whose zone skips an hour on 2024-03-31, so that any dependence on the zone shows.
+
+    Groups count as crowded by their share alone, so that small tables take the paths of large ones.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .appName("twinreel-tests")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
+        .config(MIN_CROWDED_ROWS, "0")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -39,6 +44,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def recorded() -> str:
     """A recorded data set that is large enough for the models to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the data sets sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, sql_frame, table_of
+from tests.support import assert_same_rows, physical_plan, rows_of, sql_frame, table_of
 from twinreel.models import queries as models
+from twinreel.plans import quality
 from twinreel.plans import queries as plans
 from twinreel.streaming import queries as streaming
 
@@ -79,6 +79,15 @@ def test_hot_keys(spark, data):
         assert set(hot.n_total) == {len(ids)}
 
 
+def test_the_sketches_of_many_splits_are_merged_by_several_tasks(spark):
+    ids = spark.range(0, 90_000, numPartitions=24)
+    events = ids.selectExpr("if(id % 3 = 0, -7, id) AS user_id", "nullif(id % 4, 0) AS movie_id")
+    found, plan = quality.hot_keys(events), physical_plan(quality.hot_keys(events))
+    assert "SinglePartition" not in plan and plan.count("Range (") == 1 and plan.count("Exchange") == 2
+    exact = [("user", -7, 30_000, 90_000), *[("movie", movie, 22_500, 67_500) for movie in (1, 2, 3)]]
+    assert_same_rows(found.withColumn("approx_events", F.round("approx_events", -2)), exact)
+
+
 def test_similar_users(spark, data):
     exact = """
         -- uses: viewers
@@ -87,9 +96,7 @@ def test_similar_users(spark, data):
         FROM sized a JOIN sized b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
         GROUP BY a.user_id, b.user_id, a.n, b.n HAVING similarity >= 0.5"""
     truth = set(sql_frame(data, exact).itertuples(index=False, name=None))
-    found = rows_of(plans.approx_similar_users(spark, data))
-    assert truth and len(found) == len(set(found)) and set(found) <= truth
-    assert len(truth) - len(found) <= math.ceil(0.1 * len(truth))
+    assert truth and rows_of(plans.approx_similar_users(spark, data)) == rows_of(truth)
 
 
 def test_pagerank_is_the_walk_s_fixed_point(spark, data):

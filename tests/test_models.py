@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 import numpy as np
@@ -9,9 +10,10 @@ import pandas as pd
 import pytest
 
 from tests import synthetic
-from tests.support import assert_same_rows, frame, rows_of, run_sql, send, sql_frame, table_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql, send, sql_frame, table_of
 from twinreel.functions.events import happened_before
 from twinreel.models import queries as models
+from twinreel.models import tastes
 from twinreel.models.embeddings import embed_movies
 from twinreel.models.online import OnlineRecommender
 from twinreel.models.segments import segment_users
@@ -234,6 +236,14 @@ def test_equal_users_share_a_segment(spark):
     assert segment_users(frame(spark, events, EVENT_SCHEMA)).select("segment").distinct().count() == 1
 
 
+def test_every_watched_movie_has_a_vector(spark):
+    events = [(1, movie, "watch", 50, datetime(2024, 1, movie)) for movie in (1, 2, 3)]
+    events += [(2, 4, "watch", 50, datetime(2024, 1, 1)), (1, 5, "watch", 50, None), (1, 6, "rate", 5, None)]
+    movies = table_of(embed_movies(frame(spark, events, EVENT_SCHEMA)).orderBy("movie_id"))
+    assert list(zip(movies.n_steps, movies.is_fallback)) == [(1, False), (2, False), (1, False), (0, True), (0, True)]
+    np.testing.assert_allclose(np.linalg.norm(np.stack(movies.embedding), axis=1), 1, rtol=1e-5)
+
+
 def test_embeddings_tell_later_steps_from_chance(spark, recorded):
     history, is_early = Dataset(spark, recorded).history(), happened_before(date(2024, 3, 18))
     movies = table_of(embed_movies(history.where(is_early))).set_index("movie_id", verify_integrity=True)
@@ -257,22 +267,49 @@ def test_online_lists_follow_the_stream_and_the_newest_model(spark, tmp_path, to
 
     movies = frame(spark, [(movie, None, None, None, None) for movie in range(1, 7)], MOVIE_SCHEMA)
     online = OnlineRecommender(spark, str(tmp_path / "online"), movies)
-    online.start_from(frame(spark, watched(range(3), 1, 2) + watched(range(10, 19), 3), EVENT_SCHEMA))
+    history = watched(range(3), 1, 2) + watched(range(10, 19), 3)
+    online.train(frame(spark, history, EVENT_SCHEMA))
     assert follow(*watched([99], 1, 777)) == [(2, 1)]
     assert follow(*watched([99], 2), *watched(range(20, 24), 5, 6)) == [(3, 1)]
-    online.retrain()
+    online.train(frame(spark, history + watched([99, 50], 3), EVENT_SCHEMA))
+    assert_same_rows(online.read().where("user_id = 99").select("movie_id", "model_no"), [(5, 2), (6, 2)])
     assert follow(*watched([99], 5, 5)) == [(6, 2)]
     assert follow(*watched([99], 3, 6)) == []
-    assert online.seen.read().count() == online.seen.read().distinct().count()
+    assert online.seen.read().count() == online.seen.read().distinct().count() == 6 + 9 + 8 + 1 + 5
 
 
-def test_online_lists_hold_nothing_that_the_user_has_watched(result_of, recorded):
+def test_a_trigger_reads_only_the_buckets_of_its_own_users(spark, tmp_path, topic, options):
+    movies = frame(spark, [(movie, None, None, None, None) for movie in range(5)], MOVIE_SCHEMA)
+    online = OnlineRecommender(spark, str(tmp_path / "online"), movies)
+    online.train(frame(spark, [(user, user % 5, "watch", 50, None) for user in range(100)], EVENT_SCHEMA))
+    own = online.seen.read().where("user_id = 0").first().bucket
+    others = [file for file in tmp_path.glob("online/seen/*/*/*.parquet") if file.parent.name != f"bucket={own}"]
+    for file in others:
+        # Deliberately corrupted for the test, so that reading it would fail the stream.
+        file.write_bytes(b"not parquet")
+    send(topic, (0, 1, "watch", 50, None))
+    online.start(read_events(topic, options), options).awaitTermination()
+    assert others and rows_of(online.read().where("user_id = 0").select("movie_id")) == [(2,), (3,), (4,)]
+
+
+def test_every_watching_user_has_a_list_of_unseen_movies_from_the_newest_model(result_of, recorded):
     watched = """
         -- uses: watches, kept_topic_events
-        SELECT user_id, movie_id, false AS is_streamed FROM watches WHERE event_time < '2024-03-25'
-        UNION SELECT user_id, movie_id, true FROM kept_topic_events JOIN movies USING (movie_id)
+        SELECT user_id, movie_id
+        FROM (FROM watches UNION ALL BY NAME FROM kept_topic_events) JOIN movies USING (movie_id)
         WHERE event_type = 'watch'"""
     lists, seen = result_of("stream_online_recommender", recorded).to_pandas(), sql_frame(recorded, watched)
     assert lists.merge(seen).empty
-    assert lists.groupby("user_id").size().to_dict() == dict.fromkeys(seen.user_id[seen.is_streamed], 10)
-    assert set(lists.model_no) == {1, 2}
+    assert lists.groupby("user_id").size().to_dict() == dict.fromkeys(seen.user_id, 10)
+    assert set(lists.model_no) == {2}
+
+
+def test_tastes_are_recovered_from_sums_that_several_tasks_make_for_one_movie(spark, monkeypatch):
+    random, plans, checkpointed = np.random.default_rng(0), [], tastes.checkpointed
+    monkeypatch.setattr(tastes, "checkpointed", lambda rows: plans.append(physical_plan(rows)) or checkpointed(rows))
+    truth = random.normal(size=(300, 2)) @ random.normal(size=(2, 3))
+    cells = [(user, movie, value) for (user, movie), value in np.ndenumerate(truth)]
+    users, movies = tastes.fit_tastes(frame(spark, cells, "user_id long, movie_id long, residual double"), 2, 1e-6, 2)
+    users, movies = (np.stack(table_of(side.orderBy(side.columns[0])).factors) for side in (users, movies))
+    np.testing.assert_allclose(users @ movies.T, truth, atol=1e-3)
+    assert re.search(r"Exchange hashpartitioning\(movie_id.*\n.*keys=\[movie_id\S*, functions=\[partial_sum", plans[-1])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, at, frame, physical_plan, rows_of
 from twinreel.functions import clock
-from twinreel.operators import cleaning, graph, minhash, ordered, overlap, skew, tile_product
+from twinreel.operators import cleaning, graph, ordered, overlap, similar_sets, skew, tile_product
 from twinreel.operators.fitting import split_by_fit
 from twinreel.operators.lookup import large_lookup_join, lookup_join
 from twinreel.operators.means import filled_means
@@ -159,11 +159,13 @@ def test_dense_index_has_no_gaps(spark):
     assert_same_rows(ordered.dense_index(ids, "id", "no").select("no"), [(no,) for no in range(1, 401)])
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 10, 10_000])
-def test_as_of_join_finds_the_latest_change(spark, slice_seconds):
+@pytest.mark.parametrize(("slice_seconds", "block_bits"), [(1, 0), (10, 2), (10_000, 12)])
+def test_as_of_join_finds_the_latest_change(spark, monkeypatch, slice_seconds, block_bits):
+    monkeypatch.setattr(ordered, "_CHANGE_BLOCK_BITS", block_bits)
     rng = random.Random(slice_seconds)
     changes = [(key, at(second), rng.choice([None, 1, 2])) for key in range(30) for second in rng.sample(range(99), 9)]
-    events = [(rng.choice([1, rng.randrange(33)]), at(rng.randrange(-5, 110))) for _ in range(900)]
+    changes += [(30, at(rng.randrange(99)), rng.randrange(3)) for _ in range(150)]
+    events = [(rng.choice([1, 30, rng.randrange(33)]), at(rng.randrange(-5, 110))) for _ in range(900)]
     joined = ordered.as_of_join(
         frame(spark, events, "key int, time timestamp_ntz"),
         frame(spark, changes, "key int, since timestamp_ntz, value int"),
@@ -204,8 +206,8 @@ def test_rating_correlations_equal_numpy(spark, monkeypatch, tiling):
     assert_same_rows(overlap.rating_correlations(rows, 5, tiling), expected)
 
 
-@pytest.mark.parametrize("crowding", [minhash.Crowding(), minhash.Crowding(rows_per_tile=3), minhash.Crowding(1, 3)])
-def test_similar_sets_are_exact_and_miss_few(spark, crowding):
+@pytest.mark.parametrize(("threshold", "rows_per_tile"), [(0.5, 1_000), (0.5, 3), (0.1, 1_000), (0.8, 1_000)])
+def test_all_similar_sets_are_found_and_no_others(spark, threshold, rows_per_tile):
     rng = random.Random(3)
     shelves = [rng.sample(range(-50, 300), 20) for _ in range(8)]
     sets = {user: set(rng.sample(shelves[user % 8], rng.randint(8, 20))) for user in range(-10, 70)}
@@ -214,21 +216,17 @@ def test_similar_sets_are_exact_and_miss_few(spark, crowding):
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in itertools.combinations(sorted(user for user in sets if len(sets[user]) >= 10), 2)
     }
-    truth = {pair for pair in truth if pair[3] >= 0.5}
+    truth = {pair for pair in truth if pair[3] >= threshold}
     viewers = frame(spark, [(user, movie) for user in sets for movie in sets[user]], "user_id bigint, movie_id bigint")
-    found = rows_of(minhash.similar_sets(viewers, 0.5, 10, crowding))
-    assert len(found) == len(set(found))
-    assert {pair for pair in truth if pair[3] == 1} <= set(found) <= truth
-    assert len(truth - set(found)) <= 0.02 * sum(pair[3] < 1 for pair in truth)
+    assert_same_rows(similar_sets.similar_sets(viewers, threshold, 10, rows_per_tile), truth)
 
 
-def test_sets_that_share_a_bucket_through_popular_movies_are_not_compared(spark):
+def test_sets_that_share_only_popular_movies_are_not_compared(spark):
     sets = {user: [*range(4), *range(100 * user, 100 * user + 6)] for user in range(1, 400)}
     sets[400] = [*sets[7], *range(50_000, 50_010)]
     members = [(user, len(movies), movie) for user, movies in sets.items() for movie in movies]
     members = frame(spark, members, "set_id bigint, size bigint, movie_id bigint")
-    one_bucket = members.select(F.lit(5).cast("bigint").alias("bucket"), "set_id", "size").distinct()
-    assert_same_rows(minhash.candidate_pairs(one_bucket, members, 0.5, minhash.Crowding()), [(7, 10, 400, 20)])
+    assert_same_rows(similar_sets.candidate_pairs(members, 0.5), [(7, 10, 400, 20)])
 
 
 @pytest.mark.parametrize(
@@ -251,6 +249,15 @@ def test_pagerank_solves_the_walk(spark, monkeypatch, edges):
     assert_same_rows(ranks, enumerate((shares / shares.sum()).tolist()), tolerance=1e-7)
 
 
+def test_the_edges_of_a_hub_are_followed_by_several_tasks(spark, monkeypatch):
+    layouts, clustered = [], graph.clustered
+    monkeypatch.setattr(graph, "_MOVES_PER_ROW", 10)
+    monkeypatch.setattr(graph, "clustered", lambda *args: layouts.append(clustered(*args)) or layouts[0])
+    edges = [edge for node in range(1, 200) for edge in ((0, node, 1), (node, 0, 1), (node, node // 2, 1))]
+    graph.pagerank(spark.range(200).toDF("node"), frame(spark, edges, "source long, target long, weight long"), 0.1)
+    assert layouts[0].where("source = 0").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_pagerank_takes_any_id_for_a_node(spark):
     nodes = frame(spark, [(-(2**63),), (1 - 2**63,)], "node bigint")
     ranks = graph.pagerank(nodes, frame(spark, [], "source long, target long, weight long"))

@@ -11,10 +11,12 @@ import pytest
 
 from tests.support import assert_same_rows, at, frame, physical_plan
 from twinreel.models import recommender
+from twinreel.operators.skew import MIN_CROWDED_ROWS
 from twinreel.operators.viewing import viewers
 from twinreel.plans import agreement, audience, delivery, quality
 from twinreel.plans import queries as plans
 from twinreel.schemas import EVENT_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA
+from twinreel.session import settings
 from twinreel.sources.dataset import Dataset
 from twinreel.storage.workspace import staged
 from twinreel.streaming.events import read_events
@@ -81,10 +83,22 @@ def test_a_burst_across_the_turn_of_an_hour_is_counted_whole(spark):
 
 @pytest.mark.parametrize(
     ("name", "n_shuffles"),
-    [("decode_messages", 0), ("type_means", 1), ("dedup_events", 1), ("user_movie_matrix", 1), ("user_sessions", 1)],
+    [
+        ("decode_messages", 0),
+        ("enrich_as_of", 0),
+        ("type_means", 1),
+        ("dedup_events", 1),
+        ("user_movie_matrix", 1),
+        ("user_sessions", 1),
+    ],
 )
-def test_plans_shuffle_no_more_than_they_must(spark, recorded, name, n_shuffles):
-    assert shuffles(physical_plan(getattr(plans, name)(spark, recorded))) == n_shuffles
+@pytest.mark.parametrize("partitions", ["4", "200"])
+def test_plans_read_their_events_once_and_shuffle_no_more_than_they_must(spark, recorded, name, n_shuffles, partitions):
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions, MIN_CROWDED_ROWS: "0"}):
+        spark.conf.unset(MIN_CROWDED_ROWS)
+        plan = physical_plan(getattr(plans, name)(spark, recorded))
+    assert shuffles(plan) == n_shuffles
+    assert len(re.findall(r"FileScan parquet \[[^\]]*(user_id|event_type|msg_value)", plan)) == 1
 
 
 def test_scans_read_only_the_columns_and_rows_that_they_need(spark, recorded):

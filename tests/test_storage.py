@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.support import NOON, assert_same_rows, frame, physical_plan
 from twinreel.schemas import ALLJOINED_BATCH, MOVIE_SCHEMA, MOVIES
 from twinreel.sources.database import Database, embedded_url
+from twinreel.storage import tables
 from twinreel.storage.folders import Folder
-from twinreel.storage.stores import DatabaseStore
-from twinreel.storage.tables import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
+from twinreel.storage.stores import DatabaseStore, FolderStore
+from twinreel.storage.tables import AppendTable, KeyedTable, PartitionedTable, SnapshotTable, trigger_id
 from twinreel.storage.workspace import clustered, removing_workspaces, shared_folder, staged, staged_briefly
 
 PAIRS = "key int, value string"
@@ -52,7 +53,40 @@ def test_only_the_written_partitions_are_replaced(spark, tmp_path):
     table.replace_partitions(frame(spark, [(2, "e"), (3, "f")], PAIRS))
     assert_same_rows(table.read(), [(1, "a"), (2, "e"), (3, "f"), (None, "d")])
     assert_same_rows(table.read(only=[2, 9]), [(2, "e")])
-    assert len(list(tmp_path.glob("*/key=1"))) == 1
+    assert len(list(tmp_path.glob("*/key=1"))) == len(list(tmp_path.glob("*/key=2"))) == 1
+
+
+def test_a_partition_can_be_emptied_and_an_earlier_run_s_copy_is_only_named(spark, tmp_path):
+    PartitionedTable(spark, str(tmp_path), PAIRS, "key").replace_partitions(frame(spark, [(1, "a"), (2, "b")], PAIRS))
+    table = PartitionedTable(spark, str(tmp_path), PAIRS, "key")
+    table.replace_partitions(frame(spark, [], PAIRS), including=[2])
+    assert_same_rows(table.read(), [(1, "a")])
+    assert table.prune() == [str(file.parent) for file in tmp_path.glob("*/key=2/*.parquet")] != []
+
+
+def test_a_hundred_triggers_leave_few_folders_and_none_can_be_repeated(spark, tmp_path):
+    table, rows = AppendTable(spark, str(tmp_path), "id bigint"), spark.range(1, numPartitions=1)
+    for trigger_no in range(1, 113):
+        table.append(rows.withColumn("id", F.lit(trigger_no)), trigger_id("stream-1", trigger_no))
+        assert len(table.folder.names()) < 2 * tables.MERGE_AT_FOLDERS
+    restarted = AppendTable(spark, str(tmp_path), "id bigint")
+    for trigger_no in (1, 57, 100, 110, 112):
+        restarted.append(rows, trigger_id("stream-1", trigger_no))
+    assert len(list(tmp_path.glob("*/*.parquet"))) == 4
+    assert not restarted.holds(trigger_id("stream-1", 113)) and not restarted.holds(trigger_id("stream-2", 57))
+    for stored in (restarted.read(), spark.read.parquet(str(tmp_path)).select("id")):
+        assert_same_rows(stored, spark.range(1, 113))
+
+
+def test_a_crash_during_a_merge_doubles_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AT_FOLDERS", 2)
+    monkeypatch.setattr(Folder, "withdraw", None)
+    table = AppendTable(spark, str(tmp_path), PAIRS, partition_by=["key"])
+    with pytest.raises(TypeError):
+        for trigger_no in (1, 3):
+            table.append(frame(spark, [(trigger_no, "a")], PAIRS), trigger_id("stream", trigger_no))
+    assert_same_rows(table.read(), [(1, "a"), (3, "a")])
+    assert len(table.leftovers()) == 2
 
 
 def test_upserts_insert_update_and_remove_through_compactions(spark, tmp_path):
@@ -161,6 +195,14 @@ def test_slices_are_even_and_hold_every_row_once(spark, slices):
     assert_same_rows(sizes, [(n, 28 // slices) for n in range(slices)])
 
 
+def test_the_catalog_is_read_in_slices_by_the_configured_column(spark, tmp_path):
+    movies = [(number, "Kiln", year, None, None) for number, year in enumerate([None, -1, 1999, 2000, 2001, 2004])]
+    database = DatabaseStore(Database(spark, embedded_url(spark), slices=3), slice_column="movie_year")
+    for store in (database, FolderStore(spark, str(tmp_path), slice_column="movie_year", slices=3)):
+        store.replace(MOVIES, frame(spark, movies, MOVIE_SCHEMA).coalesce(1))
+        assert_same_rows(store.read(MOVIES).select("movie_id", F.spark_partition_id()), enumerate([0, 0, 1, 2, 0, 0]))
+
+
 @pytest.mark.parametrize(("url", "stored"), [("jdbc:postgresql:viewing", "a\ufffdb"), ("jdbc:derby:viewing", "a\0b")])
 def test_nul_is_replaced_only_where_the_database_refuses_it(spark, url, stored):
     rows = frame(spark, [(1, "a\0b"), (2, None)], PAIRS)
@@ -200,5 +242,5 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_clustered_rows_are_not_shuffled_again(spark):
-    rows = clustered(spark.range(100).withColumn("key", F.col("id") % 7), "key", 3)
+    rows = clustered(spark.range(100).withColumn("key", F.col("id") % 7), ["key"], 3)
     assert "Exchange" not in physical_plan(rows.groupBy("key").count())

@@ -12,7 +12,7 @@ from twinreel.functions.events import event_date, has_ids, has_time
 from twinreel.operators.means import TOTALS_SCHEMA, mean_payload, measured_events, merge_totals, payload_totals
 from twinreel.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from twinreel.storage.tables import COMPACT_AT_VERSIONS, AppendTable, KeyedTable, PartitionedTable
-from twinreel.storage.workspace import cached
+from twinreel.storage.workspace import cached, staged_briefly
 
 
 class EventHistory:
@@ -59,14 +59,13 @@ class IncrementalUserMeans:
         self.table = KeyedTable(spark, path, schema, self._KEYS)
 
     def add(self, events: DataFrame, delivery_no: int) -> None:
-        """Add a delivery to the rows of its users. A delivery whose number is known is ignored."""
+        """Add a delivery to the rows of its users, the only ones that are merged. A known number is ignored."""
         write_id = f"delivery-{delivery_no}"
         if self.table.holds(write_id):
             return
-        added = payload_totals(measured_events(events), self._KEYS).withColumn("is_changed", F.lit(True))
-        both = self.table.read().unionByName(added, allowMissingColumns=True)
-        merged = merge_totals(both, self._KEYS, F.max("is_changed").alias("is_changed")).where("is_changed")
-        self.table.upsert(merged.withColumn("last_delivery", F.lit(delivery_no)), write_id)
+        with staged_briefly(payload_totals(measured_events(events), self._KEYS), "delivery") as added:
+            both = self.table.read(among=added).unionByName(added, allowMissingColumns=True)
+            self.table.upsert(merge_totals(both, self._KEYS).withColumn("last_delivery", F.lit(delivery_no)), write_id)
         self.table.compact(COMPACT_AT_VERSIONS, prune=False)
 
     def read(self) -> DataFrame:

@@ -29,25 +29,20 @@ CHURN_PERIOD = timedelta(weeks=4)
 # A user's or movie's finish rate starts from this many pairs at the overall rate.
 _PRIOR_PAIRS = 5
 _REGULARISATION = 0.005
-_FEATURE_STEP = 0.1
 
 
 def learn_chance(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """Fit a logistic regression and return its prediction as an expression over the same features.
 
-    The examples are read once. Those with the same outcome and nearly the same features are merged into their mean,
-    weighted by their number, so the solver's many passes don't grow with the data. With no examples, or only one
-    outcome, the prediction is the smoothed share of that outcome.
+    The examples are computed once, and every one of them enters the fit. With no examples, or only one outcome, the
+    prediction is the smoothed share of that outcome.
     """
-    cell = [F.floor(feature / _FEATURE_STEP) for feature in features]
-    cells = examples.groupBy(label.cast("double").alias("label"), *cell).agg(
-        F.array(*map(F.avg, features)).alias("features"), F.count("*").alias("weight")
-    )
-    rows = staged(cells.select("label", "features", "weight"), "examples")
-    outcomes = dict(rows.groupBy("label").sum("weight").collect())
+    values = F.array(*features).cast("array<double>").alias("features")
+    rows = staged(examples.select(label.cast("double").alias("label"), values), "examples")
+    outcomes = dict(rows.groupBy("label").count().collect())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2))
-    learner = LogisticRegression(weightCol="weight", regParam=_REGULARISATION, tol=1e-4)
+    learner = LogisticRegression(regParam=_REGULARISATION, tol=1e-4)
     model = learner.fit(rows.withColumn("features", array_to_vector("features")))
     score = sum((weight * feature for weight, feature in zip(model.coefficients.tolist(), features)), model.intercept)
     return 1 / (1 + F.exp(-score))

@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinreel.functions.numbers import dot
 from twinreel.models.factors import factorise
 from twinreel.operators.overlap import PAIR, both_directions
-from twinreel.operators.viewing import watch_steps
+from twinreel.operators.viewing import watch_steps, watches
 from twinreel.storage.workspace import staged
 
 
 def embed_movies(events: DataFrame, dimensions: int = 16) -> DataFrame:
-    """A unit-length ``embedding`` for every movie that was watched right before or after another.
+    """A unit-length ``embedding`` for every watched movie.
 
     The table of steps between movies is factorised as implicit feedback, so movies that keep the same company get a
-    high dot product. ``n_steps`` tells how much a vector rests on. Unlike word2vec in MLlib, this holds neither a
-    user's whole sequence nor all vectors in one process.
+    high dot product. ``n_steps`` tells how much a vector rests on. A movie that was never watched right before or after
+    another gets the mean direction of all vectors and is marked ``is_fallback``. Unlike word2vec in MLlib, this holds
+    neither a user's whole sequence nor all vectors in one process.
     """
     steps = both_directions(watch_steps(events).toDF(*PAIR, "n_steps")).groupBy(*PAIR)
     steps = staged(steps.agg(F.sum("n_steps").alias("n_steps")), "steps")
     cells = steps.select(*PAIR, F.log1p("n_steps").alias("strength"))
     vectors, _ = factorise(cells, rank=dimensions, implicitPrefs=True, alpha=5.0, regParam=0.1, maxIter=6)
 
-    sized = vectors.withColumn("length", F.sqrt(dot(F.col("factors"), F.col("factors"))))
-    unit = F.transform("factors", lambda factor: F.coalesce(F.try_divide(factor, "length"), factor).cast("float"))
+    sized = vectors.withColumn("length", F.sqrt(dot(F.col("factors"), F.col("factors")))).where(F.col("length") > 0)
+    unit = F.transform("factors", lambda factor: factor / F.col("length"))
+    learned = staged(sized.select("movie_id", unit.alias("unit")), "embeddings")
+    sums = learned.agg(*[F.coalesce(F.sum(F.col("unit")[n]), F.lit(1.0)) for n in range(dimensions)]).first()
+    fallback = F.lit([total / math.hypot(*sums) for total in sums])
+
     support = steps.groupBy("movie_id").agg(F.sum("n_steps").alias("n_steps"))
-    return support.join(sized.select("movie_id", unit.alias("embedding")), "movie_id")
+    movies = watches(events).select("movie_id").distinct().join(support, "movie_id", "left").fillna(0, ["n_steps"])
+    embedding = F.coalesce("unit", fallback).cast("array<float>").alias("embedding")
+    is_fallback = F.col("unit").isNull().alias("is_fallback")
+    return movies.join(learned, "movie_id", "left").select(*movies.columns, embedding, is_fallback)

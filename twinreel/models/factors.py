@@ -18,7 +18,8 @@ SEED = 7
 def factorise(cells: DataFrame, **params: object) -> tuple[DataFrame, DataFrame]:
     """``factors`` for the row ids and for the column ids of a matrix, given as row id, column id and value.
 
-    ``params`` go to :class:`~pyspark.ml.recommendation.ALS`. Both sets of factors stay distributed.
+    ``params`` go to :class:`~pyspark.ml.recommendation.ALS`. Both sets of factors stay distributed, but all cells
+    of one id meet in one task, so neither rows nor columns may grow with the number of users.
     """
     spark = cells.sparkSession
     row_key, column_key, value = cells.columns

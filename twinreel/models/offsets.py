@@ -49,17 +49,9 @@ class OffsetFit:
             F.count("*"), F.count_distinct("movie_id"), F.sum("total") / F.sum("n")
         ).first()
         self.partitions = partitions_for(pairs.sparkSession, n_pairs)
-        self.pairs = clustered(pairs, "user_id", self.partitions)
+        self.pairs = clustered(pairs, ["user_id"], self.partitions)
 
-    def rough(self, sweeps: int = 2) -> Offsets:
-        """The offsets after a few sweeps, which predict as well as the exact ones."""
-        movies = self._first_guess()
-        for _ in range(sweeps):
-            movies = self._sweep(movies)
-        with fixed_plans(self.pairs.sparkSession, self.partitions):
-            return self._complete(checkpointed(movies))
-
-    def exact(self, tolerance: float = 1e-8) -> Offsets:
+    def solve(self, tolerance: float = 1e-8) -> Offsets:
         """The minimum, with no offset further than ``tolerance`` from it.
 
         Sweeps alone settle slowly, so they drive the conjugate gradient method on the movies' offsets. A movie's

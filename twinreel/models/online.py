@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,60 +12,86 @@ from pyspark.sql.streaming import StreamingQuery
 from twinreel.config import StreamOptions
 from twinreel.models.recommender import NeighbourModel
 from twinreel.operators.lookup import in_catalog
-from twinreel.operators.viewing import USER_AND_MOVIE, viewers, watches
-from twinreel.storage.tables import COMPACT_AT_VERSIONS, AppendTable, KeyedTable
-from twinreel.storage.workspace import cached
-from twinreel.streaming.runner import computed_once, for_each_batch
+from twinreel.operators.viewing import USER_AND_MOVIE, watches
+from twinreel.session import side_by_side
+from twinreel.storage.tables import COMPACT_AT_VERSIONS, AppendTable, KeyedTable, SnapshotTable
+from twinreel.storage.workspace import cached, staged_briefly
+from twinreel.streaming.runner import for_each_batch
 
-_LIST_SCHEMA = "user_id bigint, model_no int, movies array<struct<place: int, movie_id: bigint, score: double>>"
+_LIST_SCHEMA = (
+    "user_id bigint, n_seen bigint, model_no int, movies array<struct<place: int, movie_id: bigint, score: double>>"
+)
 
 
 class OnlineRecommender:
-    """Who has seen what and the model under ``path``, and each user's current list there or at ``lists_path``.
+    """Who has seen what, the model and everybody's list under ``path``; the stream's lists there or at ``lists_path``.
+
+    A training writes a list for every user, and a trigger one for each user who watched something in it, with the
+    newest model. The two never write the same lists, so they can run at the same time. A reader gets the list that
+    knows more of the user's movies, and of two that know as many, that of the newer model.
 
-    A trigger recomputes the lists of the users who watched something in it, with the model's newest version. A
-    training that finishes meanwhile thus takes over at the next trigger, and ``model_no`` tells which made a list.
-    Each trigger scans the table of seen pairs, so triggers should be minutes apart rather than seconds.
+    The seen pairs lie in buckets by user, as many as there were shuffle partitions at the first start, and a trigger
+    reads only the buckets of its own users.
     """
 
     def __init__(self, spark: SparkSession, path: str, movies: DataFrame, lists_path: str | None = None):
+        self.spark = spark
         self.movies = movies
-        self.seen = AppendTable(spark, f"{path}/seen", "user_id bigint, movie_id bigint")
+        self.seen = AppendTable(spark, f"{path}/seen", "user_id bigint, movie_id bigint, bucket int", ["bucket"])
         self.model = NeighbourModel(spark, f"{path}/model")
-        self.lists = KeyedTable(spark, lists_path or f"{path}/lists", _LIST_SCHEMA, ["user_id"])
-
-    def start_from(self, history: DataFrame) -> None:
-        """Note what users have seen so far and train the first model."""
-        self.seen.append(in_catalog(viewers(history), self.movies), write_id="history")
-        self.retrain()
+        self.trained_lists = SnapshotTable(spark, f"{path}/trained_lists", _LIST_SCHEMA)
+        self.streamed_lists = KeyedTable(spark, lists_path or f"{path}/streamed_lists", _LIST_SCHEMA, ["user_id"])
+        n_buckets = self.seen.folder.pinned("_buckets", int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._bucket = F.pmod(F.xxhash64("user_id"), F.lit(n_buckets)).cast("int").alias("bucket")
 
-    def retrain(self) -> None:
-        """Train a new model on everything seen so far. The stream may keep running."""
-        self.model.train(self.seen.read())
-
-    def recommend_to_all(self) -> DataFrame:
-        """A list from the newest model for every user who has seen anything."""
-        return self.model.recommend(self.seen.read())
+    def train(self, history: DataFrame | None = None) -> None:
+        """Note the watches of ``history`` that are new, train on all so far, and renew every user's list."""
+        if history is not None:
+            pairs = self._merged(self.seen.read(), self._watched(history))
+            self.seen.append(pairs.where("is_new"), write_id=uuid.uuid4().hex)
+        # A trigger and a training may note the same pair at the same time.
+        with staged_briefly(self.seen.read().select(*USER_AND_MOVIE).distinct(), "seen") as seen:
+            self.model.train(seen)
+            self.trained_lists.replace(self._lists(seen))
 
     def start(self, events: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Follow a stream of events."""
-        watched = in_catalog(watches(events).select(*USER_AND_MOVIE), self.movies)
-        return for_each_batch(watched, computed_once(self._update), "online_recommendations", options)
+        return for_each_batch(self._watched(events), self._update, "online_recommendations", options)
 
     def read(self) -> DataFrame:
-        """The current lists of all users whom the stream has seen watching."""
-        return self.lists.read().select("user_id", F.inline("movies"), "model_no")
+        """The current list of every user who has seen something, but not everything."""
+        both = self.trained_lists.read().unionByName(self.streamed_lists.read())
+        current = both.groupBy("user_id").agg(F.max(F.struct("n_seen", "model_no", "movies")).alias("list"))
+        return current.select("user_id", F.inline("list.movies"), "list.model_no")
+
+    def recommend_to_all(self) -> DataFrame:
+        """A fresh list from the newest model for every user who has seen anything."""
+        return self.model.recommend(self.seen.read().select(*USER_AND_MOVIE).distinct())
+
+    def _watched(self, events: DataFrame) -> DataFrame:
+        return in_catalog(watches(events).select(*USER_AND_MOVIE), self.movies)
+
+    def _merged(self, stored: DataFrame, watched: DataFrame) -> DataFrame:
+        """The distinct pairs of both, with their ``bucket`` and whether each ``is_new``."""
+        both = stored.unionByName(watched, allowMissingColumns=True).groupBy(*USER_AND_MOVIE)
+        return both.agg(F.max("bucket").isNull().alias("is_new")).select("*", self._bucket)
+
+    def _lists(self, seen: DataFrame) -> DataFrame:
+        """A row for every user. One who has seen everything gets no movies, and thus loses an earlier list."""
+        version = self.model.table.version()
+        ranked = self.model.recommend(seen, version=version).groupBy("user_id")
+        lists = ranked.agg(F.sort_array(F.collect_list(F.struct("place", "movie_id", "score"))).alias("movies"))
+        users = seen.groupBy("user_id").agg(F.count("*").alias("n_seen"), F.lit(version).alias("model_no"))
+        return users.join(lists, "user_id", "left")
 
     def _update(self, watched: DataFrame, write_id: str) -> None:
-        users = watched.select("user_id").distinct()
-        earlier = self.seen.read().join(users, "user_id", "left_semi").withColumn("is_stored", F.lit(True))
-        both = earlier.unionByName(watched, allowMissingColumns=True).groupBy(*USER_AND_MOVIE)
-        with cached(both.agg(F.max("is_stored").isNull().alias("is_new"))) as seen:
-            self.seen.append(seen.where("is_new"), write_id)
-            version = self.model.table.version()
-            ranked = self.model.recommend(seen.drop("is_new"), version=version).groupBy("user_id")
-            lists = ranked.agg(F.sort_array(F.collect_list(F.struct("place", "movie_id", "score"))).alias("movies"))
-            # A user who has now seen everything gets no list, and must lose the old one.
-            lists = lists.join(users, "user_id", "right").withColumn("removed", F.col("movies").isNull())
-            self.lists.upsert(lists.withColumn("model_no", F.lit(version)), write_id)
-        self.lists.compact(COMPACT_AT_VERSIONS)
+        with cached(watched):
+            if not (buckets := [bucket for (bucket,) in watched.select(self._bucket).distinct().collect()]):
+                return
+            nearby = self.seen.read().where(F.col("bucket").isin(buckets))
+            stored = nearby.join(watched.select("user_id").distinct(), "user_id", "left_semi")
+            with staged_briefly(self._merged(stored, watched), "watched") as pairs:
+                lists = self._lists(pairs.select(*USER_AND_MOVIE))
+                writes = [(self.seen.append, pairs.where("is_new")), (self.streamed_lists.upsert, lists)]
+                side_by_side(self.spark, [partial(write, rows, write_id) for write, rows in writes])
+        self.streamed_lists.compact(COMPACT_AT_VERSIONS)

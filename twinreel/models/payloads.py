@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from twinreel.config import StreamOptions
 from twinreel.functions.events import PAYLOAD_RANGES, RATE, WATCH, clamp_payload, has_ids, has_type, is_valid
 from twinreel.functions.numbers import dot
-from twinreel.models.factors import factorise
 from twinreel.models.offsets import OffsetFit, Offsets
+from twinreel.models.tastes import fit_tastes
 from twinreel.operators.lookup import large_lookup_join, lookup_join
 from twinreel.operators.viewing import USER_AND_MOVIE
 from twinreel.schemas import POSITION_SCHEMA
@@ -24,7 +24,8 @@ from twinreel.streaming.runner import computed_once, for_each_batch
 SCORED_SCHEMA = f"{POSITION_SCHEMA}, user_id bigint, movie_id bigint, event_payload int, predicted_payload double"
 # How many events at the overall mean each user and movie is assumed to have. Percentages are the noisier signal.
 _SHRINKAGE = {RATE: 2.0, WATCH: 10.0}
-_TASTE_PARAMS = {"regParam": 0.3, "maxIter": 6}
+# No fitted offset is further from its best value than this share of the payload's range.
+_TOLERANCE = 0.005
 
 
 class PayloadModel:
@@ -45,13 +46,14 @@ class PayloadModel:
         """
         valid = events.where(is_valid(self.event_type) & has_ids())
         fit = OffsetFit(valid, "event_payload", _SHRINKAGE[self.event_type])
-        offsets = fit.rough()
+        lowest, highest = PAYLOAD_RANGES[self.event_type]
+        offsets = fit.solve(_TOLERANCE * (highest - lowest))
         if taste_factors:
-            user_tastes, movie_tastes = factorise(fit.residuals(offsets), rank=taste_factors, **_TASTE_PARAMS)
+            user_tastes, movie_tastes = fit_tastes(fit.residuals(offsets), taste_factors)
             offsets = Offsets(
                 offsets.mean, offsets.users.join(user_tastes, "user_id"), offsets.movies.join(movie_tastes, "movie_id")
             )
-        mean = sum(PAYLOAD_RANGES[self.event_type]) / 2 if offsets.mean is None else offsets.mean
+        mean = (lowest + highest) / 2 if offsets.mean is None else offsets.mean
         overall = small_table(self.table.spark, [("all", None, mean, None)], self.table.schema.toDDL())
         self.table.replace(overall.unionByName(offsets.stacked(), allowMissingColumns=True))
 

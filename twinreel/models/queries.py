@@ -43,7 +43,7 @@ _AS_RATINGS = {"event_payload": "rating", "predicted_payload": "predicted_rating
 
 def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie means corrected for harsh and generous raters, and user means corrected for good and bad movies."""
-    offsets = OffsetFit(latest_ratings(Dataset(spark, data_dir).history()), "rating", shrinkage=5).exact()
+    offsets = OffsetFit(latest_ratings(Dataset(spark, data_dir).history()), "rating", shrinkage=5).solve()
     adjusted = (F.col("offset") + F.lit(offsets.mean)).alias("adjusted_mean")
     return offsets.stacked().select("id_kind", "id_value", F.col("n_values").alias("n_ratings"), "raw_mean", adjusted)
 
@@ -54,7 +54,7 @@ def predict_ratings(spark: SparkSession, data_dir: str, split: date = SPLIT_DAY)
     ratings = staged(latest_ratings(replay.data.history()), "ratings")
     ratings = ratings.withColumnRenamed("rating", "event_payload").withColumn("event_type", F.lit(RATE))
     model = PayloadModel(spark, replay.path("model"), RATE)
-    model.train(ratings.where(happened_before(split)), taste_factors=12)
+    model.train(ratings.where(happened_before(split)), taste_factors=6)
     predicted = model.predict(ratings.where(~happened_before(split))).withColumnsRenamed(_AS_RATINGS)
     return predicted.select(*USER_AND_MOVIE, "rating", "predicted_rating", "is_cold")
 
@@ -106,19 +106,17 @@ def popularity_backtest(spark: SparkSession, data_dir: str, split: date = SPLIT_
     return recommender.popularity_hits(first_watches, is_early=happened_before(split))
 
 
-def stream_online_recommender(
-    spark: SparkSession, data_dir: str, split: date = TOPIC_START, retrain_day: date = date(2024, 4, 8)
-) -> DataFrame:
-    """Each streaming user's current recommendations, with a new model taking over on ``retrain_day``."""
+def stream_online_recommender(spark: SparkSession, data_dir: str, retrain_day: date = date(2024, 4, 8)) -> DataFrame:
+    """Every user's current recommendations, kept up by the stream, with a new model taking over on ``retrain_day``."""
     replay = Replay(spark, data_dir, "online-recommendations")
     topic, options = FolderTopic(spark, replay.path("topic")), replay.following()
     online = OnlineRecommender(spark, replay.path("recommender"), replay.data.movies())
-    online.start_from(replay.data.history().where(happened_before(split)))
+    online.train(replay.data.history())
     earlier, later = split_by_arrival(replay.data.messages(), retrain_day)
     with running(online.start(read_events(topic, options), options)) as query:
         topic.deliver(earlier)
         query.processAllAvailable()
-        online.retrain()
+        online.train()
         topic.deliver(later)
         query.processAllAvailable()
     return online.read()

@@ -30,10 +30,10 @@ class ModelShelf:
         return OnlineRecommender(self.spark, f"{self.path}/recommender", movies, lists_path)
 
     def train(self, history: DataFrame, movies: DataFrame) -> None:
-        """Learn everything anew. The recommender takes the history once and adds what its stream has seen since."""
+        """Learn everything anew. The recommender also keeps what earlier histories and its stream have shown it."""
         trainings = [
             partial(self.rating_baselines.replace, rating_baselines(history)),
-            partial(self.recommender(movies).start_from, history),
+            partial(self.recommender(movies).train, history),
         ]
         side_by_side(self.spark, trainings)
         self.ratings.train(history)

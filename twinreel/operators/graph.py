@@ -3,56 +3,64 @@
 from __future__ import annotations
 
 import itertools
-import math
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinreel.operators.lookup import lookup_join
-from twinreel.session import fixed_plans, partitions_for, side_by_side, small_table
+from twinreel.operators.lookup import large_lookup_join, lookup_join
+from twinreel.session import fixed_plans, partitions_for
 from twinreel.storage.workspace import checkpointed, clustered, staged
 
-_STEPS_PER_CHECK = 10
-_MAX_CHECKS = 100
-# The jump node holds on to this share of its visitors, which keeps the walk from oscillating around it.
-_JUMP_DELAY = 0.2
+_STEPS_PER_CHECK = 6
+_MAX_CHECKS = 200
 _MOVES_PER_ROW = 10_000
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Each ``node``'s long-run share of a random walk, as ``pagerank``. Both inputs are read several times.
+    """Each ``node``'s long-run share of a random walk, as ``pagerank``. The edges are read twice.
 
     The walk follows an edge (``source``, ``target``, ``weight``) with the chance ``damping``. Otherwise, and from nodes
-    without edges, it jumps to any node. Jumps pass through one extra node, which leaves the shares of the others in
-    proportion and makes a step a single join and aggregate with no total to collect. The loop ends when another step
-    would change no share by more than ``tolerance`` of itself.
+    without edges, it jumps to any node. What a node gains by jumps is one number, which is brought up to date every few
+    steps, so a step is a single join and aggregate. A node with very many edges has them in several blocks, each in a
+    task of its own. The loop ends when a step has changed no share by more than ``tolerance`` of itself.
     """
     spark = nodes.sparkSession
-    n_nodes, n_edges, jump_node = side_by_side(spark, [nodes.count, edges.count, partial(_unused_id, nodes)])
+    exits = edges.groupBy("source").agg(F.count("*").alias("n_edges"), F.sum("weight").alias("total"))
+    exits = nodes.toDF("source").join(exits, "source", "left").fillna(0, ["n_edges"])
+    exits = staged(exits.withColumn("n_blocks", F.ceil(F.col("n_edges") / _MOVES_PER_ROW)), "exits")
+    n_nodes, n_edges, most_blocks = exits.agg(F.count("*"), F.sum("n_edges"), F.max("n_blocks")).first()
     if n_nodes == 0:
         return nodes.select("node", F.lit(0.0).alias("pagerank"))
-    partitions = partitions_for(spark, n_nodes + n_edges)
-    fans = clustered(_fans(_moves(nodes, n_nodes, edges, jump_node, damping), n_nodes), "source", partitions)
-
-    def step(shares: DataFrame) -> DataFrame:
-        moves = fans.join(shares.hint("shuffle_hash"), "source").select("share", F.inline("moves"))
-        return moves.groupBy("target").agg(F.sum(F.col("share") * F.col("chance"))).toDF("source", "share")
+    partitions, keys = partitions_for(spark, n_nodes + n_edges), ["source", "block"] if most_blocks > 1 else ["source"]
+    fans = clustered(_fans(edges, exits, n_nodes, damping), keys, partitions)
+
+    def step(shares: DataFrame, jump_gain: float) -> DataFrame:
+        if most_blocks > 1:
+            last_block = F.greatest(F.col("n_blocks") - 1, F.lit(0))
+            shares = shares.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
+        moves = fans.join(shares.select(*keys, "share").hint("shuffle_hash"), keys).select("share", F.inline("moves"))
+        return moves.groupBy(F.col("target").alias("source")).agg(
+            (F.sum(F.col("share") * F.col("chance")) + jump_gain).alias("share"),
+            F.max(F.when(F.col("n_blocks").isNotNull(), F.col("share"))).alias("share_before"),
+            F.max("n_blocks").alias("n_blocks"),
+        )
 
     # Each step's aggregate leaves the shares where the next step's join needs them.
     with fixed_plans(spark, partitions):
-        shares = small_table(spark, [(jump_node, 1.0)], "source bigint, share double")
+        shares, jump_gain = exits.withColumn("share", F.lit(1.0)), 1 - damping
         for _ in range(_MAX_CHECKS):
             for _ in range(_STEPS_PER_CHECK):
-                shares = step(shares)
+                shares = step(shares, jump_gain)
             shares = checkpointed(shares)
-            if _largest_change(shares, step(shares)) <= tolerance:
-                break
-        else:
-            raise ArithmeticError(f"PageRank didn't settle in {_MAX_CHECKS * _STEPS_PER_CHECK} steps")
-
-    real = shares.where(F.col("source") != jump_node).toDF("node", "share")
-    return real.select("node", (F.col("share") / real.agg(F.sum("share")).scalar()).alias("pagerank"))
+            total, with_edges, change = shares.agg(
+                F.sum("share"),
+                F.sum(F.col("share") * F.signum("n_blocks")),
+                F.max(F.abs(F.col("share") / F.col("share_before") - 1)),
+            ).first()
+            if change <= tolerance:
+                return shares.select(F.col("source").alias("node"), (F.col("share") / total).alias("pagerank"))
+            jump_gain = (total - damping * with_edges) / n_nodes
+    raise ArithmeticError(f"PageRank didn't settle in {_MAX_CHECKS * _STEPS_PER_CHECK} steps")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -62,49 +70,40 @@ def connected_components(links: DataFrame) -> DataFrame:
     comes first in a new pseudo-random order. The graph shrinks by a constant factor whatever its shape, so even long
     chains take few passes (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    links = staged(links.select("source", "target"), "links")
-    labels = links.select(F.col("source").alias("node")).distinct().withColumn("label", F.col("node"))
+    links, passes = staged(links.select("source", "target"), "links"), []
     for seed in itertools.count():
-        if links.isEmpty():
-            break
         around = links.select("source", F.explode(F.array("source", "target")).alias("near"))
-        choices = around.groupBy("source").agg(F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("merged"))
-        merges = staged(choices, "merges")
-        labels = _relabel(labels, "label", merges)
-        merged = _relabel(_relabel(links, "source", merges), "target", merges)
+        choices = around.groupBy("source").agg(F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("label"))
+        passes.append(staged(choices, "merges"))
+        merged = _relabel(_relabel(links, "source", passes[-1]), "target", passes[-1])
         links = staged(merged.where(F.col("source") != F.col("target")).distinct(), "links")
-    labels = staged(labels, "labels")
-    lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return lookup_join(labels, lowest, ["label"]).select("node", "component")
-
-
-def _unused_id(nodes: DataFrame) -> int:
-    return next(number for number in itertools.count(-(2**63)) if nodes.where(F.col("node") == number).isEmpty())
-
-
-def _moves(nodes: DataFrame, n_nodes: int, edges: DataFrame, jump_node: int, damping: float) -> DataFrame:
-    """The walk's ``chance`` to go from ``source`` to ``target``."""
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    weighed = lookup_join(edges, totals, ["source"], lookup_rows=n_nodes)
-    follow = weighed.select("source", "target", (damping * F.col("weight") / F.col("total")).alias("chance"))
-    exits = lookup_join(nodes.select(F.col("node").alias("source")), totals, ["source"], "left", lookup_rows=n_nodes)
-    leave = exits.select("source", F.lit(jump_node), F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping))
-    land = nodes.select(F.lit(jump_node), "node", F.lit((1 - _JUMP_DELAY) / n_nodes))
-    wait = small_table(nodes.sparkSession, [(jump_node, jump_node, _JUMP_DELAY)], follow.schema.toDDL())
-    return follow.union(leave).union(land).union(wait)
-
+        if links.isEmpty():
+            break
+    # From the last pass back to the first, so that only the final join is as large as the graph.
+    labels = passes.pop()
+    while passes:
+        labels = staged(_relabel(passes.pop(), "label", labels), "labels")
+    lowest = staged(labels.groupBy("label").agg(F.min("source").alias("component")), "components")
+    return large_lookup_join(labels, lowest, ["label"]).select(F.col("source").alias("node"), "component")
 
-def _fans(moves: DataFrame, n_nodes: int) -> DataFrame:
-    """Each source's ``moves`` in arrays of bounded length, so that a step joins a row per node and not per edge."""
-    block = F.pmod(F.xxhash64("target"), F.lit(math.ceil(n_nodes / _MOVES_PER_ROW))).alias("block")
-    return moves.groupBy("source", block).agg(F.collect_list(F.struct("target", "chance")).alias("moves")).drop("block")
 
+def _fans(edges: DataFrame, exits: DataFrame, n_nodes: int, damping: float) -> DataFrame:
+    """Per ``source`` and ``block``, an array of ``moves``, so that a step joins a row per node and not per edge.
 
-def _largest_change(shares: DataFrame, later: DataFrame) -> float:
-    both = shares.join(later.toDF("source", "later_share"), "source")
-    return both.agg(F.max(F.abs(F.try_divide("later_share", "share") - 1))).first()[0] or 0.0
+    Every node also has a move to itself with the chance 0. It keeps the node in the walk, and brings along its number
+    of blocks and its share before the step.
+    """
+    along_edges = lookup_join(edges, exits, ["source"], lookup_rows=n_nodes).select(
+        "source",
+        F.pmod(F.xxhash64("target"), "n_blocks").alias("block"),
+        "target",
+        (damping * F.col("weight") / F.col("total")).alias("chance"),
+    )
+    own = {"block": F.lit(0), "target": F.col("source"), "chance": F.lit(0.0)}
+    moves = along_edges.unionByName(exits.select("source", "n_blocks").withColumns(own), allowMissingColumns=True)
+    return moves.groupBy("source", "block").agg(F.collect_list(F.struct("target", "chance", "n_blocks")).alias("moves"))
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, merges.toDF(column, "merged"), [column], "left")
+    joined = large_lookup_join(rows, merges.toDF(column, "merged"), [column], "left")
     return joined.withColumn(column, F.coalesce("merged", column)).select(*rows.columns)

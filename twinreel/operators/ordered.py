@@ -15,8 +15,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from twinreel.functions.clock import HOUR, time_slice
-from twinreel.operators.lookup import large_lookup_join
+from twinreel.functions.clock import DAY, time_slice
+from twinreel.operators.lookup import lookup_join
 from twinreel.operators.skew import by_group_size
 from twinreel.storage.workspace import staged
 
@@ -24,6 +24,7 @@ _SLICE = "order_slice"
 _SEQUENCE = "sequence_no"
 _SEQUENCE_SLICE_BITS = 16
 _INDEX_BUCKETS = 4096
+_CHANGE_BLOCK_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,10 @@ class Order:
         """The sum of ``value``, which is never null, over the group's rows up to and including this one."""
         return rows.withColumn(name, F.sum(value).over(_up_to(self._window(), 0)))
 
+    def with_sum_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """The sum of ``value`` over all earlier rows of the group; 0 if there is none."""
+        return rows.withColumn(name, F.coalesce(F.sum(value).over(_up_to(self._window(), -1)), F.lit(0)))
+
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """The row's place in its group, from 1, in 64 bits."""
         return self.with_running_sum(rows, F.lit(1), name)
@@ -79,7 +84,13 @@ class SlicedOrder(Order):
         return joined.select(*rows.columns, F.greatest(name, "carry").alias(name))
 
     def with_running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        local = super().with_running_sum(rows.withColumn(_SLICE, self.slice), value, name)
+        return self._with_carried_sum(super().with_running_sum, rows, value, name)
+
+    def with_sum_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        return self._with_carried_sum(super().with_sum_before, rows, value, name)
+
+    def _with_carried_sum(self, with_sum: Callable, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        local = with_sum(rows.withColumn(_SLICE, self.slice), value, name)
         joined = self._join_carry(local, self._carry(rows, F.sum, value))
         return joined.select(*rows.columns, (F.col(name) + F.coalesce("carry", F.lit(0))).alias(name))
 
@@ -137,29 +148,38 @@ def dense_index(ids: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def as_of_join(
-    events: DataFrame, changes: DataFrame, key: str, event_time: str, change_time: str, slice_seconds: int = HOUR
+    events: DataFrame, changes: DataFrame, key: str, event_time: str, change_time: str, slice_seconds: int = DAY
 ) -> DataFrame:
     """Add to each event the struct ``change``: the latest row of ``changes`` for its key at or before its time.
 
     Events need a key and a time. Changes at the same time are ordered by their other columns, first to last, and
-    ``change`` is null before a key's first one. Events and changes are sorted into one timeline per key. For a crowded
-    key only its distinct moments are, slice by slice, so a task's work doesn't depend on the number of events.
+    ``change`` is null before a key's first one.
+
+    Only the changes are sorted. They are cut into blocks of bounded size, each valid from its first change until the
+    next block's. The events are read once and joined as with any lookup, and each searches the block for its time.
     """
     change = F.struct(change_time, *[name for name in changes.columns if name not in (key, change_time)])
-    dated = changes.select(key, F.col(change_time).alias(event_time), change.alias("new"))
-    is_event = F.col("new").isNull()
-    by = [event_time, is_event]
-
-    def whole(timeline: DataFrame) -> DataFrame:
-        return Order([key], by).with_max_before(timeline, F.col("new"), "change").where(is_event).drop("new")
-
-    def split(timeline: DataFrame) -> DataFrame:
-        order = SlicedOrder([key], by, time_slice(F.col(event_time), slice_seconds))
-        moments = order.prepared(timeline.select(*dated.columns).distinct())
-        in_force = order.with_max_before(moments, F.col("new"), "change").where(is_event).drop("new")
-        return large_lookup_join(timeline.where(is_event).drop("new"), staged(in_force, "in-force"), [key, event_time])
-
-    return by_group_size(events.unionByName(dated, allowMissingColumns=True), [key], whole, split)
+    order = SlicedOrder([key], ["change"], time_slice(F.col(change_time), slice_seconds))
+
+    def with_places(rows: DataFrame, order: Order) -> DataFrame:
+        return order.with_row_number(order.with_next(rows.distinct(), F.col(change_time), "until"), "place")
+
+    placed = in_order(changes.select(key, change_time, change.alias("change")), order, with_places)
+    blocks = placed.groupBy(key, F.shiftright(F.col("place") - 1, _CHANGE_BLOCK_BITS).alias("block")).agg(
+        F.when(F.col("block") > 0, F.min(change_time)).alias("since"),
+        F.max_by("until", "place").alias("until"),
+        F.sort_array(F.collect_list("change")).alias("changes"),
+    )
+
+    time = F.col(event_time)
+    rows = lookup_join(events, staged(blocks.drop("block"), "change-blocks"), [key], "left")
+    rows = rows.where(F.coalesce((F.col("since") <= time) & (time < F.col("until")), F.lit(True)))
+    rows, n_before = rows.withColumn("n_before", F.lit(0)), F.col("n_before")
+    for step in (1 << bit for bit in range(_CHANGE_BLOCK_BITS, -1, -1)):
+        is_in_force = F.get("changes", n_before + (step - 1))[change_time] <= time
+        rows = rows.withColumn("n_before", F.when(is_in_force, n_before + step).otherwise(n_before))
+    # The generator keeps Catalyst from copying the whole search into later filters.
+    return rows.select(*events.columns, F.explode(F.array(F.get("changes", n_before - 1))).alias("change"))
 
 
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:

@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 _BUCKETS_PER_TASK = 16
 # The share of an average task's rows from which a group counts as crowded.
 _CROWDED_SHARE = 0.5
+# A group below this size is no burden to any task, and not worth the further shuffles that splitting it takes.
+MIN_CROWDED_ROWS = "spark.twinreel.minCrowdedRows"
+_DEFAULT_MIN_CROWDED_ROWS = 100_000
 
 Calculation = Callable[[DataFrame], DataFrame]
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition for the rows of groups that alone would fill half a shuffle partition; None if no group would.
+    """A condition for the rows of large groups that alone would fill half a shuffle partition; None without any.
 
-    It also holds for the small groups that share a hash bucket with a crowded one.
+    The setting ``MIN_CROWDED_ROWS`` says what is large. The condition also holds for the small groups that share a
+    hash bucket with a crowded one.
     """
-    bucket, pieces = _crowded_buckets(rows, keys)
+    min_rows = int(rows.sparkSession.conf.get(MIN_CROWDED_ROWS, str(_DEFAULT_MIN_CROWDED_ROWS)))
+    bucket, pieces = _crowded_buckets(rows, keys, min_rows)
     return bucket.isin(sorted(pieces)) if pieces else None
 
 
@@ -45,7 +50,7 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], whole: Calculation, spli
     return whole(rows.where(~crowded).repartition(*keys)).unionByName(split(rows.where(crowded)))
 
 
-def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, dict[int, int]]:
+def _crowded_buckets(rows: DataFrame, keys: Sequence[str], min_rows: int = 0) -> tuple[Column, dict[int, int]]:
     """Each row's hash bucket, and the pieces that each crowded bucket needs.
 
     This takes one pass over the key columns. The number of buckets depends only on the number of partitions.
@@ -53,5 +58,5 @@ def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, dict
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK)).cast("int")
     counts = dict(rows.groupBy(bucket).count().collect())
-    limit = _CROWDED_SHARE * sum(counts.values()) / tasks
+    limit = max(min_rows, _CROWDED_SHARE * sum(counts.values()) / tasks)
     return bucket, {number: math.ceil(count / limit) for number, count in counts.items() if count > limit}

@@ -91,18 +91,22 @@ def hot_keys(events: DataFrame, share: float = 0.002) -> DataFrame:
     """The users and movies with at least ``share`` of the events, from one pass with sketches of fixed size.
 
     Ids with under half that share never appear. A sketch with 20 / ``share`` counters errs by less than a quarter of
-    it, so the cut lies halfway between the two.
+    it, so the cut lies halfway between the two. The splits' sketches are merged in two levels, so that the last task
+    gets at most one per shuffle partition.
     """
     report_from = 0.75 * share
-    most_ids, counters = round(1 / (0.5 * share)), round(20 / share)
-
-    def of_kind(kind: str) -> DataFrame:
-        ids = events.select(F.col(f"{kind}_id").alias("id")).where(F.col("id").isNotNull())
-        top = F.call_function("approx_top_k", F.col("id"), F.lit(most_ids), F.lit(counters))
-        found = ids.agg(top.alias("top"), F.count("*").alias("n_total"))
-        return found.select(F.lit(kind).alias("id_kind"), F.inline("top").alias("id_value", "approx_events"), "n_total")
-
-    found = of_kind("user").unionByName(of_kind("movie"))
+    most_ids, counters = F.lit(round(1 / (0.5 * share))), F.lit(round(20 / share))
+    kinds = [F.struct(F.lit(kind).alias("id_kind"), F.col(f"{kind}_id").alias("id")) for kind in ("user", "movie")]
+    merger = F.spark_partition_id() % int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = events.select(F.inline(F.array(*kinds))).dropna().withColumn("merger", merger)
+    parts = ids.groupBy("id_kind", "merger").agg(
+        F.call_function("approx_top_k_accumulate", F.col("id"), counters).alias("sketch"), F.count("*").alias("n")
+    )
+    whole = parts.groupBy("id_kind").agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"), F.sum("n").alias("n_total")
+    )
+    top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_ids))
+    found = whole.select("id_kind", top.alias("id_value", "approx_events"), "n_total")
     return found.where(F.col("approx_events") >= report_from * F.col("n_total"))
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinreel.operators import cleaning, codec
 from twinreel.operators.catalog import with_movie_as_of
-from twinreel.operators.minhash import similar_sets
+from twinreel.operators.similar_sets import similar_sets
 from twinreel.operators.viewing import viewers
-from twinreel.plans import affinity, agreement, audience, delivery, movies, quality
+from twinreel.plans import affinity, agreement, audience, delivery, features, movies, quality
 from twinreel.replay import Replay
 from twinreel.schemas import EVENT_COLUMNS, POSITION
 from twinreel.sources.dataset import Dataset
@@ -41,6 +41,11 @@ def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_movie_as_of(data.history().drop("event_payload"), data.movies(), data.movie_feed())
 
 
+def means_before_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event with its user's and its movie's mean just before it, as features that know nothing of the future."""
+    return features.with_means_before(Dataset(spark, data_dir).history())
+
+
 def daily_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the events that cleaning would drop, fill or miss."""
     data = Dataset(spark, data_dir)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +17,17 @@ _APPLICATION_FOLDERS: dict[str, Folder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset, and then gets a temporary one for the life of the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if context.master != "local" and not context.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="twinreel-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -73,11 +79,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def clustered(rows: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Checkpoint ``rows`` partitioned and sorted by ``key``, so that no step of a loop has to shuffle them again."""
+def clustered(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """Checkpoint ``rows`` partitioned and sorted by ``keys``, so that no step of a loop has to shuffle them again."""
     # A checkpoint remembers its layout only if the plan was fixed in advance.
     with fixed_plans(rows.sparkSession, partitions):
-        return checkpointed(rows.repartition(partitions, key).sortWithinPartitions(key))
+        return checkpointed(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 
 @contextmanager
