@@ -28,10 +28,12 @@ SCHEMAS = {
     ),
     "movies": pa.schema(_MOVIE),
     "movie_feed": pa.schema({"change_id": _ID, **_MOVIE, "withdrawn": pa.bool_(), "changed_at": _TIME}),
+    "erasure_requests": pa.schema({"request_id": _ID, "user_id": _ID, "requested_at": _TIME}),
 }
 HEADER = "user_id,movie_id,event_type,event_payload,timestamp"
 
 _USERS = [*range(1, 90), 0, -4, 2**40, 2**63 - 1, -(2**63)]
+_FORGOTTEN = [2, None, 2**40, 1, 2, 12_345, -4]
 _MOVIES = [*range(1, 60), 0, -3, -6, 2**35, 2**63 - 1]
 _UNLISTED = [900, 901, 902, -900]
 _NAMES = ["Kiln", " kiln ", "KILN", "The  Loom", "the loom", "Lóom"]
@@ -83,7 +85,7 @@ def write_dataset(folder: Path, **tables: Sequence[Sequence[object]]) -> str:
 
 
 def hostile_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """All five tables. One user and one movie each have a third of the events, and times fall on a coarse grid."""
+    """All six tables. One user and one movie each have a third of the events, and times fall on a coarse grid."""
     rng = random.Random(seed)
     history = _events(rng, 6_000, datetime(2024, 1, 1), days=91)
     timed = [event for event in history[:60] if event[4]]
@@ -97,6 +99,7 @@ def hostile_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "topic_messages": _messages(rng, recent[200:]),
         "movies": [(movie, *_movie_values(rng)) for movie in _MOVIES],
         "movie_feed": _changes(rng, 300),
+        "erasure_requests": [(n, user, datetime(2024, 4, 1 + n)) for n, user in enumerate(_FORGOTTEN)] * 2,
     }
 
 

@@ -23,6 +23,7 @@ from twinreel.sources.dataset import Dataset
 from twinreel.sources.topic import FolderTopic, KafkaTopic
 from twinreel.statements import statement
 from twinreel.storage.stores import FolderStore
+from twinreel.streaming.retention import RecentEvents
 
 ROOT = Path(__file__).parents[1]
 
@@ -126,6 +127,20 @@ def test_the_topic_completes_the_means_of_the_history(spark, cli, tmp_path, host
     assert_same_rows(served.read(data.movies()), run_sql(hostile, statement("serving_movie_means")))
 
 
+def test_old_events_expire_and_users_can_be_erased(spark, cli, tmp_path, hostile):
+    FolderTopic(spark, str(tmp_path / "topics" / "events")).deliver(Dataset(spark, hostile).messages())
+    cli("setup", "--delivery", f"{hostile}/movies.parquet")
+    assert cli("retain", "--days", 10, "--output", tmp_path / "recent") == 0
+    recent = RecentEvents(spark, str(tmp_path / "recent"), 10)
+    assert_same_rows(recent.movie_means(), run_sql(hostile, statement("stream_table_upkeep")))
+
+    places = ["--history", tmp_path / "history", "--means", tmp_path / "means"]
+    inputs = ["--requests", f"{hostile}/erasure_requests.parquet", "--start-from", f"{hostile}/interactions.parquet"]
+    assert cli("erase", *places, *inputs) == 0
+    means = spark.read.parquet(str(tmp_path / "means")).drop("version")
+    assert_same_rows(means, run_sql(hostile, statement("user_erasure")))
+
+
 def test_arguments_override_the_configured_topic_and_tables(cli, tmp_path, hostile):
     overrides = ["--topic", "other", "--tables", tmp_path / "elsewhere"]
     cli("publish", "--events", f"{hostile}/interactions.parquet", *overrides)

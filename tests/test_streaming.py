@@ -13,12 +13,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, at, forget_last_commit, frame, rows_of, send
+from twinreel.config import JOIN_SALTS
 from twinreel.schemas import MESSAGE_SCHEMA, MOVIE_SCHEMA, STREAM_EVENT_SCHEMA
 from twinreel.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from twinreel.storage.tables import AppendTable
 from twinreel.streaming import routing, views, windows
 from twinreel.streaming.archive import MessageArchive
-from twinreel.streaming.events import DropLogger, drop_report, read_events
+from twinreel.streaming.events import DropLogger, read_events
 from twinreel.streaming.repeats import start_deduplicating
 from twinreel.streaming.runner import append_to_folder, for_each_batch, run_together
 
@@ -66,7 +67,7 @@ def state_rows(query):
     return query.lastProgress.stateOperators[0].numRowsTotal
 
 
-def test_means_close_at_the_watermark_and_report_their_drops(spark, events, run, caplog):
+def test_means_close_at_the_watermark_and_log_their_drops(events, run, caplog):
     means = windows.means_per_second(events, ["user_id"])
     first = [(1, 1, "watch", 50, 0), (1, 1, "watch", 60, 0), (2, 1, None, 1, 40), (2, 2, "rate", None, 60)]
     _, stored = run(means, *first)
@@ -76,7 +77,6 @@ def test_means_close_at_the_watermark_and_report_their_drops(spark, events, run,
     late, timely = [(3, 1, "rate", 7, 30), (4, 1, "rate", 8, 40)], [(5, 1, "rate", 3, 41), (2, 1, "rate", 4, 60)]
     query, stored = run(means, *late, *timely, (6, 1, "rate", 3, None), (7, 1, "rate", 3, 300))
     assert_same_rows(stored, [*closed, (5, "rate", at(41), 1, 3.0), (2, "rate", at(60), 2, 4.0)])
-    assert_same_rows(drop_report(spark, query.recentProgress).drop("trigger_no"), [(6, 1, 2)])
     assert state_rows(query) == 1
     with caplog.at_level(logging.WARNING):
         for progress in query.recentProgress:
@@ -152,7 +152,14 @@ def test_a_rating_waits_for_its_watches_until_the_watermark_passes(events, run):
     run(pairs, (1, 1, "watch", 40, HOUR), (1, 1, "watch", 50, HOUR + 1))
     query, stored = run(pairs, (8, 8, "watch", 1, DAY), (9, 9, "rate", 1, DAY))
     assert_same_rows(stored, [(20, HOUR), (40, 0)])
-    assert state_rows(query) == 3
+    assert state_rows(query) == 1 + 2 * JOIN_SALTS
+
+
+def test_the_pairs_of_one_user_and_movie_are_made_by_several_tasks(events, run):
+    pairs = windows.ratings_with_watches(events, salts=16).withColumn("task", F.spark_partition_id())
+    _, stored = run(pairs, *[(1, 1, "watch", 10, 0)] * 200, *[(1, 1, "rate", 7, 5)] * 50)
+    sizes = [size for _, size in rows_of(stored.groupBy("task").count())]
+    assert sum(sizes) == 200 * 50 and max(sizes) < 0.6 * sum(sizes)
 
 
 def test_queries_of_one_job_stop_when_one_fails(spark, events, topic, options):

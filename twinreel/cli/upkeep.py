@@ -11,12 +11,14 @@ from twinreel.cli.command import EVENTS, argument, change_table, command, event_
 from twinreel.config import JobConfig
 from twinreel.functions.events import happened_before
 from twinreel.jobs.catalog_upkeep import MergedCatalog, run_catalog_merge
+from twinreel.jobs.erasure import ErasableHistory
 from twinreel.jobs.history_upkeep import DailyMovieMeans, EventHistory, IncrementalUserMeans
 from twinreel.jobs.serving import ServedMovieMeans
-from twinreel.schemas import MOVIES
+from twinreel.schemas import ERASURE_SCHEMA, MOVIES
 from twinreel.sources.csv_files import read_event_files
 from twinreel.streaming.archive import MessageArchive
 from twinreel.streaming.events import read_events
+from twinreel.streaming.retention import RecentEvents
 from twinreel.streaming.runner import run_together
 
 _ARCHIVE = required("--archive", "folder that 'follow archive' writes to")
@@ -93,4 +95,26 @@ def compact(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     MessageArchive(spark, args.archive).compact(config.stream)
 
 
-COMMANDS = (merge_catalog, merge_history, update_user_means, backfill, serve, compact)
+@command(required("--output", "folder of the events and totals"), required("--days", "days to keep", type=int))
+def retain(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Follow the topic into a table of the last days' events, and fold earlier ones into totals per movie."""
+    events = RecentEvents(spark, args.output, args.days)
+    run_together([events.start(config.topic.open(spark), config.stream)], config.stream)
+
+
+@command(
+    required("--history", "folder of the erasable history"),
+    required("--means", "folder of its means"),
+    required("--requests", "Parquet table of erasure requests"),
+    _START_FROM,
+)
+def erase(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Remove all events of the users who asked to be forgotten, and restate the means that they entered."""
+    history, movies = ErasableHistory(spark, args.history, args.means), config.store.open(spark).read(MOVIES)
+    if args.start_from:
+        history.start_from(event_table(spark, args.start_from), movies)
+    for folder in history.erase(spark.read.schema(ERASURE_SCHEMA).parquet(args.requests), movies):
+        print(f"remove to complete the erasure: {folder}")
+
+
+COMMANDS = (merge_catalog, merge_history, update_user_means, backfill, serve, compact, retain, erase)

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twinreel.config import BatchOptions
-from twinreel.jobs.results import append_all, create_result_tables, current_catalog, sorted_by_fit
+from twinreel.jobs.results import append_all, create_result_tables, current_catalog
 from twinreel.operators.cleaning import FILL_SCHEMA, drop_repeats, drop_without_ids, fill_payloads, fill_values
 from twinreel.operators.lookup import with_movie
 from twinreel.operators.means import filled_means
-from twinreel.schemas import ALLJOINED_BATCH, BATCH_TABLES, EVENT_COLUMNS, MOVIEGROUPED_BATCH, USERGROUPED_BATCH
+from twinreel.schemas import BATCH_TABLES, EVENT_COLUMNS
 from twinreel.session import small_table
-from twinreel.sources.csv_files import fingerprint_files, read_event_files
+from twinreel.sources.csv_files import fingerprint_files, reading_event_files
 from twinreel.storage.stores import TableStore
 from twinreel.storage.workspace import cached, staged_briefly
 from twinreel.streaming.archive import MessageArchive
@@ -27,29 +27,28 @@ def run_batch_etl(store: TableStore, options: BatchOptions) -> None:
     can simply be started again: it skips the writes that have taken effect.
     """
     spark = store.spark
-    events, folder = _input(spark, options)
+    folder = options.csv_path or MessageArchive(spark, options.archive_path).days
     run_id = options.run_id or fingerprint_files(spark, folder)
-    create_result_tables(store, BATCH_TABLES)
-    if options.drop_repeats:
-        events = drop_repeats(events)
+    joined, by_user, by_movie = create_result_tables(store, BATCH_TABLES)
 
     with ExitStack() as stack:
         movies = stack.enter_context(current_catalog(store))
-        events = stack.enter_context(staged_briefly(events.select(*EVENT_COLUMNS), "batch-events"))
+        events = stack.enter_context(_reading(spark, options)).select(*EVENT_COLUMNS)
+        if options.drop_repeats:
+            events = stack.enter_context(staged_briefly(drop_repeats(events).select(*EVENT_COLUMNS), "batch-events"))
         fills = small_table(spark, fill_values(events).collect(), FILL_SCHEMA)
         per_user = stack.enter_context(cached(filled_means(events, "user_id", fills)))
         per_movie = stack.enter_context(cached(filled_means(events, "movie_id", fills)))
         writes = [
-            *sorted_by_fit(ALLJOINED_BATCH, with_movie(fill_payloads(drop_without_ids(events), fills), movies)),
-            *sorted_by_fit(USERGROUPED_BATCH, per_user),
-            *sorted_by_fit(MOVIEGROUPED_BATCH, with_movie(per_movie, movies)),
+            *joined.sorted_by_fit(with_movie(fill_payloads(drop_without_ids(events), fills), movies)),
+            *by_user.sorted_by_fit(per_user),
+            *by_movie.sorted_by_fit(with_movie(per_movie, movies)),
         ]
         append_all(store, writes, run_id)
 
 
-def _input(spark: SparkSession, options: BatchOptions) -> tuple[DataFrame, str]:
-    """The raw events, and the place of the files that they come from."""
+def _reading(spark: SparkSession, options: BatchOptions) -> AbstractContextManager[DataFrame]:
+    """The raw events, as a table that doesn't change during the block."""
     if options.csv_path is not None:
-        return read_event_files(spark, options.csv_path), options.csv_path
-    archive = MessageArchive(spark, options.archive_path)
-    return archive.read(), archive.days
+        return reading_event_files(spark, options.csv_path)
+    return staged_briefly(MessageArchive(spark, options.archive_path).read().select(*EVENT_COLUMNS), "archived-events")

@@ -6,20 +6,23 @@ folder, and returns what it reads back from them. Incremental jobs get the recor
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinreel.config import BatchOptions, StoreOptions
-from twinreel.functions.clock import month_start
+from twinreel.config import INTAKE_LIMIT, BatchOptions, JobConfig, StoreOptions
+from twinreel.functions.clock import midnight, month_start
 from twinreel.functions.events import event_date, happened_before, has_time
+from twinreel.functions.numbers import to_stored_int
 from twinreel.jobs.audit import count_rejects, run_audit
 from twinreel.jobs.batch_etl import run_batch_etl
 from twinreel.jobs.catalog_upkeep import MergedCatalog
 from twinreel.jobs.csv_intake import FileLoader, LineQuarantine
+from twinreel.jobs.erasure import ErasableHistory
 from twinreel.jobs.history_upkeep import DailyMovieMeans, EventHistory, IncrementalUserMeans
 from twinreel.jobs.publish import run_publish
 from twinreel.jobs.results import stacked_results
@@ -29,22 +32,25 @@ from twinreel.jobs.stream_etl import run_stream_etl
 from twinreel.operators.catalog import versions
 from twinreel.operators.cleaning import drop_without_ids
 from twinreel.operators.codec import decode_messages, parse_csv_lines
+from twinreel.operators.fitting import misfit_column
 from twinreel.operators.lookup import with_movie
 from twinreel.operators.means import filled_means
 from twinreel.replay import Replay, split_by_arrival
-from twinreel.schemas import BATCH_TABLES, EVENT_COLUMNS, MOVIE_DETAILS, MOVIES, STREAM_TABLES
+from twinreel.schemas import BATCH_TABLES, EVENT_COLUMNS, MOVIE_DETAILS, MOVIES, STREAM_TABLES, TableSpec
 from twinreel.session import side_by_side
 from twinreel.sources.csv_files import append_event_files, read_event_files, restore_files, restored_file_id
 from twinreel.sources.database import embedded_url
 from twinreel.sources.dataset import Dataset
-from twinreel.sources.topic import SEGMENT_MESSAGES, FolderTopic
-from twinreel.storage.stores import FolderStore
+from twinreel.sources.topic import FolderTopic
+from twinreel.storage.stores import FolderStore, TableStore
 from twinreel.storage.tables import conformed, rebuild_view
 from twinreel.streaming.archive import MessageArchive
 from twinreel.streaming.events import read_events
 
 # The first day that the recorded history doesn't cover.
 HISTORY_END = date(2024, 4, 1)
+# The configuration of the runs into existing tables. It names no store, so a new folder stands in for the database.
+REHEARSAL = str(Path(__file__).with_name("rehearsal.json"))
 
 
 def batch_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,18 +87,37 @@ def stream_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked_results(store, STREAM_TABLES)
 
 
-def stream_etl_live_throttled(spark: SparkSession, data_dir: str, triggers: int = 3) -> DataFrame:
-    """Run the stream job under an intake limit, so that its means lose events behind the watermark, as when live.
+def stream_paced_replay(spark: SparkSession, data_dir: str, config_path: str = REHEARSAL) -> DataFrame:
+    """Replay the topic at a fixed pace into existing narrow tables, and return them with each event's trigger.
 
-    The limit is set so that the whole topic passes, in its order of arrival, in about ``triggers`` triggers.
+    Messages come in their order of arrival, the configuration's ``intake_limit`` in each timed trigger, whatever the
+    size of the topic. The means thus lose the same events behind the watermark as they would live.
     """
-    replay = Replay(spark, data_dir, "throttled-stream-etl")
-    store = _store_with_catalog(replay)
-    intake_limit = max(1, math.ceil(replay.data.messages().count() / triggers))
-    topic = FolderTopic(spark, replay.path("topic"), segment_messages=min(intake_limit, SEGMENT_MESSAGES))
+    replay, config = Replay(spark, data_dir, "paced-replay"), JobConfig.load(config_path)
+    tables = [_narrow(table) for table in STREAM_TABLES]
+    tables[0] = TableSpec(tables[0].name, {"trigger_no": "bigint", **tables[0].columns})
+    store = _existing_store(replay, config, tables)
+    own = {"checkpoint": replay.path("checkpoints"), "until_caught_up": True, "keep_pace": True}
+    options = JobConfig({"stream": {"intake_limit": INTAKE_LIMIT, **config.sections.get("stream", {}), **own}}).stream
+    topic = FolderTopic(spark, replay.path("topic"), segment_messages=options.intake_limit)
     topic.deliver_in_order(replay.data.messages())
-    run_stream_etl(topic, store, replay.catching_up(intake_limit))
-    return stacked_results(store, STREAM_TABLES)
+    run_stream_etl(topic, store, options)
+    return stacked_results(store, tables)
+
+
+def existing_database_load(spark: SparkSession, data_dir: str, config_path: str = REHEARSAL) -> DataFrame:
+    """Run the batch job into existing narrow tables, and return its rows with the column that any was rejected for."""
+    replay = Replay(spark, data_dir, "existing-tables")
+    store = _existing_store(replay, JobConfig.load(config_path), [_narrow(table) for table in BATCH_TABLES])
+    _run_batch_path(replay, store)
+    rejected = stacked_results(store, [table.rejects for table in BATCH_TABLES]).withColumns(
+        {
+            "result_table": F.replace("result_table", F.lit("_rejects")),
+            "payload": to_stored_int(F.col("payload")),
+            "rejected_for": F.regexp_replace(misfit_column(F.col("reason")), ".*_payload", "payload"),
+        }
+    )
+    return stacked_results(store, BATCH_TABLES).unionByName(rejected.drop("reason"), allowMissingColumns=True)
 
 
 def setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,6 +274,34 @@ def serving_movie_means(spark: SparkSession, data_dir: str, history_end: date =
     return served.read(replay.data.movies())
 
 
+def user_erasure(spark: SparkSession, data_dir: str, second_delivery: date = date(2024, 4, 4)) -> DataFrame:
+    """Store the history and its means, erase the users who asked for it in two deliveries, and return the means."""
+    replay = Replay(spark, data_dir, "erasure")
+    history, requests = ErasableHistory(spark, replay.path("history"), replay.path("means")), replay.data.erasures()
+    history.start_from(replay.data.history(), replay.data.movies())
+    for delivery in (requests.where(F.col("requested_at") < midnight(second_delivery)), requests):
+        history.erase(delivery, replay.data.movies())
+    return history.means.read()
+
+
+def _narrow(table: TableSpec) -> TableSpec:
+    """The table as a database from the time of 32-bit user ids has it."""
+    return table.with_columns(user_id="int") if "user_id" in table.columns else table
+
+
+def _existing_store(replay: Replay, config: JobConfig, tables: Sequence[TableSpec]) -> TableStore:
+    """The configured store, or a folder in its place, with these tables and a catalog for names of any length."""
+    if not {"path", "url"} & config.sections.get("store", {}).keys():
+        config = config.with_tables_at(replay.path("tables"))
+    store, catalog = config.store.open(replay.spark), MOVIES.with_columns(movie_name="string", movie_language="string")
+    if not store.exists(catalog):
+        store.create(catalog)
+        store.replace(catalog, replay.data.movies())
+    for table in tables:
+        store.create(table)
+    return store
+
+
 def _store_with_catalog(replay: Replay) -> FolderStore:
     store = FolderStore(replay.spark, replay.path("tables"))
     store.replace(MOVIES, replay.data.movies())
@@ -261,7 +314,7 @@ def _store_after_both_paths(replay: Replay) -> FolderStore:
     return store
 
 
-def _run_batch_path(replay: Replay, store: FolderStore, drop_repeats: bool = False) -> None:
+def _run_batch_path(replay: Replay, store: TableStore, drop_repeats: bool = False) -> None:
     restore_files(replay.data.csv_lines(), replay.path("landing"))
     run_batch_etl(store, BatchOptions(replay.path("landing"), run_id="recording", drop_repeats=drop_repeats))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,13 +15,16 @@ from twinreel.models.shelf import ModelShelf
 from twinreel.operators.cleaning import fill_payloads
 from twinreel.schemas import MOVIES, STREAM_EVENT_SCHEMA
 from twinreel.sources.topic import MessageSource
+from twinreel.storage.folders import Folder
 from twinreel.storage.stores import TableStore
 from twinreel.storage.tables import AppendTable
 from twinreel.streaming import routing, views, windows
 from twinreel.streaming.archive import MessageArchive
 from twinreel.streaming.events import read_events
+from twinreel.streaming.lateness import AccountedMeans
 from twinreel.streaming.repeats import start_deduplicating
 from twinreel.streaming.runner import append_to_folder
+from twinreel.streaming.waiting import PatientEnrichment
 
 
 def trained_shelf(spark: SparkSession, path: str | None) -> ModelShelf:
@@ -37,8 +41,8 @@ def trained_shelf(spark: SparkSession, path: str | None) -> ModelShelf:
 class Service:
     """What a view reads, and the folder ``path`` that it writes to. Each method starts or resumes one view.
 
-    Scores and recommendations use the newest training in every trigger. The catalog, the fill values and the usual
-    ratings are those of the view's start.
+    Scores and recommendations use the newest training in every trigger, and awaited movies the newest catalog.
+    Otherwise the catalog, the fill values and the usual ratings are those of the view's start.
     """
 
     source: MessageSource
@@ -61,7 +65,17 @@ class Service:
 
     def rated_watches(self) -> StreamingQuery:
         """Ratings paired with the watches before them."""
-        return self._append("rated_watches", windows.ratings_with_watches)
+        salts = Folder(self.store.spark, self.options.checkpoint).pinned("rated_watches.salts", self.options.join_salts)
+        return self._append("rated_watches", windows.ratings_with_watches, salts)
+
+    def late_events(self) -> StreamingQuery:
+        """Means per second of users and movies, the events that came too late for them, and each trigger's counts."""
+        return AccountedMeans(self.store.spark, self.path).start(self.source, self.options)
+
+    def awaited_movies(self) -> StreamingQuery:
+        """Events with their movies, those of unknown movies as soon as the catalog has them."""
+        events = PatientEnrichment(self.store.spark, self.path, partial(self.store.read, MOVIES))
+        return events.start(self.source, self.options)
 
     def running_means(self) -> StreamingQuery:
         """Each user's current means."""
@@ -103,7 +117,7 @@ class Service:
         return self._shelf().ratings.start_scoring(self._events(), self._table(SCORED_SCHEMA), self.options)
 
     def recommendations(self) -> StreamingQuery:
-        """Each watching user's current recommendations."""
+        """The recommendations of the users who have watched something since the view's first start."""
         return self._shelf().recommender(self.store.read(MOVIES), self.path).start(self._events(), self.options)
 
     def _events(self) -> DataFrame:
@@ -115,7 +129,7 @@ class Service:
     def _table(self, schema: str, below: str = "") -> AppendTable:
         return AppendTable(self.store.spark, f"{self.path}/{below}", schema)
 
-    def _append(self, name: str, view: Callable[..., DataFrame], *inputs: DataFrame) -> StreamingQuery:
+    def _append(self, name: str, view: Callable[..., DataFrame], *inputs: object) -> StreamingQuery:
         rows = view(self._events(), *inputs, delay_seconds=self.options.watermark_seconds)
         return append_to_folder(rows, self.path, name, self.options)
 

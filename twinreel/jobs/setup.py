@@ -16,10 +16,10 @@ from twinreel.storage.stores import TableStore
 def run_setup(store: TableStore, delivery: DataFrame) -> None:
     """Create the result tables that are missing and replace the whole catalog with a delivery of changes.
 
-    Each movie's latest acceptable change decides. Changes without an id or with oversized text go to
+    Each movie's latest acceptable change decides. Changes without an id or too wide for the stored catalog go to
     ``movie_feed_rejects``. Rows already in the result tables stay, so the job can run at any time.
     """
     create_result_tables(store, RESULT_TABLES)
-    accepted, rejected = check_changes(delivery)
+    accepted, rejected = check_changes(delivery, store.definition(MOVIES))
     replacements = [(MOVIES, listed_movies(latest_changes(accepted))), (MOVIE_FEED.rejects, rejected)]
     side_by_side(store.spark, [partial(store.replace, table, rows) for table, rows in replacements])

@@ -50,10 +50,10 @@ def split_by_arrival(messages: DataFrame, day: date) -> tuple[DataFrame, DataFra
     return messages.where(_arrived_before(day)), messages.where(~_arrived_before(day))
 
 
-def weeks_of_arrival(messages: DataFrame) -> list[DataFrame]:
-    """All messages by their week of arrival, in order."""
+def weeks_of_arrival(messages: DataFrame) -> dict[date, DataFrame]:
+    """All messages by the Monday of their week of arrival, in order."""
     mondays = sorted(monday for (monday,) in messages.select(week_start(F.col("arrived_at"))).distinct().collect())
-    return [messages.where(~_arrived_before(day) & _arrived_before(day + timedelta(weeks=1))) for day in mondays]
+    return {day: messages.where(~_arrived_before(day) & _arrived_before(day + timedelta(weeks=1))) for day in mondays}
 
 
 def _arrived_before(day: date) -> Column:

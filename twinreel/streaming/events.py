@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,21 +23,19 @@ from twinreel.functions.events import has_time
 from twinreel.operators.cleaning import drop_without_ids
 from twinreel.operators.codec import decode_messages
 from twinreel.schemas import EVENT_COLUMNS, POSITION
-from twinreel.session import small_table
 from twinreel.sources.topic import MessageSource
 
-DROP_REPORT_SCHEMA = "trigger_no bigint, n_events bigint, n_without_time bigint, n_late_groups bigint"
 _INTAKE = "intake"
 _log = logging.getLogger(__name__)
 
 
-def read_events(source: MessageSource, options: StreamOptions) -> DataFrame:
-    """The decoded events that have both ids, with the positions of their messages."""
+def read_events(source: MessageSource, options: StreamOptions, origin: Sequence[str] = POSITION) -> DataFrame:
+    """The decoded events that have both ids, with the columns ``origin`` of their messages."""
     events = decode_messages(source.read_stream(options.intake_limit))
     if options.max_clock_ahead_seconds is not None:
         is_plausible = F.col("event_time") <= F.col("arrived_at") + interval(options.max_clock_ahead_seconds)
         events = events.withColumn("event_time", F.when(is_plausible, F.col("event_time")))
-    return drop_without_ids(events).select(*POSITION, *EVENT_COLUMNS)
+    return drop_without_ids(events).select(*origin, *EVENT_COLUMNS)
 
 
 def watermarked(events: DataFrame, delay_seconds: int) -> DataFrame:
@@ -53,7 +51,7 @@ def counting_intake(events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Drops:
-    """What one trigger left out. Spark combines a group's events before it judges them, so lateness is per group."""
+    """What Spark says one trigger left out. It judges lateness per group; :mod:`.lateness` accounts for each event."""
 
     trigger_no: int
     n_events: int
@@ -69,12 +67,6 @@ class Drops:
         return cls(progress.batchId, n_events, n_events - n_with_time, n_late)
 
 
-def drop_report(spark: SparkSession, triggers: Iterable[StreamingQueryProgress]) -> DataFrame:
-    """One row of :class:`Drops` for each of the triggers that read messages."""
-    rows = [astuple(Drops.of(progress)) for progress in triggers if progress.numInputRows]
-    return small_table(spark, rows, DROP_REPORT_SCHEMA)
-
-
 class DropLogger(StreamingQueryListener):
     """Logs a warning for every trigger, of any query of the session, that drops something."""
 

@@ -7,27 +7,32 @@ as one backlog, in which nothing is late.
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from twinreel.functions.clock import midnight
+from twinreel.functions.clock import midnight, week_start
 from twinreel.functions.events import happened_before
 from twinreel.operators.catalog import updated_catalog
 from twinreel.operators.cleaning import fill_payloads, fill_values
 from twinreel.operators.codec import message_size
+from twinreel.operators.viewing import USER_AND_MOVIE
 from twinreel.replay import Replay, split_by_arrival, weeks_of_arrival
 from twinreel.schemas import MOVIE_DETAILS, MOVIE_SCHEMA, POSITION, STREAM_EVENT_SCHEMA
 from twinreel.sources.topic import FolderTopic
 from twinreel.storage.tables import AppendTable, SnapshotTable, rebuild_view
 from twinreel.streaming import routing, views, windows
 from twinreel.streaming.archive import MessageArchive
-from twinreel.streaming.events import DROP_REPORT_SCHEMA, drop_report, read_events
+from twinreel.streaming.events import read_events
+from twinreel.streaming.lateness import AccountedMeans
 from twinreel.streaming.repeats import start_deduplicating
-from twinreel.streaming.runner import append_to_folder, running
+from twinreel.streaming.retention import RecentEvents
+from twinreel.streaming.runner import running
+from twinreel.streaming.waiting import PatientEnrichment
 
 # The day on which the restart drills stop their job.
 RESTART_DAY = date(2024, 4, 4)
@@ -124,7 +129,7 @@ def stream_continue_watching(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "continue-watching")
     topic, options = FolderTopic(spark, replay.path("topic")), replay.following()
     unfinished = views.ContinueWatching(spark, replay.path("unfinished"))
-    weeks = weeks_of_arrival(replay.data.messages())
+    weeks = weeks_of_arrival(replay.data.messages()).values()
     _one_trigger_each(weeks, topic, unfinished.start(read_events(topic, options), options))
     return unfinished.read()
 
@@ -132,18 +137,40 @@ def stream_continue_watching(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_means_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return per-second user means, with one trigger per week of arrival and a restart after the first.
 
-    Events behind the watermark are dropped. What each trigger dropped is stored beside the means.
+    Events behind the watermark are dropped. Each trigger stores beside the means how many it dropped, and why.
     """
-    replay = Replay(spark, data_dir, "late-user-means")
-    topic, options = FolderTopic(spark, replay.path("topic")), replay.following()
-    dropped = AppendTable(spark, replay.path("dropped"), DROP_REPORT_SCHEMA)
-    means = windows.means_per_second(read_events(topic, options), ["user_id"])
-    weeks = weeks_of_arrival(replay.data.messages())
-    for deliveries in (weeks[:1], weeks[1:]):
-        query = append_to_folder(means, replay.path("means"), "user_means", options)
-        _one_trigger_each(deliveries, topic, query)
-        dropped.append(drop_report(spark, query.recentProgress), write_id=query.runId)
-    return spark.read.schema(means.schema).parquet(replay.path("means"))
+    return _means_week_by_week(Replay(spark, data_dir, "late-user-means"), ["user_id"]).means["user_id"].read()
+
+
+def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store per-second user and movie means week by week, and return the events that came too late for them."""
+    return _means_week_by_week(Replay(spark, data_dir, "late-events"), USER_AND_MOVIE).late_events.read()
+
+
+def stream_await_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the stream from a weekly refreshed catalog, holding events until their movie is in it, and return all."""
+    replay = Replay(spark, data_dir, "awaited-movies")
+    catalog = SnapshotTable(spark, replay.path("catalog"), MOVIE_SCHEMA)
+    topic = FolderTopic(spark, replay.path("topic"))
+    events = PatientEnrichment(spark, replay.path("events"), catalog.read)
+    with running(events.start(topic, replay.following())) as query:
+        for monday, messages in weeks_of_arrival(replay.data.messages()).items():
+            changes = replay.data.movie_feed().where(F.col("changed_at") < midnight(monday + timedelta(weeks=1)))
+            catalog.replace(updated_catalog(replay.data.movies(), changes))
+            topic.deliver(messages)
+            query.processAllAvailable()
+    weeks = week_start(F.col("arrived_at")).alias("arrival_week"), week_start(F.col("stored_at")).alias("stored_week")
+    both = events.stored().unionByName(events.waiting(), allowMissingColumns=True)
+    return both.select(*POSITION, *USER_AND_MOVIE, *weeks, *MOVIE_DETAILS)
+
+
+def stream_table_upkeep(spark: SparkSession, data_dir: str, days_to_keep: int = 10) -> DataFrame:
+    """Keep the last days' events and totals of all earlier ones, week by week, and return each movie's means."""
+    replay = Replay(spark, data_dir, "table-upkeep")
+    topic, events = FolderTopic(spark, replay.path("topic")), RecentEvents(spark, replay.path("events"), days_to_keep)
+    weeks = weeks_of_arrival(replay.data.messages()).values()
+    _one_trigger_each(weeks, topic, events.start(topic, replay.following()))
+    return events.movie_means()
 
 
 def stream_catalog_refresh(spark: SparkSession, data_dir: str, refresh_day: date = date(2024, 4, 1)) -> DataFrame:
@@ -200,7 +227,17 @@ def _first_catalog(replay: Replay) -> SnapshotTable:
     return catalog
 
 
-def _one_trigger_each(deliveries: list[DataFrame], topic: FolderTopic, query: StreamingQuery) -> None:
+def _means_week_by_week(replay: Replay, keys: Sequence[str]) -> AccountedMeans:
+    """One trigger per week of arrival, with a stop and a restart after the first."""
+    topic = FolderTopic(replay.spark, replay.path("topic"))
+    weeks = list(weeks_of_arrival(replay.data.messages()).values())
+    for deliveries in (weeks[:1], weeks[1:]):
+        means = AccountedMeans(replay.spark, replay.path("means"), keys)
+        _one_trigger_each(deliveries, topic, means.start(topic, replay.following()))
+    return means
+
+
+def _one_trigger_each(deliveries: Iterable[DataFrame], topic: FolderTopic, query: StreamingQuery) -> None:
     with running(query):
         for messages in deliveries:
             topic.deliver(messages)
