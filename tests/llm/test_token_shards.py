@@ -77,7 +77,7 @@ def test_damage_is_noticed_and_spares_the_other_blocks():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text(" \n\x1c\x85\xa0'sΣé\u0301a1<|>") | st.just("a<|endoftext|> b"), min_size=1))
+@given(st.lists(st.text() | st.text(" \n\x1c\x85\xa0'sΣé\u0301a1<|>,.") | st.just("a<|endoftext|> b"), min_size=1))
 def test_encoding_by_word_gives_the_ids_of_whole_texts(encoder, library_ids, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == [library_ids(text) for text in texts]
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from twinreel.llm.arrays import bounds_of, from_values, slices, to_values
-from twinreel.llm.words import NOT_WHITE_SPACE, split_words
+from twinreel.llm.words import NOT_WHITE_SPACE, Words, split_words
 
 # About 40 MB.
 _REMEMBERED_WORDS = 1_000_000
@@ -65,7 +65,8 @@ class LibraryEncoder:
     """A tokenizer file of the ``tokenizers`` library, applied without special tokens, truncation or padding.
 
     The file is read where the job is started, so executors needn't have it. ``by_word`` is several times faster and
-    gives the same ids for a tokenizer that splits at white space and drops it. A probe refuses it for others.
+    gives the same ids for a tokenizer that drops white space, and splits there and between a letter and a comma or full
+    stop. A probe refuses it for others.
     """
 
     def __init__(self, path: str, by_word: bool = False):
@@ -73,7 +74,8 @@ class LibraryEncoder:
         self._by_word = by_word
         tokenizer = self._load()
         self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
-        whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *_PROBE.split()])
+        probes = [_PROBE, *_words(pa.array([_PROBE])).strings().to_pylist()]
+        whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in probes)
         if by_word and whole != list(itertools.chain(*parts)):
             raise ValueError(f"white space matters to {path}, so it can't be applied by word")
 
@@ -81,7 +83,7 @@ class LibraryEncoder:
         """A list of 32-bit ids for each text; an empty one for null."""
         if not self._by_word:
             return pa.concat_arrays([self._encode_whole(part) for part in slices(texts.fill_null(""), _BYTES_PER_CALL)])
-        words = split_words(texts, NOT_WHITE_SPACE)
+        words = _words(texts)
         return self._memory.encode(words.strings(), words.bounds)
 
     @cached_property
@@ -104,3 +106,7 @@ class LibraryEncoder:
         strings = texts.to_numpy(zero_copy_only=False).tolist()
         lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         return from_values(np.fromiter(itertools.chain.from_iterable(lists), np.int32), bounds_of([*map(len, lists)]))
+
+
+def _words(texts: pa.Array) -> Words:
+    return split_words(texts, NOT_WHITE_SPACE).with_stops_apart()

@@ -20,6 +20,9 @@ HASH_SEED = 42
 NOT_WHITE_SPACE = np.array([chr(byte) not in string.whitespace for byte in range(256)])
 ALPHANUMERIC = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
+_STOPS = np.array([chr(byte) in ",." for byte in range(256)])
+_ASCII_LETTERS = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
+
 
 @dataclass(frozen=True)
 class Words:
@@ -44,6 +47,14 @@ class Words:
         encoded = self.strings().dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
+    def with_stops_apart(self) -> Words:
+        """The same words, except that a final comma or full stop after an ASCII letter is a word of its own."""
+        has_stop = _STOPS[self.data[self.ends - 1]] & _ASCII_LETTERS[self.data[np.maximum(self.ends - 2, self.starts)]]
+        cut = np.flatnonzero(has_stop)
+        stops = self.ends[cut] - 1
+        starts, ends = np.insert(self.starts, cut + 1, stops), np.insert(self.ends, cut, stops)
+        return Words(self.data, starts, ends, self.bounds + np.searchsorted(cut, self.bounds))
+
     def once_per_text(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From a code for every word, each text's distinct codes in ascending order, and their bounds."""
         pairs = without_repeats(np.sort(owners_of(self.bounds) << 32 | codes))
