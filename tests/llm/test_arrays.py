@@ -1,4 +1,4 @@
-"""The array helpers agree with plain Python on any text."""
+"""The shared helpers agree with plain Python on any text."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents
 from twinreel.llm.arrays import run_sums, slices
+from twinreel.llm.rows import bounded_sample
 from twinreel.llm.words import NOT_WHITE_SPACE, split_terms, split_words, string_hashes
 
 TEXTS = st.lists(st.none() | st.text(st.sampled_from("ab \t\n\x0b\x1c\xa0é日")))
@@ -43,6 +44,12 @@ def test_empty_runs_sum_to_zero():
     assert run_sums(np.empty(0), np.array([0, 0])).tolist() == [0]
 
 
+def test_a_sample_has_its_size_whatever_the_partitions(spark):
+    samples = [bounded_sample(spark.range(20_000, numPartitions=parts), 300).collect() for parts in (1, 7)]
+    assert samples[0] == samples[1] and len(samples[0]) == 300
+    assert bounded_sample(spark.range(5), 300).count() == 5
+
+
 def test_hashes_in_tasks_equal_those_in_sql(spark):
     texts = ["", "a b c", "é" * 40]
     in_sql = documents(spark, enumerate(texts)).orderBy("doc_id").select(F.xxhash64("text")).toArrow()[0]

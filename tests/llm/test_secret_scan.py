@@ -13,6 +13,7 @@ import pytest
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame, physical_plan
 from twinreel.llm import char_cnn, queries
+from twinreel.llm.corpus import Corpus
 from twinreel.llm.secret_scan import Candidate, find_candidates, labelled_by_rules, train_secret_model, with_secrets
 
 FINDINGS = "before string, value string, after string, is_secret boolean"
@@ -120,6 +121,14 @@ def test_candidates_carry_their_context_and_the_rules_verdict(spark):
     assert_same_rows(candidates.select("before", "value", "after", "is_secret"), expected)
 
 
+def test_the_rules_findings_alone_teach_keys_of_other_forms(spark, recorded):
+    taught = train_secret_model(labelled_by_rules(find_candidates(Corpus(spark, recorded).documents())))
+    # Made up for the test.
+    texts = ["made_up_q7ZpX2mKv9LtR4wYb8NcJ3hDs6Gf", "T0k3n/9xQ+Lm2Vb7RzYw4Kp8Hd", "4111222233334444", "JavaScript"]
+    scanned = with_secrets(documents(spark, [(n, f"the and of {text} in to") for n, text in enumerate(texts)]), taught)
+    assert [len(row.secrets) for row in scanned.orderBy("doc_id").collect()] == [1, 1, 0, 0]
+
+
 def test_nothing_is_learned_without_both_classes(spark):
     assert train_secret_model(labelled_by_rules(find_candidates(documents(spark, [])))) is None
     assert train_secret_model(frame(spark, [row for row in made_up_findings(0, 20) if row[3]], FINDINGS)) is None

@@ -16,6 +16,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return staged(rows, purpose)
 
 
+def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """The ``max_rows`` distinct ``rows`` with the lowest hashes. Only about twice as many reach the last task."""
+    draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    return rows.where(draw * rows.count() <= 2 * max_rows + 100).orderBy(draw).limit(max_rows)
+
+
 def row_key() -> Column:
     """``row_key``: the id with a hash of the text. It tells rows apart whose ids are equal or null."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from twinreel.llm.abuse_lexicon import ENGLISH, classify, learn_lexicon
 from twinreel.llm.arrays import bounds_of, from_values, owners_of, ranges, run_sums, structs, to_values
 from twinreel.llm.clause_grammar import PRIOR_WEIGHTS, Grammar, Word, abuse_grammar
+from twinreel.llm.rows import bounded_sample
 from twinreel.llm.tasks import sliced_udf, with_text_fields
 from twinreel.llm.words import split_terms
 from twinreel.storage.workspace import staged_briefly
@@ -89,7 +90,7 @@ def train_toxicity_model(
     """
     judged = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     judged = judged.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = judged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    sample = bounded_sample(judged, max_labelled)
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").drop("doc_id")
     with staged_briefly(examples, "labelled-texts") as labelled:
         sizes = dict(labelled.groupBy("toxic").count().collect())
