@@ -42,7 +42,7 @@ def test_a_trigger_is_computed_again_after_its_state_was_updated(spark, hostile,
 
 def test_a_loop_goes_on_from_its_checkpoints(spark, lose_executors_after):
     nodes = spark.range(4).toDF("node")
-    edges = frame(spark, [(0, 1, 1), (0, 2, 3), (1, 2, 1)], "source long, target long, weight long")
+    edges = frame(spark, [(0, 1, 1), (0, 2, 3), (1, 2, 1), (1, 0, 1)], "source long, target long, weight long")
     undisturbed = rows_of(graph.pagerank(nodes, edges))
     losses = lose_executors_after(graph, "checkpointed")
     assert_same_rows(graph.pagerank(nodes, edges), undisturbed)

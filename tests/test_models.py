@@ -244,7 +244,7 @@ def test_every_watched_movie_has_a_vector(spark):
     np.testing.assert_allclose(np.linalg.norm(np.stack(movies.embedding), axis=1), 1, rtol=1e-5)
 
 
-def test_embeddings_tell_later_steps_from_chance(spark, recorded):
+def test_embeddings_tell_later_steps_better_than_popularity_does(spark, recorded):
     history, is_early = Dataset(spark, recorded).history(), happened_before(date(2024, 3, 18))
     movies = table_of(embed_movies(history.where(is_early))).set_index("movie_id", verify_integrity=True)
     np.testing.assert_allclose(np.linalg.norm(np.stack(movies.embedding), axis=1), 1, rtol=1e-5)
@@ -253,7 +253,11 @@ def test_embeddings_tell_later_steps_from_chance(spark, recorded):
     steps = steps[steps.movie_id.isin(movies.index) & steps.next_movie_id.isin(movies.index)]
     first, second = (np.stack(movies.embedding[steps[end]]) for end in ("movie_id", "next_movie_id"))
     closeness = np.r_[(first * second).sum(axis=1), (first * np.random.default_rng(0).permutation(second)).sum(axis=1)]
-    assert area_under_curve(np.arange(len(closeness)) < len(steps), pd.Series(closeness)) >= 0.55
+    is_step = np.arange(len(closeness)) < len(steps)
+    one, other = (np.log1p(movies.n_steps[steps[end]].to_numpy()) for end in ("movie_id", "next_movie_id"))
+    both = np.tile(one, 2), np.r_[other, np.random.default_rng(0).permutation(other)]
+    by_popularity = [area_under_curve(is_step, pd.Series(score)) for score in (np.add(*both), -abs(np.subtract(*both)))]
+    assert area_under_curve(is_step, pd.Series(closeness)) >= max(0.55, max(by_popularity) + 0.03)
 
 
 def test_online_lists_follow_the_stream_and_the_newest_model(spark, tmp_path, topic, options):

@@ -78,6 +78,15 @@ def test_a_hundred_triggers_leave_few_folders_and_none_can_be_repeated(spark, tm
         assert_same_rows(stored, spark.range(1, 113))
 
 
+def test_a_read_outlasts_a_merge_within_the_grace(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AT_FOLDERS", 2)
+    table = AppendTable(spark, str(tmp_path), PAIRS, grace_seconds=3_600)
+    table.append(frame(spark, [(1, "a")], PAIRS), trigger_id("stream", 1))
+    begun = table.read()
+    table.append(frame(spark, [(2, "b")], PAIRS), trigger_id("stream", 2))
+    assert (begun.count(), table.read().count(), len(table.read().inputFiles())) == (1, 2, 1)
+
+
 def test_a_crash_during_a_merge_doubles_no_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MERGE_AT_FOLDERS", 2)
     monkeypatch.setattr(Folder, "withdraw", None)

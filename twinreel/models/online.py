@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from twinreel.config import StreamOptions
+from twinreel.functions.clock import DAY
 from twinreel.models.recommender import NeighbourModel
 from twinreel.operators.lookup import in_catalog
 from twinreel.operators.viewing import USER_AND_MOVIE, watches
@@ -18,6 +19,7 @@ from twinreel.storage.tables import COMPACT_AT_VERSIONS, AppendTable, KeyedTable
 from twinreel.storage.workspace import cached, staged_briefly
 from twinreel.streaming.runner import for_each_batch
 
+_SEEN_SCHEMA = "user_id bigint, movie_id bigint, bucket int"
 _LIST_SCHEMA = (
     "user_id bigint, n_seen bigint, model_no int, movies array<struct<place: int, movie_id: bigint, score: double>>"
 )
@@ -37,7 +39,8 @@ class OnlineRecommender:
     def __init__(self, spark: SparkSession, path: str, movies: DataFrame, lists_path: str | None = None):
         self.spark = spark
         self.movies = movies
-        self.seen = AppendTable(spark, f"{path}/seen", "user_id bigint, movie_id bigint, bucket int", ["bucket"])
+        # A training may still be reading files that the stream has merged.
+        self.seen = AppendTable(spark, f"{path}/seen", _SEEN_SCHEMA, ["bucket"], grace_seconds=DAY)
         self.model = NeighbourModel(spark, f"{path}/model")
         self.trained_lists = SnapshotTable(spark, f"{path}/trained_lists", _LIST_SCHEMA)
         self.streamed_lists = KeyedTable(spark, lists_path or f"{path}/streamed_lists", _LIST_SCHEMA, ["user_id"])

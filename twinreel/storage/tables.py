@@ -8,6 +8,7 @@ that it has written itself. A read that overlaps such a removal fails and has to
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -117,12 +118,15 @@ class AppendTable(_ParquetTable):
     """A table that grows by named writes, each of which takes effect once.
 
     A stream's writes are merged as it goes, ten folders into one and ten of those again, so that the number of folders
-    follows the table's size and not its age. A merged folder is named after its range of triggers. Any Parquet reader
-    can read the table, except after a crash in the middle of a merge, whose :meth:`leftovers` it would count twice.
+    follows the table's size and not its age. A merged folder is named after its range of triggers. Those that it
+    replaces go after ``grace_seconds``, which lets long reads finish. Any Parquet reader can read the table as long as
+    it has no such :meth:`leftovers`, which without a grace only a crash in the middle of a merge leaves.
     """
 
-    def __init__(self, *args, **kwargs):
+    def __init__(self, *args, grace_seconds: float = 0, **kwargs):
         super().__init__(*args, **kwargs)
+        self._grace_seconds = grace_seconds
+        self._removal_times: dict[str, float] = {}
         # The folders that this object may still merge, oldest first, each with the merges that led to it.
         self._mergeable: list[tuple[str, int]] = []
 
@@ -136,6 +140,9 @@ class AppendTable(_ParquetTable):
         if not self.holds(write_id):
             self._publish(self._name(write_id), rows)
             self._merge_after(self._name(write_id))
+        for name in [name for name, due in self._removal_times.items() if due <= time.monotonic()]:
+            self.folder.withdraw(name)
+            del self._removal_times[name]
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -161,8 +168,7 @@ class AppendTable(_ParquetTable):
         merged = f"write_id={trigger_id(newest.stream, _Triggers.of(peers[0]).first)}-{newest.last}"
         self._publish(merged, self._scan(peers).hint("rebalance"))
         del self._mergeable[-len(peers) :]
-        for other in peers:
-            self.folder.withdraw(other)
+        self._removal_times.update(dict.fromkeys(peers, time.monotonic() + self._grace_seconds))
         self._merge_after(merged, level + 1)
 
     @staticmethod
