@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from twinreel.functions.clock import format_time
 from twinreel.functions.events import finite
 from twinreel.functions.text import empty_to_null
 from twinreel.operators.codec import is_blank_line, with_csv_event
-from twinreel.operators.lookup import lookup_join
 from twinreel.schemas import EVENT_COLUMNS
 from twinreel.session import rows_per_piece
 from twinreel.storage.workspace import staged, staged_briefly
@@ -33,14 +32,14 @@ def read_event_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     A line ends at LF or CRLF. The first line of a file is its header, lines of nothing but spaces are skipped, and
     every other line is one event, whatever it holds. The files are read and parsed once, into the shared folder.
     """
-    return _events(spark, paths, staged)
+    return _events(staged(_parsed_lines(spark, paths), "csv-lines"))
 
 
 @contextmanager
 def reading_event_files(spark: SparkSession, paths: str | Sequence[str]) -> Iterator[DataFrame]:
     """Like :func:`read_event_files`, for events that are needed only during a block. Nothing stays behind."""
-    with ExitStack() as stack:
-        yield _events(spark, paths, lambda rows, purpose: stack.enter_context(staged_briefly(rows, purpose)))
+    with staged_briefly(_parsed_lines(spark, paths), "csv-lines") as lines:
+        yield _events(lines)
 
 
 def append_event_files(events: DataFrame, path: str) -> None:
@@ -91,11 +90,10 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _events(spark: SparkSession, paths: str | Sequence[str], store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _parsed_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Spark's CSV reader splits at a bare CR, skips lines of tabs and fails on very many fields, so lines come as text.
 
-    Text has no line numbers. Each line gets an id that rises within its task, and once those are stored, a file's
-    header is the line with the lowest id in the file's first block.
+    Text has no line numbers. The lines of a file's first block get a ``line_id`` that rises within their task.
     """
     reader = spark.read.schema("value string").options(recursiveFileLookup=True, lineSep="\n")
     line = F.make_valid_utf8("value")
@@ -105,7 +103,11 @@ def _events(spark: SparkSession, paths: str | Sequence[str], store: Callable[[Da
         F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("line_id"),
         without_return.alias("line_text"),
     )
-    parsed = store(with_csv_event(lines).withColumn("is_blank", is_blank_line()).drop("line_text"), "csv-lines")
-    headers = store(parsed.groupBy("source_file").agg(F.min("line_id").alias("line_id")).select("line_id"), "headers")
-    events = lookup_join(parsed.where(~F.col("is_blank")), headers, ["line_id"], "anti")
-    return events.select("source_file", *EVENT_COLUMNS)
+    return with_csv_event(lines).withColumn("is_blank", is_blank_line()).drop("line_text")
+
+
+def _events(stored_lines: DataFrame) -> DataFrame:
+    """A header has its file's lowest id. Gathering one number per file takes less than Spark's list of the files."""
+    headers = stored_lines.groupBy("source_file").agg(F.min("line_id").alias("line_id")).select("line_id").collect()
+    is_header = F.expr(f"coalesce(line_id IN ({', '.join(str(row.line_id) for row in headers) or 'NULL'}), false)")
+    return stored_lines.where(~is_header & ~F.col("is_blank")).select("source_file", *EVENT_COLUMNS)
