@@ -9,7 +9,7 @@ import pytest
 from tests.llm.support import ODD_DOCUMENTS, Document, ascii_lower, documents, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan
 from twinreel.llm import line_dedup
-from twinreel.llm.line_dedup import drop_shared_lines, with_unshared_lines
+from twinreel.llm.line_dedup import with_unshared_lines, without_shared_lines
 
 SHARING = [
     (20, "All rights reserved\nown line of twenty\nAll rights reserved"),
@@ -55,7 +55,7 @@ def test_a_higher_threshold_without_a_first_copy(spark):
 
 def test_replacing_the_text_leaves_all_other_columns(spark):
     docs = with_clashing_columns(documents(spark, [*SHARING, (None, None)]))
-    cleaned = drop_shared_lines(docs)
+    cleaned = without_shared_lines(docs)
     assert cleaned.dtypes == docs.dtypes
     expected = [(doc_id, text, "own", "own") for doc_id, text, _, _ in plain_dedup([*SHARING, (None, None)])]
     assert_same_rows(cleaned.select("doc_id", "text", "kept_text", "others"), expected)
@@ -64,7 +64,7 @@ def test_replacing_the_text_leaves_all_other_columns(spark):
 def test_no_step_runs_python(spark, monkeypatch):
     plans, stored = [], line_dedup.stored
     monkeypatch.setattr(line_dedup, "stored", lambda *args: plans.append(physical_plan(args[0])) or stored(*args))
-    plans.append(physical_plan(drop_shared_lines(documents(spark, SHARING))))
+    plans.append(physical_plan(without_shared_lines(documents(spark, SHARING))))
     assert len(plans) == 4 and not any(word in plan for plan in plans for word in ("Python", "Arrow", "Pandas"))
 
 

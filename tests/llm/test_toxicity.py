@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +96,7 @@ def test_nothing_is_learned_without_both_kinds_of_labels(spark, labels):
 
 
 def test_held_out_labels_of_the_stored_corpus(spark, recorded):
-    data_dir = recorded.replace("sf0.01", "sf0.1")
+    data_dir = str(Path(recorded).with_name("sf0.1"))
     truth = dict(stored_rows(data_dir, "labels", "doc_id", "toxic"))
     rows = [row for row in queries.toxicity_scores(spark, data_dir).collect() if row.held_out and row.doc_id in truth]
     predicted, toxic = np.array([(row.predicted, truth[row.doc_id]) for row in rows], bool).T

@@ -2,6 +2,6 @@
 
 The operators take a DataFrame of documents with a ``doc_id`` and a ``text``. Functions named ``with_...`` add columns
 to it and, like ``withColumn``, replace those of the same name. Functions named ``drop_...`` return some of its rows
-with all their columns. No other column of the input is read, whatever it is called, and ids need be neither unique nor
-present. Nothing outside this package depends on it.
+with all their columns. Columns that a function doesn't name have no effect, whatever they are called, and ids need be
+neither unique nor present. Nothing outside this package depends on it.
 """

@@ -48,7 +48,7 @@ def with_unshared_lines(
     return rows.withColumns(added).select("row.*", *added)
 
 
-def drop_shared_lines(
+def without_shared_lines(
     docs: DataFrame, min_documents: int = 2, min_chars: int = 10, keep_first: bool = True
 ) -> DataFrame:
     """All rows and columns, with ``text`` replaced by the ``kept_text`` of :func:`with_unshared_lines`."""
