@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from twinreel.llm.corpus import Corpus
 from twinreel.llm.decontamination import drop_contaminated
 from twinreel.llm.language import drop_rejected, train_identifier
-from twinreel.llm.line_dedup import drop_shared_lines
+from twinreel.llm.line_dedup import without_shared_lines
 from twinreel.llm.pieces import compile_model, with_round_trip
 from twinreel.llm.queries import PIECE_MODEL, tokenizer_path
 from twinreel.llm.simhash import drop_near_duplicates
@@ -30,7 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a line that several documents have only in the first. Every row stays, and a null text becomes empty."""
-    return drop_shared_lines(docs, min_documents=2, min_chars=10).withColumn("n_chars", F.length("text").cast("long"))
+    shortened = without_shared_lines(docs, min_documents=2, min_chars=10)
+    return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
