@@ -88,9 +88,37 @@ def test_a_model_s_own_rewrite_rules(tmp_path):
     assert_like_the_library(hand_made_model(0, False, rules.serialized_normalizer_spec()), tmp_path, texts)
 
 
-def test_an_unsupported_model_is_refused(tmp_path):
-    (tmp_path / "model").write_bytes(hand_made_model(0, True, more=(("<mask>", 0, Kind.USER_DEFINED),)))
-    with pytest.raises(ValueError, match="user-defined"):
+@pytest.mark.parametrize("is_bpe", [True, False], ids=["bpe", "unigram"])
+@pytest.mark.parametrize("rule_name", ["identity", "nmt_nfkc_cf"])
+def test_user_defined_pieces_are_neither_rewritten_nor_merged(tmp_path, is_bpe, rule_name):
+    literals = ["<M>", "<M><M>", "M>a", "▁cabca", "bbbca", "\n", "Ａ", "\u0301日"]
+    chance, parts = random.Random(2), [*literals, *"aabbcc  <M>Aｂ", " cabca"]
+    texts = ["".join(chance.choices(parts, k=n % 40)) for n in range(600)]
+    rules = SentencePieceNormalizer(rule_name=rule_name, add_dummy_prefix=True, escape_whitespaces=True)
+    more = tuple((literal, 0, Kind.USER_DEFINED) for literal in literals)
+    model = hand_made_model(1, is_bpe, rules.serialized_normalizer_spec(), more)
+    assert_like_the_library(model, tmp_path, [*texts, "cabca", "a<", "M>", "<M", ">"])
+
+
+def test_of_equally_short_paths_that_with_the_longer_last_piece_wins(tmp_path):
+    model = hand_made_model(1, False, more=(("x", -1, Kind.NORMAL), ("xxxxx", 0, Kind.USER_DEFINED)))
+    (tmp_path / "model").write_bytes(model)
+    library, texts = SentencePieceProcessor(model_proto=model), ["a" + "x" * n for n in range(1, 100)]
+    for own, theirs in zip(compile_model(str(tmp_path / "model")).encode(pa.array(texts)), library.encode(texts)):
+        assert own.as_py() == sorted(theirs, key=lambda piece: library.id_to_piece(piece).count("x"))
+
+
+def test_a_unigram_model_passes_over_unused_pieces(tmp_path):
+    model = hand_made_model(0, False, more=(("▁abcab", 0, Kind.UNUSED), ("x", 0, Kind.UNUSED)))
+    assert_like_the_library(model, tmp_path, ["abcab", "x abcabx"])
+
+
+@pytest.mark.parametrize(
+    ("piece", "reason"), [(("abcab", 0, Kind.UNUSED), "unused"), (("a b", 0, Kind.USER_DEFINED), "unescaped")]
+)
+def test_an_unsupported_model_is_refused(tmp_path, piece, reason):
+    (tmp_path / "model").write_bytes(hand_made_model(0, True, more=(piece,)))
+    with pytest.raises(ValueError, match=reason):
         compile_model(str(tmp_path / "model"))
 
 

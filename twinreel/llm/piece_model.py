@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -42,12 +44,14 @@ _UNIGRAM, _BPE = 1, 2
 class Normaliser:
     """A cascade of two sequential transducers: rewrite rules, leftmost and longest first, and then spacing.
 
-    ``rules`` is the model's own compiled automaton over bytes, a double-array trie followed by its outputs.
+    ``rules`` is the model's own compiled automaton over bytes, a double-array trie followed by its outputs. They leave
+    the ``literals`` alone, which are the user-defined pieces as the model file spells them.
     """
 
     rules: bytes = b""
     add_prefix: bool = True
     squeeze_spaces: bool = True
+    literals: tuple[bytes, ...] = ()
 
     def apply(self, texts: pa.Array) -> pa.Array:
         """The texts as the pieces spell them. Null is empty."""
@@ -69,11 +73,11 @@ class Normaliser:
         ends, output_starts = _longest_matches(np.frombuffer(self.rules, "<u4", trie_bytes // 4, 4), data, bounds)
         terminators = np.flatnonzero(outputs == 0)
 
-        sources, lengths, done = np.arange(len(data)) + len(outputs), np.ones(len(data), np.int64), 0
-        for start in np.flatnonzero(ends).tolist():
-            if start >= done:
-                done, sources[start] = ends[start], output_starts[start]
-                lengths[start:done] = 0
+        sources, lengths = np.arange(len(data)) + len(outputs), np.ones(len(data), np.int64)
+        kept_until = literal_ends(self.literals, data, bounds)
+        for start, end in leftmost_matches(np.where(kept_until > 0, kept_until, ends)):
+            if not kept_until[start]:
+                sources[start], lengths[start:end] = output_starts[start], 0
                 lengths[start] = terminators[terminators.searchsorted(sources[start])] - sources[start]
         return from_bytes(np.append(outputs, data)[ranges(sources, lengths)], bounds_of(lengths)[bounds])
 
@@ -98,11 +102,12 @@ def load_model(path: str) -> PieceModel:
     entries = [dict(_fields(value)) for number, value in fields if number == _PIECE]
     kinds = [Kind(entry.get(_KIND, Kind.NORMAL)) for entry in entries]
     algorithm = training.get(_ALGORITHM, _UNIGRAM)
+    literals = tuple(entry[_TEXT] for entry, kind in zip(entries, kinds) if kind == Kind.USER_DEFINED)
     unsupported = {
         "an algorithm other than unigram and BPE": algorithm not in (_UNIGRAM, _BPE),
-        "user-defined or unused pieces": Kind.USER_DEFINED in kinds or Kind.UNUSED in kinds,
+        "merges through unused pieces": algorithm == _BPE and Kind.UNUSED in kinds,
         "spaces at the ends of pieces": training.get(_SPACE_AS_SUFFIX),
-        "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, 1),
+        "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, 1) or any(b" " in literal for literal in literals),
         "rules for decoding": denormaliser.get(_RULES),
     }
     if found := [feature for feature, present in unsupported.items() if present]:
@@ -121,11 +126,33 @@ def load_model(path: str) -> PieceModel:
         kinds,
         algorithm == _BPE,
         Normaliser(
-            normaliser.get(_RULES, b""), bool(normaliser.get(_ADD_PREFIX, 1)), bool(normaliser.get(_SQUEEZE_SPACES, 1))
+            normaliser.get(_RULES, b""),
+            bool(normaliser.get(_ADD_PREFIX, 1)),
+            bool(normaliser.get(_SQUEEZE_SPACES, 1)),
+            literals,
         ),
     )
 
 
+def literal_ends(literals: Sequence[bytes], data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For every byte, the end of the longest literal that starts there and lies within its text; 0 without one."""
+    ends, content = np.zeros(len(data), np.int64), data.tobytes()
+    pattern = re.compile(b"|".join(map(re.escape, sorted(literals, key=len, reverse=True))))
+    for start, end in pairwise(bounds.tolist()) if literals else ():
+        while match := pattern.search(content, start, end):
+            ends[match.start()], start = match.end(), match.start() + 1
+    return ends
+
+
+def leftmost_matches(ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """From the end of the match at every byte, the starts and ends of those that a scan from the left takes."""
+    done = 0
+    for start in np.flatnonzero(ends).tolist():
+        if start >= done:
+            done = ends.item(start)
+            yield start, done
+
+
 def _longest_matches(units: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """From every byte at once, walk the trie: where its longest rule ends (0 without one), and that rule's output."""
 

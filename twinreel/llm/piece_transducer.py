@@ -8,6 +8,8 @@ A text is encoded by the shortest path through ``text ∘ normaliser ∘ lexicon
 * BPE has no weights, but its results are a regular language: pieces are the encoding of their text exactly if every two
   neighbours are that of theirs (Berglund, Martens and van der Merwe, 2024). The acceptor *pairs* gives such neighbours
   the weight 0 and all others infinity, which leaves one finite path. Its arcs are worked out when first needed.
+* A user-defined piece, such as ``<mask>``, is an arc lighter than all others. BPE never merges across or within one,
+  so there each of its leftmost longest occurrences is a segment by itself.
 * The *fallback* spells an unknown character in byte pieces or, without those, turns a run of them into one unknown id.
 
 No path crosses between two bytes that stand side by side in no piece. Texts are cut there, and the lattices of all
@@ -28,10 +30,12 @@ import pyarrow as pa
 
 from twinreel.llm.arrays import bounds_of, from_bytes, from_values, owners_of, ranges, to_bytes, to_values
 from twinreel.llm.encoders import WordMemory
-from twinreel.llm.piece_model import Kind, PieceModel
+from twinreel.llm.piece_model import Kind, PieceModel, leftmost_matches, literal_ends
 
 # How much less than the least likely piece an unknown character scores in a unigram model.
 _UNKNOWN_PENALTY = 10.0
+# What a user-defined piece scores there for each byte after its first.
+_USER_DEFINED_BONUS = 0.1
 # Few segments are longer than this, too few to be worth a step of array operations for each further byte.
 _LOCKSTEP_BYTES = 64
 _REMEMBERED_PAIRS = 1 << 18
@@ -41,19 +45,29 @@ _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 class PieceTransducer:
-    """Encodes and decodes slices of texts with the same results as the ``sentencepiece`` library."""
+    """Encodes and decodes slices of texts with the same results as the ``sentencepiece`` library.
+
+    The one exception is a tie between two paths of a unigram model, which the library leaves to its rounding errors.
+    """
 
     def __init__(self, model: PieceModel):
         self.vocabulary_size = len(model.pieces)
         self._model = model
         self._kinds = np.array(model.kinds)
         self._unknown = model.kinds.index(Kind.UNKNOWN)
-        ids = {model.pieces[number]: int(number) for number in np.flatnonzero(self._kinds == Kind.NORMAL)}
+        normal, user_defined = (np.flatnonzero(self._kinds == kind) for kind in (Kind.NORMAL, Kind.USER_DEFINED))
+        ids = {model.pieces[number]: int(number) for number in (*normal, *user_defined)}
+        self._unmergeable = [model.pieces[number] for number in user_defined] if model.is_bpe else []
         self._byte_ids = np.array(sorted(np.flatnonzero(self._kinds == Kind.BYTE), key=model.pieces.__getitem__))
 
         self._weights = np.zeros(len(model.pieces)) if model.is_bpe else -np.array(model.scores)
-        if not model.is_bpe:
-            self._weights[self._unknown] = self._weights[self._kinds == Kind.NORMAL].max() + _UNKNOWN_PENALTY
+        sizes = np.array([len(model.pieces[number]) for number in user_defined])
+        if model.is_bpe:
+            # Squares make a whole piece lighter than any shorter ones that spell it.
+            self._weights[user_defined] = -(sizes**2)
+        else:
+            self._weights[user_defined] = (-_USER_DEFINED_BONUS * (sizes - 1)).astype(np.float32)
+            self._weights[self._unknown] = self._weights[normal].max() + _UNKNOWN_PENALTY
 
         # The trie's states are the pieces' prefixes. The transition at position n leads to state n + 1.
         prefixes = sorted({piece[:length] for piece in ids for length in range(len(piece) + 1)})
@@ -74,6 +88,9 @@ class PieceTransducer:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._joinable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
+        if self._unmergeable:
+            for start, end in leftmost_matches(literal_ends(self._unmergeable, data, bounds)):
+                is_cut[start], is_cut[start + 1 : end], is_cut[end] = True, False, True
         cuts = np.flatnonzero(is_cut)
         encoded = self._memory.encode(from_bytes(data, cuts), np.searchsorted(cuts, bounds))
         return encoded if len(self._byte_ids) else self._with_merged_unknowns(encoded)
@@ -185,7 +202,7 @@ class PieceTransducer:
         for piece in ids if normaliser.add_prefix or normaliser.squeeze_spaces else ():
             if self._kinds[piece] == Kind.CONTROL:
                 continue
-            meaning = self._model.pieces[piece] if self._kinds[piece] == Kind.NORMAL else b""
+            meaning = b"" if self._kinds[piece] in (Kind.UNKNOWN, Kind.BYTE) else self._model.pieces[piece]
             spaces += meaning.startswith(b" ")
             if meaning != b" " or not normaliser.squeeze_spaces:
                 break
@@ -219,7 +236,7 @@ class _PairAcceptor:
 
     def _merge_history(self, piece: int) -> list[_Stage]:
         """The stages by which BPE builds a piece from its characters; none if it ends up elsewhere."""
-        if self._model.kinds[piece] == Kind.UNKNOWN:
+        if self._model.kinds[piece] != Kind.NORMAL:
             return [_Stage(_IN_NO_PIECE, _IN_NO_PIECE, -math.inf)]
         parts, history = [character.encode() for character in self._model.pieces[piece].decode()], []
         while True:
