@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, rows_of
 from twinreel.llm import queries
 from twinreel.llm.bitpack import Shard, ShardWriter, bits_for, pack, unpack
 from twinreel.llm.encoders import LibraryEncoder, WordMemory
-from twinreel.llm.files import creating, opened
+from twinreel.llm.files import opened
 from twinreel.llm.pieces import compile_model
 from twinreel.llm.token_shards import read_token_shards, write_token_shards
 
@@ -132,17 +132,6 @@ def test_an_empty_table_gives_a_folder_that_is_never_overwritten(spark, tmp_path
         write_token_shards(documents(spark, [(1, "a")]), str(tmp_path / "ids"), encoder, end_id=2)
 
 
-def test_a_failed_attempt_leaves_no_file_and_a_repeated_one_no_second(tmp_path):
-    with pytest.raises(InterruptedError), creating(f"file:{tmp_path}/part") as stream:
-        stream.write(b"half")
-        raise InterruptedError
-    assert list(tmp_path.iterdir()) == []
-    for _ in range(2):
-        with creating(f"file:{tmp_path}/part") as stream:
-            stream.write(b"whole")
-    assert [file.read_bytes() for file in tmp_path.iterdir()] == [b"whole"]
-
-
 def test_the_stored_corpus(spark, recorded, library_ids):
     expected, start = [], 0
     for doc_id, text in sorted(stored_rows(recorded, "documents", "doc_id", "text")):

@@ -6,15 +6,19 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from twinreel.llm.tasks import map_partitions
 from twinreel.storage.folders import Folder
+from twinreel.storage.workspace import staged
+
+FileWriter = Callable[[str, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _BUFFER_BYTES = 1 << 20
 
@@ -33,24 +37,32 @@ def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None])
     Folder(spark, parent).publish(name, fill)
 
 
+def write_in_tasks(rows: DataFrame, folder: str, write: FileWriter, schema: str) -> DataFrame:
+    """Fill ``folder`` with the files of every partition of ``rows``, and return a row about each.
+
+    ``write(place, batches)`` makes a partition's files in ``place`` and yields a row of ``schema`` with the ``name`` of
+    each. A retried or speculative task may get its rows in another order and cut them into other files, so every
+    attempt has a place of its own. Only the files of the attempt whose rows Spark has accepted are moved to ``folder``.
+    """
+    target = Folder(rows.sparkSession, folder)
+    attempts = target.new_name("_attempts")
+    written = map_partitions(rows, partial(_attempt, write, target.child(attempts)), f"{schema}, place string")
+    files = staged(written, "written-files")
+    map_partitions(files, partial(_move_files, folder), "name string").write.format("noop").mode("append").save()
+    target.withdraw(attempts)
+    return files.drop("place")
+
+
 def part_name(number: int, suffix: str) -> str:
-    """The name of the running task's file with this number. Names sort by partition and are the same in a retry."""
+    """The name of the running task's file with this number. Names sort by partition."""
     return f"part-{TaskContext.get().partitionId():07d}-{number:05d}{suffix}"
 
 
-@contextmanager
-def creating(uri: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name and rename it at the end, so that a lost task leaves no half of one."""
+def created(uri: str) -> pa.NativeFile:
+    """A new file to write to, in a folder that is made if it is missing."""
     files, path = _locate(uri)
-    draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
-    stream = files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
-    try:
-        with stream:
-            yield stream
-    except BaseException:
-        files.delete_file(draft)
-        raise
-    files.move(draft, path)
+    files.create_dir(posixpath.dirname(path))
+    return files.open_output_stream(path, compression=None, buffer_size=_BUFFER_BYTES)
 
 
 def opened(uri: str) -> pa.NativeFile:
@@ -59,6 +71,22 @@ def opened(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
+def _attempt(write: FileWriter, attempts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    place = f"{attempts}/{uuid.uuid4().hex}"
+    for written in write(place, batches):
+        yield written.append_column("place", pa.repeat(place, len(written)))
+
+
+def _move_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Safe to repeat: a file that has arrived is passed over."""
+    files, target = _locate(folder)
+    for batch in batches:
+        for place, name in zip(batch["place"].to_pylist(), batch["name"].to_pylist()):
+            if not files.get_file_info(f"{target}/{name}").is_file:
+                files.move(f"{target}{place.removeprefix(folder)}/{name}", f"{target}/{name}")
+        yield batch.select(["name"])
+
+
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:") or "://" not in uri:
         return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from twinreel.llm.arrays import from_bytes, from_values, slices, to_values
 from twinreel.llm.bitpack import BLOCK_IDS, Shard, ShardWriter, bits_for
 from twinreel.llm.encoders import Encoder
-from twinreel.llm.files import creating, opened, part_name, publish_folder
+from twinreel.llm.files import created, opened, part_name, publish_folder, write_in_tasks
 from twinreel.llm.tasks import map_partitions
 from twinreel.operators.ordered import SlicedOrder
 from twinreel.storage.folders import Folder
-from twinreel.storage.workspace import staged_briefly
 
 SHARD_IDS = 1 << 28
 
@@ -40,8 +39,8 @@ def write_token_shards(
     files, which end soon after ``shard_ids`` ids.
 
     The texts are sorted by range once, and each task encodes and writes its own range. The Parquet table ``manifest``
-    has each file's ``name``, ``n_documents``, ``n_ids`` and the number of ids before it, ``start``. A retried task
-    writes the same files again, and the folder appears only when it is complete.
+    has each file's ``name``, ``n_documents``, ``n_ids`` and the number of ids before it, ``start``. The folder
+    appears only when it is complete, and holds nothing of a task's failed attempts.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id", F.xxhash64("text"))
@@ -52,7 +51,7 @@ def write_token_shards(
         parts = encode(batches)
         for number, first in enumerate(parts):
             name = part_name(number, ".ids")
-            with creating(f"{folder}/{name}") as stream:
+            with created(f"{folder}/{name}") as stream:
                 writer = new_writer(stream)
                 for part in itertools.chain([first], parts):
                     writer.add(*part)
@@ -62,11 +61,10 @@ def write_token_shards(
             yield pa.record_batch({"name": [name], "n_documents": [writer.n_documents], "n_ids": [writer.n_ids]})
 
     def write(folder: str) -> None:
-        written = map_partitions(rows, partial(write_files, folder), "name string, n_documents bigint, n_ids bigint")
-        with staged_briefly(written, "token-files") as files:
-            order = SlicedOrder([], ["name"], F.left("name", F.lit(_SHARED_NAME)))
-            placed = order.with_running_sum(files, F.col("n_ids"), "start")
-            placed.withColumn("start", F.col("start") - F.col("n_ids")).write.parquet(f"{folder}/{_MANIFEST}")
+        files = write_in_tasks(rows, folder, write_files, "name string, n_documents bigint, n_ids bigint")
+        order = SlicedOrder([], ["name"], F.left("name", F.lit(_SHARED_NAME)))
+        placed = order.with_running_sum(files, F.col("n_ids"), "start")
+        placed.withColumn("start", F.col("start") - F.col("n_ids")).write.parquet(f"{folder}/{_MANIFEST}")
 
     publish_folder(spark, path, write)
 

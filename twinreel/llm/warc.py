@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from twinreel.llm.files import creating, opened, part_name, publish_folder
+from twinreel.llm.files import created, opened, part_name, publish_folder, write_in_tasks
 from twinreel.llm.rows import stored
 from twinreel.llm.tasks import map_partitions
 from twinreel.llm.warc_format import LINE_END, Chunk, field_pattern, read_chunks, write_record
@@ -88,15 +88,14 @@ def write_archives(
 
     The chunks are sorted by record unless they are ``in_order`` within their partitions already, as those of
     :func:`page_chunks` and :func:`read_archives` are. Each record is a gzip member at this ``level``, and its length
-    and digest are checked as it passes. A retried task replaces its files, and the folder appears only when complete.
+    and digest are checked as it passes. The folder appears only when complete, with each record once despite retries.
     """
     chunks = chunks.select(*Chunk._fields)
     if not in_order:
         chunks = chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
 
     def write(folder: str) -> None:
-        names = map_partitions(chunks, partial(_write_files, folder, archive_bytes, level), "name string")
-        names.write.format("noop").mode("append").save()
+        write_in_tasks(chunks, folder, partial(_write_files, archive_bytes, level), "name string")
 
     publish_folder(chunks.sparkSession, path, write)
 
@@ -197,13 +196,13 @@ def _chunks(records: DataFrame, chunk_bytes: int, date: datetime) -> DataFrame:
 
 
 def _write_files(
-    folder: str, archive_bytes: int, level: int, batches: Iterator[pa.RecordBatch]
+    archive_bytes: int, level: int, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     parts = (part for batch in batches for part in pa.table(batch).to_batches(max_chunksize=16))
     chunks = (Chunk(**row) for part in parts for row in part.to_pylist())
     for number, first in enumerate(chunks):
         name = part_name(number, ".warc.gz")
-        with creating(f"{folder}/{name}") as stream:
+        with created(f"{folder}/{name}") as stream:
             write_record(stream, first, chunks, level)
             while stream.tell() < archive_bytes and (following := next(chunks, None)):
                 write_record(stream, following, chunks, level)
