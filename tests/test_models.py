@@ -257,7 +257,7 @@ def test_embeddings_tell_later_steps_better_than_popularity_does(spark, recorded
     one, other = (np.log1p(movies.n_steps[steps[end]].to_numpy()) for end in ("movie_id", "next_movie_id"))
     both = np.tile(one, 2), np.r_[other, np.random.default_rng(0).permutation(other)]
     by_popularity = [area_under_curve(is_step, pd.Series(score)) for score in (np.add(*both), -abs(np.subtract(*both)))]
-    assert area_under_curve(is_step, pd.Series(closeness)) >= max(0.55, max(by_popularity) + 0.03)
+    assert area_under_curve(is_step, pd.Series(closeness)) >= max(0.62, max(by_popularity) + 0.1)
 
 
 def test_online_lists_follow_the_stream_and_the_newest_model(spark, tmp_path, topic, options):
@@ -313,7 +313,18 @@ def test_tastes_are_recovered_from_sums_that_several_tasks_make_for_one_movie(sp
     monkeypatch.setattr(tastes, "checkpointed", lambda rows: plans.append(physical_plan(rows)) or checkpointed(rows))
     truth = random.normal(size=(300, 2)) @ random.normal(size=(2, 3))
     cells = [(user, movie, value) for (user, movie), value in np.ndenumerate(truth)]
-    users, movies = tastes.fit_tastes(frame(spark, cells, "user_id long, movie_id long, residual double"), 2, 1e-6, 2)
+    users, movies = tastes.fit_tastes(frame(spark, cells, "user_id long, movie_id long, residual double"), 2, 1e-6)
     users, movies = (np.stack(table_of(side.orderBy(side.columns[0])).factors) for side in (users, movies))
     np.testing.assert_allclose(users @ movies.T, truth, atol=1e-3)
     assert re.search(r"Exchange hashpartitioning\(movie_id.*\n.*keys=\[movie_id\S*, functions=\[partial_sum", plans[-1])
+
+
+def test_tastes_are_fitted_until_they_reach_the_best_possible_error(spark):
+    truth = np.random.default_rng(1).normal(size=(40, 12))
+    cells = [(user, movie, value) for (user, movie), value in np.ndenumerate(truth)]
+    fitted = tastes.fit_tastes(frame(spark, cells, "user_id long, movie_id long, residual double"), 2, 0.1, 2e-4)
+    users, movies = (np.stack(table_of(side.orderBy(side.columns[0])).factors) for side in fitted)
+    error = ((truth - users @ movies.T) ** 2).sum() + 0.1 * (12 * (users**2).sum() + 40 * (movies**2).sum())
+    # For a full matrix, the best fit shrinks its leading singular values.
+    gain = ((np.linalg.svd(truth, compute_uv=False)[:2] - 0.1 * np.sqrt(truth.size)) ** 2).sum()
+    assert error == pytest.approx((truth**2).sum() - gain, rel=0.005)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinreel.functions.numbers import dot
-from twinreel.models.factors import factorise
 from twinreel.operators.overlap import PAIR, both_directions
+from twinreel.operators.spectral import spectral_vectors
 from twinreel.operators.viewing import watch_steps, watches
 from twinreel.storage.workspace import staged
 
@@ -17,15 +17,14 @@ from twinreel.storage.workspace import staged
 def embed_movies(events: DataFrame, dimensions: int = 16) -> DataFrame:
     """A unit-length ``embedding`` for every watched movie.
 
-    The table of steps between movies is factorised as implicit feedback, so movies that keep the same company get a
+    The vectors are spectral coordinates in the graph of steps between movies, so those that keep the same company get a
     high dot product. ``n_steps`` tells how much a vector rests on. A movie that was never watched right before or after
     another gets the mean direction of all vectors and is marked ``is_fallback``. Unlike word2vec in MLlib, this holds
     neither a user's whole sequence nor all vectors in one process.
     """
     steps = both_directions(watch_steps(events).toDF(*PAIR, "n_steps")).groupBy(*PAIR)
     steps = staged(steps.agg(F.sum("n_steps").alias("n_steps")), "steps")
-    cells = steps.select(*PAIR, F.log1p("n_steps").alias("strength"))
-    vectors, _ = factorise(cells, rank=dimensions, implicitPrefs=True, alpha=5.0, regParam=0.1, maxIter=6)
+    vectors = spectral_vectors(steps.toDF("source", "target", "weight"), dimensions).toDF("movie_id", "factors")
 
     sized = vectors.withColumn("length", F.sqrt(dot(F.col("factors"), F.col("factors")))).where(F.col("length") > 0)
     unit = F.transform("factors", lambda factor: factor / F.col("length"))

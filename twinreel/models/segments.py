@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinreel.functions.events import RATE, WATCH, has_ids, is_watch_or_rating, payload_of
-from twinreel.models.factors import SEED
 from twinreel.storage.workspace import staged
 
+_SEED = 7
+
 
 def segment_users(events: DataFrame, segments: int = 5) -> DataFrame:
     """Users who both watch and rate, each in a ``segment`` by activity, mean watch percentage and mean rating.
@@ -34,5 +35,5 @@ def segment_users(events: DataFrame, segments: int = 5) -> DataFrame:
 
     standardised = [(m - mean) / spread if spread else F.lit(0.0) for m, (mean, spread) in zip(measures, scales)]
     points = users.withColumn("point", array_to_vector(F.array(*standardised)))
-    learner = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=SEED, maxIter=50, tol=0.01)
+    learner = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=_SEED, maxIter=50, tol=0.01)
     return learner.fit(points).transform(points).drop("point")

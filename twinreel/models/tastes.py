@@ -7,6 +7,7 @@ in each task before the shuffle, so a movie costs one row per task however many
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -14,19 +15,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinreel.functions.numbers import dot
 from twinreel.operators.lookup import lookup_join
 from twinreel.session import fixed_plans, partitions_for
 from twinreel.storage.workspace import checkpointed, clustered, staged
 
+_MAX_SWEEPS = 200
 
-def fit_tastes(residuals: DataFrame, rank: int, penalty: float = 0.3, sweeps: int = 6) -> tuple[DataFrame, DataFrame]:
+
+def fit_tastes(
+    residuals: DataFrame, rank: int, penalty: float = 0.3, tolerance: float = 0.002
+) -> tuple[DataFrame, DataFrame]:
     """``factors`` for each ``user_id`` and for each ``movie_id``, whose dot product estimates their ``residual``.
 
     The squared length of a vector costs ``penalty`` per rating. The ratings are laid out by user once, and a user has
-    no more of them than there are movies. Each of the ``sweeps`` solves all users and then all movies.
+    no more of them than there are movies. A sweep solves all users and then all movies. The fit ends when one has
+    lowered the penalised squared error by less than ``tolerance`` of the residuals' sum of squares.
     """
     spark, residuals = residuals.sparkSession, staged(residuals, "residuals")
-    n_pairs, n_movies = residuals.agg(F.count("*"), F.count_distinct("movie_id")).first()
+    sizes = F.count("*"), F.count_distinct("movie_id"), F.sum(F.col("residual") ** 2)
+    n_pairs, n_movies, squares = residuals.agg(*sizes).first()
     partitions, solve = partitions_for(spark, n_pairs), _solver(rank, penalty)
     pairs = clustered(residuals, ["user_id"], partitions)
     terms = [*(F.col("factors")[place] for place in range(rank)), F.col("residual")]
@@ -34,17 +42,33 @@ def fit_tastes(residuals: DataFrame, rank: int, penalty: float = 0.3, sweeps: in
 
     def solved(key: str, ratings: DataFrame) -> DataFrame:
         sums = ratings.groupBy(key).agg(moments.alias("moments"), F.count("*").alias("n"))
-        return sums.select(key, solve("moments", "n").alias("factors"))
+        return sums.select(key, solve("moments", "n").alias("factors"), "moments")
 
     def users_for(movies: DataFrame) -> DataFrame:
-        return solved("user_id", lookup_join(pairs, movies, ["movie_id"], lookup_rows=n_movies * rank))
+        return solved("user_id", lookup_join(pairs, movies, ["movie_id"], lookup_rows=n_movies * rank)).drop("moments")
 
     guess = F.array(*[F.hash("movie_id", F.lit(place)) / 2**31 for place in range(rank)])
     movies = pairs.select("movie_id").distinct().withColumn("factors", guess)
     with fixed_plans(spark, partitions):
-        for _ in range(sweeps):
-            movies = checkpointed(solved("movie_id", pairs.join(users_for(movies).hint("shuffle_hash"), "user_id")))
-    return users_for(movies), movies
+        gain_before = -math.inf
+        for _ in range(_MAX_SWEEPS):
+            swept = solved("movie_id", pairs.join(users_for(movies).hint("shuffle_hash"), "user_id"))
+            swept = checkpointed(swept.select("movie_id", "factors", _gain(rank, penalty).alias("gain")))
+            movies, gain = swept.drop("gain"), swept.agg(F.sum("gain")).first()[0]
+            if n_pairs == 0 or gain - gain_before <= tolerance * squares:
+                return users_for(movies), movies
+            gain_before = gain
+    raise ArithmeticError(f"the tastes didn't settle in {_MAX_SWEEPS} sweeps")
+
+
+def _gain(rank: int, penalty: float) -> Column:
+    """How much a movie's solved ``factors`` lower its squared error, less the penalties of itself and its raters."""
+    rows, columns = np.triu_indices(rank + 1)
+
+    def moments(chosen: np.ndarray) -> list[Column]:
+        return [F.col("moments")[place] for place in np.flatnonzero(chosen & (rows < rank)).tolist()]
+
+    return dot(F.col("factors"), F.array(*moments(columns == rank))) - penalty * sum(moments(columns == rows))
 
 
 def _solver(rank: int, penalty: float) -> Callable[[str, str], Column]:
