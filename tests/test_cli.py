@@ -70,6 +70,8 @@ def test_every_view_can_be_followed(spark, cli, tmp_path, hostile):
     assert cli("follow", *VIEW_NAMES, "--output", tmp_path, "--models", tmp_path / "models") == 0
     for view in VIEW_NAMES:
         assert spark.read.parquet(*map(str, (tmp_path / view).rglob("*.parquet"))).count() > 0
+    assert cli("restate", "--means", tmp_path / "late_events") == 0
+    assert (tmp_path / "late_events" / "restated_by_user_id").exists()
     assert cli("compact", "--archive", tmp_path / "archive") == 0
     assert spark.read.parquet(str(tmp_path / "archive" / "days")).count() > 0
     assert cli("recommend", "--models", tmp_path / "models", "--output", tmp_path / "lists") == 0

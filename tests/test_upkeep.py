@@ -45,8 +45,23 @@ def test_every_late_event_is_counted_and_kept_although_the_job_crashes(spark, tm
 
     assert_same_rows(means.report.read().drop("trigger_no"), [(3, 1, 0, at(60)), (5, 0, 3, at(61)), (1, 0, 1, at(41))])
     assert_same_rows(means.late_events.read().select("user_id", "watermark_time"), [(3, at(40))] * 3 + [(6, at(41))])
-    assert_same_rows(means.means["user_id"].read(), [(1, "rate", at(0), 1, 2.0), (4, "rate", at(41), 1, 8.0)])
-    assert_same_rows(means.means["movie_id"].read(), [(1, "rate", at(0), 1, 2.0), (1, "rate", at(41), 1, 8.0)])
+    assert_same_rows(means.means("user_id"), [(1, "rate", at(0), 1, 2.0), (4, "rate", at(41), 1, 8.0)])
+    assert_same_rows(means.means("movie_id"), [(1, "rate", at(0), 1, 2.0), (1, "rate", at(41), 1, 8.0)])
+
+
+def test_restating_counts_each_late_event_once_however_often_it_runs(spark, tmp_path, topic, options):
+    def follow(*events):
+        send(topic, *events)
+        means.start(topic, options).awaitTermination()
+        means.restate()
+        return means.means("movie_id")
+
+    means = AccountedMeans(spark, str(tmp_path / "means"), ["movie_id"])
+    on_time = [(1, 1, "rate", 2, 0), (1, 1, "rate", None, 0), (1, 1, None, 1, 0), (1, 1, "rate", 4, 60)]
+    assert_same_rows(follow(*on_time), [(1, "rate", at(0), 2, 2.0), (1, None, at(0), 1, 1.0)])
+    assert_same_rows(follow((2, 1, "rate", 7, 0)), [(1, "rate", at(0), 3, 4.5), (1, None, at(0), 1, 1.0)])
+    expected = [(1, "rate", at(0), 3, 4.5), (1, None, at(0), 2, 2.0), (2, "watch", at(5), 1, None)]
+    assert_same_rows(follow((2, 1, None, 3, 0), (2, 2, "watch", None, 5)), expected)
 
 
 def test_a_held_event_is_released_once_even_if_the_catalog_changes_during_a_crash(spark, tmp_path, topic, options):

@@ -18,6 +18,7 @@ from twinreel.schemas import ERASURE_SCHEMA, MOVIES
 from twinreel.sources.csv_files import read_event_files
 from twinreel.streaming.archive import MessageArchive
 from twinreel.streaming.events import read_events
+from twinreel.streaming.lateness import AccountedMeans
 from twinreel.streaming.retention import RecentEvents
 from twinreel.streaming.runner import run_together
 
@@ -74,6 +75,12 @@ def backfill(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
     daily.backfill(MessageArchive(spark, args.archive).late_for(args.history_end))
 
 
+@command(required("--means", "folder that 'follow late_events' writes to"))
+def restate(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
+    """Add the events that came too late to the stream's means per second."""
+    AccountedMeans(spark, args.means).restate()
+
+
 @command(
     EVENTS,
     required("--cutoff", "first day that the stream answers for", type=date.fromisoformat),
@@ -117,4 +124,4 @@ def erase(spark: SparkSession, config: JobConfig, args: Namespace) -> None:
         print(f"remove to complete the erasure: {folder}")
 
 
-COMMANDS = (merge_catalog, merge_history, update_user_means, backfill, serve, compact, retain, erase)
+COMMANDS = (merge_catalog, merge_history, update_user_means, backfill, restate, serve, compact, retain, erase)

@@ -12,43 +12,65 @@ from pyspark.sql.streaming import StreamingQuery
 from twinreel.config import StreamOptions
 from twinreel.functions.clock import interval
 from twinreel.functions.events import has_time
+from twinreel.operators.means import TOTALS_SCHEMA, mean_payload, merge_totals, payload_totals
 from twinreel.operators.viewing import USER_AND_MOVIE
 from twinreel.schemas import ARRIVAL, POSITION_SCHEMA, STREAM_EVENT_SCHEMA
 from twinreel.session import side_by_side, small_table
 from twinreel.sources.topic import MessageSource
-from twinreel.storage.tables import AppendTable, trigger_no_of
+from twinreel.storage.tables import AppendTable, SnapshotTable, trigger_no_of
 from twinreel.storage.workspace import cached
 from twinreel.streaming.events import read_events
 from twinreel.streaming.runner import for_each_batch
-from twinreel.streaming.windows import means_per_second
+from twinreel.streaming.windows import totals_per_second
 
-_MEAN_SCHEMA = "event_type string, event_time timestamp_ntz, n_events bigint, avg_payload double"
+_SECOND_SCHEMA = f"event_type string, event_time timestamp_ntz, {TOTALS_SCHEMA}"
 _LATE_SCHEMA = f"{POSITION_SCHEMA}, arrived_at timestamp_ntz, {STREAM_EVENT_SCHEMA}, watermark_time timestamp_ntz"
 _REPORT_SCHEMA = "trigger_no bigint, n_events bigint, n_without_time bigint, n_late bigint, newest_time timestamp_ntz"
 
 
 class AccountedMeans:
-    """Tables under ``path``: the ``means`` per second for each of ``keys``, the ``late_events``, and a ``report``.
+    """Tables under ``path``: the ``totals`` per second for each of ``keys``, the ``late_events``, and a ``report``.
 
     Every event with both ids enters the means, or is stored as late, or has no time. The report has a row for each
     trigger with events, which counts all three kinds and notes the newest event time. A trigger takes its watermark
     from the rows before its own, as Spark does from its checkpoint, so both agree after any restart. The tables belong
     to one checkpoint.
+
+    Means are stored as sums and counts, so :meth:`restate` can add the late events to them without the topic.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = USER_AND_MOVIE):
         self.spark = spark
-        self.means = {key: AppendTable(spark, f"{path}/by_{key}", f"{key} bigint, {_MEAN_SCHEMA}") for key in keys}
+        schemas = {key: f"{key} bigint, {_SECOND_SCHEMA}" for key in keys}
+        self.totals = {key: AppendTable(spark, f"{path}/by_{key}", schemas[key]) for key in keys}
+        self.corrections = {key: SnapshotTable(spark, f"{path}/restated_by_{key}", schemas[key]) for key in keys}
         self.late_events = AppendTable(spark, f"{path}/late_events", _LATE_SCHEMA)
         self.report = AppendTable(spark, f"{path}/report", _REPORT_SCHEMA)
 
     def start(self, source: MessageSource, options: StreamOptions) -> StreamingQuery:
         """Follow the topic. One query feeds all tables."""
         events = read_events(source, options, origin=ARRIVAL)
-        means = means_per_second(events, list(self.means), options.watermark_seconds)
+        means = totals_per_second(events, list(self.totals), options.watermark_seconds)
         both = events.unionByName(means, allowMissingColumns=True)
         return for_each_batch(both, partial(self._store, options.watermark_seconds), "accounted_means", options)
 
+    def means(self, key: str) -> DataFrame:
+        """``n_events`` and ``avg_payload`` per ``key``, type and closed second, with the last restatement applied."""
+        corrections = self.corrections[key].read()
+        totals = _matching(self.totals[key].read(), corrections, key, "anti").unionByName(corrections)
+        return totals.select(*_group(key), "n_events", mean_payload().alias("avg_payload"))
+
+    def restate(self) -> None:
+        """Store new totals for every second that has late events, as if those had come in time.
+
+        Only the affected rows are aggregated and written, and never to a table of the stream. This can therefore run
+        beside the stream, and as often as wanted.
+        """
+        for key, corrections in self.corrections.items():
+            with cached(payload_totals(self.late_events.read(), _group(key))) as late:
+                on_time = _matching(self.totals[key].read(), late, key, "semi")
+                corrections.replace(merge_totals(on_time.unionByName(late), _group(key)))
+
     def _store(self, delay_seconds: int, rows: DataFrame, write_id: str) -> None:
         trigger_no, is_event = trigger_no_of(write_id), F.col("n_events").isNull()
         watermark = self._newest_time_before(trigger_no) - interval(delay_seconds)
@@ -61,7 +83,7 @@ class AccountedMeans:
             ).first()
             n_events, _, n_late, _ = summary
             writes = [
-                *[(table, rows.where(~is_event).dropna(subset=key), n_means) for key, table in self.means.items()],
+                *[(table, rows.where(~is_event).dropna(subset=key), n_means) for key, table in self.totals.items()],
                 (self.late_events, rows.where(is_late).withColumn("watermark_time", watermark), n_late),
                 (self.report, small_table(self.spark, [(trigger_no, *summary)], _REPORT_SCHEMA), n_events),
             ]
@@ -70,3 +92,12 @@ class AccountedMeans:
     def _newest_time_before(self, trigger_no: int) -> Column:
         earlier = self.report.read().where(F.col("trigger_no") < trigger_no)
         return F.lit(earlier.agg(F.max("newest_time").cast("string")).first()[0]).cast("timestamp_ntz")
+
+
+def _group(key: str) -> list[str]:
+    return [key, "event_type", "event_time"]
+
+
+def _matching(totals: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
+    """A semi or anti join by group, in which a null type is a type. Neither side has a group twice."""
+    return totals.join(others, [totals[name].eqNullSafe(others[name]) for name in _group(key)], how)

@@ -139,7 +139,7 @@ def stream_user_means_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Events behind the watermark are dropped. Each trigger stores beside the means how many it dropped, and why.
     """
-    return _means_week_by_week(Replay(spark, data_dir, "late-user-means"), ["user_id"]).means["user_id"].read()
+    return _means_week_by_week(Replay(spark, data_dir, "late-user-means"), ["user_id"]).means("user_id")
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +147,13 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _means_week_by_week(Replay(spark, data_dir, "late-events"), USER_AND_MOVIE).late_events.read()
 
 
+def stream_restate_late_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the stored late events to the per-second movie means, and return those as if no event had been late."""
+    stored = _means_week_by_week(Replay(spark, data_dir, "restated-means"), ["movie_id"])
+    stored.restate()
+    return stored.means("movie_id")
+
+
 def stream_await_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the stream from a weekly refreshed catalog, holding events until their movie is in it, and return all."""
     replay = Replay(spark, data_dir, "awaited-movies")
