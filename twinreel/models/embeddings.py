@@ -13,6 +13,9 @@ from twinreel.operators.spectral import spectral_vectors
 from twinreel.operators.viewing import watch_steps, watches
 from twinreel.storage.workspace import staged
 
+# The eigenvalues creep on long after the movies' neighbourhoods have settled.
+_TOLERANCE = 0.02
+
 
 def embed_movies(events: DataFrame, dimensions: int = 16) -> DataFrame:
     """A unit-length ``embedding`` for every watched movie.
@@ -24,7 +27,8 @@ def embed_movies(events: DataFrame, dimensions: int = 16) -> DataFrame:
     """
     steps = both_directions(watch_steps(events).toDF(*PAIR, "n_steps")).groupBy(*PAIR)
     steps = staged(steps.agg(F.sum("n_steps").alias("n_steps")), "steps")
-    vectors = spectral_vectors(steps.toDF("source", "target", "weight"), dimensions).toDF("movie_id", "factors")
+    edges = steps.toDF("source", "target", "weight")
+    vectors = spectral_vectors(edges, dimensions, _TOLERANCE).toDF("movie_id", "factors")
 
     sized = vectors.withColumn("length", F.sqrt(dot(F.col("factors"), F.col("factors")))).where(F.col("length") > 0)
     unit = F.transform("factors", lambda factor: factor / F.col("length"))
