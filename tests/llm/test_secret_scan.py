@@ -26,14 +26,14 @@ TRICKY = [
 ]
 
 
-def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
+def rule_spans(text: str | None, assign_group: int = 2) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    rules = [("assign", assign, assign_group, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
-        if len(match[group]) >= least
+        if len(match[match.re.groups]) >= least
     ]
     return sorted(spans, key=lambda span: span[1])
 
@@ -135,7 +135,8 @@ def test_nothing_is_learned_without_both_classes(spark):
 
 
 def test_the_stored_corpus(spark, recorded):
-    expected = {doc_id: rule_spans(text) for doc_id, text in stored_rows(recorded, "documents", "doc_id", "text")}
+    texts = stored_rows(recorded, "documents", "doc_id", "text")
+    expected = {doc_id: rule_spans(text, assign_group=0) for doc_id, text in texts}
     rows = queries.found_secrets(spark, recorded).collect()
     assert len(rows) == len(expected) and any(expected.values())
     for row in rows:
@@ -143,3 +144,19 @@ def test_the_stored_corpus(spark, recorded):
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(kinds.count, ("assign", "access", "hex")))
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("learned")] == spans
+
+
+def test_the_report_lists_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    # Made up for the test: fragments of credentials in random order.
+    parts = ["token", "Secret", "API_KEY", "passwd", "abcdef012345", "AKIA", "ZZZZ9999", *"==: '\"é🎬\n\0x."]
+    chance = random.Random(1)
+    texts = [f'é token = "{"ab" * 12}"', None, "", *TRICKY[:3]]
+    texts += ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(500)]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.found_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = [rule_spans(text, assign_group=0) for text in texts]
+    counts = [tuple(map([span[0] for span in spans].count, ("assign", "access", "hex"))) for spans in expected]
+    listed = [",".join(":".join(map(str, span)) for span in spans) for spans in expected]
+    assert [(row.n_assign, row.n_access, row.n_hex) for row in rows] == counts
+    assert rows[0].spans == "assign:2:35,hex:11:35"
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]

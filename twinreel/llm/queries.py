@@ -82,15 +82,23 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets by the rules, and with those that a network trained on the rules' findings adds."""
+    """Each document's secrets by the rules, and with those that a network trained on the rules' findings adds.
+
+    A rule's span is its whole match, so that of an assignment begins with the name that is assigned to.
+    """
     docs = Corpus(spark, data_dir).documents()
     model = secret_scan.train_secret_model(secret_scan.labelled_by_rules(secret_scan.find_candidates(docs)))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def whole_match(secret: Column) -> Column:
+        start = secret["start"] - secret["lead"]
+        kind_no = F.array_position(F.lit(list(secret_scan.KINDS)), secret["kind"])
+        return F.struct(start, kind_no, F.concat_ws(":", secret["kind"], start, secret["end"]).alias("span"))
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, whole_match))["span"], ",")
 
     return secret_scan.with_secrets(docs, model).select(
         "doc_id",

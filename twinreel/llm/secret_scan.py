@@ -47,7 +47,10 @@ _NEWTON_STEPS = 50
 
 
 class Candidate(NamedTuple):
-    """A stretch of a text that may be a secret, in code points with the end excluded, and what surrounds it."""
+    """A stretch of a text that may be a secret, in code points with the end excluded, and what surrounds it.
+
+    ``lead`` counts the code points before ``start`` that belong to a rule's match, such as those of ``token = "``.
+    """
 
     kind: str
     start: int
@@ -55,6 +58,7 @@ class Candidate(NamedTuple):
     before: str
     value: str
     after: str
+    lead: int = 0
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     These are the matches of the rules and, as ``learned``, every other token of eight or more ASCII letters, digits and
     ``+/_-`` that has a digit or a capital after a small letter and doesn't touch a match.
     """
-    fields = "kind: string, start: bigint, end: bigint, before: string, value: string, after: string"
+    fields = "kind: string, start: bigint, end: bigint, before: string, value: string, after: string, lead: bigint"
     found = sliced_udf(docs.sparkSession, _candidate_lists, f"array<struct<{fields}>>")("text")
     return docs.select("doc_id", F.inline(found))
 
@@ -120,11 +124,13 @@ def train_secret_model(
 def with_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``chance`` of each, by start and then as in ``KINDS``.
 
+    The span is that of the secret itself. A rule's whole match begins ``lead`` code points earlier.
+
     The network rates every candidate of the whole ``text``, however long. The rules' matches stay whatever it says, and
     the others are added if they reach their threshold. Without a model there are only the matches, with a null chance.
     A null or empty text has no secrets. Each row is scanned alone, whatever its id, and nothing is shuffled.
     """
-    returns = "array<struct<kind: string, start: bigint, end: bigint, chance: double>>"
+    returns = "array<struct<kind: string, start: bigint, end: bigint, chance: double, lead: bigint>>"
     return docs.withColumn("secrets", sliced_udf(docs.sparkSession, partial(_secret_lists, model), returns)("text"))
 
 
@@ -136,27 +142,27 @@ def _candidates(texts: pa.Array) -> tuple[list[Candidate], np.ndarray]:
     for row in np.flatnonzero(worthwhile.any(axis=1)):
         text = texts[row].as_py()
         spans = sorted(_spans(text, np.compress(worthwhile[row], KINDS).tolist()), key=lambda span: span[1])
-        for kind, start, end in spans:
+        for kind, start, end, lead in spans:
             before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
-            found.append(Candidate(kind, start, end, before, text[start:end], after))
+            found.append(Candidate(kind, start, end, before, text[start:end], after, lead))
         counts[row] = len(spans)
     return found, bounds_of(counts)
 
 
-def _spans(text: str, kinds: Sequence[str]) -> Iterator[tuple[str, int, int]]:
+def _spans(text: str, kinds: Sequence[str]) -> Iterator[tuple[str, int, int, int]]:
     matched = np.zeros(len(text), bool)
     for kind, (pattern, min_chars) in _RULES.items():
         for match in re.finditer(pattern, text, re.ASCII) if kind in kinds else ():
             if len(match[1]) >= min_chars:
                 matched[match.start(1) : match.end(1)] = True
-                yield kind, *match.span(1)
+                yield kind, *match.span(1), match.start(1) - match.start()
     for token in re.finditer(_TOKEN, text) if LEARNED in kinds else ():
         if re.search(_UNWORDLIKE, token[0]) and not matched[token.start() : token.end()].any():
-            yield LEARNED, *token.span()
+            yield LEARNED, *token.span(), 0
 
 
 def _columns(candidates: Sequence[Candidate], *names: str) -> dict[str, pa.Array]:
-    types = {"start": pa.int64(), "end": pa.int64()}
+    types = dict.fromkeys(("start", "end", "lead"), pa.int64())
     return {name: pa.array([getattr(one, name) for one in candidates], types.get(name, pa.string())) for name in names}
 
 
@@ -169,8 +175,8 @@ def _secret_lists(model: SecretModel | None, texts: pa.Array) -> pa.Array:
     candidates, bounds = _candidates(texts)
     chances, convincing = model.judge(candidates) if model else (pa.nulls(len(candidates), pa.float64()), False)
     kept = np.array([candidate.kind != LEARNED for candidate in candidates], bool) | convincing
-    secrets = structs(**_columns(candidates, "kind", "start", "end"), chance=chances).filter(kept)
-    return from_values(secrets, bounds_of(kept)[bounds])
+    secrets = structs(**_columns(candidates, "kind", "start", "end"), chance=chances, **_columns(candidates, "lead"))
+    return from_values(secrets.filter(kept), bounds_of(kept)[bounds])
 
 
 def _symbols(findings: Sequence[Candidate]) -> list[np.ndarray]:
