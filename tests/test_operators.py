@@ -229,6 +229,26 @@ def test_sets_that_share_only_popular_movies_are_not_compared(spark):
     assert_same_rows(similar_sets.candidate_pairs(members, 0.5), [(7, 10, 400, 20)])
 
 
+def test_sets_that_meet_by_chance_in_a_small_catalog_are_not_compared(spark):
+    rng = random.Random(4)
+    members = [(user, 40, movie) for user in range(600) for movie in rng.sample(range(200), 40)]
+    members = frame(spark, members, "set_id bigint, size bigint, movie_id bigint")
+    assert similar_sets.candidate_pairs(members, 0.5).count() < 600
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5])
+def test_similar_sets_are_found_across_all_sizes(spark, threshold):
+    rng, sets = random.Random(5), {}
+    for size in (1, 2, 3, 4, 7, 8, 15, 16, 31, 32, 33, 64, 130, 300):
+        shelf = rng.sample(range(2_000), 3 * size)
+        for part in (shelf[:size], shelf[: 2 * size], shelf[size:], shelf[size // 3 : size + size // 3], shelf):
+            sets[len(sets)] = set(part)
+    pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in itertools.combinations(sets, 2)]
+    truth = [(a, b, common, common / either) for a, b, common, either in pairs if common / either >= threshold]
+    viewers = frame(spark, [(user, movie) for user in sets for movie in sets[user]], "user_id bigint, movie_id bigint")
+    assert_same_rows(similar_sets.similar_sets(viewers, threshold, 1), truth)
+
+
 @pytest.mark.parametrize(
     "edges",
     [

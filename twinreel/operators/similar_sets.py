@@ -1,22 +1,30 @@
 """Pairs of users with nearly the same set of movies, found exactly by prefix filtering.
 
-Two similar sets have several of their rarest movies in common (Chaudhuri, Ganti and Kaushik, 2006; Wang, Li and Feng,
-2012), so only those are joined, and popular movies bring no sets together. Sets stay as rows throughout, so no step
-holds a user's whole set. Users with equal sets are merged before the search and told apart again after it.
+Two similar sets have several of their rarest movies in common (Chaudhuri, Ganti and Kaushik, 2006). With many users even
+a rare movie brings thousands of sets together, so they are joined on two movies at once: if movies have one of ``k``
+colours, two of any ``k + 1`` shared ones have the same (Wang, Xiao, Qin and others, 2016). A set has a few such pairs
+for each of its movies. A bitmap of each set settles most meetings within the join, so that they are never shuffled.
+Users with equal sets are merged before the search and told apart again after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinreel.operators.lookup import lookup_join
+from twinreel.session import partitions_for
 from twinreel.storage.workspace import staged
 
 ROWS_PER_TILE = 1_000
 
-# Sets are compared only if they meet in so many rare movies. Each more makes every prefix one movie longer.
-_MEETINGS = 4
+# A bitmap has a word of 64 bits for every eight movies, within these bounds. Both are powers of two.
+_FEWEST_WORDS, _MOST_WORDS = 2, 16
+_MOVIES_PER_WORD = 8
+# The join's rows for one movie of a set take about as much room as so many narrow rows.
+_ROOM_PER_MOVIE = 20
 # Keeps rounding errors from ever losing a pair; the final check is exact.
 _SLACK = 1e-6
 
@@ -30,17 +38,18 @@ def similar_sets(viewers: DataFrame, threshold: float, min_size: int, rows_per_t
     viewers = staged(viewers, "viewers")
     users = staged(_users_by_set(viewers, min_size), "user-sets")
     sets = users.where(F.col("user_id") == F.col("set_id"))
-    members = viewers.join(sets, "user_id").select("set_id", "size", "movie_id")
+    members = staged(viewers.join(sets, "user_id").select("set_id", "size", "movie_id"), "members")
 
     owners = users.select("set_id", "user_id")
     near = (
-        _with_similarity(candidate_pairs(members, threshold, rows_per_tile), members)
+        _with_similarity(staged(candidate_pairs(members, threshold, rows_per_tile), "candidates"), members)
         .where(F.col("similarity") >= threshold)
         .join(owners, "set_id")
         .repartition("user_id")
         .join(owners.toDF("other_set_id", "other_user_id"), "other_set_id")
     )
-    equal = _meetings(users.select("set_id", "user_id", "size"), rows_per_tile)
+    equal = _meetings(users.select("set_id", "user_id", "size"), owners, rows_per_tile, users.count())
+    equal = equal.where(F.col("user_id") < F.col("other_user_id"))
     equal = equal.select("user_id", "other_user_id", F.col("size").alias("n_common"), F.lit(1.0).alias("similarity"))
     ordered = {"user_id": F.least("user_id", "other_user_id"), "other_user_id": F.greatest("user_id", "other_user_id")}
     return near.select(*equal.columns).withColumns(ordered).unionByName(equal)
@@ -49,18 +58,74 @@ def similar_sets(viewers: DataFrame, threshold: float, min_size: int, rows_per_t
 def candidate_pairs(members: DataFrame, threshold: float, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
     """Each two sets of ``members`` (``set_id``, ``size``, ``movie_id``) that may be as similar as ``threshold``.
 
-    If they share ``n`` movies, then from their ``k``-th rarest shared one on, each has ``n - k + 1`` movies left.
+    The smaller set comes first. Each movie that only one of two sets has flips one bit between their bitmaps, so they
+    differ in at least as many movies as bits.
     """
+    room = members.count() * _ROOM_PER_MOVIE
     rated = lookup_join(members, staged(members.groupBy("movie_id").count(), "audiences"), ["movie_id"])
-    place = F.row_number().over(Window.partitionBy("set_id").orderBy("count", "movie_id"))
-    ranked = rated.select("movie_id", "set_id", "size", (F.col("size") - place + _MEETINGS).alias("reach"))
-    prefixes = staged(ranked.where(F.col("reach") >= threshold * F.col("size") - _SLACK), "prefixes")
+    by_set = rated.repartition(partitions_for(members.sparkSession, room), "set_id")
+    groups = staged(_colour_groups(by_set, threshold), "prefixes")
+    smaller, larger = (_signatures(groups.where(F.col("is_larger") == side)) for side in (False, True))
+
+    size, other_size = F.col("size"), F.col("other_size")
+    in_order = (size < other_size) | ((size == other_size) & (F.col("set_id") < F.col("other_set_id")))
+    flips = [F.bit_count(F.get("bitmap", n).bitwiseXOR(F.get("other_bitmap", n))) for n in range(_MOST_WORDS)]
+    n_differing = F.greatest(other_size - size, sum(F.coalesce(count, F.lit(0)) for count in flips))
+    can_reach = n_differing <= (1 - threshold) / (1 + threshold) * (size + other_size) + _SLACK
+    meetings = _meetings(smaller, larger, rows_per_tile, room).where(in_order & can_reach)
+    return meetings.select("set_id", "size", "other_set_id", "other_size").distinct()
+
+
+def _colour_groups(rated: DataFrame, threshold: float) -> DataFrame:
+    """The ``movies`` of each colour among a set's rarest ones, with its ``bitmap``, for each part that it can play.
 
-    n_needed = threshold / (1 + threshold) * (F.col("size") + F.col("other_size")) - _SLACK
-    can_reach = F.least("size", "other_size", "reach", "other_reach") >= n_needed
-    meetings = _meetings(prefixes, rows_per_tile).where(can_reach)
-    pairs = meetings.groupBy("set_id", "size", "other_set_id", "other_size").count()
-    return pairs.where(F.col("count") >= F.least(n_needed, F.lit(_MEETINGS))).drop("count")
+    Two sets meet on the ``level`` of the larger one: its size rounded down to a power of two. The level fixes the
+    number of colours and the width of the bitmap. If they share ``n`` movies, each has the ``k + 1`` rarest of those
+    among its first ``size - n + k + 1``. A level on which one shared movie may be enough has no colours.
+    """
+    size, level, n_colours, code = F.col("size"), F.col("level"), F.col("n_colours"), F.xxhash64("movie_id")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(code, 58).cast("int"))
+    words = [F.bit_xor(F.when(F.col("word") == n, F.col("bit")).otherwise(0)) for n in range(_MOST_WORDS)]
+    sets = (
+        rated.withColumns({"word": F.pmod(code, F.lit(_MOST_WORDS)), "bit": bit})
+        .groupBy("set_id", "size")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "movie_id")))["movie_id"].alias("rarest_first"),
+            F.array(*words).alias("words"),
+        )
+    )
+
+    levels = F.filter(F.lit([1 << n for n in range(40)]), lambda n: (2 * n > size) & (threshold * n <= size + _SLACK))
+    parts = sets.withColumn("level", F.explode(levels)).withColumn("is_larger", F.explode(F.lit([False, True])))
+    parts = parts.where(~F.col("is_larger") | (level <= size)).withColumns(
+        {"n_colours": F.floor(F.ceil(threshold * level - _SLACK) / 2), "bitmap": _folded(F.col("words"), level)}
+    )
+    as_smaller = threshold / (1 + threshold) * (size + F.greatest(size, level))
+    n_needed = F.ceil(F.when(F.col("is_larger"), threshold * size).otherwise(as_smaller) - _SLACK)
+    prefix = F.slice("rarest_first", 1, (size - n_needed + n_colours + 1).cast("int"))
+    colour = F.pmod(F.hash("movie_id"), F.greatest(n_colours, F.lit(1))).alias("colour")
+    part = ["set_id", "size", "level", "is_larger", "n_colours"]
+    groups = parts.select(*part, "bitmap", F.explode(prefix).alias("movie_id")).groupBy(*part, colour)
+    groups = groups.agg(F.first("bitmap").alias("bitmap"), F.sort_array(F.collect_list("movie_id")).alias("movies"))
+    return groups.where((n_colours == 0) | (F.size("movies") > 1)).drop("colour")
+
+
+def _folded(words: Column, level: Column) -> Column:
+    """A bitmap of the full width, folded onto itself until it has the width for this level."""
+    bitmap, width = words, _MOST_WORDS // 2
+    while width >= _FEWEST_WORDS:
+        layers = [[words[n] for n in range(first, _MOST_WORDS, width)] for first in range(width)]
+        folds = [reduce(lambda a, b: a.bitwiseXOR(b), layer) for layer in layers]
+        bitmap, width = F.when(level <= width * _MOVIES_PER_WORD, F.array(*folds)).otherwise(bitmap), width // 2
+    return bitmap
+
+
+def _signatures(groups: DataFrame) -> DataFrame:
+    """A ``signature`` for every two movies of a group; without colours, for every single one."""
+    firsts = groups.select("*", F.posexplode("movies").alias("place", "first"))
+    later = F.slice("movies", F.col("place") + 2, F.size("movies"))
+    pairs = firsts.withColumn("second", F.explode(F.when(F.col("n_colours") > 0, later).otherwise(F.array("first"))))
+    return pairs.select(F.hash("level", "first", "second").alias("signature"), "set_id", "size", "bitmap")
 
 
 def _users_by_set(viewers: DataFrame, min_size: int) -> DataFrame:
@@ -81,17 +146,23 @@ def _with_similarity(candidates: DataFrame, members: DataFrame) -> DataFrame:
     return counted.withColumn("similarity", F.col("n_common") / either)
 
 
-def _meetings(rows: DataFrame, rows_per_tile: int) -> DataFrame:
-    """Rows of a key, an id and more columns beside the ``other_`` rows with the same key and a higher id.
+def _meetings(rows: DataFrame, others: DataFrame, rows_per_tile: int, n_rows: int) -> DataFrame:
+    """Rows of a key, an id and more columns beside the ``other_`` rows with the same key, in tasks for ``n_rows``.
 
     A key with many rows is cut into square tiles, each with a join key of its own.
     """
-    key, *columns = rows.columns
-    stripes = F.ceil(F.col("count") / rows_per_tile)
-    own, every = F.pmod(F.xxhash64(columns[0]), stripes), F.explode(F.sequence(F.lit(0), stripes - 1))
-    counted = lookup_join(rows, staged(rows.groupBy(key).count().where(F.col("count") > 1), "shared-keys"), [key])
-    left = counted.select(key, own.alias("tile_row"), every.alias("tile_column"), *columns)
-    others = [F.col(name).alias(f"other_{name}") for name in columns]
-    right = counted.select(key, every.alias("tile_row"), own.alias("tile_column"), *others)
-    tile = [key, "tile_row", "tile_column"]
-    return left.join(right, tile).drop(*tile).where(F.col(columns[0]) < F.col(f"other_{columns[0]}"))
+    key, own_id = rows.columns[:2]
+    counts = rows.select(key).union(others.select(key)).groupBy(key).count()
+    stripes = counts.select(key, F.ceil(F.col("count") / (2 * rows_per_tile)).alias("stripes"))
+    crowded = staged(stripes.where(F.col("stripes") > 1), "crowded-keys")
+    n_stripes = F.coalesce("stripes", F.lit(1))
+    own, partitions = F.pmod(F.xxhash64(own_id), n_stripes), partitions_for(rows.sparkSession, n_rows)
+
+    def tiled(side: DataFrame, tile: Column) -> DataFrame:
+        copies = lookup_join(side, crowded, [key], "left")
+        copies = copies.withColumn("stripe", F.explode(F.sequence(F.lit(0), n_stripes - 1)))
+        return copies.select(*side.columns, tile.alias("tile")).repartition(partitions, key, "tile")
+
+    left, right = tiled(rows, own * n_stripes + F.col("stripe")), tiled(others, F.col("stripe") * n_stripes + own)
+    right = right.withColumnsRenamed({name: f"other_{name}" for name in others.columns[1:]})
+    return left.join(right.hint("merge"), [key, "tile"]).drop(key, "tile")
