@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, at, frame, physical_plan
 from twinreel.models import recommender
 from twinreel.operators.skew import MIN_CROWDED_ROWS
 from twinreel.operators.viewing import viewers
-from twinreel.plans import agreement, audience, delivery, quality
+from twinreel.plans import affinity, agreement, audience, delivery, quality
 from twinreel.plans import queries as plans
 from twinreel.schemas import EVENT_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA
 from twinreel.session import settings
@@ -75,6 +75,16 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark, other_users):
     assert_same_rows(sessions, [(1, 1, at(0), at(3_599), 4, 2, 4), (1, 2, at(5_399.5), at(5_399.5), 2, 1, 2)])
 
 
+def test_frequent_sets_of_every_size_are_counted_without_trees_of_objects(spark):
+    rng = random.Random(6)
+    baskets = [sorted(rng.sample([-3, 2, 9, 10, 11, 100, 2**40], rng.randint(1, 7))) for _ in range(60)]
+    counts = Counter(part for basket in baskets for n in range(2, 8) for part in itertools.combinations(basket, n))
+    events = [(user, movie, "watch", None, None) for user, basket in enumerate(baskets) for movie in basket]
+    sets = affinity.frequent_sets(frame(spark, events * 2, EVENT_SCHEMA), min_users=12)
+    assert_same_rows(sets, [(",".join(map(str, ids)), len(ids), n, n / 60) for ids, n in counts.items() if n >= 12])
+    assert "ExistingRDD" not in physical_plan(sets)
+
+
 def test_a_burst_across_the_turn_of_an_hour_is_counted_whole(spark):
     seconds = {1: [-30] * 10 + [29.5] * 10 + [DAY], 2: [-30] * 10 + [30] * 10}
     events = [(user, None, None, None, at(second)) for user in seconds for second in seconds[user]]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +74,9 @@ def frequent_sets(events: DataFrame, min_share: Fraction = Fraction(2, 100), min
 
     A user's basket holds only movies that are frequent on their own. There are at most 1 / ``min_share`` times as
     many of those as the mean user watches, which bounds the busiest user's basket.
+
+    Sets grow by one movie in each pass, in the order of the ids, until none is frequent. Each has the ``items`` that
+    its viewers watched beyond it, cut down to those that are frequent with it, and equal baskets are merged.
     """
     spark = events.sparkSession
     pairs = staged(viewers(events), "viewers")
@@ -83,18 +86,35 @@ def frequent_sets(events: DataFrame, min_share: Fraction = Fraction(2, 100), min
         return small_table(spark, [], _SET_SCHEMA)
 
     frequent = pairs.groupBy("movie_id").count().where(F.col("count") >= needed)
-    marked = lookup_join(pairs, frequent, ["movie_id"], "left", lookup_rows=n_pairs // needed)
-    basket = F.collect_list(F.when(F.col("count").isNotNull(), F.col("movie_id"))).alias("items")
-    # Every movie of a basket starts a path in the miner's trees, so the work is far more than the pairs suggest.
+    kept = lookup_join(pairs, frequent, ["movie_id"], "left_semi", lookup_rows=n_pairs // needed)
+    # Every movie of a basket starts a basket of its own, so the work is far more than the pairs suggest.
     partitions = partitions_for(spark, n_pairs * math.ceil(n_pairs / n_viewers))
-    # The miner rounds its share of the baskets up; half a user less makes that land on the exact count.
-    miner = FPGrowth(minSupport=(needed - 0.5) / n_viewers, numPartitions=partitions)
-    sets = miner.fit(marked.repartition(partitions, "user_id").groupBy("user_id").agg(basket)).freqItemsets
-    return sets.where(F.size("items") >= 2).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("movie_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("n_users"),
-        (F.col("freq") / n_viewers).alias("support"),
+    baskets = kept.repartition(partitions, "user_id").groupBy("user_id").agg(F.collect_list("movie_id").alias("items"))
+    baskets = baskets.select(F.lit("").alias("prefix"), "items", F.lit(1).alias("n_users"))
+
+    sets, n_users = small_table(spark, [], _SET_SCHEMA), F.sum("n_users").alias("n_users")
+    for set_size in itertools.count(2):
+        baskets = _baskets_beyond_each_item(baskets, partitions)
+        grown = baskets.withColumn("movie_id", F.explode("items")).groupBy("prefix", "movie_id").agg(n_users)
+        grown = staged(grown.where(F.col("n_users") >= needed), "sets")
+        if grown.isEmpty():
+            return sets
+        movie_ids = F.concat("prefix", F.col("movie_id").cast("string"))
+        sets = sets.union(grown.select(movie_ids, F.lit(set_size), "n_users", F.col("n_users") / n_viewers))
+        endings = staged(grown.groupBy("prefix").agg(F.collect_list("movie_id").alias("endings")), "endings")
+        baskets = lookup_join(baskets, endings.where(F.size("endings") > 1), ["prefix"])
+        baskets = baskets.select("prefix", F.array_intersect("items", "endings").alias("items"), "n_users")
+
+
+def _baskets_beyond_each_item(baskets: DataFrame, partitions: int) -> DataFrame:
+    """For each of a basket's ``items``, a basket with that one added to the ``prefix`` and with the higher ones left."""
+    baskets = baskets.where(F.size("items") > 1).withColumn("items", F.sort_array("items"))
+    merged = baskets.repartition(partitions, "prefix", "items").groupBy("prefix", "items")
+    merged = staged(merged.agg(F.sum("n_users").alias("n_users")), "baskets")
+    return merged.select("*", F.posexplode("items").alias("place", "item")).select(
+        F.concat("prefix", F.col("item").cast("string"), F.lit(",")).alias("prefix"),
+        F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
+        "n_users",
     )
 
 
