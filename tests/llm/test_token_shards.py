@@ -82,6 +82,15 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(encoder, library_ids, tex
     assert encoder.encode(pa.array(texts)).to_pylist() == [library_ids(text) for text in texts]
 
 
+def test_new_words_are_encoded_together_unless_one_looks_like_the_separator(library_ids, monkeypatch):
+    fresh, one_by_one = LibraryEncoder(queries.tokenizer_path(queries.WORD_TOKENIZER), by_word=True), []
+    encode_whole = fresh._encode_whole
+    monkeypatch.setattr(fresh, "_encode_whole", lambda words: one_by_one.append(len(words)) or encode_whole(words))
+    for text in (f"{prose(1, 300)} \xa0 \u0301x <|endoftext|> it's", "q1 \x01 q2\x01"):
+        assert fresh.encode(pa.array([text])).to_pylist() == [library_ids(text)]
+    assert one_by_one == [3]
+
+
 def test_a_tokenizer_that_keeps_spaces_encodes_only_whole_texts():
     path = queries.tokenizer_path("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="white space"):

@@ -21,6 +21,9 @@ from twinreel.llm.words import NOT_WHITE_SPACE, Words, split_words
 _REMEMBERED_WORDS = 1_000_000
 # The library keeps some hundred bytes per token until a call returns.
 _BYTES_PER_CALL = 1 << 17
+# A word that texts hardly ever have. It tells where one word's ids end when many are encoded as one text.
+_SEPARATOR = "\x01"
+_BYTES_PER_JOINED_CALL = 1 << 13
 _PROBE = " One  Word's\tend,\r\n(12 3) ÉΣ \u0301x\x0b\x0c. "
 
 
@@ -41,25 +44,34 @@ class WordMemory:
         self._capacity = capacity
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        self._idle_calls = np.empty(0, np.int32)
 
     def encode(self, words: pa.Array, bounds: np.ndarray) -> pa.Array:
         """For each run of ``words``, their ids one after the other."""
         encoded = words.dictionary_encode()
         places = pc.index_in(self._words, encoded.dictionary).fill_null(-1).to_numpy()
-        used, unused = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        used = np.flatnonzero(places >= 0)
         is_new = np.ones(len(encoded.dictionary), bool)
         is_new[places[used]] = False
         new = encoded.dictionary.filter(is_new)
 
-        kept = np.append(used, unused[: max(0, self._capacity - len(is_new))])
-        self._ids = pa.concat_arrays([*map(self._encode, slices(new, _BYTES_PER_CALL)), self._ids.take(kept)])
-        self._words = pa.concat_arrays([new, self._words.take(kept)])
-
         entries = np.empty(len(is_new), np.int64)
-        entries[np.append(np.flatnonzero(is_new), places[used])] = np.arange(len(is_new))
-        ids, word_bounds = to_values(self._ids.take(entries[encoded.indices.to_numpy()]))
+        entries[places[used]], entries[is_new] = used, len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode, slices(new, _BYTES_PER_JOINED_CALL))])
+        self._words = pa.concat_arrays([self._words, new])
+        self._idle_calls = np.pad(self._idle_calls + 1, (0, len(new)))
+        self._idle_calls[entries] = 0
+
+        ids, word_bounds = to_values(self._ids.take(entries).take(encoded.indices))
+        if len(self._words) > self._capacity:
+            self._forget()
         return from_values(ids, word_bounds[bounds])
 
+    def _forget(self) -> None:
+        """Free a quarter of the capacity at once, so that the words that stay are seldom moved."""
+        kept = np.argsort(self._idle_calls, kind="stable")[: self._capacity - self._capacity // 4]
+        self._words, self._ids, self._idle_calls = self._words.take(kept), self._ids.take(kept), self._idle_calls[kept]
+
 
 class LibraryEncoder:
     """A tokenizer file of the ``tokenizers`` library, applied without special tokens, truncation or padding.
@@ -88,7 +100,7 @@ class LibraryEncoder:
 
     @cached_property
     def _memory(self) -> WordMemory:
-        return WordMemory(self._encode_whole)
+        return WordMemory(self._encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -102,6 +114,16 @@ class LibraryEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The words as one text, which spares the library its cost per text; one by one if that is ambiguous."""
+        text = f" {_SEPARATOR} ".join(["", *words.to_numpy(zero_copy_only=False), ""])
+        separator, joined = self._tokenizer.encode_batch_fast([_SEPARATOR, text], add_special_tokens=False)
+        ids = np.array(joined.ids, np.int32)
+        marks = np.flatnonzero(ids == separator.ids[0]) if len(separator) == 1 else ()
+        if len(marks) != len(words) + 1:
+            return self._encode_whole(words)
+        return from_values(np.delete(ids, marks), marks - np.arange(len(marks)))
+
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
         strings = texts.to_numpy(zero_copy_only=False).tolist()
         lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
