@@ -6,6 +6,7 @@ lie end to end in one array, so none is padded to a common length or cut.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -79,6 +80,15 @@ class CharNet(NamedTuple):
             of_embeddings, inputs[active].T @ at_peaks, at_peaks.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)
         )
 
+    def flattened(self) -> np.ndarray:
+        """All parameters in one vector."""
+        return np.concatenate([values.ravel() for values in self])
+
+    def with_parameters(self, vector: np.ndarray) -> CharNet:
+        """The network of this shape whose :meth:`flattened` parameters are ``vector``."""
+        parts = np.split(vector, np.cumsum([values.size for values in self])[:-1])
+        return CharNet(*(part.reshape(values.shape) for part, values in zip(parts, self)))
+
     def _convolved(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs = self.embeddings[rows].reshape(len(rows), -1)
         return inputs, inputs @ self.kernels + self.kernel_biases
@@ -94,14 +104,18 @@ def untrained(random: np.random.Generator) -> CharNet:
     return CharNet(embeddings, kernels, np.zeros(_FILTERS), random.normal(0, _FILTERS**-0.5, _FILTERS), np.zeros(1))
 
 
-def train(positives: Sequence[np.ndarray], negatives: Sequence[np.ndarray], steps: int, seed: int = 0) -> CharNet:
-    """Fit a network with Adam on batches with equally many examples of both classes."""
+def train(
+    start: CharNet, positives: Sequence[np.ndarray], negatives: Sequence[np.ndarray], min_steps: int, seed: int = 0
+) -> CharNet:
+    """Go on from ``start`` with Adam, on batches with equally many examples of both classes, until all were used."""
     random = np.random.default_rng(seed)
-    net = untrained(random)
+    net = CharNet(*map(np.copy, start))
     means, squares = ([np.zeros_like(values) for values in net] for _ in range(2))
-    labels = np.repeat([1.0, 0.0], _BATCH_PER_CLASS)
-    for step in range(1, steps + 1):
-        batch = [side[n] for side in (positives, negatives) for n in random.integers(len(side), size=_BATCH_PER_CLASS)]
+    labels, sides = np.repeat([1.0, 0.0], _BATCH_PER_CLASS), (positives, negatives)
+    shape = max(min_steps, math.ceil(max(map(len, sides)) / _BATCH_PER_CLASS)), _BATCH_PER_CLASS
+    orders = [np.resize(random.permutation(len(side)), shape) for side in sides]
+    for step, chosen in enumerate(zip(*orders), start=1):
+        batch = [side[n] for side, numbers in zip(sides, chosen) for n in numbers]
         for values, gradient, mean, square in zip(net, net.gradients(batch, labels), means, squares):
             mean += (1 - _MEAN_MEMORY) * (gradient - mean)
             square += (1 - _SQUARE_MEMORY) * (gradient**2 - square)

@@ -61,6 +61,12 @@ def map_partitions(rows: DataFrame, function: PartitionFunction, schema: str) ->
     return rows.mapInArrow(lambda batches: iter(function(batches)), schema)
 
 
+def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` for a function of this package. The groups must be of bounded size."""
+    _supply_package(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(lambda group: function(group), schema)
+
+
 def _shared(spark: SparkSession, function: ArrayFunction) -> Broadcast[ArrayFunction]:
     _supply_package(spark)
     return spark.sparkContext.broadcast(function)
