@@ -11,7 +11,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, frame, physical_plan
 from twinreel.models import recommender
-from twinreel.operators.skew import MIN_CROWDED_ROWS
+from twinreel.operators.skew import MIN_CROWDED_ROWS, ROWS_PER_TASK
 from twinreel.operators.viewing import viewers
 from twinreel.plans import affinity, agreement, audience, delivery, quality
 from twinreel.plans import queries as plans
@@ -122,3 +122,18 @@ def test_votes_are_not_shuffled(spark, recorded):
     schema = "movie_id long, neighbours array<struct<id: long, similarity: double>>"
     neighbours = frame(spark, [(17, [(1, 0.5)])], schema)
     assert shuffles(physical_plan(recommender.best_unseen(seen, neighbours))) == 1
+
+
+def tasks_by_user(spark, report) -> list[int]:
+    """The widths of a report's shuffles by user with 6,000 events, 100 to a task. Its rows must not change."""
+    rows = [(n // 2, n // 2 % 3, ("watch", "rate")[n % 2], 5.0, at(n)) for n in range(6_000)]
+    events = frame(spark, rows, EVENT_SCHEMA)
+    with settings(spark, {ROWS_PER_TASK: "100"}):
+        result = report(events)
+    widths = re.findall(r"hashpartitioning\(user_id[^)]*, (\d+)\), REPARTITION_BY_NUM", physical_plan(result))
+    assert_same_rows(result, report(events))
+    return list(map(int, widths))
+
+
+def test_more_events_give_sessions_more_tasks_not_larger_ones(spark):
+    assert tasks_by_user(spark, audience.sessions) == [max(60, spark.sparkContext.defaultParallelism)]
