@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, at, frame, physical_plan
 from twinreel.models import recommender
 from twinreel.operators.skew import MIN_CROWDED_ROWS, ROWS_PER_TASK
 from twinreel.operators.viewing import viewers
-from twinreel.plans import affinity, agreement, audience, delivery, quality
+from twinreel.plans import affinity, agreement, audience, delivery, movies, quality
 from twinreel.plans import queries as plans
 from twinreel.schemas import EVENT_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA
 from twinreel.session import settings
@@ -137,3 +137,7 @@ def tasks_by_user(spark, report) -> list[int]:
 
 def test_more_events_give_sessions_more_tasks_not_larger_ones(spark):
     assert tasks_by_user(spark, audience.sessions) == [max(60, spark.sparkContext.defaultParallelism)]
+
+
+def test_more_events_give_prior_watches_more_tasks_not_larger_ones(spark):
+    assert tasks_by_user(spark, movies.ratings_by_progress) == [max(60, spark.sparkContext.defaultParallelism)]
