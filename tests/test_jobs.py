@@ -256,3 +256,13 @@ def test_a_later_batch_view_takes_days_over_from_the_stream(spark, tmp_path, mov
         served.start_stream_view(read_events(topic, options), options).awaitTermination()
         assert_same_rows(served.read(movies), [(2, "rate", "Kiln", *sides, 5.0)])
         forget_last_commit(Path(options.checkpoint))
+
+
+def test_a_few_rejects_are_picked_out_of_a_large_trigger_by_many_tasks(spark, tmp_path, topic, options, monkeypatch):
+    store, tasks = FolderStore(spark, str(tmp_path / "tables")), {}
+    store.replace(MOVIES, frame(spark, [(2, "Kiln", 1999, 7.5, None)], MOVIE_SCHEMA))
+    monkeypatch.setattr("twinreel.session._MOST_ROWS_PER_PARTITION", 25)
+    monkeypatch.setattr(store, "append", lambda table, rows, _: tasks.update({table.name: rows.rdd.getNumPartitions()}))
+    send(topic, *[(user, 2, "rate", 5, 0) for user in range(99)], (1, 2, "trailer", 5, 0))
+    run_stream_etl(topic, store, options)
+    assert tasks == {"alljoined_stream": 4, "alljoined_stream_rejects": 4}
