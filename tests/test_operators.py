@@ -290,3 +290,12 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     links = frame(spark, links + [link[::-1] for link in links], "source bigint, target bigint")
     expected = [(node, lowest) for lowest, nodes in groups.items() for node in nodes]
     assert_same_rows(graph.connected_components(links), expected)
+
+
+def test_a_long_tail_of_rare_movies_does_not_scatter_a_user_over_the_tiles(spark, monkeypatch):
+    copies, shares = [], overlap._shares
+    monkeypatch.setattr(overlap, "_shares", lambda sides, limit: copies.append(sides.count()) or shares(sides, limit))
+    rows = [(user, movie) for user in range(120) for movie in (*range(8), 100 + user // 3)]
+    pairs = overlap.shared_viewers(frame(spark, rows, "user_id bigint, movie_id bigint"), 3, overlap.Tiling(8))
+    assert pairs.count() == 8 * 7 + 2 * 8 * 40
+    assert copies == [3 * 120]

@@ -2,21 +2,25 @@
 
 These are the entries of AᵀA for the user-by-movie matrix A. Joining A with itself on the user would shuffle a row for
 every two movies of every user, and leave the busiest user's share to one task. Instead the product is computed in
-tiles. Movies are hashed into blocks and users into shards; a task multiplies two blocks for one shard and emits one
-sum per pair of movies. Its input, memory and output are bounded whatever any user or movie does, and nobody is
-left out. The input is read twice, so it should be a stored or staged table.
+tiles. Movies are put into blocks by the size of their audience, so that a user's movies lie in few blocks and are
+copied to few tiles, however many rare titles there are. A tile's users are hashed into as many shards as its load
+needs; a task multiplies two blocks for one shard and emits one sum per pair of movies. Its input, memory and output
+are bounded whatever any user or movie does, and nobody is left out. The input is read twice, so it should be a stored
+or staged table.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinreel.operators.lookup import lookup_join
+from twinreel.operators.ordered import in_sequence
 from twinreel.operators.tile_product import multiply_tile
 from twinreel.session import partitions_for
 from twinreel.storage.workspace import staged
@@ -27,6 +31,8 @@ MIN_SHARED_VIEWERS = 3
 _MOMENTS = {f"sum_{term}": term for term in ("x", "y", "xx", "yy", "xy")}
 # A spread this small, relative to the sum of squares, is rounding noise on equal ratings.
 _NO_SPREAD = 1e-12
+# An entry that is gathered into a list takes about as much room as so many narrow rows.
+_ROOM_PER_ENTRY = 5
 
 
 @dataclass(frozen=True)
@@ -103,36 +109,60 @@ def _multiply(
 ) -> DataFrame:
     """``n_common`` and the ``moments`` of each pair of movies with ``min_common`` shared users, in one direction."""
     spark = entries.sparkSession
-    sizes = audiences.agg(F.count("*"), F.sum("n_users"), F.max("n_users")).first()
-    n_movies, n_entries, largest_audience = (size or 1 for size in sizes)
-    blocks = math.ceil(n_movies / tiling.movies_per_block)
-    tiles = blocks * (blocks + 1) // 2
-    largest_tile = 2 * (n_entries / blocks + largest_audience)
-    shards = math.ceil(max(largest_tile / tiling.entries_per_task, partitions_for(spark, n_entries) / tiles))
-    tasks = min(tiles * shards, max(spark.sparkContext.defaultParallelism, partitions_for(spark, n_entries * blocks)))
-
-    lists = (
-        lookup_join(entries, audiences, ["movie_id"], "left_semi")
-        .groupBy("user_id", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct(*entries.drop("user_id").columns)))
-    )
-    sides = lists.toDF("user_id", "left_block", "left").join(lists.toDF("user_id", "right_block", "right"), "user_id")
-    left, right = F.col("left_block"), F.col("right_block")
-    tile_no = F.shiftright(right * (right + 1), 1) + left
-    # Pieces are dealt out in turn; hashing so few of them would leave some tasks with twice their share.
+    n_movies, n_entries = (size or 1 for size in audiences.agg(F.count("*"), F.sum("n_users")).first())
+    placed = lookup_join(entries, _blocks(audiences, n_movies, tiling.movies_per_block), ["movie_id"])
+    by_user = [partitions_for(spark, _ROOM_PER_ENTRY * n_entries), "user_id"]
+    lists = placed.repartition(*by_user).groupBy("user_id", "block")
+    lists = lists.agg(F.collect_list(F.struct(*entries.drop("user_id").columns)).alias("entries"))
+    lists = staged(lists.withColumn("size", F.size("entries")), "lists").repartition(*by_user)
+    left, right = (lists.toDF("user_id", f"{side}_block", side, f"{side}_size") for side in ("left", "right"))
+    sides = left.join(right.hint("merge"), "user_id").where(F.col("left_block") <= F.col("right_block"))
+    tile_no = F.shiftright(F.col("right_block") * (F.col("right_block") + 1), 1) + F.col("left_block")
+    sides = sides.withColumn("tile", tile_no)
+
+    tasks, shards, first_task = _shares(sides, tiling.entries_per_task)
     work = (
-        sides.where(left <= right)
-        .withColumn("piece", tile_no * shards + F.pmod(F.xxhash64("user_id"), F.lit(shards)))
-        .withColumn("task", (F.col("piece") % tasks).cast("int"))
-        .drop("user_id")
+        sides.withColumns({"shard": F.pmod(F.xxhash64("user_id"), shards), "is_whole": shards == 1})
+        .withColumn("task", ((first_task + F.col("shard")) % tasks).cast("int"))
+        .select("task", "left_block", "right_block", "shard", "is_whole", "left", "right")
         .repartitionById(tasks, "task")
     )
 
-    # A task can apply the threshold itself only if it sees all users of its tile.
-    task_threshold = min_common if shards == 1 else 1
     schema = ", ".join([f"{name} bigint" for name in (*PAIR, "n_common")] + [f"{name} double" for name in moments])
-    sums = work.groupBy("task", "piece").applyInArrow(lambda tile: multiply_tile(tile, moments, task_threshold), schema)
-    if shards == 1:
-        return sums
-    totals = sums.groupBy(*PAIR).agg(*[F.sum(name).alias(name) for name in ("n_common", *moments)])
+    # A task can apply the threshold itself only if it sees all users of its tile.
+    sums = work.groupBy("task", "left_block", "right_block", "shard").applyInArrow(
+        lambda tile: multiply_tile(tile, moments, min_common if tile["is_whole"][0].as_py() else 1), schema
+    )
+    totals = sums.repartition(tasks, *PAIR).groupBy(*PAIR)
+    totals = totals.agg(*[F.sum(name).alias(name) for name in ("n_common", *moments)])
     return totals.where(F.col("n_common") >= min_common)
+
+
+def _blocks(audiences: DataFrame, n_movies: int, movies_per_block: int) -> DataFrame:
+    """Each movie's ``block``. The first holds the movies with the most users."""
+    if n_movies <= movies_per_block:
+        return audiences.select("movie_id", F.lit(0).alias("block"))
+    ranked, order = in_sequence(audiences.withColumn("rarity", -F.col("n_users")), ["rarity", "movie_id"])
+    block = F.floor((F.col("rank") - 1) / movies_per_block).alias("block")
+    return staged(order.with_row_number(ranked, "rank").select("movie_id", block), "blocks")
+
+
+def _shares(sides: DataFrame, entries_per_task: int) -> tuple[int, Column, Column]:
+    """The number of tasks and, as expressions over ``tile``, its number of shards and the task of its first one.
+
+    Only the tiles that exceed one task's share are collected, and there are fewer of those than tasks.
+    """
+    loads = staged(sides.groupBy("tile").agg(F.sum(F.col("left_size") + F.col("right_size")).alias("load")), "loads")
+    total = loads.agg(F.sum("load")).first()[0] or 1
+    tasks = max(partitions_for(sides.sparkSession, total), math.ceil(total / entries_per_task))
+    needs = loads.select("tile", F.ceil(F.col("load") / total * tasks).alias("shards"))
+    split = dict(sorted(needs.where(F.col("shards") > 1).collect()))
+    if not split:
+        return tasks, F.lit(1), F.col("tile")
+
+    def of_tile(values: Iterable[int]) -> Column:
+        return F.create_map(*map(F.lit, itertools.chain(*zip(split, values)))).cast("map<bigint, int>")[F.col("tile")]
+
+    # Shards are dealt out in turn; hashing so few of them would leave some tasks with twice their share.
+    first_task = of_tile(itertools.accumulate(split.values(), initial=0))
+    return tasks, F.coalesce(of_tile(split.values()), F.lit(1)), F.coalesce(first_task, "tile")
