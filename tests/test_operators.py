@@ -299,3 +299,11 @@ def test_a_long_tail_of_rare_movies_does_not_scatter_a_user_over_the_tiles(spark
     pairs = overlap.shared_viewers(frame(spark, rows, "user_id bigint, movie_id bigint"), 3, overlap.Tiling(8))
     assert pairs.count() == 8 * 7 + 2 * 8 * 40
     assert copies == [3 * 120]
+
+
+def test_only_tiles_with_a_heavy_load_are_cut_into_shards(spark):
+    loads = [(0, 450, 450), *[(n, 1, 1) for n in range(1, 51)]]
+    sides = frame(spark, loads, "tile long, left_size int, right_size int")
+    tasks, shards, _ = overlap._shares(sides, entries_per_task=100)
+    assert tasks == 10
+    assert_same_rows(sides.select("tile", shards), [(0, 9), *[(n, 1) for n in range(1, 51)]])
