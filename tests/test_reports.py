@@ -15,7 +15,7 @@ from twinreel.operators.skew import MIN_CROWDED_ROWS, ROWS_PER_TASK
 from twinreel.operators.viewing import viewers
 from twinreel.plans import affinity, agreement, audience, delivery, movies, quality
 from twinreel.plans import queries as plans
-from twinreel.schemas import EVENT_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA
+from twinreel.schemas import EVENT_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA, MOVIE_SCHEMA
 from twinreel.session import settings
 from twinreel.sources.dataset import Dataset
 from twinreel.storage.workspace import staged
@@ -141,3 +141,9 @@ def test_more_events_give_sessions_more_tasks_not_larger_ones(spark):
 
 def test_more_events_give_prior_watches_more_tasks_not_larger_ones(spark):
     assert tasks_by_user(spark, movies.ratings_by_progress) == [max(60, spark.sparkContext.defaultParallelism)]
+
+
+def test_more_events_give_the_rollup_more_tasks_not_larger_ones(spark):
+    catalog = frame(spark, [(0, "A", 1999, 1.0, "x"), (1, "B", None, 1.0, "X "), (2, "C", 1999, 1.0, "")], MOVIE_SCHEMA)
+    widths = tasks_by_user(spark, lambda events: movies.language_year_totals(events, catalog))
+    assert widths == [max(60, spark.sparkContext.defaultParallelism)]

@@ -25,6 +25,7 @@ from twinreel.operators.lookup import with_movie
 from twinreel.operators.means import payload_totals
 from twinreel.operators.ordered import Order, SlicedOrder, in_order
 from twinreel.operators.ranking import top_per_group
+from twinreel.operators.skew import by_group_size
 from twinreel.operators.viewing import USER_AND_MOVIE, latest_ratings, watches
 
 # 2^13 HyperLogLog registers take at most 4 KB and give a standard error of 1.1%.
@@ -70,26 +71,36 @@ def best_rated_by_language(events: DataFrame, movies: DataFrame, places: int = 1
 def language_year_totals(events: DataFrame, movies: DataFrame) -> DataFrame:
     """Events, exact distinct users and movies, and mean payload per type: by language and year, by language, in all.
 
-    The three grains are expanded from two reduced tables, a row per movie and a row per user and cell.
+    The three grains are expanded from two reduced tables, a row per movie and a row per user and cell. The second is
+    partitioned by user, so each task counts its own users at all grains and passes on only the counts.
     """
     kept = events.where(has_ids() & has_type(*KNOWN_TYPES))
     listed = _with_canonical_language(movies)
     cell = ["event_type", "movie_language", "movie_year"]
-    per_movie = with_movie(payload_totals(kept, ["movie_id", "event_type"]), listed, cell[1:])
-    per_user = with_movie(kept, listed, cell[1:]).select(*cell, "user_id").distinct()
-    grain = F.element_at(F.array(*map(F.lit, ("language_year", "language", "total"))), F.bit_count(F.grouping_id()) + 1)
-    totals = (
-        per_movie.unionByName(per_user, allowMissingColumns=True)
-        .groupingSets([cell, cell[:2], cell[:1]], *cell)
+    grains = [
+        F.struct(F.lit(grain).alias("grain"), *[F.when(F.lit(name in keys), F.col(name)).alias(name) for name in cell])
+        for grain, keys in {"language_year": cell, "language": cell[:2], "total": cell[:1]}.items()
+    ]
+
+    def at_all_grains(rows: DataFrame) -> DataFrame:
+        return rows.select(F.inline(F.array(*grains)), *rows.drop(*cell).columns)
+
+    def count_users(rows: DataFrame) -> DataFrame:
+        return at_all_grains(rows.distinct()).distinct().groupBy("grain", *cell).agg(F.count("*").alias("n_users"))
+
+    per_movie = at_all_grains(with_movie(payload_totals(kept, ["movie_id", "event_type"]), listed, cell[1:]))
+    per_user = with_movie(kept, listed, cell[1:]).select(*cell, "user_id")
+    audiences = by_group_size(per_user, ["user_id"], count_users, count_users)
+    return (
+        per_movie.unionByName(audiences, allowMissingColumns=True)
+        .groupBy("grain", *cell)
         .agg(
-            grain.alias("grain"),
             F.sum("n_events").alias("n_events"),
-            F.count_distinct("user_id").alias("n_users"),
+            F.sum("n_users").alias("n_users"),
             F.count("movie_id").alias("n_movies"),
             F.try_divide(F.sum("payload_sum"), F.sum("n_payloads")).alias("avg_payload"),
         )
     )
-    return totals.select("grain", *cell, "n_events", "n_users", "n_movies", "avg_payload")
 
 
 def dropoff(events: DataFrame, step_percent: int = 10) -> DataFrame:
