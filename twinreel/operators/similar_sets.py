@@ -1,7 +1,7 @@
 """Pairs of users with nearly the same set of movies, found exactly by prefix filtering.
 
-Two similar sets have several of their rarest movies in common (Chaudhuri, Ganti and Kaushik, 2006). With many users even
-a rare movie brings thousands of sets together, so they are joined on two movies at once: if movies have one of ``k``
+Two similar sets have several of their rarest movies in common (Chaudhuri, Ganti and Kaushik, 2006). With many users
+even a rare movie brings countless sets together, so they are joined on two movies at once: if movies have one of ``k``
 colours, two of any ``k + 1`` shared ones have the same (Wang, Xiao, Qin and others, 2016). A set has a few such pairs
 for each of its movies. A bitmap of each set settles most meetings within the join, so that they are never shuffled.
 Users with equal sets are merged before the search and told apart again after it.

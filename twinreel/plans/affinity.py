@@ -107,7 +107,7 @@ def frequent_sets(events: DataFrame, min_share: Fraction = Fraction(2, 100), min
 
 
 def _baskets_beyond_each_item(baskets: DataFrame, partitions: int) -> DataFrame:
-    """For each of a basket's ``items``, a basket with that one added to the ``prefix`` and with the higher ones left."""
+    """For each of a basket's ``items``, a basket with that one added to the ``prefix`` and the higher ones left."""
     baskets = baskets.where(F.size("items") > 1).withColumn("items", F.sort_array("items"))
     merged = baskets.repartition(partitions, "prefix", "items").groupBy("prefix", "items")
     merged = staged(merged.agg(F.sum("n_users").alias("n_users")), "baskets")
