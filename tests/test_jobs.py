@@ -15,7 +15,7 @@ from tests.support import NOON, assert_same_rows, at, forget_last_commit, frame,
 from tests.synthetic import HEADER
 from twinreel import schemas
 from twinreel.config import BatchOptions, JobConfig
-from twinreel.jobs.audit import AuditError, run_audit
+from twinreel.jobs.audit import AuditError, count_rejects, run_audit
 from twinreel.jobs.batch_etl import run_batch_etl
 from twinreel.jobs.catalog_upkeep import MergedCatalog
 from twinreel.jobs.csv_intake import FileLoader, LineQuarantine
@@ -26,8 +26,10 @@ from twinreel.jobs.serving import ServedMovieMeans
 from twinreel.jobs.setup import run_setup
 from twinreel.jobs.stream_etl import run_stream_etl
 from twinreel.operators.codec import parse_csv_lines
+from twinreel.operators.skew import ROWS_PER_TASK
 from twinreel.plans.queries import event_fates
 from twinreel.schemas import EVENT_SCHEMA, FEED_SCHEMA, MOVIE_SCHEMA, MOVIES
+from twinreel.session import settings
 from twinreel.sources.csv_files import restore_files
 from twinreel.sources.database import Database, embedded_url
 from twinreel.sources.dataset import Dataset
@@ -266,3 +268,21 @@ def test_a_few_rejects_are_picked_out_of_a_large_trigger_by_many_tasks(spark, tm
     send(topic, *[(user, 2, "rate", 5, 0) for user in range(99)], (1, 2, "trailer", 5, 0))
     run_stream_etl(topic, store, options)
     assert tasks == {"alljoined_stream": 4, "alljoined_stream_rejects": 4}
+
+
+@pytest.mark.parametrize(("rows_per_task", "n_tasks"), [("100", 2), ("99", 1 + 6)])
+def test_only_a_trigger_that_fits_one_task_is_merged(spark, tmp_path, topic, options, rows_per_task, n_tasks):
+    tasks = {}
+
+    class CountingStore(FolderStore):
+        def append(self, table, rows, write_id):
+            tasks[table.name] = rows.rdd.getNumPartitions()
+            super().append(table, rows, write_id)
+
+    store = CountingStore(spark, str(tmp_path / "tables"))
+    store.replace(MOVIES, frame(spark, [(2, *KILN, None)], MOVIE_SCHEMA))
+    send(topic, *[(user, 2, "rate", 5, 0) for user in range(99)], (1, 2, "trailer", 5, 0))
+    with settings(spark, {ROWS_PER_TASK: rows_per_task, "spark.sql.shuffle.partitions": "6"}):
+        run_stream_etl(topic, store, options)
+    assert tasks == {"alljoined_stream": n_tasks, "alljoined_stream_rejects": n_tasks}
+    assert_same_rows(count_rejects(store, schemas.STREAM_TABLES), [("alljoined_stream", "event_type_too_long", 1)])
