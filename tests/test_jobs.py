@@ -33,6 +33,7 @@ from twinreel.session import settings
 from twinreel.sources.csv_files import restore_files
 from twinreel.sources.database import Database, embedded_url
 from twinreel.sources.dataset import Dataset
+from twinreel.sources.topic import RecordedTopic
 from twinreel.statements import statement
 from twinreel.storage.stores import DatabaseStore, FolderStore
 from twinreel.streaming.archive import MessageArchive
@@ -286,3 +287,17 @@ def test_only_a_trigger_that_fits_one_task_is_merged(spark, tmp_path, topic, opt
         run_stream_etl(topic, store, options)
     assert tasks == {"alljoined_stream": n_tasks, "alljoined_stream_rejects": n_tasks}
     assert_same_rows(count_rejects(store, schemas.STREAM_TABLES), [("alljoined_stream", "event_type_too_long", 1)])
+
+
+@pytest.mark.parametrize("is_recorded", [False, True])
+def test_a_long_backlog_gets_more_state_partitions(spark, tmp_path, topic, options, monkeypatch, is_recorded):
+    store = FolderStore(spark, str(tmp_path / "tables"))
+    store.replace(MOVIES, frame(spark, [(2, *KILN, None)], MOVIE_SCHEMA))
+    monkeypatch.setattr("twinreel.session._MOST_ROWS_PER_PARTITION", 10)
+    source = RecordedTopic(spark, f"{topic.folder.path}/*") if is_recorded else topic
+    for start in (0, 100):
+        send(topic, *[(user, 2, "rate", 5, start) for user in range(29)], (1, 2, "rate", 7, start + 30))
+        run_stream_etl(source, store, options)
+        assert len(list(Path(options.checkpoint).glob("stream_etl/state/0/[0-9]*"))) == 6
+    assert [store.count(table) for table in schemas.STREAM_TABLES] == [60, 59, 3]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
