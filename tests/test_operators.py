@@ -18,6 +18,7 @@ from twinreel.operators import cleaning, graph, ordered, overlap, similar_sets,
 from twinreel.operators.fitting import split_by_fit
 from twinreel.operators.lookup import large_lookup_join, lookup_join
 from twinreel.operators.means import filled_means
+from twinreel.operators.viewing import staged_viewers
 from twinreel.schemas import EVENT_SCHEMA, USERGROUPED_BATCH
 from twinreel.session import settings
 
@@ -307,3 +308,27 @@ def test_only_tiles_with_a_heavy_load_are_cut_into_shards(spark):
     tasks, shards, _ = overlap._shares(sides, entries_per_task=100)
     assert tasks == 10
     assert_same_rows(sides.select("tile", shards), [(0, 9), *[(n, 1) for n in range(1, 51)]])
+
+
+def test_a_tile_gets_plain_arrays_and_no_block_twice(spark, monkeypatch):
+    multiply = overlap.multiply_tile
+
+    def checked(tile, moments, min_common):
+        for row in tile.to_pylist():
+            assert sorted(row["left"]["movie_id"]) == [[0, 1], [2, 3]][row["left_block"]]
+            assert (row["right"] is None) == (row["left_block"] == row["right_block"])
+        return multiply(tile, moments, min_common)
+
+    monkeypatch.setattr(overlap, "multiply_tile", checked)
+    seen = frame(spark, [(user, movie) for user in range(3) for movie in range(4)], "user_id bigint, movie_id bigint")
+    pairs = overlap.shared_viewers(seen, 3, overlap.Tiling(2)).select(*overlap.PAIR, "n_common")
+    assert_same_rows(pairs, [(movie, other, 3) for movie in range(4) for other in range(4) if movie != other])
+
+
+@pytest.mark.parametrize(("n_users", "n_tasks"), [(150, 3), (450, 9)])
+def test_more_events_give_the_viewers_more_tasks_not_larger_ones(spark, monkeypatch, n_users, n_tasks):
+    monkeypatch.setattr("twinreel.session._MOST_ROWS_PER_PARTITION", 100)
+    pairs = [(user, user % 7) for user in range(n_users)]
+    seen = staged_viewers(frame(spark, [(*pair, "watch", None, None) for pair in pairs * 2], EVENT_SCHEMA))
+    assert len(seen.inputFiles()) == n_tasks
+    assert_same_rows(seen, pairs)

@@ -113,8 +113,12 @@ def _multiply(
     placed = lookup_join(entries, _blocks(audiences, n_movies, tiling.movies_per_block), ["movie_id"])
     by_user = [partitions_for(spark, _ROOM_PER_ENTRY * n_entries), "user_id"]
     lists = placed.repartition(*by_user).groupBy("user_id", "block")
-    lists = lists.agg(F.collect_list(F.struct(*entries.drop("user_id").columns)).alias("entries"))
-    lists = staged(lists.withColumn("size", F.size("entries")), "lists").repartition(*by_user)
+    fields = entries.drop("user_id").columns
+    lists = lists.agg(F.collect_list(F.struct(*fields)).alias("entries"))
+    # An array for each field takes far less room in a shuffle than a struct for each entry.
+    arrays = F.struct(*[F.col("entries")[name].alias(name) for name in fields])
+    lists = lists.select("user_id", "block", arrays.alias("arrays"), F.size("entries").alias("size"))
+    lists = staged(lists, "lists").repartition(*by_user)
     left, right = (lists.toDF("user_id", f"{side}_block", side, f"{side}_size") for side in ("left", "right"))
     sides = left.join(right.hint("merge"), "user_id").where(F.col("left_block") <= F.col("right_block"))
     tile_no = F.shiftright(F.col("right_block") * (F.col("right_block") + 1), 1) + F.col("left_block")
@@ -124,6 +128,7 @@ def _multiply(
     work = (
         sides.withColumns({"shard": F.pmod(F.xxhash64("user_id"), shards), "is_whole": shards == 1})
         .withColumn("task", ((first_task + F.col("shard")) % tasks).cast("int"))
+        .withColumn("right", F.when(F.col("left_block") != F.col("right_block"), F.col("right")))
         .select("task", "left_block", "right_block", "shard", "is_whole", "left", "right")
         .repartitionById(tasks, "task")
     )

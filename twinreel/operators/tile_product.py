@@ -19,11 +19,13 @@ _PRODUCTS_PER_CHUNK = 4_000_000
 def multiply_tile(tile: pa.Table, moments: Mapping[str, str], min_common: int) -> pa.Table:
     """Accumulate a tile's users into one cell per pair of movies, and return the cells with ``min_common`` users.
 
-    Each row of ``tile`` has a user's entries in the tile's ``left`` and ``right`` block of movies. ``moments`` names
+    Each row of ``tile`` has a user's entries in the tile's ``left`` and ``right`` block of movies, as an array of
+    movies and perhaps one of values. A block that meets itself comes only once, as ``left``. ``moments`` names
     further sums by the factors of their terms: ``x`` for the left entry's value and ``y`` for the right one's.
     """
-    left_ids, left_index, left_values, left_lengths = _entries(tile["left"])
-    right_ids, right_index, right_values, right_lengths = _entries(tile["right"])
+    meets_itself = tile["left_block"][0] == tile["right_block"][0]
+    left_ids, left_index, left_values, left_lengths = left_side = _entries(tile["left"])
+    right_ids, right_index, right_values, right_lengths = left_side if meets_itself else _entries(tile["right"])
     n_cells = len(left_ids) * len(right_ids)
     counts = np.zeros(n_cells, dtype=np.int64)
     sums = {name: np.zeros(n_cells) for name in moments}
@@ -36,7 +38,7 @@ def multiply_tile(tile: pa.Table, moments: Mapping[str, str], min_common: int) -
                 sums[name] += np.bincount(cells, reduce(np.multiply, map(factors.get, term)), minlength=n_cells)
 
     wanted = counts >= min_common
-    if tile["left_block"][0] == tile["right_block"][0]:
+    if meets_itself:
         wanted &= np.less.outer(left_ids, right_ids).ravel()
     cells = np.flatnonzero(wanted)
     rows, columns = np.divmod(cells, len(right_ids))
@@ -44,12 +46,12 @@ def multiply_tile(tile: pa.Table, moments: Mapping[str, str], min_common: int) -
     return pa.table({**pairs, **{name: total[cells] for name, total in sums.items()}})
 
 
-def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray]:
+def _entries(side: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray | None, np.ndarray]:
     """The distinct movies of one side; each entry's index among them and its value; and each user's entry count."""
-    lists = lists.combine_chunks()
-    movies, *values = (field.to_numpy() for field in lists.flatten().flatten())
+    fields = side.combine_chunks().flatten()
+    movies, *values = (lists.flatten().to_numpy() for lists in fields)
     ids, index = np.unique(movies, return_inverse=True)
-    return ids, index, values[0].astype(np.float64) if values else None, lists.value_lengths().to_numpy()
+    return ids, index, values[0].astype(np.float64) if values else None, fields[0].value_lengths().to_numpy()
 
 
 def _products(left_lengths: np.ndarray, right_lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -12,6 +12,8 @@ from twinreel.functions.events import RATE, WATCH, has_ids, has_time, has_type,
 from twinreel.functions.numbers import means_differ
 from twinreel.operators.ordered import Order, SlicedOrder, in_order
 from twinreel.operators.ranking import latest_per_group
+from twinreel.session import fixed_plans, partitions_for
+from twinreel.storage.workspace import staged
 
 SESSION_GAP_SECONDS = 30 * MINUTE
 USER_AND_MOVIE = ("user_id", "movie_id")
@@ -46,6 +48,13 @@ def viewers(events: DataFrame) -> DataFrame:
     return watches(events).select(*USER_AND_MOVIE).distinct()
 
 
+def staged_viewers(events: DataFrame) -> DataFrame:
+    """:func:`viewers` as a staged table. More events get more tasks, so that dropping the repeats doesn't spill."""
+    spark = events.sparkSession
+    with fixed_plans(spark, partitions_for(spark, events.count())):
+        return staged(viewers(events), "viewers")
+
+
 def timed_ratings(events: DataFrame) -> DataFrame:
     """Valid ratings with both ids and a time."""
     return events.where(is_valid(RATE) & has_ids() & has_time())

@@ -15,7 +15,7 @@ from twinreel.operators.graph import connected_components, pagerank
 from twinreel.operators.lookup import lookup_join
 from twinreel.operators.overlap import PAIR, either_viewers, jaccard, rating_correlations, shared_viewers
 from twinreel.operators.ranking import top_per_group
-from twinreel.operators.viewing import latest_ratings, viewers, watch_steps, watches
+from twinreel.operators.viewing import latest_ratings, staged_viewers, watch_steps, watches
 from twinreel.session import partitions_for, small_table
 from twinreel.storage.workspace import staged
 
@@ -24,7 +24,7 @@ _SET_SCHEMA = "movie_ids string, set_size int, n_users bigint, support double"
 
 def audience_neighbours(events: DataFrame, places: int = 10) -> DataFrame:
     """For each movie, those whose audiences overlap most with its own."""
-    pairs = shared_viewers(staged(viewers(events), "viewers")).select(*PAIR, "n_common", jaccard().alias("similarity"))
+    pairs = shared_viewers(staged_viewers(events)).select(*PAIR, "n_common", jaccard().alias("similarity"))
     return top_per_group(pairs, ["movie_id"], [F.desc("similarity"), "other_movie_id"], places)
 
 
@@ -56,7 +56,7 @@ def centrality(events: DataFrame) -> DataFrame:
 def clusters(events: DataFrame, min_overlap: Fraction = Fraction(1, 5)) -> DataFrame:
     """Groups of movies joined by chains of strongly shared audiences, such as series. Unlinked movies stand alone."""
     strong = F.col("n_common") * min_overlap.denominator >= either_viewers() * min_overlap.numerator
-    links = staged(shared_viewers(staged(viewers(events), "viewers")).where(strong).select(*PAIR), "links")
+    links = staged(shared_viewers(staged_viewers(events)).where(strong).select(*PAIR), "links")
     linked = connected_components(links.toDF("source", "target")).toDF("movie_id", "cluster_id")
     linked = linked.join(linked.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")), "cluster_id")
     linked = linked.join(links.groupBy("movie_id").agg(F.count("*").alias("n_links")), "movie_id")
@@ -79,7 +79,7 @@ def frequent_sets(events: DataFrame, min_share: Fraction = Fraction(2, 100), min
     its viewers watched beyond it, cut down to those that are frequent with it, and equal baskets are merged.
     """
     spark = events.sparkSession
-    pairs = staged(viewers(events), "viewers")
+    pairs = staged_viewers(events)
     n_pairs, n_viewers = pairs.agg(F.count("*"), F.count_distinct("user_id")).first()
     needed = max(min_users, math.ceil(min_share * n_viewers))
     if needed > n_viewers:
